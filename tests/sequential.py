@@ -3,9 +3,7 @@
 It is far too slow for real use and shares no code with the library, which it serves to check.
 """
 
-from pathlib import Path
-
-import pyarrow.parquet as pq
+from tests.tables import read_rows
 
 KINDS = ("student", "instructor", "dbmanager", "team")
 GROUPS = {f"grp_{kind}" for kind in KINDS}
@@ -19,10 +17,6 @@ KIND_CODES = {
 }
 
 
-def read_rows(folder, table):
-    return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
-
-
 def fold(name):
     if name is not None and len(name) >= 2 and name[0] == name[-1] == '"':
         return name[1:-1]
