@@ -35,4 +35,4 @@ def version_standing(left: ColumnOrName, right: ColumnOrName, major_only: bool =
 
 
 def _part(version: ColumnOrName, index: int) -> Column:
-    return F.coalesce(F.get(F.split(version, r"\."), index), F.lit("0")).try_cast("int")
+    return F.get(F.split(F.concat(version, F.lit(".0")), r"\."), index).try_cast("int")

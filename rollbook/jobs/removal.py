@@ -9,7 +9,7 @@ from rollbook.functions.names import is_group_name
 from rollbook.functions.objects import DISPOSITIONS, DROP, DROP_CASCADE, HAND_OVER, LEAVE
 from rollbook.operators.graph import chain_ends, reachable
 from rollbook.operators.joins import flag_matches, lookup, only_matches, with_first, without_matches
-from rollbook.plans.dependencies import dependents, needs, still_needed
+from rollbook.plans.dependencies import dependents, need_graph, needs, still_needed
 from rollbook.plans.membership import grants_upward, group_members, registered_students
 from rollbook.plans.ownership import with_new_owners
 from rollbook.plans.requests import DROPPED, UNRECORDED, drop_status, parse_drops
@@ -69,7 +69,7 @@ def drop_owned_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = store.read("catalog_object")
     destructive = parse_drops(queue.pending(store, "drop")).where(F.col("disposition").isin(DROP, DROP_CASCADE))
     owned = only_matches(catalog.withColumn("role_name", F.col("owner_name")), destructive.select("role_name"))
-    lost = dependents(catalog, owned, "role_name").join(catalog, "object_id")
+    lost = dependents(need_graph(catalog), owned, "role_name").join(catalog, "object_id")
     return lost.select("role_name", "object_id", "owner_name", "depth")
 
 
@@ -165,7 +165,8 @@ def dispose(catalog: DataFrame, fates: DataFrame) -> DataFrame:
     fated = lookup(catalog, fates, "owner_name").withColumn("owner_name", F.coalesce("new_owner", "owner_name"))
     left, seen = materialize_measured(fated, cascades=F.bool_or(cascades), restricted=F.bool_or(restricted))
     if seen["cascades"]:
-        left = left.join(dependents(left, left.where(cascades)), "object_id", "left_anti")
+        lost = dependents(need_graph(left), left.where(cascades))
+        left = left.join(lost, "object_id", "left_anti")
     if seen["restricted"]:
         doomed, others = left.where(restricted), left.where(~restricted)
         left = others.unionByName(doomed.join(still_needed(doomed, needs(others)), "object_id"))

@@ -56,7 +56,8 @@ def effective_object_privileges(
     store = Warehouse(spark, data_dir)
     role_base, catalog = store.read("role_base"), store.read("catalog_object")
     objects = catalog.where(is_kind(*_QUERYABLE, SEQUENCE, FUNCTION, TYPE))
-    held = roles_held(store.read("role_edge"), registered_users(role_base).select("user_name"))
+    involved = registered_users(role_base).select("user_name").union(objects.select("owner_name"))
+    held = roles_held(store.read("role_edge"), involved)
     holders = materialize(_holders(store, held).where(is_named("user_name", user)))
     entries = _entries(catalog, role_base, held)
     granted = lookup(_object_rights(objects, role_base, held), entries, "schema_name", "inner")
@@ -87,11 +88,12 @@ def _holders(store: Warehouse, held: DataFrame) -> DataFrame:
     """(user_name, role) for every role whose rights a user has, their own included."""
     superusers = store.read("server_role").selectExpr("role_name AS user_name", "is_superuser")
     innate = F.array("user_name", F.lit(EVERYONE), F.when(F.col("is_superuser"), SUPERUSERS))
+    users = registered_users(store.read("role_base")).select("user_name")
+    granted = held.selectExpr("member_name AS user_name", "granted_name")
     return (
-        registered_users(store.read("role_base"))
-        .join(superusers, "user_name", "left")
+        users.join(superusers, "user_name", "left")
         .select("user_name", F.explode(F.array_compact(innate)).alias("role"))
-        .union(held.select("member_name", "granted_name"))
+        .union(granted.join(users, "user_name", "left_semi"))
         .distinct()
     )
 

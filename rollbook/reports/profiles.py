@@ -2,9 +2,9 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +40,7 @@ def cluster_student_activity(spark: SparkSession, data_dir: str, *, profiles: in
     points, seen = materialize_measured(students.groupBy(*_USAGE).count(), points=F.count("*"))
     if seen["points"] < 2:
         return students.withColumn("cluster_id", F.lit(0))
-    kmeans = KMeans(k=profiles, weightCol="count", maxIter=100, tol=1e-3)
+    kmeans = KMeans(k=min(profiles, seen["points"]), initMode="random", weightCol="count", maxIter=100, tol=1e-3)
     points = points.withColumn("features", features)
     fits = [kmeans.setSeed(seed).fit(points) for seed in _CLUSTERING_SEEDS]
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
@@ -81,7 +81,8 @@ def predict_inactive_students(
         rate = (seen["inactive"] + 1) / (seen["inactive"] + seen["active"] + 2)
         return current.select("user_name", F.lit(rate).alias("risk"), was_inactive)
     training = examples.where(is_past).withColumn("label", was_inactive.cast("double"))
-    model = LogisticRegression(regParam=0.01, tol=1e-9).fit(training)
+    # With so few features, Newton steps reach the one optimum in a handful of passes.
+    model = GeneralizedLinearRegression(family="binomial", regParam=0.01).fit(training)
     features = vector_to_array("features")
     weighted = (features[index] * weight for index, weight in enumerate(model.coefficients.tolist()))
     risk = 1 / (1 + F.exp(-sum(weighted, model.intercept)))

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from rollbook import catalogue
 
-_VERSION_PART = "try_cast(coalesce(get(split({version}, '[.]'), {index}), '0') AS INT)"
+_VERSION_PART = "try_cast(get(split({version} || '.0', '[.]'), {index}) AS INT)"
 _MAJOR, _MINOR = (
     " - ".join(_VERSION_PART.format(version=version, index=index) for version in ("a", "b"))
     for index in (0, 1)
