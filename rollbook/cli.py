@@ -57,4 +57,6 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         if kind is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         elif kind in _READERS:
-            command.add_argument(flag, type=_READERS[kind], default=default, help="default: %(default)s")
+            command.add_argument(
+                flag, type=_READERS[kind], default=default, help="default: %(default)s"
+            )

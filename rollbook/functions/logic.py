@@ -43,6 +43,11 @@ def translate(value: ColumnOrName, table: Mapping) -> Column:
     return F.try_element_at(entries, as_column(value))
 
 
+def first_given(value: ColumnOrName, order: ColumnOrName) -> Column:
+    """Aggregate: the non-null value with the lowest ``order``."""
+    return F.min_by(value, F.when(as_column(value).isNotNull(), as_column(order)))
+
+
 def last_given(value: ColumnOrName, order: ColumnOrName) -> Column:
     """Aggregate: the non-null value with the highest ``order``."""
     return F.max_by(value, F.when(as_column(value).isNotNull(), as_column(order)))

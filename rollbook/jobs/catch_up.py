@@ -51,7 +51,8 @@ def import_daily_catch_up(
 
 def _import_days(store: Warehouse, database: str, days: list[date]) -> None:
     stored = store.read("connection_activity")
-    lines = connection_rows(store.read("server_log").where(F.col("file_date").isin(days)), database, "file_date")
+    log = store.read("server_log").where(F.col("file_date").isin(days))
+    lines = connection_rows(log, database, "file_date")
     eligible = check_lines(lines, store.read("role_base")).where(F.col("status") == ACCEPTED)
     firsts = materialize(first_lines(eligible, ["file_date", *LINE_ORDER]))
     taken = stored.select(*ACTIVITY_KEY).union(store.read("lost_connection").select(*ACTIVITY_KEY))
@@ -61,7 +62,8 @@ def _import_days(store: Warehouse, database: str, days: list[date]) -> None:
     marks = materialize(_marks(offered, days, high_water_mark(stored).utc))
     is_lost = is_true(F.col("activity_at_utc") <= F.col("mark_before"))
     dated = offered.join(F.broadcast(marks), "file_date")
-    counts = dated.groupBy("file_date").agg(*type_counts(~is_lost), F.count_if(is_lost).alias("num_lost"))
+    num_lost = F.count_if(is_lost).alias("num_lost")
+    counts = dated.groupBy("file_date").agg(*type_counts(~is_lost), num_lost)
     store.append("connection_activity", dated.where(~is_lost).sortWithinPartitions("session_id"))
     store.append("lost_connection", dated.where(is_lost))
     store.append("catch_up_summary", marks.join(counts, "file_date", "left").fillna(0))

@@ -1,13 +1,16 @@
 """Loading DDL trigger firings into the append-only DDL activity table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.operators.joins import within_range_of, without_matches
 from rollbook.plans.firings import FIRING_COLUMNS, FIRING_KEY, logged_firings
 from rollbook.sources.warehouse import Warehouse
 
 
-def ingest_ddl_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_ddl_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Log registered users' DDL statements from raw trigger firings, and return the added rows."""
     store = Warehouse.for_job(spark, data_dir, output_dir)
     before = store.snapshot
@@ -18,7 +21,9 @@ def ingest_ddl_events(spark: SparkSession, data_dir: str, output_dir: str | None
 def ingest_firings(store: Warehouse) -> None:
     """Commit an activity row for each firing that has none yet."""
     events, time = store.read("ddl_trigger_event"), "statement_started_at_utc"
-    stored = within_range_of(store.read("ddl_activity"), events.withColumnRenamed("started_at_utc", time), time)
-    fresh = without_matches(logged_firings(events, store.read("role_base")), stored.select(*FIRING_KEY))
+    event_times = events.select(F.col("started_at_utc").alias(time))
+    stored = within_range_of(store.read("ddl_activity"), event_times, time)
+    firings = logged_firings(events, store.read("role_base"))
+    fresh = without_matches(firings, stored.select(*FIRING_KEY))
     store.append("ddl_activity", fresh.sortWithinPartitions(time))
     store.commit()

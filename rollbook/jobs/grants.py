@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import flag_matches, without_matches
+from rollbook.operators.joins import flag_listed, without_matches
 from rollbook.plans.membership import roles_held
 from rollbook.plans.requests import grant_status, parse_grants, parse_revocations, revocation_status
 from rollbook.plans.standing import GRANT, flag_role, with_membership
@@ -18,10 +18,9 @@ def grant_edges(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     pairs, server_role = parse_grants(queue.pending(store, "grant")), store.read("server_role")
     held = roles_held(store.read("role_edge"), pairs.select(F.explode(F.array(*GRANT))))
     reversed_pairs = held.selectExpr("granted_name AS member_name", "member_name AS granted_name")
-    facts = flag_matches(with_membership(pairs, held), reversed_pairs, "closes_cycle")
-    facts = flag_role(facts, "member_name", server_role, "member_is_defined")
+    facts = flag_listed(with_membership(pairs, held), reversed_pairs, "closes_cycle")
+    facts = flag_role(facts, "member_name", server_role, "is_defined")
     facts = flag_role(facts, "granted_name", server_role, "role_is_defined")
-    facts = facts.withColumn("both_defined", F.col("member_is_defined") & F.col("role_is_defined"))
     outcomes = materialize(facts.select(*pairs.columns, grant_status().alias("status")))
     store.append("role_edge", outcomes.where(F.col("status") == "granted"))
     queue.record(store, outcomes)

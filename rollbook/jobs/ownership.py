@@ -32,15 +32,20 @@ def reassign_object_owner(
     addresses = (
         catalog.withColumn("signature", signature())
         .groupBy(*OBJECT_ADDRESS)
-        .agg(F.min("object_id").alias("object_id"), F.min_by("owner_name", "object_id").alias("owner_name"))
+        .agg(
+            F.min("object_id").alias("object_id"),
+            F.min_by("owner_name", "object_id").alias("owner_name"),
+        )
     )
-    facts = lookup(parse_object_moves(queue.pending(store, "reassign_object")), addresses, OBJECT_ADDRESS)
+    requests = parse_object_moves(queue.pending(store, "reassign_object"))
+    facts = lookup(requests, addresses, OBJECT_ADDRESS)
     facts = flag_role(facts, "new_owner", store.read("server_role"), "owner_is_defined")
     outcomes = materialize(facts.withColumn("status", object_move_status()))
     is_moved, move = F.col("status") == "moved", F.struct("request_id", "new_owner")
 
     last_moves = outcomes.where(is_moved).groupBy("object_id").agg(F.max(move).alias("move"))
-    followers = lookup(catalog, last_moves.withColumnRenamed("object_id", "parent_id"), "parent_id", "inner")
+    moved_parents = last_moves.withColumnRenamed("object_id", "parent_id")
+    followers = lookup(catalog, moved_parents, "parent_id", "inner")
     moves = last_moves.unionByName(followers.select("object_id", "move"))
     moves = moves.groupBy("object_id").agg(F.max("move")["new_owner"].alias("new_owner"))
     store.replace("catalog_object", with_new_owners(catalog, moves))
@@ -49,9 +54,9 @@ def reassign_object_owner(
 
     moved = max_before(outcomes.where(is_moved), ["object_id"], "request_id", previous=move)
     old_owner = F.coalesce("previous.new_owner", "owner_name").alias("old_owner")
-    return moved.select("request_id", "status", "object_id", old_owner, "new_owner").unionByName(
-        outcomes.where(~is_moved).select("request_id", "status", "new_owner"), allowMissingColumns=True
-    )
+    carried_out = moved.select("request_id", "status", "object_id", old_owner, "new_owner")
+    others = outcomes.where(~is_moved).select("request_id", "status", "new_owner")
+    return carried_out.unionByName(others, allowMissingColumns=True)
 
 
 def reassign_owned_in_schema(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook import settings
 from rollbook.functions.logic import first_match, is_true, last_given, or_zero
 from rollbook.operators.claims import winning_claims
-from rollbook.operators.joins import flag_matches, lookup, without_matches
+from rollbook.operators.joins import flag_matches, lookup
 from rollbook.plans.enrolment import new_schemas, with_accounts
 from rollbook.plans.membership import group_members
 from rollbook.plans.ownership import schema_is_taken, schema_owners
@@ -42,10 +42,11 @@ def register_roles(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Carry out the queued registrations and return the registry, with each role's outcome."""
     store = Warehouse.for_job(spark, data_dir, output_dir)
     accepted = _register_queue(store)
-    changed = accepted.groupBy("role_name").agg(F.bool_or(F.col("status") == CREATED).alias("is_new"))
+    is_new = F.bool_or(F.col("status") == CREATED).alias("is_new")
+    changed = accepted.groupBy("role_name").agg(is_new)
     outcome = first_match({CREATED: F.col("is_new"), UPDATED: ~F.col("is_new")}, "kept")
     registry = store.read("role_base")
-    return registry.join(changed, "role_name", "left").select(*registry.columns, outcome.alias("outcome"))
+    return registry.join(changed, "role_name", "left").withColumn("outcome", outcome).drop("is_new")
 
 
 def register_group_members(
@@ -73,7 +74,7 @@ def load_roster(
     which column holds what. Of several rows for one person, the last sets the record.
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
-    roster = store.read("roster") if roster_dir is None else read_roster_files(spark, roster_dir, layout)
+    roster = read_roster_files(spark, roster_dir, layout) if roster_dir else store.read("roster")
     registrations = roster_entries(roster, layout).withColumns(
         {
             "request_id": F.col("row_id"),
@@ -83,7 +84,8 @@ def load_roster(
             "group_name": F.lit(settings.STUDENT_GROUP),
         }
     )
-    outcomes = judge_registrations(registrations, store.read("role_base"), store.read("catalog_object"))
+    role_base, catalog = store.read("role_base"), store.read("catalog_object")
+    outcomes = judge_registrations(registrations, role_base, catalog)
     is_accepted = F.col("status").isin(CREATED, UPDATED)
     _enrol(store, outcomes.where(is_accepted))
     store.replace("rejected_roster_row", outcomes.where(~is_accepted))
@@ -103,13 +105,11 @@ def edit_registry(spark: SparkSession, data_dir: str, output_dir: str | None = N
         .join(registry.selectExpr("role_name", "is_team AS known_is_team"), "role_name", "left")
         .withColumn("status", edit_status())
     )
+    latest = F.struct(*(last_given(name, "request_id").alias(name) for name in editable))
     edits = (
         outcomes.where(F.col("status") == "edited")
         .groupBy("role_name")
-        .agg(
-            F.struct(*(last_given(name, "request_id").alias(name) for name in editable)).alias("new"),
-            F.count("*").alias("edits_applied"),
-        )
+        .agg(latest.alias("new"), F.count("*").alias("edits_applied"))
     )
     edited = registry.join(edits, "role_name", "left").withColumns(
         {name: F.coalesce(F.col("new")[name], name) for name in editable}
@@ -120,7 +120,9 @@ def edit_registry(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return edited.select(*registry.columns, or_zero("edits_applied").alias("edits_applied"))
 
 
-def judge_registrations(registrations: DataFrame, role_base: DataFrame, catalog: DataFrame) -> DataFrame:
+def judge_registrations(
+    registrations: DataFrame, role_base: DataFrame, catalog: DataFrame
+) -> DataFrame:
     """Add the ``status`` that each registration gets when they are made in ``request_id`` order.
 
     A registration affects later ones only by being the first to take a name or a schema. Those
@@ -131,19 +133,23 @@ def judge_registrations(registrations: DataFrame, role_base: DataFrame, catalog:
     checked = materialize(_against_stored(registrations, role_base, catalog))
     is_claim = (status == CREATED) | ((status == UPDATED) & F.col("schema_exists").isNull())
     claim = F.struct("request_id", "role_name", "is_team", "schema_name")
-    claims = checked.where(is_claim).groupBy("name_key", "schema_name").agg(F.min(claim).alias("claim"))
-    winners = winning_claims(claims, ["name_key", "schema_name"], "claim")
+    resources = ["name_key", "schema_name"]
+    claims = checked.where(is_claim).groupBy(*resources).agg(F.min(claim).alias("claim"))
+    winners = winning_claims(claims, resources, "claim")
 
     by_name, by_schema = F.col("by_name"), F.col("by_schema")
     name_was_taken = is_true(by_name.request_id < request_id)
     was_created = name_was_taken & (by_name.role_name == F.col("role_name"))
-    schema_was_taken = (by_schema.request_id < request_id) & (by_schema.role_name != F.col("role_name"))
+    got_other_schema = was_created & (by_name.schema_name != F.col("schema_name"))
+    went_to_another = by_schema.role_name != F.col("role_name")
+    schema_was_taken = (by_schema.request_id < request_id) & went_to_another
+    wins_schema = is_true(by_schema.request_id == request_id)
     facts = {
         "known_is_team": F.coalesce("known_is_team", F.when(was_created, by_name.is_team)),
-        "known_schema": F.coalesce("known_schema", F.when(was_created, by_name.schema_name)),
+        "has_other_schema": F.col("has_other_schema") | got_other_schema,
         "schema_is_taken": F.col("schema_is_taken") | schema_was_taken,
         "name_clashes": F.col("name_clashes") | name_was_taken,
-        "makes_schema": is_true(by_schema.request_id == request_id) & F.col("schema_exists").isNull(),
+        "makes_schema": wins_schema & F.col("schema_exists").isNull(),
     }
     return materialize(
         checked.join(winners.selectExpr("name_key", "claim AS by_name"), "name_key", "left")
@@ -153,15 +159,22 @@ def judge_registrations(registrations: DataFrame, role_base: DataFrame, catalog:
     )
 
 
-def _against_stored(registrations: DataFrame, role_base: DataFrame, catalog: DataFrame) -> DataFrame:
+def _against_stored(
+    registrations: DataFrame, role_base: DataFrame, catalog: DataFrame
+) -> DataFrame:
     """Each registration as it would fare if it were the only one."""
-    known = role_base.selectExpr("role_name", "is_team AS known_is_team", "schema_name AS known_schema")
+    known = role_base.selectExpr(
+        "role_name", "is_team AS known_is_team", "schema_name AS known_schema"
+    )
     # New names compete without regard to case; a known role has its own name already.
-    name_key = F.when(F.col("known_is_team").isNull(), F.lower("role_name")).otherwise(F.col("role_name"))
+    is_new = F.col("known_is_team").isNull()
+    name_key = F.when(is_new, F.lower("role_name")).otherwise(F.col("role_name"))
     keyed = registrations.join(known, "role_name", "left").withColumn("name_key", name_key)
-    keyed = flag_matches(keyed, role_base.select(F.lower("role_name").alias("name_key")), "name_clashes")
+    taken_names = role_base.select(F.lower("role_name").alias("name_key"))
+    keyed = flag_matches(keyed, taken_names, "name_clashes")
     return (
         lookup(keyed, schema_owners(catalog), "schema_name")
+        .withColumn("has_other_schema", F.col("known_schema") != F.col("schema_name"))
         .withColumn("schema_is_taken", schema_is_taken("role_name"))
         .withColumn("status", registration_status())
     )
@@ -189,5 +202,6 @@ def _enrol(store: Warehouse, accepted: DataFrame) -> None:
     store.replace("role_base", untouched.unionByName(roles.select("role_name", "record.*")))
     store.replace("server_role", with_accounts(store.read("server_role"), accepted))
     store.append("catalog_object", new_schemas(accepted.where("makes_schema")))
-    wanted = accepted.selectExpr("role_name AS member_name", "group_name AS granted_name").distinct()
-    store.append("role_edge", without_matches(wanted, group_members(store.read("role_edge"))))
+    wanted = accepted.selectExpr("role_name AS member_name", "group_name AS granted_name")
+    held = group_members(store.read("role_edge"))
+    store.append("role_edge", wanted.distinct().join(held, wanted.columns, "left_anti"))

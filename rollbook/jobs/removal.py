@@ -7,8 +7,8 @@ from rollbook import settings
 from rollbook.functions.logic import is_true, or_zero
 from rollbook.functions.names import is_group_name
 from rollbook.functions.objects import DISPOSITIONS, DROP, DROP_CASCADE, HAND_OVER, LEAVE
-from rollbook.operators.graph import chain_ends, reachable
-from rollbook.operators.joins import flag_matches, lookup, only_matches, with_first, without_matches
+from rollbook.operators.graph import chain_ends
+from rollbook.operators.joins import flag_matches, lookup, only_matches, with_first
 from rollbook.plans.dependencies import dependents, need_graph, needs, still_needed
 from rollbook.plans.membership import grants_upward, group_members, registered_students
 from rollbook.plans.ownership import with_new_owners
@@ -45,7 +45,7 @@ def drop_reassign_objects(
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
     catalog = store.read("catalog_object")
-    handed = _judge_queue(store).where((F.col("status") == DROPPED) & F.col("new_owner").isNotNull())
+    handed = _judge_queue(store).where(F.col("status") == DROPPED).dropna(subset="new_owner")
     fates = materialize(final_fates(handed))
     _unregister(store, handed, handed)
     store.replace("catalog_object", with_new_owners(catalog, fates, on="owner_name"))
@@ -67,8 +67,9 @@ def drop_owned_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = Warehouse(spark, data_dir)
     catalog = store.read("catalog_object")
-    destructive = parse_drops(queue.pending(store, "drop")).where(F.col("disposition").isin(DROP, DROP_CASCADE))
-    owned = only_matches(catalog.withColumn("role_name", F.col("owner_name")), destructive.select("role_name"))
+    drops = parse_drops(queue.pending(store, "drop"))
+    roles = drops.where(F.col("disposition").isin(DROP, DROP_CASCADE)).select("role_name")
+    owned = only_matches(catalog.withColumn("role_name", F.col("owner_name")), roles)
     lost = dependents(need_graph(catalog), owned, "role_name").join(catalog, "object_id")
     return lost.select("role_name", "object_id", "owner_name", "depth")
 
@@ -89,8 +90,9 @@ def drop_all_students(
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
     role_edge, catalog = store.read("role_edge"), store.read("catalog_object")
-    students = registered_students(store.read("role_base"), role_edge).selectExpr("user_name AS role_name", "schema_name")
-    students = materialize(flag_role(students, "role_name", store.read("server_role"), "is_defined"))
+    students = registered_students(store.read("role_base"), role_edge)
+    names = students.selectExpr("user_name AS role_name", "schema_name")
+    students = materialize(flag_role(names, "role_name", store.read("server_role"), "is_defined"))
     choice = _choice(settings.STUDENT_GROUP, disposition, new_owner, drop_from_server)
     _drop_together(store, students, students.where("is_defined").withColumns(choice))
 
@@ -162,8 +164,11 @@ def dispose(catalog: DataFrame, fates: DataFrame) -> DataFrame:
     """The catalog after each (owner_name, disposition, new_owner) has been carried out."""
     disposition = F.col("disposition")
     cascades, restricted = disposition.eqNullSafe(DROP_CASCADE), disposition.eqNullSafe(DROP)
-    fated = lookup(catalog, fates, "owner_name").withColumn("owner_name", F.coalesce("new_owner", "owner_name"))
-    left, seen = materialize_measured(fated, cascades=F.bool_or(cascades), restricted=F.bool_or(restricted))
+    final_owner = F.coalesce("new_owner", "owner_name")
+    fated = lookup(catalog, fates, "owner_name").withColumn("owner_name", final_owner)
+    left, seen = materialize_measured(
+        fated, cascades=F.bool_or(cascades), restricted=F.bool_or(restricted)
+    )
     if seen["cascades"]:
         lost = dependents(need_graph(left), left.where(cascades))
         left = left.join(lost, "object_id", "left_anti")
@@ -179,7 +184,8 @@ def _judge_queue(store: Warehouse) -> DataFrame:
     facts = flag_role(drops, "role_name", store.read("role_base"), "is_known")
     facts = flag_role(facts, "role_name", server_role, "is_defined")
     facts = flag_role(facts, "new_owner", server_role, "owner_is_defined")
-    facts = _with_stays_in_group(facts, drops.where(~F.col("ok_if_member")), store.read("role_edge"))
+    cautious = drops.where(~F.col("ok_if_member"))
+    facts = _with_stays_in_group(facts, cautious, store.read("role_edge"))
     alone = materialize(facts.select(*drops.columns, drop_status().alias("status")))
     succeeds = F.col("status").isin(DROPPED, UNRECORDED)
     ranked = with_first(alone, ["role_name"], "request_id", "gone_at", among=succeeds)
@@ -187,14 +193,19 @@ def _judge_queue(store: Warehouse) -> DataFrame:
     return materialize(ranked.select(*drops.columns, status.alias("status")))
 
 
-def _with_stays_in_group(drops: DataFrame, wary: DataFrame, role_edge: DataFrame) -> DataFrame:
-    """Add, for the ``wary`` drops, whether the role is in a group without its kind's own grant."""
+def _with_stays_in_group(drops: DataFrame, cautious: DataFrame, role_edge: DataFrame) -> DataFrame:
+    """Add, for the ``cautious`` drops, whether the role is in a group without its kind's grant."""
     case = F.struct("role_name", "group_name").alias("case")
-    other_grants = (F.col("member_name") == F.col("case.role_name")) & ~F.col("granted_name").eqNullSafe(F.col("case.group_name"))
-    starts = wary.select(case).distinct().join(role_edge, other_grants).selectExpr("case", "granted_name AS node")
+    starts = (
+        cautious.select(case, F.col("role_name").alias("member_name"))
+        .distinct()
+        .join(role_edge, "member_name")
+        .where(~F.col("granted_name").eqNullSafe(F.col("case.group_name")))
+        .selectExpr("case", "granted_name AS node")
+    )
     # A cycle back to the role must not bring the revoked grant into play again.
-    onward = (F.col("node") == F.col("source")) & (F.col("node") != F.col("case.role_name"))
-    held = reachable(starts, grants_upward(role_edge), onward)
+    is_another = F.col("node") != F.col("case.role_name")
+    held = grants_upward(role_edge).reachable(starts, only_if=is_another)
     staying = held.where(is_group_name("node")).select("case")
     return flag_matches(drops.select("*", case), staying, "stays_in_group")
 
@@ -208,7 +219,7 @@ def _unregister(store: Warehouse, unregistered: DataFrame, dropped: DataFrame) -
         grants = grants.join(revoked, revoked.columns, "left_anti")
     store.replace("role_edge", grants)
     store.replace("server_role", store.read("server_role").join(gone, "role_name", "left_anti"))
-    store.replace("role_base", without_matches(store.read("role_base"), unregistered.select("role_name")))
+    store.replace("role_base", store.read("role_base").join(unregistered, "role_name", "left_anti"))
 
 
 def _choice(group: str, disposition: str, new_owner: str, drop_from_server: bool) -> dict:

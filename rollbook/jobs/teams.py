@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook import settings
 from rollbook.functions.logic import or_zero
 from rollbook.operators.joins import flag_matches, lookup, only_matches, without_matches
-from rollbook.plans.membership import registered_teams, team_and_group_members, users_holding
+from rollbook.plans.membership import team_and_group_members
 from rollbook.plans.ownership import (
     HOLDING,
     blocked_holdings,
@@ -25,7 +25,7 @@ from rollbook.plans.requests import (
     parse_emptyings,
     parse_grants,
 )
-from rollbook.plans.standing import GRANT, with_team_standing
+from rollbook.plans.standing import GRANT, student_members, team_schemas, with_team_standing
 from rollbook.sources import queue
 from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Warehouse
@@ -43,7 +43,9 @@ def add_to_team(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return outcomes.selectExpr("request_id", *_NAMES, "status")
 
 
-def remove_from_team(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def remove_from_team(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Remove students from teams as requested, and count the objects that each leaves behind.
 
     A membership that is only ``inherited`` cannot be revoked, but the objects still move.
@@ -72,7 +74,7 @@ def remove_all_from_team(
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
     role_base, catalog = store.read("role_base"), store.read("catalog_object")
-    teams = registered_teams(role_base).selectExpr("team_name AS granted_name", "schema_name AS team_schema")
+    teams = team_schemas(role_base)
     requests = parse_emptyings(queue.pending(store, "remove_all_from_team"))
     requests = requests.join(teams, "granted_name", "left")
     members = _students_in(requests.dropna(), role_base, store.read("role_edge"))
@@ -96,16 +98,17 @@ def _standing(store: Warehouse, request_type: str) -> DataFrame:
 
 def _students_in(requests: DataFrame, role_base: DataFrame, role_edge: DataFrame) -> DataFrame:
     """The students of each requested team, once, under the first request for it."""
-    teams = requests.groupBy("granted_name", "team_schema").agg(F.min("request_id").alias("request_id"))
+    first_request = F.min("request_id").alias("request_id")
+    teams = requests.groupBy("granted_name", "team_schema").agg(first_request)
     named = only_matches(role_base, teams.selectExpr("granted_name AS role_name"))
     held = team_and_group_members(named, role_edge, settings.STUDENT_GROUP)
-    students = users_holding(role_base, held, settings.STUDENT_GROUP).selectExpr("user_name AS member_name")
-    members = only_matches(held, students).join(teams, "granted_name")
+    students = student_members(role_base, held)
+    members = held.join(students, "member_name").join(teams, "granted_name")
     return _with_holding(flag_matches(members, role_edge, "is_direct"))
 
 
 def _with_holding(members: DataFrame) -> DataFrame:
-    return members.withColumns({"schema_name": F.col("team_schema"), "owner_name": F.col("member_name")})
+    return members.selectExpr("*", "team_schema AS schema_name", "member_name AS owner_name")
 
 
 def _release(store: Warehouse, leavers: DataFrame) -> None:

@@ -1,12 +1,12 @@
 """Migration of activity tables from the layout that knew no sessions."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.sessions import CONNECT
+from rollbook.operators.joins import union_all
 from rollbook.plans.connections import ACTIVITY_COLUMNS, repeated_keys
 from rollbook.settings import UNKNOWN_SESSION_ID
 from rollbook.sources.warehouse import Warehouse
@@ -35,9 +35,11 @@ def upgrade_parts(
     Connection keys that occur more than once are listed in ``connection_key_violation``. Their
     rows stay, since activity is never deleted.
     """
-    connections = _combine(store, "connection_activity", map(_upgrade_connections, connection_parts))
+    upgraded = map(_upgrade_connections, connection_parts)
+    connections = union_all(store.empty("connection_activity"), *upgraded)
+    statements = union_all(store.empty("ddl_activity"), *map(_upgrade_ddl, ddl_parts))
     store.replace("connection_activity", connections)
-    store.replace("ddl_activity", _combine(store, "ddl_activity", map(_upgrade_ddl, ddl_parts)))
+    store.replace("ddl_activity", statements)
     store.replace("connection_key_violation", repeated_keys(connections))
     store.commit()
 
@@ -68,8 +70,3 @@ def _upgrade_ddl(part: DataFrame) -> DataFrame:
     if "session_id" in part.columns:
         return part
     return part.withColumn("session_id", F.lit(UNKNOWN_SESSION_ID))
-
-
-def _combine(store: Warehouse, table: str, parts: Iterable[DataFrame]) -> DataFrame:
-    empty = store.read_paths(table, [])
-    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts, empty)

@@ -9,7 +9,9 @@ from rollbook.sources.warehouse import Warehouse
 _FILE_ORDER = {"connection_activity": "session_id", "ddl_activity": "statement_started_at_utc"}
 
 
-def compact_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def compact_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rewrite the activity tables as few large files in time order, and count their rows.
 
     Every load adds small files. Afterwards a load can again skip all but the newest ones.
@@ -23,7 +25,9 @@ def compact_activity(spark: SparkSession, data_dir: str, output_dir: str | None
     return _row_counts(store)
 
 
-def truncate_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def truncate_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Start a new term with empty activity tables, and count the rows that were let go.
 
     This is the only way in which activity ever leaves the tables.
@@ -31,7 +35,7 @@ def truncate_activity(spark: SparkSession, data_dir: str, output_dir: str | None
     store = Warehouse.for_job(spark, data_dir, output_dir)
     let_go = _row_counts(store)
     for table in _FILE_ORDER:
-        store.replace(table, store.read_paths(table, []))
+        store.replace(table, store.empty(table))
     store.commit()
     return let_go
 

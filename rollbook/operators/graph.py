@@ -1,5 +1,7 @@
 """Graph algorithms as repeated joins. Each runs until it is done; none has a depth limit."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,37 +9,102 @@ from rollbook.functions.logic import ColumnOrName, as_column
 from rollbook.operators.joins import lookup
 from rollbook.sources.scratch import materialize_measured
 
+# The session setting for the most edges that a graph may have and still be broadcast.
+BROADCAST_LIMIT_SETTING = "spark.rollbook.maxBroadcastEdges"
+_DEFAULT_BROADCAST_LIMIT = "500000"
+
 # Steps taken between two writes. More steps mean fewer jobs but a longer plan.
-_STEPS_PER_PASS = 4
+_SHUFFLED_STEPS, _BROADCAST_STEPS = 4, 8
+# Into how many parts the frontier is dealt when the graph is broadcast.
+_LANES = 64
 
 
-def reachable(
-    starts: DataFrame, edges: DataFrame, on: Column | None = None, to: ColumnOrName = "target"
-) -> DataFrame:
-    """Breadth-first search from many places at once.
+class Graph:
+    """Directed edges to search in. Each leads from its ``source`` to the nodes named by ``to``.
 
-    ``starts`` has a column ``node``; its other columns name the search that the row belongs to.
-    A step takes the edges for which ``on`` holds, by default those whose ``source`` is the node,
-    and arrives at ``to``. The result has one row per search and node found, the starts included,
-    with the fewest steps to it as ``depth``.
+    The edges are counted first. A large graph is joined by shuffles, one step after another. A
+    small one is broadcast, and each task then takes its share of the frontier several steps on.
 
-    Only the frontier is joined, and it is made distinct after every step, so neither cycles nor
-    many paths through one hub multiply rows.
+    Copies of an edge never change a result, but each is followed once by every search that gets
+    there. ``drop_copies`` is therefore worth its shuffle if there are many searches.
     """
-    search = [name for name in starts.columns if name != "node"]
-    step = F.col("node") == F.col("source") if on is None else on
-    found, frontier, depth = starts.withColumn("depth", F.lit(0)), starts.distinct(), 0
-    while True:
-        for _ in range(_STEPS_PER_PASS):
-            depth += 1
-            arrived = frontier.join(edges, step).select(*search, as_column(to).alias("node"))
-            found = found.unionByName(arrived.withColumn("depth", F.lit(depth)))
-            frontier = arrived.distinct()
-        shortest = found.groupBy(*search, "node").agg(F.min("depth").alias("depth"))
-        found, seen = materialize_measured(shortest, fresh=F.count_if(F.col("depth") == depth))
-        if not seen["fresh"]:
-            return found
-        frontier = found.where(F.col("depth") == depth).drop("depth")
+
+    def __init__(
+        self, edges: DataFrame, to: Sequence[ColumnOrName] = ("target",), drop_copies: bool = False
+    ):
+        limit = edges.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, _DEFAULT_BROADCAST_LIMIT)
+        self._is_small = edges.count() <= int(limit)
+        self._edges = edges.distinct() if drop_copies else edges
+        self._to = [as_column(node) for node in to]
+
+    def reachable(
+        self, starts: DataFrame, leaves_by: Column | None = None, only_if: Column | None = None
+    ) -> DataFrame:
+        """Breadth-first search from many places at once.
+
+        ``starts`` has a column ``node``; its other columns name the search that a row belongs to.
+        The result has one row per search and node found, the starts included, with the fewest
+        steps to it as ``depth``. A step takes the edges whose source equals ``leaves_by``, by
+        default the node itself, and for which ``only_if`` holds.
+
+        Only the frontier is joined, and it is made distinct after every step, so neither cycles
+        nor many paths through one hub multiply rows.
+        """
+        search = [name for name in starts.columns if name != "node"]
+        source = F.col("node") if leaves_by is None else leaves_by
+        allowed = F.lit(True) if only_if is None else only_if
+        walk, stride = (
+            (self._walk_in_place, _BROADCAST_STEPS)
+            if self._is_small
+            else (self._walk_by_shuffles, _SHUFFLED_STEPS)
+        )
+        found, depth = starts.withColumn("depth", F.lit(0)), 0
+        while True:
+            is_frontier = F.col("depth") == depth
+            walked = walk(found.where(is_frontier), search, source, allowed, stride)
+            rows = found.where(~is_frontier).unionByName(walked)
+            shortest = rows.groupBy(*search, "node").agg(F.min("depth").alias("depth"))
+            found, seen = materialize_measured(shortest, deepest=F.max("depth"))
+            depth += stride
+            if seen["deepest"] != depth:
+                return found
+
+    def _walk_by_shuffles(
+        self, frontier: DataFrame, search: list[str], source: Column, allowed: Column, steps: int
+    ) -> DataFrame:
+        step = (source == F.col("source")) & allowed
+        arrival = F.explode(F.array(*self._to)).alias("node"), (F.col("depth") + 1).alias("depth")
+        walked = frontier = frontier.distinct()
+        for _ in range(steps):
+            arrived = frontier.join(self._edges, step).select(*search, *arrival)
+            frontier = arrived.where("node IS NOT NULL").distinct()
+            walked = walked.unionByName(frontier)
+        return walked
+
+    def _walk_in_place(
+        self, frontier: DataFrame, search: list[str], source: Column, allowed: Column, steps: int
+    ) -> DataFrame:
+        """Every row stays in its lane, so no step needs a shuffle to drop repeats."""
+        is_fresh, has_edge = F.col("is_fresh"), F.col("source").isNotNull()
+        step = (F.when(is_fresh, source) == F.col("source")) & allowed
+        stays = F.struct("node", "depth", F.lit(False).alias("is_fresh"))
+        deeper = (F.col("depth") + 1).alias("depth"), F.lit(True).alias("is_fresh")
+        goes = (F.struct(F.when(has_edge, node).alias("node"), *deeper) for node in self._to)
+        after_step = F.inline(F.array(stays, *goes))
+        # Grouped by plain columns only, each aggregate would hold on to a page of memory.
+        place = F.struct("node").alias("place")
+        nearest = F.min("depth").alias("depth"), F.bool_and(is_fresh).alias("is_fresh")
+
+        def once_each(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("lane", *search, place).agg(*nearest).selectExpr("*", "place.node")
+
+        lane = F.pmod(F.xxhash64(*search, "node"), _LANES)
+        dealt = frontier.withColumns({"lane": lane, "is_fresh": F.lit(True)}).repartition("lane")
+        walked, edges = once_each(dealt), F.broadcast(self._edges)
+        for _ in range(steps):
+            stepped = walked.join(edges, step, "left").select("lane", *search, after_step)
+            walked = once_each(stepped.where("node IS NOT NULL"))
+        return walked.select(*search, "node", "depth")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

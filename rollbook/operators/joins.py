@@ -1,24 +1,39 @@
-"""Joins from many rows to at most one, in a shape that lets Spark split a hot key."""
+"""Combining tables. Joins from many rows to one have a shape that lets Spark split a hot key."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.logic import ColumnOrName, is_true
 
+_MORE_PARTITIONS_THAN_ANY = 2**24
+
+
+def union_all(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, matched by column name, with nulls for the columns that one lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join rows to a table that was just grouped or joined by the same key.
 
     Adaptive execution splits a skewed partition only if both sides of the join come straight
-    from a shuffle. Such a table would skip that shuffle, so it is rebalanced first.
+    from a shuffle, and such a table would skip its own. The ``coalesce`` merges nothing but hides
+    the partitioning, so the shuffle is back; if the table is broadcast instead, it costs nothing.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    return rows.join(table.coalesce(_MORE_PARTITIONS_THAN_ANY), on, how)
+
+
+def flag_listed(rows: DataFrame, unique_keys: DataFrame, flag: str) -> DataFrame:
+    """Add whether each row occurs in ``unique_keys``, comparing all of the columns that it has."""
+    listed = lookup(rows, unique_keys.withColumn(flag, F.lit(True)), unique_keys.columns)
+    return listed.withColumn(flag, is_true(flag))
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add whether each row occurs in ``keys``, comparing all of the columns that ``keys`` has."""
-    found = keys.distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, found, keys.columns).withColumn(flag, is_true(flag))
+    """``flag_listed`` for keys that may repeat."""
+    return flag_listed(rows, keys.distinct(), flag)
 
 
 def without_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:

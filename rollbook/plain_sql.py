@@ -12,7 +12,8 @@ from string import Template
 def statement(name: str) -> str:
     """The named statement, complete with all that it builds on."""
     template = Template(_files()[name].read_text(encoding="utf-8"))
-    return template.substitute({part: f"({statement(part)})" for part in template.get_identifiers()})
+    parts = {part: f"({statement(part)})" for part in template.get_identifiers()}
+    return template.substitute(parts)
 
 
 def names() -> list[str]:

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from rollbook import settings
 from rollbook.functions.logic import is_true
-from rollbook.operators.graph import reachable
+from rollbook.operators.graph import Graph
 from rollbook.operators.joins import only_matches
 
 
-def grants_upward(role_edge: DataFrame) -> DataFrame:
-    """The grants as graph edges from each member to the role that it holds."""
-    return role_edge.selectExpr("member_name AS source", "granted_name AS target")
+def grants_upward(role_edge: DataFrame) -> Graph:
+    """The graph that leads from each member to the roles granted to it."""
+    edges = role_edge.selectExpr("member_name AS source", "granted_name AS target")
+    return Graph(edges, drop_copies=True)
 
 
 def roles_held(role_edge: DataFrame, members: DataFrame | None = None) -> DataFrame:
@@ -24,20 +25,20 @@ def roles_held(role_edge: DataFrame, members: DataFrame | None = None) -> DataFr
     if members is not None:
         direct = only_matches(role_edge, members.toDF("member_name"))
     starts = direct.selectExpr("member_name", "granted_name AS node")
-    held = reachable(starts, grants_upward(role_edge))
+    held = grants_upward(role_edge).reachable(starts)
     return held.selectExpr("member_name", "node AS granted_name", "depth + 1 AS depth")
 
 
 def holders_of(role_edge: DataFrame, roles: DataFrame) -> DataFrame:
     """(granted_name, member_name) for everyone who holds a role named in ``roles``."""
     direct = role_edge.join(roles.toDF("granted_name"), "granted_name", "left_semi")
-    return _with_inheritors(role_edge, direct)
+    return _with_inheritors(role_edge, direct, of_many_roles=True)
 
 
 def group_members(role_edge: DataFrame, *groups: str) -> DataFrame:
     """(granted_name, member_name) for everyone in the given groups, by default all four."""
     direct = role_edge.where(F.col("granted_name").isin(*(groups or settings.GROUPS)))
-    return _with_inheritors(role_edge, direct)
+    return _with_inheritors(role_edge, direct, of_many_roles=False)
 
 
 def team_and_group_members(role_base: DataFrame, role_edge: DataFrame, *groups: str) -> DataFrame:
@@ -46,9 +47,10 @@ def team_and_group_members(role_base: DataFrame, role_edge: DataFrame, *groups:
     return holders_of(role_edge, registered_teams(role_base).select("team_name").union(names))
 
 
-def _with_inheritors(role_edge: DataFrame, direct: DataFrame) -> DataFrame:
-    downward = role_edge.selectExpr("granted_name AS source", "member_name AS target")
-    found = reachable(direct.selectExpr("granted_name", "member_name AS node"), downward)
+def _with_inheritors(role_edge: DataFrame, direct: DataFrame, of_many_roles: bool) -> DataFrame:
+    edges = role_edge.selectExpr("granted_name AS source", "member_name AS target")
+    downward = Graph(edges, drop_copies=of_many_roles)
+    found = downward.reachable(direct.selectExpr("granted_name", "member_name AS node"))
     return found.selectExpr("granted_name", "node AS member_name")
 
 

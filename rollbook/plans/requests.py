@@ -61,14 +61,14 @@ def parse_registrations(requests: DataFrame) -> DataFrame:
 
 
 def registration_status() -> Column:
-    """Needs ``known_is_team``, ``known_schema``, ``schema_is_taken`` and ``name_clashes``."""
+    """Needs ``known_is_team``, ``has_other_schema``, ``schema_is_taken`` and ``name_clashes``."""
     rules = {
         "bad_kind": F.col("group_name").isNull(),
         "bad_name": is_bad_role_name("role_name"),
         "bad_full_name": ~F.col("is_team") & is_missing("full_name"),
         "bad_schema": is_blank("schema_name") | is_too_long("schema_name"),
         "kind_change": F.col("known_is_team") != F.col("is_team"),
-        "schema_change": F.col("known_schema") != F.col("schema_name"),
+        "schema_change": F.col("has_other_schema"),
         "schema_taken": F.col("schema_is_taken"),
         UPDATED: F.col("known_is_team").isNotNull(),
         "name_clash": F.col("name_clashes"),
@@ -96,14 +96,16 @@ def edit_status() -> Column:
 def parse_grants(requests: DataFrame) -> DataFrame:
     """Requests that name a member and a role or team as (request_id, member_name, granted_name)."""
     return requests.select(
-        "request_id", fold("role_name").alias("member_name"), fold("target_name").alias("granted_name")
+        "request_id", fold("role_name").alias("member_name"), fold("target_name").alias(
+            "granted_name"
+        )
     )
 
 
 def grant_status() -> Column:
-    """Needs ``both_defined``, ``is_member``, ``closes_cycle`` and ``is_repeat``."""
+    """Needs ``is_defined``, ``role_is_defined``, ``is_member``, ``closes_cycle``, ``is_repeat``."""
     rules = {
-        "not_defined": ~F.col("both_defined"),
+        "not_defined": ~F.col("is_defined") | ~F.col("role_is_defined"),
         "already_member": (F.col("member_name") == F.col("granted_name")) | F.col("is_member"),
         "cycle": F.col("closes_cycle"),
         "repeat": F.col("is_repeat"),
@@ -114,7 +116,9 @@ def grant_status() -> Column:
 def parse_revocations(requests: DataFrame) -> DataFrame:
     """``revoke`` requests as (request_id, member_name, granted_name)."""
     return requests.select(
-        "request_id", fold("role_name").alias("member_name"), group_of("role_kind").alias("granted_name")
+        "request_id", fold("role_name").alias("member_name"), group_of("role_kind").alias(
+            "granted_name"
+        )
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import settings
-from rollbook.functions.logic import is_true, last_given
+from rollbook.functions.logic import first_given, is_true, last_given
 from rollbook.functions.sessions import (
     CONNECT,
     CONNECT_MESSAGE,
@@ -78,19 +78,27 @@ def logged_sessions(server_log: DataFrame) -> DataFrame:
     opens = is_notice & message.startswith(CONNECT_MESSAGE)
     closes = is_notice & message.startswith(DISCONNECT_MESSAGE)
     is_query = message.startswith(STATEMENT_MESSAGE) | F.col("query_text").isNotNull()
-    opening = F.min_by(
-        F.struct("user_name", "process_id", "connection_from", "session_start_time", "log_time"),
-        F.when(opens & F.col("user_name").isNotNull(), F.col("session_line_num")),
+    fields = F.struct(
+        "user_name", "process_id", "connection_from", "session_start_time", "log_time"
+    )
+    # This aggregate sorts its input, so the long message and statement texts are dropped first.
+    lines = server_log.select(
+        "session_id",
+        "session_line_num",
+        opens.alias("opens"),
+        closes.alias("closes"),
+        F.when(opens & F.col("user_name").isNotNull(), fields).alias("opening"),
+        F.nullif("application_name", F.lit("")).alias("application_name"),
+        F.when(is_query, F.col("log_time")).alias("query_at_utc"),
     )
-    application = last_given(F.nullif("application_name", F.lit("")), "session_line_num")
     return (
-        server_log.groupBy("session_id")
+        lines.groupBy("session_id")
         .agg(
-            F.bool_or(opens).alias("was_let_in"),
-            is_true(F.bool_or(closes)).alias("is_closed"),
-            opening.alias("opening"),
-            application.alias("application_name"),
-            F.max(F.when(is_query, F.col("log_time"))).alias("last_query_at_utc"),
+            F.bool_or("opens").alias("was_let_in"),
+            is_true(F.bool_or("closes")).alias("is_closed"),
+            first_given("opening", "session_line_num").alias("opening"),
+            last_given("application_name", "session_line_num").alias("application_name"),
+            F.max("query_at_utc").alias("last_query_at_utc"),
         )
         .where("was_let_in")
         .drop("was_let_in")

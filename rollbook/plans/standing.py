@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import settings
-from rollbook.operators.joins import flag_matches, lookup, with_first
+from rollbook.operators.joins import flag_listed, with_first
 from rollbook.plans.membership import registered_teams, roles_held, users_holding
 
 GRANT = ["member_name", "granted_name"]
@@ -12,7 +12,7 @@ GRANT = ["member_name", "granted_name"]
 
 def flag_role(rows: DataFrame, name: str, roles: DataFrame, flag: str) -> DataFrame:
     """Add whether the column ``name`` holds a ``role_name`` of the registry or server given."""
-    return flag_matches(rows, roles.select(F.col("role_name").alias(name)), flag)
+    return flag_listed(rows, roles.select(F.col("role_name").alias(name)), flag)
 
 
 def with_membership(pairs: DataFrame, held: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def with_membership(pairs: DataFrame, held: DataFrame) -> DataFrame:
     A request is a repeat if an earlier one names the same pair.
     """
     ranked = with_first(pairs, GRANT, "request_id", "first_id")
-    return lookup(ranked, held, GRANT).select(
+    return ranked.join(held, GRANT, "left").select(
         *pairs.columns,
         F.col("depth").isNotNull().alias("is_member"),
         F.col("depth").eqNullSafe(1).alias("is_direct"),
@@ -29,10 +29,20 @@ def with_membership(pairs: DataFrame, held: DataFrame) -> DataFrame:
     )
 
 
+def team_schemas(role_base: DataFrame) -> DataFrame:
+    """The registered teams as (granted_name, team_schema)."""
+    teams = registered_teams(role_base)
+    return teams.selectExpr("team_name AS granted_name", "schema_name AS team_schema")
+
+
+def student_members(role_base: DataFrame, held: DataFrame) -> DataFrame:
+    """The ``member_name`` of each registered user who is a student according to ``held``."""
+    students = users_holding(role_base, held, settings.STUDENT_GROUP)
+    return students.selectExpr("user_name AS member_name")
+
+
 def with_team_standing(pairs: DataFrame, role_base: DataFrame, role_edge: DataFrame) -> DataFrame:
     """``with_membership``, plus ``is_student`` and ``team_schema``, which is null for no team."""
     held = roles_held(role_edge, pairs.select("member_name"))
-    students = users_holding(role_base, held, settings.STUDENT_GROUP)
-    teams = registered_teams(role_base).selectExpr("team_name AS granted_name", "schema_name AS team_schema")
-    placed = with_membership(pairs, held).join(teams, "granted_name", "left")
-    return flag_matches(placed, students.selectExpr("user_name AS member_name"), "is_student")
+    placed = with_membership(pairs, held).join(team_schemas(role_base), "granted_name", "left")
+    return flag_listed(placed, student_members(role_base, held), "is_student")

@@ -30,8 +30,8 @@ def access_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     listed as one grantee rather than once for each instructor.
     """
     store = Warehouse(spark, data_dir)
-    role_base = store.read("role_base")
-    held = team_and_group_members(role_base, store.read("role_edge"), STUDENT_GROUP, INSTRUCTOR_GROUP)
+    role_base, role_edge = store.read("role_base"), store.read("role_edge")
+    held = team_and_group_members(role_base, role_edge, STUDENT_GROUP, INSTRUCTOR_GROUP)
     supervised = users_holding(role_base, held, STUDENT_GROUP).union(registered_teams(role_base))
     reading = supervised.select(F.lit(INSTRUCTOR_GROUP), "schema_name").union(
         registered_users(role_base).select("user_name", F.lit(PUBLIC_SCHEMA))

@@ -107,7 +107,7 @@ def orphan_objects(spark: SparkSession, data_dir: str, *, group: str | None = No
     ``group`` narrows the search by its first letter: ``i`` for instructors, ``d`` for DB managers.
     """
     groups = {"i": settings.INSTRUCTOR_GROUP, "d": settings.DBMANAGER_GROUP}
-    owners = [name for initial, name in groups.items() if group is None or group[:1].lower() == initial]
+    owners = [name for key, name in groups.items() if group is None or group[:1].lower() == key]
     if not owners:
         raise ValueError(f"group must start with i or d, got {group!r}")
     catalog = Warehouse(spark, data_dir).read("catalog_object")

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook import settings
@@ -14,6 +14,7 @@ from rollbook.operators.ordered import max_before
 from rollbook.plans.activity import event_counts
 from rollbook.plans.membership import registered_teams, registered_users, team_memberships
 from rollbook.reports.common import all_events, of_students
+from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Warehouse
 
 
@@ -43,11 +44,12 @@ def having_excess(
     time_zone: str = settings.TIME_ZONE,
 ) -> DataFrame:
     """Flag the local days on which a user connected or ran DDL more often than allowed."""
+    too_many_connections = F.col("connection_count") > max_connections
     return (
         all_events(Warehouse(spark, data_dir))
         .groupBy("user_name", local_date("at_utc", time_zone).alias("activity_date"))
         .agg(*event_counts())
-        .where((F.col("connection_count") > max_connections) | (F.col("ddl_count") > max_statements))
+        .where(too_many_connections | (F.col("ddl_count") > max_statements))
     )
 
 
@@ -88,10 +90,11 @@ def team_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     role_base = store.read("role_base")
     work = (
         store.read("ddl_activity")
-        .groupBy(F.col("user_name").alias("member_name"), schema_of("ddl_object").alias("schema_name"))
+        .withColumns({"member_name": F.col("user_name"), "schema_name": schema_of("ddl_object")})
+        .groupBy("member_name", "schema_name")
         .agg(F.count("*").alias("done"), F.max("statement_started_at_utc").alias("last_ddl_at_utc"))
     )
-    members = (
+    members = materialize(
         team_memberships(role_base, store.read("role_edge"))
         .join(registered_teams(role_base), "team_name")
         .join(work, ["member_name", "schema_name"], "left")
@@ -117,7 +120,8 @@ def table_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     moments = (
         Warehouse(spark, data_dir)
         .read("ddl_activity")
-        .where(operation.isin(create, alter, drop) & (F.col("ddl_object") != settings.UNKNOWN_OBJECT))
+        .where(operation.isin(create, alter, drop))
+        .where(F.col("ddl_object") != settings.UNKNOWN_OBJECT)
         .groupBy("ddl_object", at)
         .agg(
             F.min(F.when(operation == create, F.col("user_name"))).alias("creator"),
@@ -133,21 +137,18 @@ def table_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
         last_creation=F.when(is_creation, at),
         last_drop=F.col("dropped_at"),
     )
-    creations = moments.where(is_creation).select("ddl_object", at.alias("created_at_utc"), "creator")
-    changes = moments.where(_table_exists()).select(
-        "ddl_object", F.col("last_creation").alias("created_at_utc"), "dropped_at", "alters"
-    )
+    # A moment can end one life of a name and begin the next, so it may count for both.
+    created = F.col("last_creation")
+    was_dropped = is_true(F.col("last_drop") > created)
+    lives = F.array(F.when(is_creation, at), F.when(~was_dropped, created))
+    begins = F.col("created_at_utc") == at
     return (
-        creations.unionByName(changes, allowMissingColumns=True)
+        moments.withColumn("created_at_utc", F.explode(lives))
+        .where(F.col("created_at_utc").isNotNull())
         .groupBy("ddl_object", "created_at_utc")
         .agg(
-            F.min("creator").alias("created_by"),
-            F.min("dropped_at").alias("dropped_at_utc"),
-            or_zero(F.sum("alters")).alias("alter_count"),
+            F.min(F.when(begins, F.col("creator"))).alias("created_by"),
+            F.min(F.when(~begins, F.col("dropped_at"))).alias("dropped_at_utc"),
+            F.sum(F.when(begins, 0).otherwise(F.col("alters"))).alias("alter_count"),
         )
     )
-
-
-def _table_exists() -> Column:
-    created = F.col("last_creation")
-    return created.isNotNull() & ~is_true(F.col("last_drop") > created)

@@ -12,13 +12,17 @@ def audit_versions(servers: DataFrame, required: str = "9.6", recommended: str =
     The distances are in columns named after the versions, such as ``diff_to_9_6``, and
     ``standing`` says where the server stands to the required one.
     """
-    to_required, to_recommended = (f"diff_to_{v.replace('.', '_')}" for v in (required, recommended))
+    to_required, to_recommended = (
+        f"diff_to_{target.replace('.', '_')}" for target in (required, recommended)
+    )
     version = F.col("version_text")
     return servers.withColumn("version_text", version_text("version_num")).withColumns(
         {
             to_required: compare_versions(version, F.lit(required)),
             to_recommended: compare_versions(version, F.lit(recommended)),
-            f"major_{to_recommended}": compare_versions(version, F.lit(recommended), major_only=True),
+            f"major_{to_recommended}": compare_versions(
+                version, F.lit(recommended), major_only=True
+            ),
             "standing": version_standing(version, F.lit(required)),
         }
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.logic import all_matches
 from rollbook.functions.names import is_missing, is_too_long
 from rollbook.functions.sessions import CONNECT, DISCONNECT, is_bad_session_id
-from rollbook.operators.joins import flag_matches
+from rollbook.operators.joins import flag_listed
 from rollbook.plans.connections import ACTIVITY_KEY, repeated_keys
 from rollbook.plans.membership import registered_users
 from rollbook.sources.warehouse import Warehouse
@@ -25,18 +25,21 @@ def activity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         "long_application": is_too_long("application_name"),
         "repeated_key": F.col("is_repeated"),
     }
-    ddl_rules = {"blank_operation": is_missing("ddl_operation"), "blank_object": is_missing("ddl_object")}
+    ddl_rules = {
+        "blank_operation": is_missing("ddl_operation"),
+        "blank_object": is_missing("ddl_object"),
+    }
     users = registered_users(store.read("role_base")).select("user_name")
 
     def broken(table: str, rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
         shared = {"unknown_user": ~F.col("is_user"), "bad_session": is_bad_session_id("session_id")}
-        return flag_matches(rows, users, "is_user").select(
+        return flag_listed(rows, users, "is_user").select(
             F.lit(table).alias("table_name"),
             F.explode(all_matches(shared | rules)).alias("rule_name"),
             "user_name",
         )
 
-    connections = flag_matches(connections, repeated, "is_repeated")
+    connections = flag_listed(connections, repeated, "is_repeated")
     return (
         broken("connection_activity", connections, connection_rules)
         .union(broken("ddl_activity", store.read("ddl_activity"), ddl_rules))

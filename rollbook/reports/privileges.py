@@ -72,7 +72,8 @@ def effective_object_privileges(
         .agg(F.max(F.struct("level", *_ROLES)).alias("right"))
         .select("object_id", "user_name", "right.*")
     )
-    return _with_ending_request(strongest, store).join(objects, "object_id").select(
+    described = _with_ending_request(strongest, store).join(objects, "object_id")
+    return described.select(
         "user_name",
         "object_id",
         "schema_name",
@@ -84,6 +85,18 @@ def effective_object_privileges(
     )
 
 
+def effective_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the roles whose rights each user has, to resolve rights that are stated for an audience.
+
+    Besides the granted roles these are the user's own, ``public``, and ``pg_superuser`` for
+    superusers.
+    """
+    store = Warehouse(spark, data_dir)
+    users = registered_users(store.read("role_base")).select("user_name")
+    holders = _holders(store, roles_held(store.read("role_edge"), users))
+    return holders.withColumnRenamed("role", "role_name")
+
+
 def _holders(store: Warehouse, held: DataFrame) -> DataFrame:
     """(user_name, role) for every role whose rights a user has, their own included."""
     superusers = store.read("server_role").selectExpr("role_name AS user_name", "is_superuser")
@@ -105,14 +118,13 @@ def _supervised(role_base: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def _object_rights(objects: DataFrame, role_base: DataFrame, held: DataFrame) -> DataFrame:
-    team_work = objects.join(
-        held.selectExpr("member_name AS owner_name", "granted_name AS team_name")
-        .join(registered_teams(role_base), "team_name"),
-        HOLDING,
-    )
-    instructors = users_holding(role_base, held, INSTRUCTOR_GROUP).selectExpr("user_name AS owner_name")
+    """(object_id, schema_name, object_role, level) for every right that a role has on an object."""
+    members = held.selectExpr("member_name AS owner_name", "granted_name AS team_name")
+    team_work = objects.join(members.join(registered_teams(role_base), "team_name"), HOLDING)
+    instructors = users_holding(role_base, held, INSTRUCTOR_GROUP)
     tables = objects.where(is_kind(*_QUERYABLE))
-    course_tables = only_matches(tables.where(F.col("schema_name") == PUBLIC_SCHEMA), instructors)
+    public_tables = tables.where(F.col("schema_name") == PUBLIC_SCHEMA)
+    course_tables = only_matches(public_tables, instructors.selectExpr("user_name AS owner_name"))
     rules = [
         (objects, F.col("owner_name"), _OWN),
         (team_work, F.col("team_name"), _ALL),
@@ -121,11 +133,8 @@ def _object_rights(objects: DataFrame, role_base: DataFrame, held: DataFrame) ->
         (course_tables, F.lit(EVERYONE), _USE),
         (objects.where(is_kind(FUNCTION, TYPE)), F.lit(EVERYONE), _USE),
     ]
-    rights = (
-        rows.select("object_id", "schema_name", role.alias("object_role"), F.lit(level).alias("level"))
-        for rows, role, level in rules
-    )
-    return reduce(DataFrame.union, rights)
+    rights = (rows.select("object_id", "schema_name", role, F.lit(n)) for rows, role, n in rules)
+    return reduce(DataFrame.union, rights).toDF("object_id", "schema_name", "object_role", "level")
 
 
 def _entries(catalog: DataFrame, role_base: DataFrame, held: DataFrame) -> DataFrame:
@@ -141,19 +150,24 @@ def _audiences(pairs: DataFrame, holders: DataFrame, list_up_to: int) -> DataFra
     sizes = holders.groupBy("role").count()
     for role in _ROLES:
         pairs = lookup(pairs, sizes.toDF(role, f"{role}_size"), role, "inner")
-    by_size = F.sort_array(F.array(*(F.struct(F.col(f"{r}_size").alias("size"), F.col(r).alias("role")) for r in _ROLES)))
-    pairs = pairs.select(*_ROLES, by_size[0]["size"].alias("size"), by_size[0]["role"].alias("role"), by_size[1]["role"].alias("larger"))
-    is_listed = F.col("size") <= list_up_to
-    listed = only_matches(pairs.where(is_listed).join(holders, "role"), holders.withColumnRenamed("role", "larger"))
+    sized = [F.struct(F.col(f"{r}_size").alias("size"), F.col(r).alias("role")) for r in _ROLES]
+    smaller, larger = F.least(*sized), F.greatest(*sized)
+    pairs = pairs.withColumns({"role": smaller["role"], "larger_role": larger["role"]})
+    is_listed = smaller["size"] <= list_up_to
+    listed = pairs.where(is_listed).join(holders, "role")
+    in_larger = holders.withColumnRenamed("role", "larger_role")
+    listed = listed.join(in_larger, in_larger.columns, "left_semi")
     wide = pairs.where(~is_listed).select(*_ROLES)
     return listed.select(*_ROLES, "user_name").unionByName(wide, allowMissingColumns=True)
 
 
 def _with_ending_request(rights: DataFrame, store: Warehouse) -> DataFrame:
-    losses = parse_grants(queue.pending(store, "remove_from_team")).union(parse_revocations(queue.pending(store, "revoke")))
+    departures = parse_grants(queue.pending(store, "remove_from_team"))
+    losses = departures.union(parse_revocations(queue.pending(store, "revoke")))
     first = losses.groupBy("member_name", "granted_name").agg(F.min("request_id"))
     for role in _ROLES:
-        rights = lookup(rights, first.toDF("user_name", role, f"{role}_lost_at"), ["user_name", role])
+        key = ["user_name", role]
+        rights = lookup(rights, first.toDF(*key, f"{role}_lost_at"), key)
     return rights.withColumn("ending_request_id", F.least(*(f"{role}_lost_at" for role in _ROLES)))
 
 

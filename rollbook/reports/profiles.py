@@ -1,6 +1,7 @@
 """Models of student behaviour, trained across the cluster with Spark ML."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,6 +14,7 @@ from rollbook.functions.logic import or_zero, translate
 from rollbook.functions.times import DAY, elapsed, timestamp
 from rollbook.plans.activity import event_counts
 from rollbook.reports.common import all_events, all_students, of_students
+from rollbook.session import run_concurrently
 from rollbook.sources.scratch import materialize, materialize_measured
 from rollbook.sources.warehouse import Warehouse
 
@@ -40,10 +42,11 @@ def cluster_student_activity(spark: SparkSession, data_dir: str, *, profiles: in
     points, seen = materialize_measured(students.groupBy(*_USAGE).count(), points=F.count("*"))
     if seen["points"] < 2:
         return students.withColumn("cluster_id", F.lit(0))
-    kmeans = KMeans(k=min(profiles, seen["points"]), initMode="random", weightCol="count", maxIter=100, tol=1e-3)
+    clusters = min(profiles, seen["points"])
+    kmeans = KMeans(k=clusters, initMode="random", weightCol="count", maxIter=100, tol=1e-3)
     points = points.withColumn("features", features)
-    fits = [kmeans.setSeed(seed).fit(points) for seed in _CLUSTERING_SEEDS]
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    starts = (partial(kmeans.copy().setSeed(seed).fit, points) for seed in _CLUSTERING_SEEDS)
+    model = min(run_concurrently(spark, starts), key=lambda fit: fit.summary.trainingCost)
     centres = model.clusterCenters()
     by_activity = sorted(range(len(centres)), key=lambda index: centres[index].sum())
     cluster_id = translate("prediction", {index: rank for rank, index in enumerate(by_activity)})
@@ -67,7 +70,8 @@ def predict_inactive_students(
     store = Warehouse(spark, data_dir)
     day = elapsed(timestamp(cutoff_utc), "at_utc", DAY).alias("day")
     end = timestamp(cutoff_utc + timedelta(days=horizon_days))
-    daily = all_events(store).where(F.col("at_utc") < end).groupBy("user_name", day).agg(*event_counts())
+    events = all_events(store).where(F.col("at_utc") < end)
+    daily = events.groupBy("user_name", day).agg(*event_counts())
     shifts = [0, *(horizon_days + 7 * week for week in range(_TRAINING_CUTOFFS))]
     is_past, was_inactive = F.col("shift") > 0, F.col("was_inactive")
     examples, seen = materialize_measured(
@@ -84,7 +88,7 @@ def predict_inactive_students(
     # With so few features, Newton steps reach the one optimum in a handful of passes.
     model = GeneralizedLinearRegression(family="binomial", regParam=0.01).fit(training)
     features = vector_to_array("features")
-    weighted = (features[index] * weight for index, weight in enumerate(model.coefficients.tolist()))
+    weighted = (features[n] * weight for n, weight in enumerate(model.coefficients.tolist()))
     risk = 1 / (1 + F.exp(-sum(weighted, model.intercept)))
     return current.select("user_name", risk.alias("risk"), was_inactive)
 
@@ -107,7 +111,10 @@ def _examples(daily: DataFrame, shifts: list[int], horizon_days: int) -> DataFra
     return (
         daily.withColumn("shift", F.explode(F.lit(shifts)))
         .groupBy("user_name", "shift")
-        .agg(F.when(days_connected > 0, features).alias("features"), (~came_back).alias("was_inactive"))
+        .agg(
+            F.when(days_connected > 0, features).alias("features"),
+            (~came_back).alias("was_inactive"),
+        )
         .where(F.col("features").isNotNull())
     )
 

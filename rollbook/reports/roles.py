@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from rollbook import settings
 from rollbook.functions.logic import all_matches, first_match, is_true
-from rollbook.functions.names import fold, is_blank, is_group_name, is_missing, is_named, is_too_long
-from rollbook.operators.joins import flag_matches, lookup
+from rollbook.functions.names import (
+    fold,
+    is_blank,
+    is_group_name,
+    is_missing,
+    is_named,
+    is_too_long,
+)
+from rollbook.operators.joins import flag_listed, flag_matches, lookup
 from rollbook.plans.membership import group_members, roles_held, with_group_flags
 from rollbook.plans.ownership import schema_is_taken, schema_owners
 from rollbook.plans.requests import parse_grants, team_rules
@@ -140,7 +147,7 @@ def registry_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         "duplicate_name": F.col("is_shared") & ~is_missing("role_name"),
     }
     broken = F.explode(all_matches(rules)).alias("rule_name")
-    return flag_matches(records, shared, "is_shared").select("request_id", "role_name", broken)
+    return flag_listed(records, shared, "is_shared").select("request_id", "role_name", broken)
 
 
 def _requested_pairs(store: Warehouse, *request_types: str) -> DataFrame:

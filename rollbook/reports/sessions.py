@@ -128,7 +128,9 @@ def connections_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         list_user_connections(spark, data_dir)
         .groupBy("user_name")
-        .agg(F.count("*").alias("open_count"), F.max("last_query_at_utc").alias("last_query_at_utc"))
+        .agg(
+            F.count("*").alias("open_count"), F.max("last_query_at_utc").alias("last_query_at_utc")
+        )
     )
 
 
@@ -164,4 +166,5 @@ def _stored_sessions(store: Warehouse) -> DataFrame:
 
 def _still_open(store: Warehouse) -> DataFrame:
     sessions = logged_sessions(store.read("server_log"))
-    return sessions.where(~F.col("is_closed") & F.col("opening").isNotNull()).select("*", "opening.*")
+    still_open = sessions.where(~F.col("is_closed") & F.col("opening").isNotNull())
+    return still_open.select("*", "opening.*")

@@ -1,14 +1,25 @@
-"""Spark sessions set up for skewed account data."""
+"""Spark sessions set up for skewed account data, and running several jobs in one at once."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 _FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Iterative jobs repeat the same plans; with the default of 100 they compile them every time.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -26,3 +37,12 @@ def split_skewed_joins(spark: SparkSession) -> None:
     """
     if spark.conf.get(_FORCE_SKEW_SPLIT, None) is None:
         spark.conf.set(_FORCE_SKEW_SPLIT, "true")
+
+
+def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent steps to the cluster together and return their results in order."""
+    with ThreadPoolExecutor() as pool:
+        # Each step is wrapped on its own, so that no two threads share one set of job properties.
+        wrapped = (inheritable_thread_target(spark)(step) for step in steps)
+        started = [pool.submit(copy_context().run, step) for step in wrapped]
+        return [step.result() for step in started]

@@ -1,17 +1,16 @@
 """A folder of Parquet tables that change together or not at all."""
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from json import dumps, loads
 from typing import Self
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.session import split_skewed_joins
+from rollbook.session import run_concurrently, split_skewed_joins
 from rollbook.sources import files, scratch
 from rollbook.sources.schemas import SOURCE_TABLES, TABLES
 
@@ -60,11 +59,11 @@ class Warehouse:
         """The warehouse that a job commits to.
 
         A new ``output_dir`` starts from the tables of ``data_dir`` without copying them, but for
-        those in ``start_empty``; one that was used before goes on from its last commit. Without
-        ``output_dir`` the job is a trial run in scratch space.
+        those in ``start_empty``; one that was used before, or ``data_dir`` itself, goes on from
+        what it holds. Without ``output_dir`` the job is a trial run in scratch space.
         """
         store = cls(spark, output_dir or scratch.new_folder(spark))
-        if store.version == 0:
+        if store.version == 0 and store.folder != files.absolute(spark, data_dir):
             origin = cls(spark, data_dir).snapshot
             emptied = {table: [] for table in start_empty}
             store.snapshot = Snapshot(origin.source_dir, origin.tables | emptied)
@@ -81,12 +80,13 @@ class Warehouse:
 
     def read_paths(self, table: str, paths: list[str]) -> DataFrame:
         """The part of the table that lies in the given files and folders."""
-        if paths:
-            return self.spark.read.schema(TABLES[table]).parquet(*paths)
+        return self.spark.read.schema(TABLES[table]).parquet(*paths) if paths else self.empty(table)
+
+    def empty(self, table: str) -> DataFrame:
+        """The table's columns without any row."""
         columns = StructType.fromDDL(TABLES[table])
-        return self.spark.range(1).limit(0).select(
-            *(F.lit(None).cast(column.dataType).alias(column.name) for column in columns)
-        )
+        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in columns)
+        return self.spark.range(1).limit(0).select(*nulls)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Have the next commit add the rows to the table."""
@@ -105,15 +105,13 @@ class Warehouse:
         changes, self._changes = self._changes, {}
         version = self.version + 1
 
-        @inheritable_thread_target(self.spark)
         def write(table: str) -> tuple[str, list[str]]:
             rows, kept = changes[table]
             folder = f"{self.folder}/{table}/{version:08d}-{uuid4().hex}"
             rows.write.parquet(folder)
             return table, [*kept, folder]
 
-        with ThreadPoolExecutor(max(len(changes), 1)) as writers:
-            written = dict(writers.map(write, changes))
+        written = dict(run_concurrently(self.spark, (partial(write, table) for table in changes)))
         before = self.snapshot
         after = Snapshot(before.source_dir, before.tables | written, before.progress | progress)
         files.publish_text(self.spark, self._commit_file(version), dumps(asdict(after), indent=1))

@@ -36,12 +36,14 @@ def stream_connection_log(
     store = Warehouse.for_job(spark, data_dir, output_dir, start_empty=("connection_activity",))
 
     def stage(batch: DataFrame) -> None:
-        checked, is_accepted = check_lines(batch, store.read("role_base")), F.col("status") == ACCEPTED
+        checked = check_lines(batch, store.read("role_base"))
+        is_accepted = F.col("status") == ACCEPTED
         accepted, rejected = checked.where(is_accepted).drop("status"), checked.where(~is_accepted)
         activity = Merge(store, "connection_activity", accepted, ACTIVITY_KEY, "session_id")
         activity.upsert(first_lines(activity.matched.unionByName(accepted)))
         line = [*LINE_KEY, "activity_at_utc"]
-        Merge(store, "rejected_connection", rejected, line, "activity_at_utc").upsert(rejected.distinct())
+        rejects = Merge(store, "rejected_connection", rejected, line, "activity_at_utc")
+        rejects.upsert(rejected.distinct())
 
     lines = connection_rows(read_stream(store, "server_log", pace), database)
     run_stream(store, "connection_log", lines, stage, pace)
@@ -71,7 +73,8 @@ def stream_activity_totals(
     Spark's state store holds one row per user, and each batch upserts the users that it changed.
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
-    feed = events(read_stream(store, "connection_activity", pace), read_stream(store, "ddl_activity", pace))
+    connections = read_stream(store, "connection_activity", pace)
+    feed = events(connections, read_stream(store, "ddl_activity", pace))
     is_ddl = F.col("is_ddl")
     totals = feed.groupBy("user_name").agg(
         *event_counts(),

@@ -30,7 +30,7 @@ class Merge:
             self.matched = self._located.drop("file_name")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Stage the final rows for the batch's keys. Files without a changed row stay as they are."""
+        """Stage the final rows for the batch's keys. Files without a changed row are kept."""
         store, table, key = self._store, self._table, self._key
         rows = rows.select(*self.matched.columns)
         if self._located is None:
@@ -44,6 +44,7 @@ class Merge:
             return
         paths = {unquote(uri): uri.rpartition("/")[2] for uri in self._stored.inputFiles()}
         touched = [path for path, name in paths.items() if name in names]
-        rewritten = store.read_paths(table, touched).join(changes, key, "left_anti").unionByName(changes)
+        unchanged = store.read_paths(table, touched).join(changes, key, "left_anti")
+        rewritten = unchanged.unionByName(changes)
         kept = [path for path, name in paths.items() if name not in names]
         store.replace(table, rewritten.orderBy(self._order, *key), keep_paths=kept)

@@ -32,18 +32,22 @@ def stream_open_sessions(
         arrived = stored_sessions(batch).select(*_SESSION, *_SESSION_ENDS)
         sessions = Merge(store, "tracked_session", arrived, _SESSION, "session_id")
         earliest = (F.min(end).alias(end) for end in _SESSION_ENDS)
-        touched = materialize(sessions.matched.unionByName(arrived).groupBy(*_SESSION).agg(*earliest))
+        known_ends = sessions.matched.unionByName(arrived)
+        touched = materialize(known_ends.groupBy(*_SESSION).agg(*earliest))
         still_open = store.read("open_session").join(touched, _SESSION, "left_anti")
         now_open = still_open.unionByName(touched.where(is_open()).select(*still_open.columns))
         sessions.upsert(touched)
         store.replace("open_session", now_open)
-        store.replace("session_counts", _counts(store.read("session_counts"), sessions.matched, touched, now_open))
+        counts = _counts(store.read("session_counts"), sessions.matched, touched, now_open)
+        store.replace("session_counts", counts)
 
     run_stream(store, "open_sessions", read_stream(store, "connection_activity", pace), stage, pace)
     return store.read("session_counts")
 
 
-def _counts(counts: DataFrame, before: DataFrame, after: DataFrame, now_open: DataFrame) -> DataFrame:
+def _counts(
+    counts: DataFrame, before: DataFrame, after: DataFrame, now_open: DataFrame
+) -> DataFrame:
     def ended(sessions: DataFrame, weight: int) -> DataFrame:
         has_start, has_end = (F.col(end).isNotNull() for end in _SESSION_ENDS)
         return sessions.select(
@@ -76,15 +80,19 @@ def stream_login_alerts(
     min_refusals: int = 2,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Raise an alert when a user is refused repeatedly for a wrong password or the connection limit.
+    """Alert when a user is refused repeatedly for a wrong password or the connection limit.
 
     Refusals are stored once each, however often their line is shipped, and the windows that get
     a new one are counted afresh.
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
-    refusals = refused_logins(read_stream(store, "server_log", pace), WRONG_PASSWORD, TOO_MANY_CONNECTIONS)
-    window_start = F.window("log_time", f"{window_minutes} minutes")["start"].alias("window_start_utc")
-    refusals = refusals.dropna(subset="user_name").select(*LINE_KEY, "user_name", window_start, "sql_state_code")
+    log = read_stream(store, "server_log", pace)
+    window = F.window("log_time", f"{window_minutes} minutes")
+    refusals = (
+        refused_logins(log, WRONG_PASSWORD, TOO_MANY_CONNECTIONS)
+        .dropna(subset="user_name")
+        .select(*LINE_KEY, "user_name", window["start"].alias("window_start_utc"), "sql_state_code")
+    )
 
     def stage(batch: DataFrame) -> None:
         earlier = within_range_of(store.read("login_refusal"), batch, "window_start_utc")

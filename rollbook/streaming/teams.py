@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.names import fold
-from rollbook.operators.joins import only_matches
+from rollbook.operators.joins import union_all
 from rollbook.plans.membership import registered_students, registered_teams
 from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Warehouse
@@ -25,21 +25,24 @@ def stream_team_membership(
     store = Warehouse.for_job(spark, data_dir, output_dir)
     role_base, role_edge = store.read("role_base"), store.read("role_edge")
     teams = registered_teams(role_base).select("team_name")
-    students = materialize(registered_students(role_base, role_edge).selectExpr("user_name AS student_name"))
+    students = registered_students(role_base, role_edge).selectExpr("user_name AS student_name")
 
     def absorb(changes: DataFrame) -> None:
-        history = materialize(_latest(store.read("team_history").unionByName(changes, allowMissingColumns=True)))
+        history = materialize(_latest(union_all(store.read("team_history"), changes)))
         store.replace("team_history", history)
         store.replace("team_membership", _current_members(history))
 
     def stage(batch: DataFrame) -> None:
-        on_teams, is_for_all = only_matches(batch, teams), F.col("request_type") == _REMOVE_ALL
-        for_one = only_matches(on_teams.where(~is_for_all), students)
-        absorb(for_one.unionByName(on_teams.where(is_for_all).withColumn("student_name", F.lit(None))))
+        on_teams = batch.join(teams, "team_name")
+        is_for_all = F.col("request_type") == _REMOVE_ALL
+        for_one = on_teams.where(~is_for_all).join(students, "student_name")
+        absorb(union_all(for_one, on_teams.where(is_for_all).drop("student_name")))
 
     if not store.snapshot.paths("team_history"):
-        grants = role_edge.selectExpr("granted_name AS team_name", "member_name AS student_name", "true AS was_member")
-        absorb(only_matches(only_matches(grants, teams), students))
+        grants = role_edge.selectExpr(
+            "granted_name AS team_name", "member_name AS student_name", "true AS was_member"
+        )
+        absorb(grants.join(teams, "team_name").join(students, "student_name"))
         store.commit()
 
     request_type, request_id = F.col("request_type"), F.col("request_id")

@@ -1,6 +1,8 @@
 """Comparing DataFrames with the plain SQL statements, run by DuckDB over the same files."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -36,11 +38,19 @@ def bag(rows):
     return Counter(map(plain, rows))
 
 
+def final_plan(frame):
+    """The physical plan as text; after an action, as adaptive execution left it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual, expected):
     actual, expected = bag(actual), bag(expected)
     extra, missing = list(actual - expected), list(expected - actual)
     assert not extra and not missing, (
-        f"{len(extra)} unexpected, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(extra)} unexpected, such as {extra[:3]}; "
+        f"{len(missing)} missing, such as {missing[:3]}"
     )
 
 

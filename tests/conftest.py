@@ -1,5 +1,6 @@
 import pytest
 
+from rollbook.operators.graph import BROADCAST_LIMIT_SETTING
 from rollbook.session import get_session
 from tests.tables import sample_dir, write_tables
 from tests.tangle import tangled_tables
@@ -27,12 +28,15 @@ def with_settings(spark):
 
     def change(settings):
         for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -41,6 +45,18 @@ def scattered(with_settings):
     with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def nothing_broadcast(with_settings):
+    """Makes even a few rows take the ways that tables too large to broadcast take."""
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "-1"})
+
+
+@pytest.fixture(params=["small", "large"])
+def either_graph_size(request):
+    if request.param == "large":
+        request.getfixturevalue("nothing_broadcast")
+
+
 @pytest.fixture(scope="session")
 def sample():
     return sample_dir("sf0.01")

@@ -114,7 +114,9 @@ class Server:
                 moving, source, target = [r for r in left if needed_by(r) & lost], left, doomed
             else:
                 wanted = set().union(*map(needed_by, left))
-                moving, source, target = [r for r in doomed if provided_by(r) & wanted], doomed, left
+                moving, source, target = [
+                    r for r in doomed if provided_by(r) & wanted
+                ], doomed, left
             if not moving:
                 self.objects = left
                 return

@@ -36,8 +36,12 @@ class Tangle(random.Random):
 
     def time(self):
         """Moments around the night on which the local clocks go back, with many ties."""
-        day = self.pick(datetime(2024, 11, 3, 4), datetime(2024, 11, 3, 4), datetime(2024, 10, 24, 18))
-        return day + timedelta(minutes=15 * self.randrange(12), microseconds=self.pick(0, 0, 1, 999_500))
+        day = self.pick(
+            datetime(2024, 11, 3, 4), datetime(2024, 11, 3, 4), datetime(2024, 10, 24, 18)
+        )
+        return day + timedelta(
+            minutes=15 * self.randrange(12), microseconds=self.pick(0, 0, 1, 999_500)
+        )
 
     def typed(self, names):
         name = self.choice(names)
@@ -82,7 +86,9 @@ class Tangle(random.Random):
 
     def catalog_column(self):
         names = ["id", "ID", "weight", "label", "Total Due"]
-        keys = {(self.choice(SCHEMAS), self.choice(OBJECTS), self.choice(names)) for _ in range(120)}
+        keys = {
+            (self.choice(SCHEMAS), self.choice(OBJECTS), self.choice(names)) for _ in range(120)
+        }
         for key in sorted(keys):
             yield *key, self.randrange(5), self.pick("text", "varchar", ""), self.pick(None, 0, 30)
 
@@ -105,7 +111,17 @@ class Tangle(random.Random):
                 self.pick(None, False, False, True),
                 self.pick(None, True, False),
                 self.pick(None, "assign", " XFER", "as-is", "drop", "Drop-C ", "", "keep"),
-                self.pick("table", "Table ", "VIEW", "function", "function", "index", "foreign table", "x", None),
+                self.pick(
+                    "table",
+                    "Table ",
+                    "VIEW",
+                    "function",
+                    "function",
+                    "index",
+                    "foreign table",
+                    "x",
+                    None,
+                ),
                 self.typed(OBJECTS),
                 self.pick("", "", "int", None),
             )
@@ -113,7 +129,9 @@ class Tangle(random.Random):
     def roster(self):
         for row_id in self.sample(range(-9, 99), 50):
             name = self.choice([*ROLES, *GROUPS[:1], "fresh", "blue", "shared", "q" * 64])
-            email = self.pick(f"{name}@x.example", f" {name.upper()}@x@y ", f"{name} @x", name, None)
+            email = self.pick(
+                f"{name}@x.example", f" {name.upper()}@x@y ", f"{name} @x", name, None
+            )
             parts = [self.pick("Ab", " C d ", "", " ", None) for _ in range(3)]
             yield row_id, "a.csv", *parts, self.pick("007", None), *[None] * 7, email
 
@@ -134,13 +152,19 @@ class Tangle(random.Random):
             yield (
                 self.choice(USERS + ["gone"]),
                 self.time(),
-                self.pick("CREATE TABLE", "ALTER TABLE", "ALTER TABLE", "DROP TABLE", "DROP VIEW", " "),
+                self.pick(
+                    "CREATE TABLE", "ALTER TABLE", "ALTER TABLE", "DROP TABLE", "DROP VIEW", " "
+                ),
                 self.pick(f"{self.choice(SCHEMAS)}.t", "red.t", self.choice(odd_objects)),
                 self.pick("660", "661", self.choice(SESSIONS)),
             )
 
     def ddl_trigger_event(self):
-        starts = [datetime(1969, 12, 31, 23, 59, 58, 500), datetime(1970, 1, 1), datetime(2024, 10, 6, 2, 15)]
+        starts = [
+            datetime(1969, 12, 31, 23, 59, 58, 500),
+            datetime(1970, 1, 1),
+            datetime(2024, 10, 6, 2, 15),
+        ]
         for _ in range(50):
             statement = self.randrange(20), self.time(), self.choice(USERS + ["gone", "red"])
             session = self.choice(starts), self.pick(0, 255, -3)
@@ -152,18 +176,24 @@ class Tangle(random.Random):
 
     def server_log(self):
         sessions = SESSIONS + [f"68{n}" for n in range(50)]
-        for session_id, number in sorted({(self.choice(sessions), self.randrange(-1, 9)) for _ in range(480)}):
+        for session_id, number in sorted(
+            {(self.choice(sessions), self.randrange(-1, 9)) for _ in range(480)}
+        ):
             line = {
                 "log_time": self.time() + timedelta(hours=self.pick(0, 0, 2, 4)),
                 "user_name": self.choice(USERS[:4] + ["labkiosk", "", "gone", "red", None]),
                 "database_name": self.pick(*["main"] * 8, "Main", None),
                 "process_id": self.pick(7, 2**40, None),
-                "connection_from": self.pick("10.0.0.1:5", "::1:77", "[local]", "host:", "a:1\n", None),
+                "connection_from": self.pick(
+                    "10.0.0.1:5", "::1:77", "[local]", "host:", "a:1\n", None
+                ),
                 "session_id": session_id,
                 "session_line_num": number,
                 "session_start_time": self.pick(self.time(), None),
                 "error_severity": self.pick("LOG", "LOG", "LOG", "FATAL", "FATAL", "ERROR", None),
-                "sql_state_code": self.pick("28P01", "28P01", "53300", "57014", "28000", "3D000", "x", None),
+                "sql_state_code": self.pick(
+                    "28P01", "28P01", "53300", "57014", "28000", "3D000", "x", None
+                ),
                 "message": self.choice(MESSAGES + MESSAGES[:1]),
                 "hint": self.pick(None, "é"),
                 "query_text": self.pick(None, None, None, "", "SELECT"),
@@ -186,22 +216,31 @@ class Tangle(random.Random):
             {"session_start_time": "2024-11-03 01:00:00 PST"},
         ]
         for record_id in range(160):
-            day = self.pick("10.24", "11.02", "11.03", "11.03", "11.04", "11.05", "11.06", "11.24", "11.25")
-            clock = f"2024-11-0{self.pick(3, 3, 4, 6)} 0{self.randrange(4)}:30:00{self.pick('', '.250')}"
+            day = self.pick(
+                "10.24", "11.02", "11.03", "11.03", "11.04", "11.05", "11.06", "11.24", "11.25"
+            )
+            clock = f"2024-11-0{self.pick(3, 3, 4, 6)} 0{self.randrange(4)}:30:00"
+            clock += self.pick("", ".250")
             cells = {
-                "log_time": self.pick(*[f"{clock} {zone}" for zone in ("EST", "EDT", "UTC")] * 3, ""),
+                "log_time": self.pick(
+                    *[f"{clock} {zone}" for zone in ("EST", "EDT", "UTC")] * 3, ""
+                ),
                 "user_name": self.pick("ann", '"bob"', '"zoë"', '""', "", "red"),
                 "database_name": self.pick("main", '"main"', "main", "Main"),
                 "process_id": self.pick("+7", '"-0"', "", "0" * 25 + "1"),
                 "session_id": self.pick(*SESSIONS, '""'),
                 "session_line_num": str(self.randrange(3) if day == "11.06" else record_id),
-                "message": self.pick('"connection authorized"', "disconnection", '"a ""b"",\r\nc\\"'),
+                "message": self.pick(
+                    '"connection authorized"', "disconnection", '"a ""b"",\r\nc\\"'
+                ),
                 "detail": self.pick("", " a\\ ", '""""', '"\n"', '"#"', "\\N", "null"),
                 "application_name": self.pick("", '""', "psql", " ", "x" * 64),
             }
             if day == "11.05":
                 cells |= self.choice(damage)
-            yield record_id, f"postgresql-{day}.csv{self.pick(*[''] * 20, '.bak')}", csv_record(**cells)
+            yield record_id, f"postgresql-{day}.csv{self.pick(*[''] * 20, '.bak')}", csv_record(
+                **cells
+            )
 
 
 def tangled_tables(seed):

@@ -24,7 +24,8 @@ def query(folder, sql, **parts):
 @pytest.mark.parametrize("data", ["large", "tangle"])
 def test_active_users_are_within_five_percent(spark, tangle, data):
     folder = LARGE if data == "large" else tangle
-    sql = "SELECT timezone('America/New_York', timezone('UTC', at_utc))::DATE, user_name FROM {events}"
+    sql = """SELECT timezone('America/New_York', timezone('UTC', at_utc))::DATE, user_name
+        FROM {events}"""
     active = defaultdict(set)
     for day, name in query(folder, sql, events="activity_events"):
         active[day].add(name)
@@ -43,7 +44,9 @@ def test_session_length_quantiles_are_within_half_a_percent_of_rank(spark, tangl
         FROM {sessions} WHERE duration_ms IS NOT NULL GROUP BY 1"""
     exact = dict(query(folder, sql, sessions="session_history"))
     rows = estimates.approx_session_lengths(spark, folder).collect()
-    assert {row[0]: row[1] for row in rows} == {name: len(lengths) for name, lengths in exact.items()}
+    assert {row[0]: row[1] for row in rows} == {
+        name: len(lengths) for name, lengths in exact.items()
+    }
     for name, count, *quantiles in rows:
         for share, length in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             first, last = max(floor((share - 0.005) * count), 1), ceil((share + 0.005) * count)
@@ -53,7 +56,10 @@ def test_session_length_quantiles_are_within_half_a_percent_of_rank(spark, tangl
 def test_frequent_errors_stand_out_of_a_long_tail(spark, warehouse):
     texts = ["early"] * 21 + [f"rare {n}" for n in range(2939)] + ["hot"] * 1000 + ["", "Hot"] * 20
     texts = [*texts[1:], "early", None, None]
-    lines = [log_line("a.1", n, NOON, "", error_severity="ERROR", query_text=t) for n, t in enumerate(texts)]
+    lines = [
+        log_line("a.1", n, NOON, "", error_severity="ERROR", query_text=t)
+        for n, t in enumerate(texts)
+    ]
     lines += [log_line("b.1", n, NOON, "", query_text="no error") for n in range(99)]
     found = estimates.approx_frequent_errors(spark, warehouse(server_log=lines))
     assert_same_rows(found.collect(), [("hot", 1000), ("early", 21)])
@@ -73,13 +79,18 @@ def test_usage_profiles_are_tight_and_ordered_by_activity(spark, size):
     sql = """SELECT role_name, count(*) FILTER (NOT is_ddl), count(*) FILTER (is_ddl),
         count(DISTINCT at_utc::DATE) FROM {students} LEFT JOIN {events} ON user_name = role_name
         GROUP BY 1"""
-    assert_same_rows([row[:4] for row in rows], query(folder, sql, students="student_names", events="activity_events"))
-    points, labels = np.log1p([row[1:4] for row in rows]), np.array([row.cluster_id for row in rows])
+    assert_same_rows(
+        [row[:4] for row in rows],
+        query(folder, sql, students="student_names", events="activity_events"),
+    )
+    points = np.log1p([row[1:4] for row in rows])
+    labels = np.array([row.cluster_id for row in rows])
     assert set(labels) == {0, 1, 2, 3}
     means = np.array([points[labels == label].mean(axis=0) for label in range(4)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
-    assert ((points - means[labels]) ** 2).sum() <= 0.35 * ((points - points.mean(axis=0)) ** 2).sum()
+    total_spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[labels]) ** 2).sum() <= 0.35 * total_spread
     assert (np.diff(means.sum(axis=1)) > 0).all()
 
 
@@ -92,7 +103,9 @@ def test_the_forecast_ranks_those_who_stayed_away_higher(spark, size):
         GROUP BY 1 HAVING min(at_utc) < '2024-10-21'"""
     outcomes = query(folder, sql, students="student_names", events="activity_events")
     assert_same_rows([(row.user_name, row.was_inactive) for row in rows], outcomes)
-    away, back = (np.array([r.risk for r in rows if r.was_inactive == side]) for side in (True, False))
+    away, back = (
+        np.array([r.risk for r in rows if r.was_inactive == side]) for side in (True, False)
+    )
     assert all(0 <= row.risk <= 1 for row in rows)
     assert (np.sign(away[:, None] - back).mean() + 1) / 2 >= 0.65
 
@@ -103,7 +116,10 @@ def test_the_forecast_knows_nothing_after_its_cutoff(spark, sample, warehouse):
     for table, time in times.items():
         tables[table] = [row for row in tables[table] if row[time] < settings.FORECAST_CUTOFF_UTC]
     blind, sighted = (
-        {row.user_name: row.risk for row in profiles.predict_inactive_students(spark, folder).collect()}
+        {
+            row.user_name: row.risk
+            for row in profiles.predict_inactive_students(spark, folder).collect()
+        }
         for folder in (warehouse(**tables), sample)
     )
     assert blind == pytest.approx(sighted, abs=1e-9)
@@ -116,6 +132,8 @@ def test_models_cope_with_too_little_to_learn_from(spark, warehouse):
         role_edge=[(name, "grp_student") for name in "abc"],
         connection_activity=[("a", eve_of_cutoff, "C", "a.1", None)],
     )
-    assert_same_rows(profiles.predict_inactive_students(spark, folder).collect(), [("a", 0.5, True)])
+    assert_same_rows(
+        profiles.predict_inactive_students(spark, folder).collect(), [("a", 0.5, True)]
+    )
     clusters = profiles.cluster_student_activity(spark, folder).select("user_name", "cluster_id")
     assert_same_rows(clusters.collect(), [("a", 1), ("b", 0), ("c", 0)])

@@ -1,7 +1,7 @@
 """What the jobs that load activity leave in the warehouse. All log lines are made up."""
 
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
@@ -58,7 +58,9 @@ def test_an_import_goes_on_after_missing_and_damaged_files(spark, warehouse, out
     log_dir = write_log_folder(tmp_path / "logs", logs)
     summary = import_summary(spark, folder, output, log_dir=log_dir, today=date(2024, 11, 23))
     days = [(row.log_date.day, *row[1:4]) for row in summary.collect()]
-    assert_same_rows(days, [(20, 1, 0, False), (21, 0, 0, True), (22, 0, 1, True), (23, 0, 0, False)])
+    assert_same_rows(
+        days, [(20, 1, 0, False), (21, 0, 0, True), (22, 0, 1, True), (23, 0, 0, False)]
+    )
     keys = stored(spark, output, "connection_activity", "session_id", "activity_type")
     assert_same_rows(keys, [("a.1", "C"), ("b.1", "C"), ("b.1", "D")])
     rejects = stored(spark, output, "rejected_connection", "session_id", "status")
@@ -68,7 +70,9 @@ def test_an_import_goes_on_after_missing_and_damaged_files(spark, warehouse, out
 
 
 def test_a_first_import_reads_only_today_unless_given_a_start(spark, warehouse):
-    folder = warehouse(role_base=[user("ann")], log_record=[(1, "postgresql-11.20.csv", csv_record())])
+    folder = warehouse(
+        role_base=[user("ann")], log_record=[(1, "postgresql-11.20.csv", csv_record())]
+    )
     assert import_connection_log(spark, folder).count() == 0
     assert import_connection_log(spark, folder, start_date=date(2024, 11, 1)).count() == 1
     assert import_summary(spark, folder, start_date=date(2024, 12, 1)).count() == 0
@@ -76,7 +80,13 @@ def test_a_first_import_reads_only_today_unless_given_a_start(spark, warehouse):
 
 @pytest.mark.parametrize(
     "job",
-    [import_connection_log, import_log_backfill, append_activity, ingest_ddl_events, scan_server_log],
+    [
+        import_connection_log,
+        import_log_backfill,
+        append_activity,
+        ingest_ddl_events,
+        scan_server_log,
+    ],
 )
 def test_a_second_run_adds_nothing(spark, tangle, output, job):
     def tables(folder):
@@ -89,7 +99,9 @@ def test_a_second_run_adds_nothing(spark, tangle, output, job):
     assert tables(output) == once
 
 
-def test_every_offered_line_is_appended_or_rejected_and_no_stored_row_changes(spark, tangle, output):
+def test_every_offered_line_is_appended_or_rejected_and_no_stored_row_changes(
+    spark, tangle, output
+):
     outcomes = append_activity(spark, tangle, output)
     before, after = (bag(stored(spark, f, "connection_activity")) for f in (tangle, output))
     assert before <= after
@@ -102,7 +114,9 @@ def test_a_catch_up_that_stops_between_days_ends_like_one_that_does_not(spark, t
     straight, halting = str(tmp_path / "straight"), str(tmp_path / "halting")
     expected = import_daily_catch_up(spark, tangle, straight).collect()
     assert import_daily_catch_up(spark, tangle, halting, through=date(2024, 11, 2)).count() == 2
-    assert_same_rows(import_daily_catch_up(spark, tangle, halting, days_per_commit=1).collect(), expected)
+    assert_same_rows(
+        import_daily_catch_up(spark, tangle, halting, days_per_commit=1).collect(), expected
+    )
     for table in ("connection_activity", "lost_connection"):
         assert_same_rows(stored(spark, halting, table), stored(spark, straight, table))
 
@@ -125,7 +139,8 @@ def test_a_stopped_night_publishes_nothing_and_resumes(spark, tangle, output, mo
 def test_old_activity_tables_are_upgraded_once(spark, tmp_path):
     old_tables = {
         "connection_activity": "NOON AS accepted_at_utc",
-        "ddl_activity": "NOON AS statement_started_at_utc, 'DROP VIEW' AS ddl_operation, 'a.v' AS ddl_object",
+        "ddl_activity": """
+            NOON AS statement_started_at_utc, 'DROP VIEW' AS ddl_operation, 'a.v' AS ddl_object""",
     }
     for table, columns in old_tables.items():
         columns = columns.replace("NOON", f"TIMESTAMP_NTZ '{NOON}'")

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators.claims import winning_claims
-from rollbook.operators.graph import chain_ends, connected_components, reachable
-from rollbook.operators.intervals import ALWAYS, FOREVER, join_at, spans_of
-from rollbook.operators.joins import within_range_of
+from rollbook.operators.graph import Graph, chain_ends, connected_components
+from rollbook.operators.intervals import ALWAYS, FOREVER, join_at, join_first, spans_of
+from rollbook.operators.joins import lookup, within_range_of
 from rollbook.operators.ordered import level_peaks, max_before
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, final_plan
 
 pytestmark = pytest.mark.usefixtures("scattered")
 
@@ -31,19 +31,28 @@ def depths_from(start, edges):
     return depths
 
 
+@pytest.mark.usefixtures("either_graph_size")
 def test_reachable_finds_shortest_depths_through_cycles_and_long_chains(spark):
     rng = random.Random(1)
     edges = [(rng.randrange(15), rng.randrange(15)) for _ in range(25)]
     edges += [*pairwise(range(14, 32)), (31, 20), (5, 5)]
     starts = [0, 14, 99]
-    found = reachable(
-        spark.createDataFrame([(n, n) for n in starts * 2], "origin int, node int"),
-        spark.createDataFrame(edges, "source int, target int"),
-    )
+    graph = Graph(spark.createDataFrame(edges, "source int, target int"))
+    origins = spark.createDataFrame([(n, n) for n in starts * 2], "origin int, node int")
+    found = graph.reachable(origins)
     expected = [(s, node, depth) for s in starts for node, depth in depths_from(s, edges).items()]
     assert_same_rows(found.collect(), expected)
 
 
+@pytest.mark.usefixtures("either_graph_size")
+def test_reachable_does_not_follow_every_path(spark):
+    # Seven layers of 40 nodes, each linked to all of the next: four billion paths.
+    edges = [(a, b) for a in range(240) for b in range(a // 40 * 40 + 40, a // 40 * 40 + 80)]
+    graph = Graph(spark.createDataFrame(edges, "source bigint, target bigint"))
+    found = graph.reachable(spark.range(1).toDF("node"))
+    assert_same_rows(found.collect(), [(0, 0), *((node, node // 40) for node in range(40, 280))])
+
+
 def test_connected_components(spark):
     rng = random.Random(2)
     links = [*pairwise(rng.sample(range(100, 220), 120)), (7, 7)]
@@ -117,6 +126,40 @@ def test_each_moment_meets_the_span_of_the_latest_change_before_it(spark):
     assert_same_rows(met.select("key", "at", "since").collect(), expected)
 
 
+def test_each_span_meets_the_first_event_within_it(spark):
+    rng = random.Random(7)
+    times = rng.sample(range(400_000), 200)
+    events = [(rng.choice("hhha"), time) for time in times]
+    spans = [(key, n, *sorted(rng.sample(times, 2))) for n in range(100) for key in "hax"]
+    spans += [("h", -1, ALWAYS, FOREVER), ("h", -2, max(times), FOREVER)]
+    met = join_first(
+        spark.createDataFrame(spans, "key string, number int, since bigint, until bigint"),
+        spark.createDataFrame(events, "key string, at bigint"),
+        ["key"],
+        "at",
+    )
+    expected = [
+        (key, number, min(within))
+        for key, number, since, until in spans
+        if (within := [at for of, at in events if of == key and since < at <= until])
+    ]
+    assert_same_rows(met.select("key", "number", "at").collect(), expected)
+
+
+def test_a_lookup_in_a_grouped_table_splits_a_hot_key(spark, with_settings):
+    with_settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        }
+    )
+    rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "if(id % 9 > 0, 0, id) AS key")
+    joined = lookup(rows, rows.groupBy("key").count(), "key").agg(F.max(F.expr("id + count")))
+    joined.collect()
+    assert "skew=true" in final_plan(joined)
+
+
 def test_within_range_of(spark):
     numbers = spark.range(200)
     assert within_range_of(numbers, numbers.where("id IN (9, 100)"), "id").count() == 92

@@ -17,6 +17,13 @@ def test_query_matches_its_statement(spark, request, data, name):
     assert_matches_sql(ENTRY_POINTS[name](spark, folder), folder, plain_sql.statement(name))
 
 
+@pytest.mark.parametrize(
+    "name", ["access_matrix", "drop_owned_impact", "drop_roles", "role_closure", "student_activity"]
+)
+def test_query_matches_its_statement_without_broadcasts(spark, tangle, nothing_broadcast, name):
+    assert_matches_sql(ENTRY_POINTS[name](spark, tangle), tangle, plain_sql.statement(name))
+
+
 @pytest.mark.parametrize(
     "name",
     [

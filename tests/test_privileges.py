@@ -17,7 +17,9 @@ def roles_of(server, name):
 
 def privilege(server, roles, row):
     schema, owner, least = row["schema_name"], row["owner_name"], LEAST_RIGHT[row["kind_code"]]
-    residents = [name for name, record in server.registry.items() if record["schema_name"] == schema]
+    residents = [
+        name for name, record in server.registry.items() if record["schema_name"] == schema
+    ]
     supervised = {name for name in residents if server.is_team(name) or server.is_student(name)}
     teams = {name for name in residents if server.is_team(name)} & server.held(owner)
     landlords = {found["owner_name"] for found in server.find(kind_code="n", schema_name=schema)}
@@ -34,12 +36,17 @@ def privilege(server, roles, row):
         return least
     for_the_course = schema == "public" and owner in server.registry and not server.is_team(owner)
     for_the_course = for_the_course and "grp_instructor" in server.held(owner)
-    return least if least == "SELECT" and (for_the_course or (teaches and owner in supervised)) else None
+    may_read = for_the_course or (teaches and owner in supervised)
+    return least if least == "SELECT" and may_read else None
 
 
 def expected_rights(server, users):
     objects = [row for row in server.objects if row["kind_code"] in LEAST_RIGHT]
-    rights = {(name, row["object_id"]): privilege(server, roles, row) for name, roles in users.items() for row in objects}
+    rights = {
+        (name, row["object_id"]): privilege(server, roles, row)
+        for name, roles in users.items()
+        for row in objects
+    }
     return {pair: right for pair, right in rights.items() if right}
 
 

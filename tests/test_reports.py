@@ -69,7 +69,9 @@ def test_feeds_are_newest_first_even_when_local_clocks_go_back(spark, warehouse,
     times = {"early": datetime(2024, 11, 3, 5, 45), "late": datetime(2024, 11, 3, 6, 15)}
     rows = [(name, time, "C", label, None) for name in "ba" for label, time in times.items()]
     feed = activity.user_activity(spark, warehouse(connection_activity=rows)).collect()
-    assert [(r.user_name, r.session_id) for r in feed] == [(n, t) for n in "ab" for t in ("late", "early")]
+    assert [(r.user_name, r.session_id) for r in feed] == [
+        (n, t) for n in "ab" for t in ("late", "early")
+    ]
     assert feed[0].activity_at < feed[1].activity_at
 
 
@@ -91,9 +93,12 @@ def test_catalog_arguments(spark, course):
         catalog.orphan_objects(spark, course, group="students")
     listed = catalog.list_tables(spark, course, schema="PUBLIC").collect()
     assert_same_rows(listed, [(None, "public", "old", "BASE TABLE")])
-    assert values(catalog.describe_tables(spark, course, schema="stu_1", table='"T"'), "table_name") == ["T"]
+    described = catalog.describe_tables(spark, course, schema="stu_1", table='"T"')
+    assert values(described, "table_name") == ["T"]
     checked = catalog.is_column_defined(spark, course, wanted=[("T", "ID"), ("t", '"ID"')])
-    assert_same_rows(checked.drop("user_name").collect(), [("t", "id", True), ("t", "ID", False)] * 3)
+    assert_same_rows(
+        checked.drop("user_name").collect(), [("t", "id", True), ("t", "ID", False)] * 3
+    )
 
 
 def test_nothing_is_a_violation_where_schema_drops_are_allowed(spark, tangle):
@@ -116,14 +121,19 @@ def test_version_audit(spark):
     servers = spark.createDataFrame([(90603,), (130004,), (None,)], "version_num int")
     audit = audit_versions(servers, required="13.4", recommended="16")
     assert audit.columns[2:5] == ["diff_to_13_4", "diff_to_16", "major_diff_to_16"]
-    expected = [(90603, "9.6.3", -4, -7, -7, "before"), (130004, "13.4", 0, -3, -3, "equal"), [None] * 6]
+    expected = [
+        (90603, "9.6.3", -4, -7, -7, "before"),
+        (130004, "13.4", 0, -3, -3, "equal"),
+        [None] * 6,
+    ]
     assert_same_rows(audit.collect(), expected)
 
 
 def test_reports_can_be_queried_in_sql(spark, course):
     sql_api.register_functions(spark)
     sql_api.register_views(spark, course, "students")
-    assert values(spark.sql("SELECT * FROM students WHERE user_name = fold('STUX1')"), "ddl_count") == [1]
+    found = spark.sql("SELECT * FROM students WHERE user_name = fold('STUX1')")
+    assert values(found, "ddl_count") == [1]
 
 
 def test_the_command_line_runs_a_report(spark, course, output, monkeypatch):

@@ -62,7 +62,9 @@ def names(spark, folder, table):
     return {name for (name,) in stored(spark, folder, table, "role_name")}
 
 
-def test_registration_gives_a_record_an_account_a_schema_and_a_group(spark, course, output, changes):
+def test_registration_gives_a_record_an_account_a_schema_and_a_group(
+    spark, course, output, changes
+):
     student = {"role_kind": "student", "full_name": " Dee Doe "}
     folder = course(
         ("create", " DEE ", student | {"extra_info": "first"}),
@@ -91,7 +93,9 @@ def test_class_lists_are_read_by_a_given_layout(spark, course, output, changes,
     for name, text in lists.items():
         (tmp_path / "lists" / name).write_text(text)
     layout = RosterLayout("mail string, name string, number string", "mail", ("name",), "number")
-    rows = registration.load_roster(spark, course(), output, roster_dir=str(tmp_path / "lists"), layout=layout)
+    rows = registration.load_roster(
+        spark, course(), output, roster_dir=str(tmp_path / "lists"), layout=layout
+    )
     assert [tuple(row)[1:] for row in rows.orderBy("row_id").collect()] == [
         ("dee", 'Doe, "Dee"', "007", "created"),
         (None, "No Body", "008", "bad_name"),
@@ -106,21 +110,31 @@ def test_class_lists_are_read_by_a_given_layout(spark, course, output, changes,
 
 def test_grants_are_added_only_where_the_role_is_not_yet_held(spark, course, output, changes):
     to_red = {"target_name": "red"}
-    folder = course(("add_to_team", "bob", to_red), ("add_to_team", "cy", to_red), ("grant", "bob", {"target_name": "section"}))
+    folder = course(
+        ("add_to_team", "bob", to_red),
+        ("add_to_team", "cy", to_red),
+        ("grant", "bob", {"target_name": "section"}),
+    )
     teams.add_to_team(spark, folder, output)
     grants.grant_edges(spark, folder, output)
     assert changes() == (set(), {("bob", "red"), ("bob", "section")}, {})
 
 
-def test_revoking_removes_every_copy_of_a_grant_and_keeps_the_record(spark, course, output, changes):
+def test_revoking_removes_every_copy_of_a_grant_and_keeps_the_record(
+    spark, course, output, changes
+):
     student = {"role_kind": "student"}
-    grants.revoke_group_roles(spark, course(("revoke", "ann", student), ("revoke", "cy", student)), output)
+    grants.revoke_group_roles(
+        spark, course(("revoke", "ann", student), ("revoke", "cy", student)), output
+    )
     assert changes() == ({("ann", "grp_student")}, set(), {})
     assert "ann" in names(spark, output, "role_base")
 
 
 def test_a_leaving_student_hands_only_their_team_work_to_the_team(spark, course, output, changes):
-    teams.remove_from_team(spark, course(("remove_from_team", "ann", {"target_name": "red"})), output)
+    teams.remove_from_team(
+        spark, course(("remove_from_team", "ann", {"target_name": "red"})), output
+    )
     assert changes() == ({("ann", "red")}, set(), dict.fromkeys([5, 6, 7, 8], "red"))
 
 
@@ -132,7 +146,9 @@ def test_emptying_a_team_spares_members_who_are_not_students(spark, course, outp
 
 def test_a_moved_table_takes_its_children_to_its_last_owner(spark, course, output, changes):
     plan = {"object_kind": "table", "schema_name": "red", "object_name": "plan"}
-    folder = course(("reassign_object", None, plan | {"target_name": "bob"}), ("reassign_object", None, plan))
+    folder = course(
+        ("reassign_object", None, plan | {"target_name": "bob"}), ("reassign_object", None, plan)
+    )
     ownership.reassign_object_owner(spark, folder, output)
     assert changes() == (set(), set(), {5: "tutor", 6: "tutor"})
 
@@ -178,7 +194,11 @@ def test_the_end_of_term_for_teams(spark, course, output, changes):
 
 @pytest.mark.parametrize(
     "choice",
-    [{"disposition": "keep"}, {"new_owner": "grp_team"}, {"disposition": "drop", "drop_from_server": True}],
+    [
+        {"disposition": "keep"},
+        {"new_owner": "grp_team"},
+        {"disposition": "drop", "drop_from_server": True},
+    ],
 )
 def test_a_bad_choice_for_all_students_is_refused(spark, course, choice):
     with pytest.raises(ValueError):
@@ -201,6 +221,12 @@ def test_each_request_is_filed_once_and_not_applied_again(spark, tangle, output,
     once = {table: bag(stored(spark, output, table)) for table in STATE}
     job(spark, tangle, output)
     assert {table: bag(stored(spark, output, table)) for table in STATE} == once
-    filed = [row for t in ("applied_request", "refused_request") for row in stored(spark, output, t, "request_id")]
+    filed = [
+        row
+        for t in ("applied_request", "refused_request")
+        for row in stored(spark, output, t, "request_id")
+    ]
     queued = read_rows(tangle, "admin_request")
-    assert_same_rows(filed, [(r["request_id"],) for r in queued if r["request_type"] == request_type])
+    assert_same_rows(
+        filed, [(r["request_id"],) for r in queued if r["request_type"] == request_type]
+    )

@@ -7,7 +7,11 @@ from pyspark.errors import StreamingQueryException
 
 from rollbook import plain_sql
 from rollbook.sources.warehouse import Warehouse
-from rollbook.streaming.activity import stream_activity_totals, stream_connection_log, stream_ddl_events
+from rollbook.streaming.activity import (
+    stream_activity_totals,
+    stream_connection_log,
+    stream_ddl_events,
+)
 from rollbook.streaming.monitoring import stream_login_alerts, stream_open_sessions
 from rollbook.streaming.runner import Pace
 from rollbook.streaming.teams import stream_team_membership
@@ -26,7 +30,9 @@ FEEDS = {
 
 
 @pytest.mark.parametrize("stream", FEEDS)
-def test_arrival_order_and_stops_do_not_matter(spark, tangle, warehouse, output, monkeypatch, stream):
+def test_arrival_order_and_stops_do_not_matter(
+    spark, tangle, warehouse, output, monkeypatch, stream
+):
     tables = tangled_tables(seed=1)
     feeds = {table: tables.pop(table) for table in FEEDS[stream]}
     folder, commit = warehouse(**tables), Warehouse.commit
@@ -44,7 +50,10 @@ def test_arrival_order_and_stops_do_not_matter(spark, tangle, warehouse, output,
             raise InterruptedError("stopped before the stream's own checkpoint")
 
     deliver(0, 1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
+    with (
+        monkeypatch.context() as patch,
+        pytest.raises(StreamingQueryException, match="stopped before"),
+    ):
         patch.setattr(Warehouse, "commit", commit_then_stop)
         stream(spark, folder, output)
     deliver(2, 3)
@@ -56,7 +65,11 @@ def test_a_batch_rewrites_only_the_files_in_which_a_row_changes(spark, warehouse
     folder = warehouse(role_base=[user("ann")])
 
     def arrive(session_id, number, time, user_name="ann"):
-        add_file(folder, "server_log", [log_line(session_id, number, time, "connection authorized", user_name)])
+        add_file(
+            folder,
+            "server_log",
+            [log_line(session_id, number, time, "connection authorized", user_name)],
+        )
         return set(stream_connection_log(spark, folder, output).inputFiles())
 
     first = arrive("a.1", 1, minute(0))
@@ -67,4 +80,5 @@ def test_a_batch_rewrites_only_the_files_in_which_a_row_changes(spark, warehouse
         assert third <= arrive("c.1", 1, minute(7), "eve")
     rows = stored(spark, output, "connection_activity", "session_id", "activity_at_utc")
     assert_same_rows(rows, [("a.1", minute(0)), ("b.1", minute(5))])
-    assert stored(spark, output, "rejected_connection", "user_name", "status") == [("eve", "unknown_user")]
+    rejects = stored(spark, output, "rejected_connection", "user_name", "status")
+    assert rejects == [("eve", "unknown_user")]
