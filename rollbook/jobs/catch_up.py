@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook import settings
 from rollbook.functions.logic import is_true
 from rollbook.functions.times import timestamp
-from rollbook.operators.joins import within_range_of, without_matches
+from rollbook.operators.joins import within_range_of
 from rollbook.plans.connections import (
     ACCEPTED,
     ACTIVITY_KEY,
@@ -56,7 +56,8 @@ def _import_days(store: Warehouse, database: str, days: list[date]) -> None:
     eligible = check_lines(lines, store.read("role_base")).where(F.col("status") == ACCEPTED)
     firsts = materialize(first_lines(eligible, ["file_date", *LINE_ORDER]))
     taken = stored.select(*ACTIVITY_KEY).union(store.read("lost_connection").select(*ACTIVITY_KEY))
-    offered = materialize(without_matches(firsts, within_range_of(taken, firsts, "session_id")))
+    taken = within_range_of(taken, firsts, "session_id").distinct()
+    offered = materialize(firsts.join(taken, ACTIVITY_KEY, "left_anti"))
 
     # There is one mark for each day of this commit.
     marks = materialize(_marks(offered, days, high_water_mark(stored).utc))

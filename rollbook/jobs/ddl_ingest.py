@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import within_range_of, without_matches
+from rollbook.operators.joins import within_range_of
 from rollbook.plans.firings import FIRING_COLUMNS, FIRING_KEY, logged_firings
 from rollbook.sources.warehouse import Warehouse
 
@@ -24,6 +24,6 @@ def ingest_firings(store: Warehouse) -> None:
     event_times = events.select(F.col("started_at_utc").alias(time))
     stored = within_range_of(store.read("ddl_activity"), event_times, time)
     firings = logged_firings(events, store.read("role_base"))
-    fresh = without_matches(firings, stored.select(*FIRING_KEY))
+    fresh = firings.join(stored.select(*FIRING_KEY).distinct(), FIRING_KEY, "left_anti")
     store.append("ddl_activity", fresh.sortWithinPartitions(time))
     store.commit()

@@ -4,20 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import settings
-from rollbook.functions.logic import first_match, is_true, last_given, or_zero
-from rollbook.operators.claims import winning_claims
-from rollbook.operators.joins import flag_matches, lookup
-from rollbook.plans.enrolment import new_schemas, with_accounts
+from rollbook.functions.logic import first_match, last_given, or_zero
+from rollbook.plans.enrolment import judge_registrations, new_schemas, with_accounts
 from rollbook.plans.membership import group_members
-from rollbook.plans.ownership import schema_is_taken, schema_owners
-from rollbook.plans.requests import (
-    CREATED,
-    UPDATED,
-    edit_status,
-    parse_edits,
-    parse_registrations,
-    registration_status,
-)
+from rollbook.plans.requests import CREATED, UPDATED, edit_status, parse_edits, parse_registrations
 from rollbook.sources import queue
 from rollbook.sources.roster import STANDARD_LAYOUT, RosterLayout, read_roster_files, roster_entries
 from rollbook.sources.scratch import materialize
@@ -32,16 +22,28 @@ def register_request_status(
     The others stay in the queue for ``register_roles``.
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
-    outcomes = _judge_queue(store)
+    outcomes = judge_registrations(store, _queued(store))
     queue.refuse(store, outcomes.where(~F.col("status").isin(CREATED, UPDATED)))
     store.commit()
     return outcomes.select("request_id", "role_name", "status")
 
 
-def register_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Carry out the queued registrations and return the registry, with each role's outcome."""
+def register_roles(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    ok_if_role_exists: bool = True,
+    ok_if_schema_exists: bool = True,
+) -> DataFrame:
+    """Carry out the queued registrations and return the registry, with each role's outcome.
+
+    A registration normally takes over a server role of its name and a schema that this role owns.
+    The two switches refuse it instead, as ``role_exists`` or ``schema_exists``.
+    """
     store = Warehouse.for_job(spark, data_dir, output_dir)
-    accepted = _register_queue(store)
+    outcomes = judge_registrations(store, _queued(store), ok_if_role_exists, ok_if_schema_exists)
+    accepted = _register(store, outcomes)
     is_new = F.bool_or(F.col("status") == CREATED).alias("is_new")
     changed = accepted.groupBy("role_name").agg(is_new)
     outcome = first_match({CREATED: F.col("is_new"), UPDATED: ~F.col("is_new")}, "kept")
@@ -55,7 +57,7 @@ def register_group_members(
     """Carry out the queued registrations and return the grants, marking the groups they added."""
     store = Warehouse.for_job(spark, data_dir, output_dir)
     before, old_grants = store.snapshot, store.read("role_edge").distinct()
-    _register_queue(store)
+    _register(store, judge_registrations(store, _queued(store)))
     new_grants = store.read_added("role_edge", before).withColumn("is_new", F.lit(True))
     return old_grants.withColumn("is_new", F.lit(False)).unionByName(new_grants)
 
@@ -84,8 +86,7 @@ def load_roster(
             "group_name": F.lit(settings.STUDENT_GROUP),
         }
     )
-    role_base, catalog = store.read("role_base"), store.read("catalog_object")
-    outcomes = judge_registrations(registrations, role_base, catalog)
+    outcomes = judge_registrations(store, registrations)
     is_accepted = F.col("status").isin(CREATED, UPDATED)
     _enrol(store, outcomes.where(is_accepted))
     store.replace("rejected_roster_row", outcomes.where(~is_accepted))
@@ -120,73 +121,11 @@ def edit_registry(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return edited.select(*registry.columns, or_zero("edits_applied").alias("edits_applied"))
 
 
-def judge_registrations(
-    registrations: DataFrame, role_base: DataFrame, catalog: DataFrame
-) -> DataFrame:
-    """Add the ``status`` that each registration gets when they are made in ``request_id`` order.
-
-    A registration affects later ones only by being the first to take a name or a schema. Those
-    firsts are settled for the whole queue at once, and every request is then judged knowing the
-    ones that came before it. ``makes_schema`` marks the requests whose schema is new.
-    """
-    request_id, status = F.col("request_id"), F.col("status")
-    checked = materialize(_against_stored(registrations, role_base, catalog))
-    is_claim = (status == CREATED) | ((status == UPDATED) & F.col("schema_exists").isNull())
-    claim = F.struct("request_id", "role_name", "is_team", "schema_name")
-    resources = ["name_key", "schema_name"]
-    claims = checked.where(is_claim).groupBy(*resources).agg(F.min(claim).alias("claim"))
-    winners = winning_claims(claims, resources, "claim")
-
-    by_name, by_schema = F.col("by_name"), F.col("by_schema")
-    name_was_taken = is_true(by_name.request_id < request_id)
-    was_created = name_was_taken & (by_name.role_name == F.col("role_name"))
-    got_other_schema = was_created & (by_name.schema_name != F.col("schema_name"))
-    went_to_another = by_schema.role_name != F.col("role_name")
-    schema_was_taken = (by_schema.request_id < request_id) & went_to_another
-    wins_schema = is_true(by_schema.request_id == request_id)
-    facts = {
-        "known_is_team": F.coalesce("known_is_team", F.when(was_created, by_name.is_team)),
-        "has_other_schema": F.col("has_other_schema") | got_other_schema,
-        "schema_is_taken": F.col("schema_is_taken") | schema_was_taken,
-        "name_clashes": F.col("name_clashes") | name_was_taken,
-        "makes_schema": wins_schema & F.col("schema_exists").isNull(),
-    }
-    return materialize(
-        checked.join(winners.selectExpr("name_key", "claim AS by_name"), "name_key", "left")
-        .join(winners.selectExpr("schema_name", "claim AS by_schema"), "schema_name", "left")
-        .withColumns(facts)
-        .select(*registrations.columns, "makes_schema", registration_status().alias("status"))
-    )
-
-
-def _against_stored(
-    registrations: DataFrame, role_base: DataFrame, catalog: DataFrame
-) -> DataFrame:
-    """Each registration as it would fare if it were the only one."""
-    known = role_base.selectExpr(
-        "role_name", "is_team AS known_is_team", "schema_name AS known_schema"
-    )
-    # New names compete without regard to case; a known role has its own name already.
-    is_new = F.col("known_is_team").isNull()
-    name_key = F.when(is_new, F.lower("role_name")).otherwise(F.col("role_name"))
-    keyed = registrations.join(known, "role_name", "left").withColumn("name_key", name_key)
-    taken_names = role_base.select(F.lower("role_name").alias("name_key"))
-    keyed = flag_matches(keyed, taken_names, "name_clashes")
-    return (
-        lookup(keyed, schema_owners(catalog), "schema_name")
-        .withColumn("has_other_schema", F.col("known_schema") != F.col("schema_name"))
-        .withColumn("schema_is_taken", schema_is_taken("role_name"))
-        .withColumn("status", registration_status())
-    )
-
-
-def _judge_queue(store: Warehouse) -> DataFrame:
-    registrations = parse_registrations(queue.pending(store, "create"))
-    return judge_registrations(registrations, store.read("role_base"), store.read("catalog_object"))
+def _queued(store: Warehouse) -> DataFrame:
+    return parse_registrations(queue.pending(store, "create"))
 
 
-def _register_queue(store: Warehouse) -> DataFrame:
-    outcomes = _judge_queue(store)
+def _register(store: Warehouse, outcomes: DataFrame) -> DataFrame:
     accepted = outcomes.where(F.col("status").isin(CREATED, UPDATED))
     _enrol(store, accepted)
     queue.record(store, outcomes)

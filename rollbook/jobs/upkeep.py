@@ -1,28 +1,44 @@
-"""Housekeeping of the activity tables. Earlier files stay where they are, as after any commit."""
+"""Housekeeping of the tables that grow. Earlier files stay where they are, as after any commit."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import union_all
 from rollbook.sources.warehouse import Warehouse
 
-# The column, rising with time, by which loads look rows up in each activity table.
-_FILE_ORDER = {"connection_activity": "session_id", "ddl_activity": "statement_started_at_utc"}
+# The tables to which every load adds files, and the column by which loads look their rows up.
+_FILE_ORDER = {
+    "connection_activity": "session_id",
+    "ddl_activity": "statement_started_at_utc",
+    "rejected_connection": "activity_at_utc",
+    "lost_connection": "session_id",
+    "tracked_session": "session_id",
+    "login_refusal": "window_start_utc",
+    "login_alert": "window_start_utc",
+    "applied_request": "request_id",
+    "refused_request": "request_id",
+}
+_ACTIVITY_TABLES = ("connection_activity", "ddl_activity")
 
 
 def compact_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the activity tables as few large files in time order, and count their rows.
+    """Rewrite the activity tables and their side tables as few large files, and count their rows.
 
     Every load adds small files. Afterwards a load can again skip all but the newest ones.
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
-    for table, order in _FILE_ORDER.items():
-        rows = store.read(table)
+    scattered = [table for table in _FILE_ORDER if len(store.snapshot.paths(table)) > 1]
+    tables = sorted({*_ACTIVITY_TABLES, *scattered})
+    for table in tables:
+        rows, order = store.read(table), _FILE_ORDER[table]
         # The other columns let the sort split the many rows that share a stand-in session.
         store.replace(table, rows.orderBy(order, *rows.drop(order).columns))
     store.commit()
-    return _row_counts(store)
+    return _row_counts(store, tables)
 
 
 def truncate_activity(
@@ -33,16 +49,13 @@ def truncate_activity(
     This is the only way in which activity ever leaves the tables.
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
-    let_go = _row_counts(store)
-    for table in _FILE_ORDER:
+    let_go = _row_counts(store, _ACTIVITY_TABLES)
+    for table in _ACTIVITY_TABLES:
         store.replace(table, store.empty(table))
     store.commit()
     return let_go
 
 
-def _row_counts(store: Warehouse) -> DataFrame:
-    connections, statements = (
-        store.read(table).agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
-        for table in _FILE_ORDER
-    )
-    return connections.union(statements)
+def _row_counts(store: Warehouse, tables: Iterable[str]) -> DataFrame:
+    count = F.count("*").alias("row_count")
+    return union_all(*(store.read(t).agg(F.lit(t).alias("table_name"), count) for t in tables))

@@ -35,6 +35,12 @@ def sum_before(sliced: DataFrame, keys: list[str], order: str, **values: Column)
     return _before(sliced, keys, order, values, F.sum, lambda a, b: or_zero(a) + or_zero(b))
 
 
+def count_before(rows: DataFrame, keys: list[str], order: str, name: str) -> DataFrame:
+    """Add the number of earlier rows of the same key. ``order`` must be unique within a key."""
+    sliced = materialize(in_slices(rows, keys, order))
+    return sum_before(sliced, keys, order, **{name: F.lit(1)}).drop("slice")
+
+
 def level_peaks(
     changes: DataFrame,
     keys: list[str],

@@ -5,21 +5,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.logic import first_match
 from rollbook.functions.names import schema_of
 from rollbook.operators.joins import flag_matches, lookup
+from rollbook.plans.activity import connection_totals
 from rollbook.plans.firings import BEFORE_STATEMENT
 from rollbook.plans.membership import (
+    group_members,
     registered_teams,
     registered_users,
     team_and_group_members,
     users_holding,
 )
 from rollbook.reports.common import of_students
-from rollbook.settings import INSTRUCTOR_GROUP, PUBLIC_SCHEMA, STUDENT_GROUP
+from rollbook.settings import DBMANAGER_GROUP, INSTRUCTOR_GROUP, PUBLIC_SCHEMA, STUDENT_GROUP
+from rollbook.sources import queue
 from rollbook.sources.warehouse import Warehouse
 
 # Statements with which a student would destroy the schema that was set up for them.
 _SCHEMA_DROPS = ("DROP SCHEMA", "DROP OWNED")
+_CONNECTING_GROUPS = (STUDENT_GROUP, INSTRUCTOR_GROUP, DBMANAGER_GROUP)
 
 
 def access_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +93,51 @@ def schema_drop_violations(
     return of_students(store, attempts).select(*attempts.columns)
 
 
+def request_callers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the queued requests per caller and type, and tell whether the caller may make them.
+
+    Only instructors, DB managers and superusers administer roles. The jobs trust the queue, so
+    this is the check to run before them.
+    """
+    store = Warehouse(spark, data_dir)
+    staff = group_members(store.read("role_edge"), INSTRUCTOR_GROUP, DBMANAGER_GROUP)
+    superusers = store.read("server_role").where("is_superuser").select("role_name")
+    administrators = staff.selectExpr("member_name AS requested_by").union(superusers)
+    calls = (
+        queue.pending(store)
+        .groupBy("requested_by", "request_type")
+        .agg(
+            F.count("*").alias("request_count"),
+            F.min("requested_at_utc").alias("waiting_since_utc"),
+        )
+    )
+    return flag_matches(calls, administrators, "may_administer")
+
+
+def lapsed_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the people who have connected to the database before but could not now, and say why.
+
+    Connecting takes a server role that may log in and, for all but superusers, the student,
+    instructor or DB manager group.
+    """
+    store = Warehouse(spark, data_dir)
+    admitted = group_members(store.read("role_edge"), *_CONNECTING_GROUPS)
+    accounts = store.read("server_role").withColumnRenamed("role_name", "user_name")
+    totals = connection_totals(store.read("connection_activity"))
+    reasons = {
+        "no_server_role": F.col("can_login").isNull(),
+        "cannot_login": ~F.col("can_login"),
+        "no_group": ~F.col("in_group") & ~F.col("is_superuser"),
+    }
+    return (
+        flag_matches(totals, admitted.selectExpr("member_name AS user_name"), "in_group")
+        .join(accounts, "user_name", "left")
+        .withColumn("reason", first_match(reasons))
+        .dropna(subset="reason")
+        .select("user_name", "reason", "connection_count", "last_connection_at_utc")
+    )
+
+
 def _write_access(role_base: DataFrame, held: DataFrame) -> DataFrame:
     memberships = held.selectExpr("member_name AS user_name", "granted_name AS team_name")
     of_users = memberships.join(registered_users(role_base), "user_name", "left_semi")

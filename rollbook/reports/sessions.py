@@ -9,8 +9,8 @@ from rollbook import settings
 from rollbook.functions.logic import first_match, is_true, or_zero
 from rollbook.functions.names import is_named
 from rollbook.functions.sessions import client_address
-from rollbook.functions.times import SECOND, elapsed, start_of_hour, timestamp
-from rollbook.operators.ordered import level_peaks
+from rollbook.functions.times import EPOCH, SECOND, elapsed, start_of_hour, timestamp
+from rollbook.operators.ordered import count_before, level_peaks
 from rollbook.plans.sessions import (
     duration_ms,
     is_open,
@@ -68,13 +68,10 @@ def over_connection_limit(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("user_name")
         .agg(F.count("*").alias("open_count"), F.min("connected_at_utc").alias("oldest_open_utc"))
     )
-    limits = store.read("server_role").selectExpr("role_name AS user_name", "connection_limit")
-    limit = F.coalesce("connection_limit", F.lit(settings.STUDENT_CONNECTION_LIMIT))
     return (
-        of_students(store, held)
-        .join(limits, "user_name", "left")
-        .where(limit.between(0, F.col("open_count")))
-        .select("user_name", "open_count", limit.alias("connection_limit"), "oldest_open_utc")
+        _with_student_limit(store, held)
+        .where(F.col("connection_limit").between(0, F.col("open_count")))
+        .select("user_name", "open_count", "connection_limit", "oldest_open_utc")
     )
 
 
@@ -140,13 +137,27 @@ def oldest_open_sessions(spark: SparkSession, data_dir: str, *, per_user: int =
     by_idleness = Window.partitionBy("user_name").orderBy("idle_since_utc", "session_id")
     return (
         _still_open(Warehouse(spark, data_dir))
-        .withColumn("idle_since_utc", F.coalesce("last_query_at_utc", "log_time"))
         .withColumn("idle_rank", F.row_number().over(by_idleness))
         .where(F.col("idle_rank") <= per_user)
         .select("user_name", "idle_rank", "session_id", "process_id", "idle_since_utc")
     )
 
 
+def connections_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fewest connections to close so that students at their limit can log in again.
+
+    Each student keeps their most recently used connections, one fewer than their limit.
+    """
+    store = Warehouse(spark, data_dir)
+    columns = ("user_name", "session_id", "process_id", "idle_since_utc", "connection_limit")
+    limit = F.col("connection_limit")
+    newest_first = F.struct((timestamp(EPOCH) - F.col("idle_since_utc")).alias("age"), "session_id")
+    sessions = _with_student_limit(store, _still_open(store)).where(limit > 0)
+    sessions = sessions.select(*columns, newest_first.alias("recency"))
+    ranked = count_before(sessions, ["user_name"], "recency", "newer")
+    return ranked.where(F.col("newer") >= limit - 1).select(*columns)
+
+
 def stray_sessions_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which client applications leave their connections open, and how often."""
     return (
@@ -167,4 +178,12 @@ def _stored_sessions(store: Warehouse) -> DataFrame:
 def _still_open(store: Warehouse) -> DataFrame:
     sessions = logged_sessions(store.read("server_log"))
     still_open = sessions.where(~F.col("is_closed") & F.col("opening").isNotNull())
-    return still_open.select("*", "opening.*")
+    idle_since = F.coalesce("last_query_at_utc", "opening.log_time").alias("idle_since_utc")
+    return still_open.select("*", "opening.*", idle_since)
+
+
+def _with_student_limit(store: Warehouse, rows: DataFrame) -> DataFrame:
+    """The rows of students, with their ``connection_limit``."""
+    limits = store.read("server_role").selectExpr("role_name AS user_name", "connection_limit")
+    limited = of_students(store, rows).join(limits, "user_name", "left")
+    return limited.fillna(settings.STUDENT_CONNECTION_LIMIT, "connection_limit")

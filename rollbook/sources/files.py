@@ -31,6 +31,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def data_files_in(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of a folder's entries, without the markers and checksums that Spark passes over."""
+    names = (name for name in names_in(spark, folder) if not name.startswith(("_", ".")))
+    return [f"{folder}/{name}" for name in names]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = locate(spark, path)

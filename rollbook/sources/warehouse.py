@@ -90,15 +90,20 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Have the next commit add the rows to the table."""
-        self.replace(table, rows, keep_paths=self.snapshot.paths(table))
+        self._stage(table, rows, self.snapshot.paths(table))
 
-    def replace(self, table: str, rows: DataFrame, keep_paths: list[str] | None = None) -> None:
-        """Have the next commit put the rows in place of all of the table but ``keep_paths``."""
-        if table in self._changes:
-            raise ValueError(f"a commit can change {table} only once")
-        columns = StructType.fromDDL(TABLES[table])
-        conformed = rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))
-        self._changes[table] = (conformed, keep_paths or [])
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Have the next commit put the rows in place of the table."""
+        self._stage(table, rows, [])
+
+    def replace_files(self, table: str, outdated: list[str], rows: DataFrame) -> None:
+        """Have the next commit put the rows in place of some of the table's files."""
+        gone = {files.absolute(self.spark, path) for path in outdated}
+        affected, kept = {path.rpartition("/")[0] for path in gone}, []
+        for path in self.snapshot.paths(table):
+            parts = files.data_files_in(self.spark, path) if path in affected else [path]
+            kept += [part for part in parts if part not in gone]
+        self._stage(table, rows, kept)
 
     def commit(self, **progress: object) -> None:
         """Write the pending changes side by side, then publish them along with ``progress``."""
@@ -121,6 +126,13 @@ class Warehouse:
         """The snapshot that the given commit published."""
         return Snapshot(**loads(files.read_text(self.spark, self._commit_file(version))))
 
+    def _stage(self, table: str, rows: DataFrame, kept_paths: list[str]) -> None:
+        if table in self._changes:
+            raise ValueError(f"a commit can change {table} only once")
+        columns = StructType.fromDDL(TABLES[table])
+        conformed = rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))
+        self._changes[table] = (conformed, kept_paths)
+
     def _commit_file(self, version: int) -> str:
         return f"{self.folder}/_commits/{version:08d}.json"
 

@@ -4,7 +4,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from rollbook.operators.joins import only_matches, within_range_of
+from rollbook.operators.joins import within_range_of
 from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Warehouse
 
@@ -20,31 +20,26 @@ class Merge:
         self, store: Warehouse, table: str, batch: DataFrame, key: list[str], rises_with_time: str
     ):
         self._store, self._table, self._key, self._order = store, table, key, rises_with_time
-        self._stored = store.read(table)
         self._located = None
-        self.matched = self._stored
+        self.matched = store.read(table)
         if store.snapshot.paths(table):
-            located = self._stored.select("*", "_metadata.file_name")
-            nearby = within_range_of(located, batch, rises_with_time)
-            self._located = materialize(only_matches(nearby, batch.select(*key)))
-            self.matched = self._located.drop("file_name")
+            stored = self.matched.select("*", "_metadata.file_path")
+            nearby = within_range_of(stored, batch, rises_with_time)
+            met = nearby.join(batch.select(*key).distinct(), key, "left_semi")
+            self._located = materialize(met.select(*stored.columns))
+            self.matched = self._located.drop("file_path")
 
     def upsert(self, rows: DataFrame) -> None:
         """Stage the final rows for the batch's keys. Files without a changed row are kept."""
         store, table, key = self._store, self._table, self._key
-        rows = rows.select(*self.matched.columns)
-        if self._located is None:
-            store.append(table, rows.sortWithinPartitions(self._order))
-            return
-        changes = materialize(rows.subtract(self.matched))
-        outdated = self._located.join(changes, key, "left_semi").select("file_name").distinct()
-        names = {name for (name,) in outdated.collect()}
-        if not names:
+        changes, outdated = rows.select(*self.matched.columns), []
+        if self._located is not None:
+            changes = materialize(changes.subtract(self.matched))
+            files = self._located.join(changes, key, "left_semi").select("file_path").distinct()
+            outdated = [unquote(uri) for (uri,) in files.collect()]
+        if outdated:
+            unchanged = store.read_paths(table, outdated).join(changes, key, "left_anti")
+            rewritten = unchanged.unionByName(changes).orderBy(self._order, *key)
+            store.replace_files(table, outdated, rewritten)
+        else:
             store.append(table, changes.sortWithinPartitions(self._order))
-            return
-        paths = {unquote(uri): uri.rpartition("/")[2] for uri in self._stored.inputFiles()}
-        touched = [path for path, name in paths.items() if name in names]
-        unchanged = store.read_paths(table, touched).join(changes, key, "left_anti")
-        rewritten = unchanged.unionByName(changes)
-        kept = [path for path, name in paths.items() if name not in names]
-        store.replace(table, rewritten.orderBy(self._order, *key), keep_paths=kept)

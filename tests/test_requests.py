@@ -83,6 +83,27 @@ def test_registration_gives_a_record_an_account_a_schema_and_a_group(
     assert_same_rows(refused, [('"Dee"', "name_clash"), ("blue", "schema_taken")])
 
 
+@pytest.mark.parametrize(
+    ("switch", "refused"),
+    [
+        ("ok_if_role_exists", [(1, "role_exists"), (2, "role_exists"), (5, "role_exists")]),
+        ("ok_if_schema_exists", [(1, "schema_exists"), (3, "schema_taken"), (5, "schema_exists")]),
+    ],
+)
+def test_registration_can_refuse_what_exists_already(spark, course, output, switch, refused):
+    student = {"role_kind": "student", "full_name": "Someone"}
+    in_lab = student | {"schema_name": "lab"}
+    folder = course(
+        ("create", "ann", student),
+        ("create", "section", in_lab),
+        ("create", "eve", in_lab),
+        ("create", "dee", student),
+        ("create", "dee", student),
+    )
+    registration.register_roles(spark, folder, output, **{switch: False})
+    assert_same_rows(stored(spark, output, "refused_request", "request_id", "status"), refused)
+
+
 def test_class_lists_are_read_by_a_given_layout(spark, course, output, changes, tmp_path):
     # These people and addresses are made up for the test.
     lists = {

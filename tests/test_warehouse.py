@@ -1,4 +1,5 @@
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,25 @@ def test_of_two_runs_from_one_version_only_the_first_commits(spark, warehouse):
     assert stored(spark, folder, "role_edge") == [("ann", "red")]
 
 
+def test_replacing_one_file_keeps_its_neighbours_and_other_folders(spark, warehouse, output):
+    store = Warehouse.for_job(spark, warehouse(role_edge=[("ann", "red")]), output)
+    one_per_file = spark.range(0, 3, numPartitions=3)
+    store.append("role_edge", one_per_file.selectExpr("id AS member_name", "'old' AS granted_name"))
+    store.commit()
+    for member in "01":
+        (path,) = (f for f in store.read("role_edge").inputFiles() if f"/part-0000{member}" in f)
+        store.replace_files("role_edge", [unquote(path)], grant(spark, member, F.lit("new")))
+        store.commit()
+    expected = [("ann", "red"), ("0", "new"), ("1", "new"), ("2", "old")]
+    assert_same_rows(stored(spark, output, "role_edge"), expected)
+
+
+def test_a_first_load_into_its_own_source_keeps_the_stored_rows(spark, warehouse):
+    folder = warehouse(role_edge=[("ann", "red")])
+    Warehouse.for_job(spark, folder, folder, start_empty=("role_edge",)).commit()
+    assert stored(spark, folder, "role_edge") == [("ann", "red")]
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder_and_is_freed(spark):
     with scratch.short_lived(spark):
         (written,) = scratch.materialize(spark.range(3).coalesce(1)).inputFiles()
