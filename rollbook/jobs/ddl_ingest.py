@@ -1,10 +1,10 @@
 """Loading DDL trigger firings into the append-only DDL activity table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollbook.operators.joins import within_range_of
 from rollbook.plans.firings import FIRING_COLUMNS, FIRING_KEY, logged_firings
+from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Warehouse
 
 
@@ -20,10 +20,8 @@ def ingest_ddl_events(
 
 def ingest_firings(store: Warehouse) -> None:
     """Commit an activity row for each firing that has none yet."""
-    events, time = store.read("ddl_trigger_event"), "statement_started_at_utc"
-    event_times = events.select(F.col("started_at_utc").alias(time))
-    stored = within_range_of(store.read("ddl_activity"), event_times, time)
-    firings = logged_firings(events, store.read("role_base"))
+    firings = materialize(logged_firings(store.read("ddl_trigger_event"), store.read("role_base")))
+    stored = within_range_of(store.read("ddl_activity"), firings, "session_id")
     fresh = firings.join(stored.select(*FIRING_KEY).distinct(), FIRING_KEY, "left_anti")
-    store.append("ddl_activity", fresh.sortWithinPartitions(time))
+    store.append("ddl_activity", fresh.sortWithinPartitions("session_id"))
     store.commit()

@@ -3,15 +3,19 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook import settings
 from rollbook.jobs.ddl_ingest import ingest_firings
 from rollbook.jobs.log_import import import_daily_files
-from rollbook.plans.activity import event_counts, events, with_totals
+from rollbook.plans.activity import event_counts, events
 from rollbook.plans.membership import registered_users
-from rollbook.sources.warehouse import Warehouse
+from rollbook.sources.scratch import materialize
+from rollbook.sources.warehouse import Snapshot, Warehouse
 
 _ACTIVITY_TABLES = ("connection_activity", "ddl_activity")
+_COUNTS = ("connection_count", "ddl_count")
+_LAST_TIMES = ("last_connection_at_utc", "last_ddl_at_utc")
 
 
 def nightly_activity_refresh(
@@ -32,16 +36,44 @@ def nightly_activity_refresh(
     store = Warehouse.for_job(spark, data_dir, output_dir)
     if store.snapshot.progress.get("night_began_at") is None:
         store.commit(night_began_at=store.version + 1)
-    at_dusk = store.snapshot_at(store.snapshot.progress["night_began_at"])
+    before_loads = store.snapshot_at(store.snapshot.progress["night_began_at"])
     import_daily_files(store, log_dir, database, today)
     ingest_firings(store)
 
-    added = events(*(store.read_added(table, at_dusk) for table in _ACTIVITY_TABLES))
-    new_counts = added.groupBy("user_name").agg(*event_counts()).selectExpr(
-        "user_name", "ddl_count AS new_ddl_count", "connection_count AS new_connection_count"
-    )
+    running = materialize(_running_totals(store))
+    new = _totals(_events_since(store, before_loads))
+    new_counts = new.selectExpr("user_name", *(f"{count} AS new_{count}" for count in _COUNTS))
     users = registered_users(store.read("role_base"))
-    totals = with_totals(users, *map(store.read, _ACTIVITY_TABLES))
-    store.replace("nightly_totals", totals.join(new_counts, "user_name", "left").fillna(0))
-    store.commit(night_began_at=None)
+    totals = users.join(running, "user_name", "left").join(new_counts, "user_name", "left")
+    store.replace("running_totals", running)
+    store.replace("nightly_totals", totals.fillna(0))
+    store.commit(night_began_at=None, totals_counted_at=store.version)
     return store.read("nightly_totals")
+
+
+def _running_totals(store: Warehouse) -> DataFrame:
+    """The totals of every name, registered or not, carried on from the last night if possible.
+
+    The whole history is read only the first time, and after a table has been rewritten.
+    """
+    counted = store.appended_to_since("totals_counted_at", *_ACTIVITY_TABLES)
+    if counted is None:
+        return _totals(events(*map(store.read, _ACTIVITY_TABLES)))
+    parts = store.read("running_totals").unionByName(_totals(_events_since(store, counted)))
+    return parts.groupBy("user_name").agg(
+        *(F.sum(count).alias(count) for count in _COUNTS),
+        *(F.max(time).alias(time) for time in _LAST_TIMES),
+    )
+
+
+def _events_since(store: Warehouse, snapshot: Snapshot) -> DataFrame:
+    return events(*(store.read_added(table, snapshot) for table in _ACTIVITY_TABLES))
+
+
+def _totals(activity: DataFrame) -> DataFrame:
+    is_ddl, time = F.col("is_ddl"), F.col("at_utc")
+    return activity.groupBy("user_name").agg(
+        *event_counts(),
+        F.max(F.when(~is_ddl, time)).alias("last_connection_at_utc"),
+        F.max(F.when(is_ddl, time)).alias("last_ddl_at_utc"),
+    )

@@ -11,12 +11,12 @@ from rollbook.sources.warehouse import Warehouse
 # The tables to which every load adds files, and the column by which loads look their rows up.
 _FILE_ORDER = {
     "connection_activity": "session_id",
-    "ddl_activity": "statement_started_at_utc",
-    "rejected_connection": "activity_at_utc",
+    "ddl_activity": "session_id",
+    "rejected_connection": "session_id",
     "lost_connection": "session_id",
     "tracked_session": "session_id",
-    "login_refusal": "window_start_utc",
-    "login_alert": "window_start_utc",
+    "login_refusal": "window_date",
+    "login_alert": "window_date",
     "applied_request": "request_id",
     "refused_request": "request_id",
 }

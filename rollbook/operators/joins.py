@@ -61,7 +61,8 @@ def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFra
     """The stored rows whose ``column`` lies between the least and greatest value in the batch.
 
     For a column that rises with time, Parquet statistics then skip nearly all of a long history
-    before it is joined to the batch.
+    before it is joined to the batch. A date or a session id, which begins with its start time,
+    will do. A timestamp without zone will not: Spark uses no statistics for that type.
     """
     value, kind = F.col(column), batch.schema[column].dataType
     low, high = batch.agg(F.min(value).cast("string"), F.max(value).cast("string")).first()

@@ -3,6 +3,9 @@
 To use an object takes two roles: one with a right on the object, and one that may enter its
 schema. The rights are those that registration and team membership set up, plus the server's own
 rules on owners, superusers, functions and types.
+
+Objects of one sort with the same schema and owner carry the same rights. Rights are worked out
+once for each such *class* and joined to the objects last.
 """
 
 from functools import reduce
@@ -24,13 +27,13 @@ from rollbook.functions.objects import (
     is_kind,
     kind_name,
 )
-from rollbook.operators.joins import lookup, only_matches
+from rollbook.operators.joins import lookup
 from rollbook.plans.membership import registered_teams, registered_users, roles_held, users_holding
 from rollbook.plans.ownership import HOLDING
 from rollbook.plans.requests import parse_grants, parse_revocations
 from rollbook.settings import INSTRUCTOR_GROUP, PUBLIC_SCHEMA, STUDENT_GROUP
 from rollbook.sources import queue
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize_all
 from rollbook.sources.warehouse import Warehouse
 
 # Stand-ins for "every user" and "every superuser", under names that the server reserves.
@@ -38,6 +41,7 @@ EVERYONE, SUPERUSERS = "public", "pg_superuser"
 
 _USE, _ALL, _OWN = 1, 2, 3
 _QUERYABLE = (TABLE, VIEW, MATERIALIZED_VIEW, FOREIGN_TABLE)
+_CLASS = [*HOLDING, "sort"]
 _ROLES = ["object_role", "schema_role"]
 
 
@@ -47,33 +51,35 @@ def effective_object_privileges(
     """Work out users' actual rights on every table, view, sequence, function and type.
 
     ``privilege`` is OWNER, ALL, or else SELECT, USAGE or EXECUTE by the kind of object; it comes
-    from holding both ``object_role`` and ``schema_role``. Where either role has at most
-    ``list_up_to`` users, each of them gets one row per object with their strongest right. A right
-    of a wider audience, such as all instructors, is stated once with a null ``user_name`` and
-    holds for every user who has both roles. Given a ``user``, all their rights are listed by name.
-    ``ending_request_id`` is a queued request that would take one of the two roles from the user.
+    from holding both ``object_role`` and ``schema_role``. ``ending_request_id`` is a queued
+    request that would take one of the two roles from the user.
+
+    No right is left out, but there are two forms. Where either role has at most ``list_up_to``
+    users, each of them gets one row per object with their strongest right. A right of a wider
+    audience, such as all instructors, is stated once with a null ``user_name`` and holds for every
+    user whom ``effective_roles`` gives both roles. Given a ``user``, all rows are in their name.
     """
     store = Warehouse(spark, data_dir)
     role_base, catalog = store.read("role_base"), store.read("catalog_object")
-    objects = catalog.where(is_kind(*_QUERYABLE, SEQUENCE, FUNCTION, TYPE))
+    sort = F.when(is_kind(*_QUERYABLE), TABLE).otherwise(F.col("kind_code"))
+    objects = catalog.where(is_kind(*_QUERYABLE, SEQUENCE, FUNCTION, TYPE)).withColumn("sort", sort)
+    classes = objects.select(*_CLASS).distinct()
     involved = registered_users(role_base).select("user_name").union(objects.select("owner_name"))
     held = roles_held(store.read("role_edge"), involved)
-    holders = materialize(_holders(store, held).where(is_named("user_name", user)))
-    entries = _entries(catalog, role_base, held)
-    granted = lookup(_object_rights(objects, role_base, held), entries, "schema_name", "inner")
-    unchecked = objects.select("object_id", F.lit(_OWN), F.lit(SUPERUSERS), F.lit(SUPERUSERS))
-    rights = materialize(granted.select("object_id", "level", *_ROLES).union(unchecked))
+    holders, rights = materialize_all(
+        _holders(store, held).where(is_named("user_name", user)),
+        _role_rights(classes, catalog, role_base, held),
+    )
 
     audiences = _audiences(rights.select(*_ROLES).distinct(), holders, list_up_to)
-    audience = F.when(F.col("user_name").isNull(), F.struct(*_ROLES))
+    wide_audience = F.when(F.col("user_name").isNull(), F.struct(*_ROLES))
     strongest = (
-        rights.join(audiences, _ROLES)
-        .groupBy("object_id", "user_name", audience)
-        .agg(F.max(F.struct("level", *_ROLES)).alias("right"))
-        .select("object_id", "user_name", "right.*")
+        lookup(rights, _with_ending_request(audiences, store), _ROLES, "inner")
+        .groupBy(*_CLASS, "user_name", wide_audience)
+        .agg(F.max(F.struct("level", *_ROLES, "ending_request_id")).alias("right"))
+        .select(*_CLASS, "user_name", "right.*")
     )
-    described = _with_ending_request(strongest, store).join(objects, "object_id")
-    return described.select(
+    return lookup(objects, strongest, _CLASS, "inner").select(
         "user_name",
         "object_id",
         "schema_name",
@@ -111,38 +117,45 @@ def _holders(store: Warehouse, held: DataFrame) -> DataFrame:
     )
 
 
-def _supervised(role_base: DataFrame, held: DataFrame) -> DataFrame:
-    """The students and teams, as the owners of the schemas that instructors may read."""
-    roles = users_holding(role_base, held, STUDENT_GROUP).union(registered_teams(role_base))
-    return roles.selectExpr("schema_name", "user_name AS owner_name")
+def _role_rights(
+    classes: DataFrame, catalog: DataFrame, role_base: DataFrame, held: DataFrame
+) -> DataFrame:
+    """Each class with every pair of roles that gives a right on it, and that right's ``level``."""
+    students = users_holding(role_base, held, STUDENT_GROUP)
+    # Instructors may read what students and teams keep in their own schemas.
+    supervised = students.union(registered_teams(role_base))
+    supervised = supervised.selectExpr("schema_name", "user_name AS owner_name")
+    entrants = [
+        catalog.where(is_kind(SCHEMA)).selectExpr("schema_name", "owner_name AS schema_role"),
+        supervised.select("schema_name", F.lit(INSTRUCTOR_GROUP)),
+        catalog.sparkSession.range(1).select(F.lit(PUBLIC_SCHEMA), F.lit(EVERYONE)),
+    ]
+    entries = reduce(DataFrame.union, entrants).distinct()
+    granted = _object_rights(classes, supervised, role_base, held).join(entries, "schema_name")
+    unchecked = classes.select(*_CLASS, F.lit(_OWN), F.lit(SUPERUSERS), F.lit(SUPERUSERS))
+    return granted.select(*_CLASS, "level", *_ROLES).union(unchecked)
 
 
-def _object_rights(objects: DataFrame, role_base: DataFrame, held: DataFrame) -> DataFrame:
-    """(object_id, schema_name, object_role, level) for every right that a role has on an object."""
+def _object_rights(
+    classes: DataFrame, supervised: DataFrame, role_base: DataFrame, held: DataFrame
+) -> DataFrame:
     members = held.selectExpr("member_name AS owner_name", "granted_name AS team_name")
-    team_work = objects.join(members.join(registered_teams(role_base), "team_name"), HOLDING)
+    team_work = classes.join(members.join(registered_teams(role_base), "team_name"), HOLDING)
     instructors = users_holding(role_base, held, INSTRUCTOR_GROUP)
-    tables = objects.where(is_kind(*_QUERYABLE))
-    public_tables = tables.where(F.col("schema_name") == PUBLIC_SCHEMA)
-    course_tables = only_matches(public_tables, instructors.selectExpr("user_name AS owner_name"))
+    tables = classes.where(F.col("sort") == TABLE)
+    course_tables = tables.where(F.col("schema_name") == PUBLIC_SCHEMA).join(
+        instructors.selectExpr("user_name AS owner_name"), "owner_name"
+    )
     rules = [
-        (objects, F.col("owner_name"), _OWN),
+        (classes, F.col("owner_name"), _OWN),
         (team_work, F.col("team_name"), _ALL),
         (team_work, F.lit(INSTRUCTOR_GROUP), _USE),
-        (only_matches(tables, _supervised(role_base, held)), F.lit(INSTRUCTOR_GROUP), _USE),
+        (tables.join(supervised, HOLDING), F.lit(INSTRUCTOR_GROUP), _USE),
         (course_tables, F.lit(EVERYONE), _USE),
-        (objects.where(is_kind(FUNCTION, TYPE)), F.lit(EVERYONE), _USE),
+        (classes.where(F.col("sort").isin(FUNCTION, TYPE)), F.lit(EVERYONE), _USE),
     ]
-    rights = (rows.select("object_id", "schema_name", role, F.lit(n)) for rows, role, n in rules)
-    return reduce(DataFrame.union, rights).toDF("object_id", "schema_name", "object_role", "level")
-
-
-def _entries(catalog: DataFrame, role_base: DataFrame, held: DataFrame) -> DataFrame:
-    """(schema_name, schema_role) for the roles that may enter each schema."""
-    owners = catalog.where(is_kind(SCHEMA)).selectExpr("schema_name", "owner_name AS schema_role")
-    instructors = _supervised(role_base, held).select("schema_name", F.lit(INSTRUCTOR_GROUP))
-    everyone = catalog.sparkSession.range(1).select(F.lit(PUBLIC_SCHEMA), F.lit(EVERYONE))
-    return owners.union(instructors).union(everyone).distinct()
+    rights = (rows.select(*_CLASS, role, F.lit(level)) for rows, role, level in rules)
+    return reduce(DataFrame.union, rights).toDF(*_CLASS, "object_role", "level")
 
 
 def _audiences(pairs: DataFrame, holders: DataFrame, list_up_to: int) -> DataFrame:
@@ -154,21 +167,20 @@ def _audiences(pairs: DataFrame, holders: DataFrame, list_up_to: int) -> DataFra
     smaller, larger = F.least(*sized), F.greatest(*sized)
     pairs = pairs.withColumns({"role": smaller["role"], "larger_role": larger["role"]})
     is_listed = smaller["size"] <= list_up_to
-    listed = pairs.where(is_listed).join(holders, "role")
     in_larger = holders.withColumnRenamed("role", "larger_role")
-    listed = listed.join(in_larger, in_larger.columns, "left_semi")
+    listed = pairs.where(is_listed).join(holders, "role").join(in_larger, in_larger.columns)
     wide = pairs.where(~is_listed).select(*_ROLES)
     return listed.select(*_ROLES, "user_name").unionByName(wide, allowMissingColumns=True)
 
 
-def _with_ending_request(rights: DataFrame, store: Warehouse) -> DataFrame:
+def _with_ending_request(audiences: DataFrame, store: Warehouse) -> DataFrame:
     departures = parse_grants(queue.pending(store, "remove_from_team"))
     losses = departures.union(parse_revocations(queue.pending(store, "revoke")))
     first = losses.groupBy("member_name", "granted_name").agg(F.min("request_id"))
     for role in _ROLES:
         key = ["user_name", role]
-        rights = lookup(rights, first.toDF(*key, f"{role}_lost_at"), key)
-    return rights.withColumn("ending_request_id", F.least(*(f"{role}_lost_at" for role in _ROLES)))
+        audiences = lookup(audiences, first.toDF(*key, f"{role}_lost_at"), key)
+    return audiences.withColumn("ending_request_id", F.least(*(f"{r}_lost_at" for r in _ROLES)))
 
 
 def _privilege() -> Column:

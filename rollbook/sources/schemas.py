@@ -94,6 +94,9 @@ DERIVED_TABLES = {
         user_name string, ddl_count bigint, new_ddl_count bigint, last_ddl_at_utc timestamp_ntz,
         connection_count bigint, new_connection_count bigint,
         last_connection_at_utc timestamp_ntz""",
+    "running_totals": """
+        user_name string, ddl_count bigint, last_ddl_at_utc timestamp_ntz, connection_count bigint,
+        last_connection_at_utc timestamp_ntz""",
     "applied_request": "request_id bigint, status string",
     "refused_request": SOURCE_TABLES["admin_request"] + ", status string",
     "rejected_roster_row": """
@@ -112,10 +115,10 @@ DERIVED_TABLES = {
         oldest_open_utc timestamp_ntz""",
     "login_refusal": """
         session_id string, session_line_num bigint, user_name string,
-        window_start_utc timestamp_ntz, sql_state_code string""",
+        window_start_utc timestamp_ntz, window_date date, sql_state_code string""",
     "login_alert": """
         user_name string, window_start_utc timestamp_ntz, password_failures bigint,
-        limit_refusals bigint""",
+        limit_refusals bigint, window_date date""",
     "team_history": """
         team_name string, student_name string, was_member boolean, last_added bigint,
         last_removed bigint""",

@@ -4,11 +4,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from rollbook.session import run_concurrently
 from rollbook.sources import files
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -30,6 +31,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several tables at the same time."""
+    return run_concurrently(tables[0].sparkSession, (partial(materialize, t) for t in tables))
+
+
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialize``, also returning aggregates that are taken during the write."""
     observation = Observation()

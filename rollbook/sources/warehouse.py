@@ -126,6 +126,18 @@ class Warehouse:
         """The snapshot that the given commit published."""
         return Snapshot(**loads(files.read_text(self.spark, self._commit_file(version))))
 
+    def appended_to_since(self, bookmark: str, *tables: str) -> Snapshot | None:
+        """The snapshot whose version is kept under that name in ``progress``, to go on from.
+
+        None if there is no such bookmark, or if one of the tables has been rewritten since.
+        """
+        version = self.snapshot.progress.get(bookmark)
+        if not version:
+            return None
+        earlier = self.snapshot_at(version)
+        intact = all(set(earlier.paths(t)) <= set(self.snapshot.paths(t)) for t in tables)
+        return earlier if intact else None
+
     def _stage(self, table: str, rows: DataFrame, kept_paths: list[str]) -> None:
         if table in self._changes:
             raise ValueError(f"a commit can change {table} only once")

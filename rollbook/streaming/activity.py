@@ -42,7 +42,7 @@ def stream_connection_log(
         activity = Merge(store, "connection_activity", accepted, ACTIVITY_KEY, "session_id")
         activity.upsert(first_lines(activity.matched.unionByName(accepted)))
         line = [*LINE_KEY, "activity_at_utc"]
-        rejects = Merge(store, "rejected_connection", rejected, line, "activity_at_utc")
+        rejects = Merge(store, "rejected_connection", rejected, line, "session_id")
         rejects.upsert(rejected.distinct())
 
     lines = connection_rows(read_stream(store, "server_log", pace), database)
@@ -58,7 +58,7 @@ def stream_ddl_events(
 
     def stage(batch: DataFrame) -> None:
         firings = logged_firings(batch, store.read("role_base"))
-        activity = Merge(store, "ddl_activity", firings, FIRING_KEY, "statement_started_at_utc")
+        activity = Merge(store, "ddl_activity", firings, FIRING_KEY, "session_id")
         activity.upsert(first_objects(activity.matched.unionByName(firings)))
 
     run_stream(store, "ddl_events", read_stream(store, "ddl_trigger_event", pace), stage, pace)

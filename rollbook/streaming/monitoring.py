@@ -15,7 +15,7 @@ from rollbook.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 _SESSION = ["user_name", "session_id"]
 _SESSION_ENDS = ("connected_at_utc", "disconnected_at_utc")
-_ALERT = ["user_name", "window_start_utc"]
+_ALERT = ["user_name", "window_start_utc", "window_date"]
 
 
 def stream_open_sessions(
@@ -92,10 +92,11 @@ def stream_login_alerts(
         refused_logins(log, WRONG_PASSWORD, TOO_MANY_CONNECTIONS)
         .dropna(subset="user_name")
         .select(*LINE_KEY, "user_name", window["start"].alias("window_start_utc"), "sql_state_code")
+        .withColumn("window_date", F.col("window_start_utc").cast("date"))
     )
 
     def stage(batch: DataFrame) -> None:
-        earlier = within_range_of(store.read("login_refusal"), batch, "window_start_utc")
+        earlier = within_range_of(store.read("login_refusal"), batch, "window_date")
         fresh = materialize(without_matches(batch.distinct(), earlier.select(*LINE_KEY)))
         code = F.col("sql_state_code")
         alerts = (
@@ -108,8 +109,8 @@ def stream_login_alerts(
             )
             .where(F.col("password_failures") + F.col("limit_refusals") >= min_refusals)
         )
-        store.append("login_refusal", fresh.sortWithinPartitions("window_start_utc"))
-        Merge(store, "login_alert", fresh, _ALERT, "window_start_utc").upsert(alerts)
+        store.append("login_refusal", fresh.sortWithinPartitions("window_date"))
+        Merge(store, "login_alert", fresh, _ALERT, "window_date").upsert(alerts)
 
     run_stream(store, "login_alerts", refusals, stage, pace)
-    return store.read("login_alert")
+    return store.read("login_alert").drop("window_date")

@@ -17,6 +17,7 @@ from rollbook.jobs.log_import import (
     scan_server_log,
 )
 from rollbook.jobs.upgrade import upgrade_activity_tables
+from rollbook.jobs.upkeep import truncate_activity
 from rollbook.settings import UNKNOWN_SESSION_ID
 from tests.compare import assert_matches_sql, assert_same_rows, bag
 from tests.tables import NOON, csv_record, read_rows, stored, user
@@ -121,7 +122,7 @@ def test_a_catch_up_that_stops_between_days_ends_like_one_that_does_not(spark, t
         assert_same_rows(stored(spark, halting, table), stored(spark, straight, table))
 
 
-@pytest.mark.parametrize("step", ["ingest_firings", "with_totals"])
+@pytest.mark.parametrize("step", ["ingest_firings", "_running_totals"])
 def test_a_stopped_night_publishes_nothing_and_resumes(spark, tangle, output, monkeypatch, step):
     def stop(*_):
         raise InterruptedError
@@ -136,6 +137,28 @@ def test_a_stopped_night_publishes_nothing_and_resumes(spark, tangle, output, mo
     assert next_night.where("new_ddl_count + new_connection_count > 0").count() == 0
 
 
+def test_later_nights_carry_the_totals_on_until_a_table_is_rewritten(spark, warehouse, output):
+    def logged(day):
+        record = csv_record(log_time=f"2024-11-{day} 09:00:00 EST", session_id=f"{day}.1")
+        return day, f"postgresql-11.{day}.csv", record
+
+    def night(day):
+        totals = nightly.nightly_activity_refresh(spark, folder, output, today=date(2024, 11, day))
+        (row,) = totals.collect()
+        return row.connection_count, row.new_connection_count, row.last_connection_at_utc.day
+
+    folder = warehouse(
+        role_base=[user("ann")],
+        connection_activity=[("ann", NOON, "C", "a.1", "")],
+        log_record=map(logged, (21, 22, 24)),
+    )
+    assert [night(day) for day in (21, 22, 23)] == [(2, 1, 21), (3, 1, 22), (3, 0, 22)]
+    runs = stored(spark, output, "import_summary", "run", "log_date")
+    assert min(day for run, day in runs if run == max(runs)[0]) == date(2024, 11, 22)
+    truncate_activity(spark, folder, output)
+    assert night(24) == (1, 1, 24)
+
+
 def test_old_activity_tables_are_upgraded_once(spark, tmp_path):
     old_tables = {
         "connection_activity": "NOON AS accepted_at_utc",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.claims import winning_claims
 from rollbook.operators.graph import Graph, chain_ends, connected_components
-from rollbook.operators.intervals import ALWAYS, FOREVER, join_at, join_first, spans_of
+from rollbook.operators.intervals import ALWAYS, FOREVER, join_at, join_next, spans_of
 from rollbook.operators.joins import lookup, within_range_of
 from rollbook.operators.ordered import level_peaks, max_before
 from tests.compare import assert_same_rows, final_plan
@@ -126,24 +126,24 @@ def test_each_moment_meets_the_span_of_the_latest_change_before_it(spark):
     assert_same_rows(met.select("key", "at", "since").collect(), expected)
 
 
-def test_each_span_meets_the_first_event_within_it(spark):
+def test_each_span_meets_the_first_event_after_its_start(spark):
     rng = random.Random(7)
     times = rng.sample(range(400_000), 200)
     events = [(rng.choice("hhha"), time) for time in times]
     spans = [(key, n, *sorted(rng.sample(times, 2))) for n in range(100) for key in "hax"]
     spans += [("h", -1, ALWAYS, FOREVER), ("h", -2, max(times), FOREVER)]
-    met = join_first(
+    met = join_next(
         spark.createDataFrame(spans, "key string, number int, since bigint, until bigint"),
         spark.createDataFrame(events, "key string, at bigint"),
         ["key"],
         "at",
     )
     expected = [
-        (key, number, min(within))
+        (key, number, since, until, min(later))
         for key, number, since, until in spans
-        if (within := [at for of, at in events if of == key and since < at <= until])
+        if (later := [at for of, at in events if of == key and since < at])
     ]
-    assert_same_rows(met.select("key", "number", "at").collect(), expected)
+    assert_same_rows(met.select("key", "number", "since", "until", "at").collect(), expected)
 
 
 def test_a_lookup_in_a_grouped_table_splits_a_hot_key(spark, with_settings):
