@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.logic import ColumnOrName, as_column
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, union_all
 from rollbook.sources.scratch import materialize_measured
 
 # The session setting for the most edges that a graph may have and still be broadcast.
@@ -60,9 +60,8 @@ class Graph:
         )
         found, depth = starts.withColumn("depth", F.lit(0)), 0
         while True:
-            is_frontier = F.col("depth") == depth
-            walked = walk(found.where(is_frontier), search, source, allowed, stride)
-            rows = found.where(~is_frontier).unionByName(walked)
+            frontier = found.where(F.col("depth") == depth)
+            rows = found.unionByName(walk(frontier, search, source, allowed, stride))
             shortest = rows.groupBy(*search, "node").agg(F.min("depth").alias("depth"))
             found, seen = materialize_measured(shortest, deepest=F.max("depth"))
             depth += stride
@@ -74,12 +73,11 @@ class Graph:
     ) -> DataFrame:
         step = (source == F.col("source")) & allowed
         arrival = F.explode(F.array(*self._to)).alias("node"), (F.col("depth") + 1).alias("depth")
-        walked = frontier = frontier.distinct()
+        levels = [frontier.distinct()]
         for _ in range(steps):
-            arrived = frontier.join(self._edges, step).select(*search, *arrival)
-            frontier = arrived.where("node IS NOT NULL").distinct()
-            walked = walked.unionByName(frontier)
-        return walked
+            arrived = levels[-1].join(self._edges, step).select(*search, *arrival)
+            levels.append(arrived.where("node IS NOT NULL").distinct())
+        return union_all(*levels[1:])
 
     def _walk_in_place(
         self, frontier: DataFrame, search: list[str], source: Column, allowed: Column, steps: int
@@ -89,8 +87,9 @@ class Graph:
         step = (F.when(is_fresh, source) == F.col("source")) & allowed
         stays = F.struct("node", "depth", F.lit(False).alias("is_fresh"))
         deeper = (F.col("depth") + 1).alias("depth"), F.lit(True).alias("is_fresh")
-        goes = (F.struct(F.when(has_edge, node).alias("node"), *deeper) for node in self._to)
-        after_step = F.inline(F.array(stays, *goes))
+        goes = [F.struct(F.when(has_edge, node).alias("node"), *deeper) for node in self._to]
+        # The frontier is most of the rows and is known already, so the first step leaves it behind.
+        outcomes = [F.inline(F.array(*goes))] + [F.inline(F.array(stays, *goes))] * (steps - 1)
         # Grouped by plain columns only, each aggregate would hold on to a page of memory.
         place = F.struct("node").alias("place")
         nearest = F.min("depth").alias("depth"), F.bool_and(is_fresh).alias("is_fresh")
@@ -101,8 +100,8 @@ class Graph:
         lane = F.pmod(F.xxhash64(*search, "node"), _LANES)
         dealt = frontier.withColumns({"lane": lane, "is_fresh": F.lit(True)}).repartition("lane")
         walked, edges = once_each(dealt), F.broadcast(self._edges)
-        for _ in range(steps):
-            stepped = walked.join(edges, step, "left").select("lane", *search, after_step)
+        for outcome in outcomes:
+            stepped = walked.join(edges, step, "left").select("lane", *search, outcome)
             walked = once_each(stepped.where("node IS NOT NULL"))
         return walked.select(*search, "node", "depth")
 

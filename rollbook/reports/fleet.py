@@ -16,13 +16,12 @@ def audit_versions(servers: DataFrame, required: str = "9.6", recommended: str =
         f"diff_to_{target.replace('.', '_')}" for target in (required, recommended)
     )
     version = F.col("version_text")
+    releases_ahead = compare_versions(version, F.lit(recommended), major_only=True)
     return servers.withColumn("version_text", version_text("version_num")).withColumns(
         {
             to_required: compare_versions(version, F.lit(required)),
             to_recommended: compare_versions(version, F.lit(recommended)),
-            f"major_{to_recommended}": compare_versions(
-                version, F.lit(recommended), major_only=True
-            ),
+            f"major_{to_recommended}": releases_ahead,
             "standing": version_standing(version, F.lit(required)),
         }
     )
