@@ -26,8 +26,9 @@ _CLUSTERS = "language string, share double, centroid array<float>, radius array<
 class LanguageModel:
     """Per centroid a language, a column of ``centroids`` and a row of ``radii``.
 
-    Short texts lie far from every centroid, so a radius is a line: the greatest log-odds of the
-    cosine distance that is usual, as intercept and slope over the log of the number of letters.
+    A radius is the greatest log-odds of the cosine distance that is usual. Short texts lie far
+    from every centroid, so it is an intercept and a slope over the log of the number of letters,
+    and a floor that holds from the examples' median length on.
     """
 
     idf: np.ndarray
@@ -42,9 +43,10 @@ class LanguageModel:
         for row, letters, places, values in _vectors(texts, self.idf) if self.languages else ():
             similarities = values @ self.centroids.take(places, axis=0)
             best = similarities.argmax()
-            intercept, slope = self.radii[best]
+            intercept, slope, floor = self.radii[best]
+            radius = max(intercept + slope * np.log(letters), floor)
             nearest[row], cosines[row] = self.languages[best], min(similarities[best], 1.0)
-            rejected[row] = _remoteness(cosines[row]) > intercept + slope * np.log(letters)
+            rejected[row] = _remoteness(cosines[row]) > radius
         return {"nearest_language": nearest, "similarity": cosines, "rejected": rejected}
 
 
@@ -177,8 +179,8 @@ def _radius(letters: np.ndarray, cosines: np.ndarray) -> list[float]:
     """The trend of remoteness over length, raised to cover 99 % of the examples with room left."""
     design, remoteness = np.vander(np.log(letters), 2, increasing=True), _remoteness(cosines)
     line = np.linalg.lstsq(design, remoteness)[0]
-    margin = np.quantile(remoteness - design @ line, 0.99)
-    return [line[0] + np.clip(margin, 1.0, 2.0), line[1]]
+    line[0] += np.clip(np.quantile(remoteness - design @ line, 0.99), 1.0, 2.0)
+    return [*line, np.median(design @ line)]
 
 
 def _mislabelled(languages: np.ndarray, centroids: np.ndarray, shares: np.ndarray) -> np.ndarray:
