@@ -20,7 +20,7 @@ from rollbook.llm.text import Texts, Words, runs_of
 _SPANS = "array<struct<start int, end int>>"
 # Marginals are summed over windows of so many words, so that no length of clean text around a
 # toxic passage can dilute it.
-_WINDOWS = (1, 32, 128)
+_WINDOWS = (64, 256)
 # A stem is a cue if it is so many times denser in toxic texts, by a G-test of at least this value.
 _CUE_RATIO, _CUE_EVIDENCE = 8, 20
 _CALIBRATION_STEPS, _CALIBRATION_PENALTY = 1500, 0.02
@@ -74,7 +74,7 @@ def fit_toxicity(
     sample = bounded_sample(labelled, sample_rows, sample_chars)
     sample = sample.withColumn("order", F.hash("text")).toArrow().sort_by("order")
     if not len(sample):
-        return ToxicityModel(fit_tagger([]), _calibrate(np.zeros((len(_WINDOWS) + 2, 0)), []))
+        return ToxicityModel(fit_tagger([]), _calibrate(np.zeros((len(_WINDOWS) + 1, 0)), []))
     if not spans:
         sample = sample.filter(_is_original(sample))
     tags = _given_tags(sample) if spans else _cue_tags(sample)
@@ -126,17 +126,20 @@ def _is_original(sample: pa.Table) -> np.ndarray:
 
 
 def _cue_tags(sample: pa.Table) -> list[np.ndarray]:
-    """For each run of texts, which words stand in a toxic text and have a cue as a stem."""
+    """For each run of texts, which words stand in a toxic text and have a cue as a stem.
+
+    Longer stems go first, so that one insult does not taint all words that start like it.
+    """
     counts, stems = [], []
     for words in _words_of(sample):
         counts.append(words.counts)
-        hashes = np.stack([words.hashes, *map(words.prefixes, PREFIX_LENGTHS)])
+        hashes = np.stack([words.hashes, *map(words.prefixes, reversed(PREFIX_LENGTHS))])
         stems.append(hashes.astype(np.uint32))
     is_toxic = sample["label"].to_numpy()
     owners = np.repeat(np.arange(len(sample)), np.concatenate(counts))
     tags = np.zeros(len(owners), bool)
     for same_length in map(np.concatenate, zip(*stems, strict=True)):
-        tags |= np.isin(same_length, _cues(same_length, owners, is_toxic))
+        tags |= np.isin(same_length, _cues(same_length[~tags], owners[~tags], is_toxic))
     return np.split(tags & is_toxic[owners], np.cumsum([run.sum() for run in counts])[:-1])
 
 
@@ -156,12 +159,11 @@ def _cues(stems: np.ndarray, owners: np.ndarray, is_toxic: np.ndarray) -> np.nda
 
 
 def _aggregates(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """Rows of 1, of each text's toxic words per hundred, and of the most that a window holds."""
-    expected = np.zeros((len(_WINDOWS) + 1, words.texts.count))
-    expected[0] = 100 * words.sum_of(marginals) / (words.counts + 100)
+    """A row of ones, and per width the most toxic words to expect in a window of each text."""
+    expected = np.zeros((len(_WINDOWS), words.texts.count))
     running, ends = np.append(0, np.cumsum(marginals)), np.arange(1, len(marginals) + 1)
     has_words, text_starts = words.counts > 0, words.bounds[words.owners]
-    for row, width in enumerate(_WINDOWS, 1):
+    for row, width in enumerate(_WINDOWS):
         in_window = running[1:] - running[np.maximum(ends - width, text_starts)]
         expected[row, has_words] = np.maximum.reduceat(in_window, words.bounds[:-1][has_words])
     # Rounding removes the trace that the texts before leave in the last bits of a running sum.
