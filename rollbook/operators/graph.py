@@ -6,24 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.logic import ColumnOrName, as_column
-from rollbook.operators.joins import lookup, union_all
-from rollbook.sources.scratch import materialize_measured
+from rollbook.operators.joins import lookup, may_broadcast, union_all
+from rollbook.sources.scratch import materialize, materialize_measured
 
-# The session setting for the most edges that a graph may have and still be broadcast.
-BROADCAST_LIMIT_SETTING = "spark.rollbook.maxBroadcastEdges"
-_DEFAULT_BROADCAST_LIMIT = "500000"
-
-# Steps taken between two writes. More steps mean fewer jobs but a longer plan.
-_SHUFFLED_STEPS, _BROADCAST_STEPS = 4, 8
-# Into how many parts the frontier is dealt when the graph is broadcast.
-_LANES = 64
+# Steps taken between two writes when the joins need no shuffle, and lanes per shuffle partition.
+_BROADCAST_STEPS, _LANES_PER_PARTITION = 8, 8
+_BYTES_PER_FIELD = 16
 
 
 class Graph:
     """Directed edges to search in. Each leads from its ``source`` to the nodes named by ``to``.
 
-    The edges are counted first. A large graph is joined by shuffles, one step after another. A
-    small one is broadcast, and each task then takes its share of the frontier several steps on.
+    The edges are measured first. Those of a large graph are written once and joined by a shuffle
+    in each step. A small graph is broadcast, and a task then takes several steps in a row.
 
     Copies of an edge never change a result, but each is followed once by every search that gets
     there. ``drop_copies`` is therefore worth its shuffle if there are many searches.
@@ -32,9 +27,13 @@ class Graph:
     def __init__(
         self, edges: DataFrame, to: Sequence[ColumnOrName] = ("target",), drop_copies: bool = False
     ):
-        limit = edges.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, _DEFAULT_BROADCAST_LIMIT)
-        self._is_small = edges.count() <= int(limit)
-        self._edges = edges.distinct() if drop_copies else edges
+        as_text = F.concat_ws("", *(F.col(name).cast("string") for name in edges.columns))
+        size = F.sum(F.octet_length(as_text) + _BYTES_PER_FIELD * len(edges.columns))
+        followed = edges.distinct() if drop_copies else edges
+        if may_broadcast(edges.sparkSession, edges.agg(size).first()[0]):
+            self._edges, self._steps = F.broadcast(followed), _BROADCAST_STEPS
+        else:
+            self._edges, self._steps = materialize(followed), 1
         self._to = [as_column(node) for node in to]
 
     def reachable(
@@ -48,48 +47,40 @@ class Graph:
         default the node itself, and for which ``only_if`` holds.
 
         Only the frontier is joined, and it is made distinct after every step, so neither cycles
-        nor many paths through one hub multiply rows.
+        nor many paths through one hub multiply rows. Each pass writes only what is new.
         """
         search = [name for name in starts.columns if name != "node"]
         source = F.col("node") if leaves_by is None else leaves_by
         allowed = F.lit(True) if only_if is None else only_if
-        walk, stride = (
-            (self._walk_in_place, _BROADCAST_STEPS)
-            if self._is_small
-            else (self._walk_by_shuffles, _SHUFFLED_STEPS)
-        )
-        found, depth = starts.withColumn("depth", F.lit(0)), 0
+        place = F.struct(*search, "node")
+        frontier, found, depth = starts.withColumn("depth", F.lit(0)), [], 0
         while True:
-            frontier = found.where(F.col("depth") == depth)
-            rows = found.unionByName(walk(frontier, search, source, allowed, stride))
-            shortest = rows.groupBy(*search, "node").agg(F.min("depth").alias("depth"))
-            found, seen = materialize_measured(shortest, deepest=F.max("depth"))
-            depth += stride
+            walked = self._walk(frontier, search, source, allowed)
+            if found:
+                visited = union_all(*found).select(place.alias("visited"))
+                new = walked.join(visited, place == F.col("visited"), "left_anti")
+            else:
+                new = frontier.unionByName(walked)
+            shortest = new.groupBy(*search, "node").agg(F.min("depth").alias("depth"))
+            written, seen = materialize_measured(shortest, deepest=F.max("depth"))
+            found.append(written)
+            depth += self._steps
             if seen["deepest"] != depth:
-                return found
+                return union_all(*found)
+            frontier = written.where(F.col("depth") == depth)
 
-    def _walk_by_shuffles(
-        self, frontier: DataFrame, search: list[str], source: Column, allowed: Column, steps: int
-    ) -> DataFrame:
-        step = (source == F.col("source")) & allowed
-        arrival = F.explode(F.array(*self._to)).alias("node"), (F.col("depth") + 1).alias("depth")
-        levels = [frontier.distinct()]
-        for _ in range(steps):
-            arrived = levels[-1].join(self._edges, step).select(*search, *arrival)
-            levels.append(arrived.where("node IS NOT NULL").distinct())
-        return union_all(*levels[1:])
-
-    def _walk_in_place(
-        self, frontier: DataFrame, search: list[str], source: Column, allowed: Column, steps: int
+    def _walk(
+        self, frontier: DataFrame, search: list[str], source: Column, allowed: Column
     ) -> DataFrame:
-        """Every row stays in its lane, so no step needs a shuffle to drop repeats."""
+        """The frontier is dealt into lanes, within which repeats are dropped without a shuffle."""
         is_fresh, has_edge = F.col("is_fresh"), F.col("source").isNotNull()
         step = (F.when(is_fresh, source) == F.col("source")) & allowed
         stays = F.struct("node", "depth", F.lit(False).alias("is_fresh"))
         deeper = (F.col("depth") + 1).alias("depth"), F.lit(True).alias("is_fresh")
         goes = [F.struct(F.when(has_edge, node).alias("node"), *deeper) for node in self._to]
         # The frontier is most of the rows and is known already, so the first step leaves it behind.
-        outcomes = [F.inline(F.array(*goes))] + [F.inline(F.array(stays, *goes))] * (steps - 1)
+        outcomes = [F.inline(F.array(*goes))]
+        outcomes += [F.inline(F.array(stays, *goes))] * (self._steps - 1)
         # Grouped by plain columns only, each aggregate would hold on to a page of memory.
         place = F.struct("node").alias("place")
         nearest = F.min("depth").alias("depth"), F.bool_and(is_fresh).alias("is_fresh")
@@ -97,12 +88,12 @@ class Graph:
         def once_each(rows: DataFrame) -> DataFrame:
             return rows.groupBy("lane", *search, place).agg(*nearest).selectExpr("*", "place.node")
 
-        lane = F.pmod(F.xxhash64(*search, "node"), _LANES)
-        dealt = frontier.withColumns({"lane": lane, "is_fresh": F.lit(True)}).repartition("lane")
-        walked, edges = once_each(dealt), F.broadcast(self._edges)
+        partitions = int(frontier.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        lane = F.pmod(F.xxhash64(*search, "node"), _LANES_PER_PARTITION * partitions)
+        walked = frontier.withColumns({"lane": lane, "is_fresh": F.lit(True)}).repartition("lane")
         for outcome in outcomes:
-            stepped = walked.join(edges, step, "left").select("lane", *search, outcome)
-            walked = once_each(stepped.where("node IS NOT NULL"))
+            stepped = once_each(walked).join(self._edges, step, "left")
+            walked = stepped.select("lane", *search, outcome).where("node IS NOT NULL")
         return walked.select(*search, "node", "depth")
 
 
@@ -168,3 +159,23 @@ def chain_ends(links: DataFrame) -> DataFrame:
         chains, seen = materialize_measured(jumped, under_way=F.count_if(~F.col("arrived")))
         if not seen["under_way"]:
             return chains.drop("arrived")
+
+
+def chain_followers(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` of ``starts`` with every ``follower`` that following ``next`` leads to.
+
+    A node has one link at most, and there must be no cycle. Every pass doubles the stride.
+    """
+    jumps = links.selectExpr("node", "next AS follower", "true AS is_jump")
+    found = starts.selectExpr("node", "node AS follower", "false AS is_jump")
+    while True:
+        onward = jumps.selectExpr("node AS follower", "follower AS onward")
+        jumped = lookup(found.union(jumps), onward, "follower", "inner")
+        jumped, seen = materialize_measured(
+            jumped.selectExpr("node", "onward AS follower", "is_jump"),
+            jumps=F.count_if("is_jump"),
+            followers=F.count_if(~F.col("is_jump")),
+        )
+        found, jumps = found.union(jumped.where("NOT is_jump")), jumped.where("is_jump")
+        if not (seen["jumps"] and seen["followers"]):
+            return found.where("node <> follower").drop("is_jump")

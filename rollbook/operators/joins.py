@@ -2,14 +2,24 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.logic import ColumnOrName, is_true
 
+# The session setting for the most bytes that a measured table may have and still be broadcast.
+BROADCAST_LIMIT_SETTING = "spark.rollbook.maxBroadcastBytes"
+_DEFAULT_BROADCAST_LIMIT = 2**25
+
 _MORE_PARTITIONS_THAN_ANY = 2**24
 
 
+def may_broadcast(spark: SparkSession, size: int | None) -> bool:
+    """Whether a table of so many bytes, None for an empty one, is within the session's limit."""
+    limit = spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
+    return (size or 0) <= int(limit)
+
+
 def union_all(*tables: DataFrame) -> DataFrame:
     """The rows of all tables, matched by column name, with nulls for the columns that one lacks."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
@@ -57,6 +67,24 @@ def with_first(
     return lookup(rows, counted.groupBy(*keys).agg(F.min(order).alias(name)), keys)
 
 
+def shared_members(pairs: DataFrame, left: DataFrame, right: DataFrame, member: str) -> DataFrame:
+    """Each pair of sets, once for every ``member`` that both have.
+
+    ``left`` and ``right`` list the members of sets, which their other columns name; ``pairs`` has
+    the naming columns of both. Only the smaller set of a pair is walked through, so a set that
+    holds everyone costs no more than its partner.
+    """
+    keys = [side.drop(member).columns for side in (left, right)]
+    sized = pairs
+    for side, key, size in zip((left, right), keys, ("left_size", "right_size"), strict=True):
+        sized = lookup(sized, side.groupBy(*key).agg(F.count("*").alias(size)), key, "inner")
+    from_left = F.col("left_size") <= F.col("right_size")
+    return union_all(
+        sized.where(from_left).join(left, keys[0]).join(right, [*keys[1], member]),
+        sized.where(~from_left).join(right, keys[1]).join(left, [*keys[0], member]),
+    ).select(*pairs.columns, member)
+
+
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The stored rows whose ``column`` lies between the least and greatest value in the batch.
 

@@ -27,7 +27,12 @@ def max_before(rows: DataFrame, keys: list[str], order: str, **values: Column) -
     ``order`` must be unique within a key. A struct that starts with it gives the latest value.
     """
     sliced = materialize(in_slices(rows, keys, order))
-    return _before(sliced, keys, order, values, F.max, F.greatest).drop("slice")
+    return greatest_before(sliced, keys, order, **values).drop("slice")
+
+
+def greatest_before(sliced: DataFrame, keys: list[str], order: str, **values: Column) -> DataFrame:
+    """``max_before`` for rows that already have a stable ``slice``."""
+    return _before(sliced, keys, order, values, F.max, F.greatest)
 
 
 def sum_before(sliced: DataFrame, keys: list[str], order: str, **values: Column) -> DataFrame:

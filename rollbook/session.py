@@ -10,13 +10,13 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-_FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One shared account can hold a third of a table; splitting it is worth another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs repeat the same plans; with the default of 100 they compile them every time.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -30,15 +30,6 @@ def get_session(master: str | None = None, config: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Let Spark split a hot join key even where that costs the next step another shuffle.
-
-    One shared account can hold a third of a table. A value that the user has set is left alone.
-    """
-    if spark.conf.get(_FORCE_SKEW_SPLIT, None) is None:
-        spark.conf.set(_FORCE_SKEW_SPLIT, "true")
-
-
 def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent steps to the cluster together and return their results in order."""
     with ThreadPoolExecutor() as pool:

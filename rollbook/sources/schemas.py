@@ -72,6 +72,7 @@ SOURCE_TABLES = {
         middle_name string, student_no string, reg_status string, study_level string,
         degree_name string, program_name string, major string, class_year string, credits int,
         email string""",
+    "object_grant": "object_id bigint, grantee_name string, privilege string, grantor_name string",
 }
 
 # Tables that jobs and streams write. They are empty until then.
@@ -97,6 +98,10 @@ DERIVED_TABLES = {
     "running_totals": """
         user_name string, ddl_count bigint, last_ddl_at_utc timestamp_ntz, connection_count bigint,
         last_connection_at_utc timestamp_ntz""",
+    "ingested_event_file": "path string, length bigint, modified_at timestamp",
+    "stranded_object": "object_id bigint, owner_name string, new_owner string, request_id bigint",
+    "refused_leaver": "role_name string, status string",
+    "allowed_request": SOURCE_TABLES["admin_request"],
     "applied_request": "request_id bigint, status string",
     "refused_request": SOURCE_TABLES["admin_request"] + ", status string",
     "rejected_roster_row": """

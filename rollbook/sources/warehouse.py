@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.session import run_concurrently, split_skewed_joins
+from rollbook.session import run_concurrently
 from rollbook.sources import files, scratch
 from rollbook.sources.schemas import SOURCE_TABLES, TABLES
 
@@ -41,7 +41,6 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        split_skewed_joins(spark)
         self.spark = spark
         self.folder = files.absolute(spark, folder)
         self.version = self._latest_version()
@@ -69,6 +68,12 @@ class Warehouse:
             store.snapshot = Snapshot(origin.source_dir, origin.tables | emptied)
         return store
 
+    def draft(self) -> Self:
+        """A trial warehouse with the same tables, for the steps of a job that must show at once."""
+        trial = type(self)(self.spark, scratch.new_folder(self.spark))
+        trial.snapshot = Snapshot(self.snapshot.source_dir, self.snapshot.tables)
+        return trial
+
     def read(self, table: str) -> DataFrame:
         """The table as last committed. Later commits do not affect the DataFrame."""
         return self.read_paths(table, self.snapshot.paths(table))

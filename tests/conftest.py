@@ -1,6 +1,6 @@
 import pytest
 
-from rollbook.operators.graph import BROADCAST_LIMIT_SETTING
+from rollbook.operators.joins import BROADCAST_LIMIT_SETTING
 from rollbook.session import get_session
 from tests.tables import sample_dir, write_tables
 from tests.tangle import tangled_tables

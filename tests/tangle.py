@@ -8,7 +8,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from rollbook.sources.schemas import SOURCE_TABLES
-from tests.tables import csv_record
+from tests.tables import account, csv_record
 
 GROUPS = ["grp_student", "grp_instructor", "grp_dbmanager", "grp_team"]
 USERS = ["ann", "Ann", "bob", "cy", "dee", "zoë", "a.b", "labkiosk", "headtutor", "", "n" * 63, "𝔞"]
@@ -242,7 +242,17 @@ class Tangle(random.Random):
                 **cells
             )
 
+    def object_grant(self):
+        grantees = [*USERS, *TEAMS, "PUBLIC", "PUBLIC", "grp_student", "nobody"]
+        for _ in range(150):
+            privilege = self.pick("SELECT", "SELECT", "USAGE", "ALL", "INSERT")
+            yield self.randrange(-5, 150), self.choice(grantees), privilege, self.pick("ann", None)
+
 
 def tangled_tables(seed):
     tangle = Tangle(seed)
-    return {table: list(getattr(tangle, table)()) for table in SOURCE_TABLES}
+    tables = {table: list(getattr(tangle, table)()) for table in SOURCE_TABLES}
+    # The end of term is refused unless the instructor who takes over has a server role.
+    if all(name != "headtutor" for name, *_ in tables["server_role"]):
+        tables["server_role"].append(account("headtutor"))
+    return tables
