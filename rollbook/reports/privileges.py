@@ -1,193 +1,161 @@
-"""What each user can really do with each object.
+"""What users can really do with each object, and who can read what should be private."""
 
-To use an object takes two roles: one with a right on the object, and one that may enter its
-schema. The rights are those that registration and team membership set up, plus the server's own
-rules on owners, superusers, functions and types.
-
-Objects of one sort with the same schema and owner carry the same rights. Rights are worked out
-once for each such *class* and joined to the objects last.
-"""
-
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.logic import first_match
+from rollbook.functions.logic import or_zero
 from rollbook.functions.names import is_named
-from rollbook.functions.objects import (
-    FOREIGN_TABLE,
-    FUNCTION,
-    MATERIALIZED_VIEW,
-    SCHEMA,
-    SEQUENCE,
-    TABLE,
-    TYPE,
-    VIEW,
-    is_kind,
-    kind_name,
+from rollbook.functions.objects import MATERIALIZED_VIEW, VIEW, is_kind, kind_name
+from rollbook.operators.graph import Graph
+from rollbook.operators.joins import flag_matches, lookup, only_matches, shared_members
+from rollbook.plans.membership import registered_users, roles_held
+from rollbook.plans.privileges import (
+    ALL,
+    QUERYABLE,
+    ROLE_PAIR,
+    SELECT,
+    SUPERUSERS,
+    Privileges,
+    audiences,
+    roles_in_effect,
 )
-from rollbook.operators.joins import lookup
-from rollbook.plans.membership import registered_teams, registered_users, roles_held, users_holding
-from rollbook.plans.ownership import HOLDING
 from rollbook.plans.requests import parse_grants, parse_revocations
-from rollbook.settings import INSTRUCTOR_GROUP, PUBLIC_SCHEMA, STUDENT_GROUP
+from rollbook.settings import INSTRUCTOR_GROUP, PUBLIC_SCHEMA
 from rollbook.sources import queue
-from rollbook.sources.scratch import materialize_all
+from rollbook.sources.scratch import materialize, materialize_all
 from rollbook.sources.warehouse import Warehouse
 
-# Stand-ins for "every user" and "every superuser", under names that the server reserves.
-EVERYONE, SUPERUSERS = "public", "pg_superuser"
-
-_USE, _ALL, _OWN = 1, 2, 3
-_QUERYABLE = (TABLE, VIEW, MATERIALIZED_VIEW, FOREIGN_TABLE)
-_CLASS = [*HOLDING, "sort"]
-_ROLES = ["object_role", "schema_role"]
+_CASE = ["schema_name", *ROLE_PAIR]
 
 
 def effective_object_privileges(
-    spark: SparkSession, data_dir: str, *, user: str | None = None, list_up_to: int = 20
+    spark: SparkSession, data_dir: str, *, user: str | None = None, hand_grants: bool = False
 ) -> DataFrame:
     """Work out users' actual rights on every table, view, sequence, function and type.
 
-    ``privilege`` is OWNER, ALL, or else SELECT, USAGE or EXECUTE by the kind of object; it comes
-    from holding both ``object_role`` and ``schema_role``. ``ending_request_id`` is a queued
-    request that would take one of the two roles from the user.
+    A row says that whoever holds both ``object_role`` and ``schema_role`` has the ``privilege`` on
+    the object, and is there if at least one user does; ``user_count`` counts them, and
+    ``effective_roles`` names them. ``is_owner`` marks the owner's right. ``ending_request_id`` is
+    the first queued request that would take one of the two roles from one of these users.
 
-    No right is left out, but there are two forms. Where either role has at most ``list_up_to``
-    users, each of them gets one row per object with their strongest right. A right of a wider
-    audience, such as all instructors, is stated once with a null ``user_name`` and holds for every
-    user whom ``effective_roles`` gives both roles. Given a ``user``, all rows are in their name.
+    Given a ``user``, the rows are all of that user's rights and no others. ``hand_grants`` adds the
+    privileges in ``object_grant``. ``user_privileges`` lists rights by name for many users.
     """
     store = Warehouse(spark, data_dir)
-    role_base, catalog = store.read("role_base"), store.read("catalog_object")
-    sort = F.when(is_kind(*_QUERYABLE), TABLE).otherwise(F.col("kind_code"))
-    objects = catalog.where(is_kind(*_QUERYABLE, SEQUENCE, FUNCTION, TYPE)).withColumn("sort", sort)
-    classes = objects.select(*_CLASS).distinct()
-    involved = registered_users(role_base).select("user_name").union(objects.select("owner_name"))
-    held = roles_held(store.read("role_edge"), involved)
-    holders, rights = materialize_all(
-        _holders(store, held).where(is_named("user_name", user)),
-        _role_rights(classes, catalog, role_base, held),
-    )
-
-    audiences = _audiences(rights.select(*_ROLES).distinct(), holders, list_up_to)
-    wide_audience = F.when(F.col("user_name").isNull(), F.struct(*_ROLES))
-    strongest = (
-        lookup(rights, _with_ending_request(audiences, store), _ROLES, "inner")
-        .groupBy(*_CLASS, "user_name", wide_audience)
-        .agg(F.max(F.struct("level", *_ROLES, "ending_request_id")).alias("right"))
-        .select(*_CLASS, "user_name", "right.*")
+    privileges = Privileges(store, hand_grants)
+    rights = materialize(privileges.by_role_pair())
+    entitled = audiences(rights, privileges.holders.where(is_named("user_name", user)))
+    counted = (
+        _with_ending_request(entitled, store)
+        .groupBy(*ROLE_PAIR)
+        .agg(F.count("*").alias("user_count"), F.min("ending_at").alias("ending_request_id"))
     )
-    return lookup(objects, strongest, _CLASS, "inner").select(
-        "user_name",
+    return lookup(rights, counted, ROLE_PAIR, "inner").select(
         "object_id",
         "schema_name",
         "object_name",
         kind_name("kind_code").alias("kind_name"),
-        _privilege().alias("privilege"),
-        *_ROLES,
+        *ROLE_PAIR,
+        "privilege",
+        (F.col("object_role") == F.col("owner_name")).alias("is_owner"),
+        "user_count",
         "ending_request_id",
     )
 
 
+def user_privileges(store: Warehouse, users: DataFrame, hand_grants: bool = False) -> DataFrame:
+    """(user_name, object_id, privilege) for all rights of the users named in ``user_name``."""
+    privileges = Privileges(store, hand_grants)
+    rights = materialize(privileges.by_role_pair())
+    entitled = audiences(rights, only_matches(privileges.holders, users.select("user_name")))
+    return rights.join(entitled, ROLE_PAIR).select("user_name", "object_id", "privilege").distinct()
+
+
 def effective_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the roles whose rights each user has, to resolve rights that are stated for an audience.
+    """List the roles whose rights each user has, to resolve rights that are stated for roles.
 
     Besides the granted roles these are the user's own, ``public``, and ``pg_superuser`` for
     superusers.
     """
     store = Warehouse(spark, data_dir)
     users = registered_users(store.read("role_base")).select("user_name")
-    holders = _holders(store, roles_held(store.read("role_edge"), users))
+    holders = roles_in_effect(store, roles_held(store.read("role_edge"), users), users)
     return holders.withColumnRenamed("role", "role_name")
 
 
-def _holders(store: Warehouse, held: DataFrame) -> DataFrame:
-    """(user_name, role) for every role whose rights a user has, their own included."""
-    superusers = store.read("server_role").selectExpr("role_name AS user_name", "is_superuser")
-    innate = F.array("user_name", F.lit(EVERYONE), F.when(F.col("is_superuser"), SUPERUSERS))
-    users = registered_users(store.read("role_base")).select("user_name")
-    granted = held.selectExpr("member_name AS user_name", "granted_name")
-    return (
-        users.join(superusers, "user_name", "left")
-        .select("user_name", F.explode(F.array_compact(innate)).alias("role"))
-        .union(granted.join(users, "user_name", "left_semi"))
-        .distinct()
+def exposed_private_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tables in private and team schemas that outsiders can read, and by which roles.
+
+    Outsiders are the users to whom ``access_matrix`` gives nothing on the schema. They read the
+    table ``object_id`` through ``via_id``: itself, or a view ``depth`` steps away, since a view
+    shows whatever its owner may read. ``outsider_count`` counts those who hold both roles of a
+    right to read ``via_id``, privileges granted by hand included.
+    """
+    store = Warehouse(spark, data_dir)
+    privileges, role_base = Privileges(store, hand_grants=True), store.read("role_base")
+    reads = is_kind(*QUERYABLE) & F.col("privilege").isin(SELECT, ALL)
+    relations = store.read("catalog_object").where(is_kind(*QUERYABLE))
+    schemas = role_base.select("schema_name").where(F.col("schema_name") != PUBLIC_SCHEMA)
+    private = only_matches(relations, schemas).select("object_id", "schema_name")
+    views = Graph(_views_showing(relations, privileges))
+    shown = views.reachable(private.withColumn("node", F.col("object_id")))
+    readers = privileges.by_role_pair().where(reads).selectExpr("object_id AS node", *ROLE_PAIR)
+    ways = materialize(shown.join(readers, "node"))
+    exposed = _outsider_counts(ways, role_base, privileges).where(F.col("outsider_count") > 0)
+    return lookup(ways, exposed, _CASE, "inner").selectExpr(
+        "object_id", "node AS via_id", *ROLE_PAIR, "depth", "outsider_count"
     )
 
 
-def _role_rights(
-    classes: DataFrame, catalog: DataFrame, role_base: DataFrame, held: DataFrame
-) -> DataFrame:
-    """Each class with every pair of roles that gives a right on it, and that right's ``level``."""
-    students = users_holding(role_base, held, STUDENT_GROUP)
-    # Instructors may read what students and teams keep in their own schemas.
-    supervised = students.union(registered_teams(role_base))
-    supervised = supervised.selectExpr("schema_name", "user_name AS owner_name")
-    entrants = [
-        catalog.where(is_kind(SCHEMA)).selectExpr("schema_name", "owner_name AS schema_role"),
-        supervised.select("schema_name", F.lit(INSTRUCTOR_GROUP)),
-        catalog.sparkSession.range(1).select(F.lit(PUBLIC_SCHEMA), F.lit(EVERYONE)),
-    ]
-    entries = reduce(DataFrame.union, entrants).distinct()
-    granted = _object_rights(classes, supervised, role_base, held).join(entries, "schema_name")
-    unchecked = classes.select(*_CLASS, F.lit(_OWN), F.lit(SUPERUSERS), F.lit(SUPERUSERS))
-    return granted.select(*_CLASS, "level", *_ROLES).union(unchecked)
-
-
-def _object_rights(
-    classes: DataFrame, supervised: DataFrame, role_base: DataFrame, held: DataFrame
-) -> DataFrame:
-    members = held.selectExpr("member_name AS owner_name", "granted_name AS team_name")
-    team_work = classes.join(members.join(registered_teams(role_base), "team_name"), HOLDING)
-    instructors = users_holding(role_base, held, INSTRUCTOR_GROUP)
-    tables = classes.where(F.col("sort") == TABLE)
-    course_tables = tables.where(F.col("schema_name") == PUBLIC_SCHEMA).join(
-        instructors.selectExpr("user_name AS owner_name"), "owner_name"
+def _views_showing(relations: DataFrame, privileges: Privileges) -> DataFrame:
+    """Edges from each relation to the views that name it and whose owners may read it."""
+    views, name = relations.where(is_kind(VIEW, MATERIALIZED_VIEW)), ["schema_name", "object_name"]
+    named = views.select(F.col("object_id").alias("target"), "owner_name", F.inline("depends_on"))
+    uses, owner_roles = materialize_all(
+        named.join(relations.selectExpr("object_id AS source", *name), name).drop(*name),
+        privileges.roles_of(views.select("owner_name").distinct()),
+    )
+    readable = privileges.on_objects.where(F.col("privilege").isin(SELECT, ALL))
+    readers = readable.selectExpr("object_id AS source", "object_role AS role")
+    readers = readers.union(relations.select("object_id", F.lit(SUPERUSERS)))
+    allowed = shared_members(uses, readers, owner_roles, "role")
+    return materialize(allowed.select("source", "target").distinct())
+
+
+def _outsider_counts(ways: DataFrame, role_base: DataFrame, privileges: Privileges) -> DataFrame:
+    """Outsiders may be nearly everyone, so they are counted as all holders less the insiders."""
+    instructors = privileges.holders.where(F.col("role") == INSTRUCTOR_GROUP).select("user_name")
+
+    def counted(members: DataFrame, name: str) -> DataFrame:
+        counts = F.struct(F.count("*").alias("users"), F.count_if("teaches").alias("instructors"))
+        flagged = flag_matches(members, instructors, "teaches")
+        return flagged.groupBy(*members.drop("user_name").columns).agg(counts.alias(name))
+
+    entitled, cases, insiders = materialize_all(
+        audiences(ways, privileges.holders),
+        ways.select(*_CASE).distinct(),
+        _insiders(role_base, privileges),
     )
-    rules = [
-        (classes, F.col("owner_name"), _OWN),
-        (team_work, F.col("team_name"), _ALL),
-        (team_work, F.lit(INSTRUCTOR_GROUP), _USE),
-        (tables.join(supervised, HOLDING), F.lit(INSTRUCTOR_GROUP), _USE),
-        (course_tables, F.lit(EVERYONE), _USE),
-        (classes.where(F.col("sort").isin(FUNCTION, TYPE)), F.lit(EVERYONE), _USE),
-    ]
-    rights = (rows.select(*_CLASS, role, F.lit(level)) for rows, role, level in rules)
-    return reduce(DataFrame.union, rights).toDF(*_CLASS, "object_role", "level")
-
-
-def _audiences(pairs: DataFrame, holders: DataFrame, list_up_to: int) -> DataFrame:
-    """For each pair of roles, the users who have both, or a null name if both roles are large."""
-    sizes = holders.groupBy("role").count()
-    for role in _ROLES:
-        pairs = lookup(pairs, sizes.toDF(role, f"{role}_size"), role, "inner")
-    sized = [F.struct(F.col(f"{r}_size").alias("size"), F.col(r).alias("role")) for r in _ROLES]
-    smaller, larger = F.least(*sized), F.greatest(*sized)
-    pairs = pairs.withColumns({"role": smaller["role"], "larger_role": larger["role"]})
-    is_listed = smaller["size"] <= list_up_to
-    in_larger = holders.withColumnRenamed("role", "larger_role")
-    listed = pairs.where(is_listed).join(holders, "role").join(in_larger, in_larger.columns)
-    wide = pairs.where(~is_listed).select(*_ROLES)
-    return listed.select(*_ROLES, "user_name").unionByName(wide, allowMissingColumns=True)
-
-
-def _with_ending_request(audiences: DataFrame, store: Warehouse) -> DataFrame:
+    inside = counted(shared_members(cases, entitled, insiders, "user_name"), "inside")
+    sized = lookup(lookup(cases, counted(entitled, "any"), ROLE_PAIR, "inner"), inside, _CASE)
+    sized = flag_matches(sized, privileges.supervised.select("schema_name"), "is_supervised")
+    users, teaching = (F.col("any")[n] - or_zero(f"inside.{n}") for n in ("users", "instructors"))
+    outsiders = users - or_zero(F.when(F.col("is_supervised"), teaching))
+    return sized.select(*_CASE, outsiders.alias("outsider_count"))
+
+
+def _insiders(role_base: DataFrame, privileges: Privileges) -> DataFrame:
+    """Each schema with the users whose own it is or who are in a team whose it is."""
+    homes = role_base.selectExpr("role_name AS role", "is_team", "schema_name")
+    at_home = privileges.holders.join(homes, "role").where("is_team OR role = user_name")
+    return at_home.select("schema_name", "user_name").distinct()
+
+
+def _with_ending_request(entitled: DataFrame, store: Warehouse) -> DataFrame:
     departures = parse_grants(queue.pending(store, "remove_from_team"))
     losses = departures.union(parse_revocations(queue.pending(store, "revoke")))
     first = losses.groupBy("member_name", "granted_name").agg(F.min("request_id"))
-    for role in _ROLES:
+    for role in ROLE_PAIR:
         key = ["user_name", role]
-        audiences = lookup(audiences, first.toDF(*key, f"{role}_lost_at"), key)
-    return audiences.withColumn("ending_request_id", F.least(*(f"{r}_lost_at" for r in _ROLES)))
-
-
-def _privilege() -> Column:
-    rules = {
-        "OWNER": F.col("level") == _OWN,
-        "ALL": F.col("level") == _ALL,
-        "SELECT": is_kind(*_QUERYABLE),
-        "EXECUTE": is_kind(FUNCTION),
-    }
-    return first_match(rules, "USAGE")
+        entitled = lookup(entitled, first.toDF(*key, f"{role}_lost_at"), key)
+    return entitled.withColumn("ending_at", F.least(*(f"{role}_lost_at" for role in ROLE_PAIR)))

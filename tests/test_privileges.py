@@ -2,9 +2,16 @@
 
 import pytest
 
-from rollbook.reports.privileges import EVERYONE, SUPERUSERS, effective_object_privileges
+from rollbook.plans.privileges import EVERYONE, SUPERUSERS
+from rollbook.reports.privileges import (
+    effective_object_privileges,
+    exposed_private_tables,
+    user_privileges,
+)
+from rollbook.sources.warehouse import Warehouse
+from tests.compare import assert_same_rows
 from tests.sequential import Server
-from tests.tables import requests, sample_dir, team, thing, user
+from tests.tables import add_file, requests, sample_dir, team, thing, user
 
 STRENGTH = {"SELECT": 1, "USAGE": 1, "EXECUTE": 1, "ALL": 2, "OWNER": 3}
 LEAST_RIGHT = {**dict.fromkeys("rvmf", "SELECT"), "S": "USAGE", "c": "USAGE", "p": "EXECUTE"}
@@ -50,18 +57,21 @@ def expected_rights(server, users):
     return {pair: right for pair, right in rights.items() if right}
 
 
-@pytest.mark.parametrize(("data", "list_up_to"), [("term", 20), ("tangle", 2)])
-def test_named_and_wide_rows_together_give_every_users_rights(spark, tangle, data, list_up_to):
+def right_of(row):
+    return "OWNER" if row.is_owner or row.object_role == SUPERUSERS else row.privilege
+
+
+@pytest.mark.parametrize("data", ["term", "tangle"])
+def test_the_rows_give_every_users_rights(spark, tangle, data):
     folder = sample_dir("sf0.001") if data == "term" else tangle
     server = Server(folder)
     users = {name: roles_of(server, name) for name in server.registry if not server.is_team(name)}
-    rows = effective_object_privileges(spark, folder, list_up_to=list_up_to).collect()
-    assert {row.user_name is None for row in rows} == {True, False}
     found = {}
-    for row in sorted(rows, key=lambda row: STRENGTH[row.privilege]):
-        for name, roles in users.items():
-            if row.user_name in (name, None) and {row.object_role, row.schema_role} <= roles:
-                found[name, row.object_id] = row.privilege
+    rows = effective_object_privileges(spark, folder).collect()
+    for row in sorted(rows, key=lambda row: STRENGTH[right_of(row)]):
+        names = [name for name in users if {row.object_role, row.schema_role} <= users[name]]
+        assert row.user_count == len(names) > 0
+        found |= {(name, row.object_id): right_of(row) for name in names}
     assert found == expected_rights(server, users)
 
 
@@ -80,7 +90,46 @@ def test_one_users_rights_are_all_listed_by_name(spark, warehouse):
             thing(5, "public", "handout", "v", "tutor"),
         ],
     )
-    rows = effective_object_privileges(spark, folder, user="Ann", list_up_to=1).collect()
-    assert {row.user_name for row in rows} == {"ann"}
-    rights = {row.object_name: (row.privilege, row.ending_request_id) for row in rows}
+    rows = effective_object_privileges(spark, folder, user="Ann").collect()
+    rights = {row.object_name: (right_of(row), row.ending_request_id) for row in rows}
     assert rights == {"own": ("OWNER", None), "shared": ("ALL", 1), "handout": ("SELECT", None)}
+    chosen = spark.createDataFrame([["ann"], ["nobody"]], "user_name string")
+    listed = user_privileges(Warehouse(spark, folder), chosen).collect()
+    assert_same_rows(listed, [("ann", 1, "ALL"), ("ann", 4, "ALL"), ("ann", 5, "SELECT")])
+
+
+@pytest.mark.parametrize("count", [5, 50])
+def test_the_form_does_not_change_with_the_number_of_instructors(spark, warehouse, count):
+    staff = [f"tutor{number}" for number in range(count)]
+    folder = warehouse(
+        role_base=map(user, ["ann", *staff]),
+        role_edge=[("ann", "grp_student"), *((name, "grp_instructor") for name in staff)],
+        catalog_object=[thing(1, "ann", "ann", "n", "ann"), thing(2, "ann", "t", "r", "ann")],
+    )
+    rights = effective_object_privileges(spark, folder)
+    assert_same_rows(
+        rights.select("object_role", "schema_role", "privilege", "user_count").collect(),
+        [("ann", "ann", "ALL", 1), ("grp_instructor", "grp_instructor", "SELECT", count)],
+    )
+
+
+def test_a_table_is_exposed_by_grants_with_its_schema_or_by_views(spark, warehouse):
+    names = ("ann", "bob", "cy", "tutor")
+    folder = warehouse(
+        role_base=map(user, names),
+        role_edge=[("ann", "grp_student"), ("tutor", "grp_instructor")],
+        catalog_object=[
+            *(thing(-n, name, name, "n", name) for n, name in enumerate(names)),
+            thing(1, "ann", "marks", "r", "ann"),
+            thing(2, "ann", "best", "v", "ann", needs=[("ann", "marks")]),
+            thing(3, "public", "top", "v", "ann", needs=[("ann", "best"), ("no", "such")]),
+            thing(4, "cy", "blind", "v", "cy", needs=[("ann", "best")]),
+        ],
+        object_grant=[(1, "bob", "SELECT"), (0, "bob", "USAGE"), (1, "cy", "SELECT")],
+    )
+    assert_same_rows(exposed_private_tables(spark, folder).collect(), [(1, 1, "bob", "bob", 0, 1)])
+    add_file(folder, "object_grant", [(3, "PUBLIC", "ALL")])
+    assert_same_rows(
+        exposed_private_tables(spark, folder).where("via_id <> 1").collect(),
+        [(1, 3, "public", "public", 2, 2), (2, 3, "public", "public", 1, 2)],
+    )
