@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import settings
-from rollbook.functions.logic import is_true, or_zero
+from rollbook.functions.logic import or_zero
 from rollbook.functions.names import is_group_name
-from rollbook.functions.objects import DISPOSITIONS, DROP, DROP_CASCADE, HAND_OVER, LEAVE
+from rollbook.functions.objects import DROP, DROP_CASCADE
 from rollbook.operators.graph import chain_ends
 from rollbook.operators.joins import flag_matches, lookup, only_matches, with_first
-from rollbook.plans.dependencies import dependents, need_graph, needs, still_needed
+from rollbook.plans.dependencies import dependents, need_graph, owners_depended_on
 from rollbook.plans.membership import grants_upward, group_members, registered_students
 from rollbook.plans.ownership import with_new_owners
 from rollbook.plans.requests import DROPPED, UNRECORDED, drop_status, parse_drops
 from rollbook.plans.standing import flag_role
+from rollbook.session import run_concurrently
 from rollbook.sources import queue
 from rollbook.sources.scratch import materialize, materialize_measured
 from rollbook.sources.warehouse import Warehouse
@@ -22,14 +23,14 @@ from rollbook.sources.warehouse import Warehouse
 def drop_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unregister users and teams as requested, and give each request's outcome.
 
-    A role's objects are left (``as_is``), handed over (``assign``, ``xfer``), dropped with all
-    that needs them (``drop_c``), or dropped as far as nothing else needs them (``drop``).
+    A role's objects are left (``as_is``), handed over (``assign``, ``xfer``), or dropped with all
+    that needs them (``drop_c``). ``drop`` is refused as ``has_dependents`` unless that takes only
+    the role's own objects. A refused request changes nothing. Objects that are handed to a role
+    which another request removes from the server are listed in ``stranded_object``.
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
     outcomes = _judge_queue(store)
-    dropped = outcomes.where(F.col("status") == DROPPED)
-    _unregister(store, outcomes.where(F.col("status").isin(DROPPED, UNRECORDED)), dropped)
-    store.replace("catalog_object", dispose(store.read("catalog_object"), final_fates(dropped)))
+    carry_out_drops(store, outcomes)
     queue.record(store, outcomes)
     store.commit()
     return outcomes.select("request_id", "role_name", "disposition", "new_owner", "status")
@@ -80,37 +81,35 @@ def drop_all_students(
     output_dir: str | None = None,
     *,
     disposition: str = "assign",
-    new_owner: str = settings.LEAD_INSTRUCTOR,
+    new_owner: str | None = None,
     drop_from_server: bool = False,
+    ok_if_member: bool = True,
 ) -> DataFrame:
-    """End of term: unregister every student, by default handing their objects to an instructor.
+    """End of term: unregister every student, by default handing their objects to ``new_owner``.
 
-    A student whom the server no longer has is only unregistered. ``still_in_group`` shows who
+    Each is checked like a single drop, and if one is refused, nothing changes and ValueError says
+    why. A student whom the server no longer has is only unregistered. ``still_in_group`` shows who
     keeps a group by another path, and with it the right to connect.
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
     role_edge, catalog = store.read("role_edge"), store.read("catalog_object")
     students = registered_students(store.read("role_base"), role_edge)
-    names = students.selectExpr("user_name AS role_name", "schema_name")
-    students = materialize(flag_role(names, "role_name", store.read("server_role"), "is_defined"))
-    choice = _choice(settings.STUDENT_GROUP, disposition, new_owner, drop_from_server)
-    _drop_together(store, students, students.where("is_defined").withColumns(choice))
+    students = students.selectExpr("user_name AS role_name", "schema_name")
+    drops = drops_of(students, "student", disposition, new_owner, drop_from_server, ok_if_member)
+    outcomes = _all_allowed(judge_drops(store, drops))
+    carry_out_drops(store, outcomes)
+    store.commit()
 
     direct = role_edge.where(F.col("granted_name") == settings.STUDENT_GROUP)
-    report = flag_matches(students, direct.selectExpr("member_name AS role_name"), "is_direct")
+    report = students.join(outcomes, "role_name")
+    report = flag_matches(report, direct.selectExpr("member_name AS role_name"), "is_direct")
     remaining = group_members(store.read("role_edge")).selectExpr("member_name AS role_name")
-    owned = catalog.groupBy(F.col("owner_name").alias("role_name")).count()
-    hands_over = F.col("is_defined") & F.lit(disposition in HAND_OVER)
-    return (
-        flag_matches(report, remaining, "still_in_group")
-        .join(owned, "role_name", "left")
-        .select(
-            F.col("role_name").alias("user_name"),
-            "schema_name",
-            (F.col("is_defined") & F.col("is_direct")).alias("grant_revoked"),
-            or_zero(F.when(hands_over, F.col("count"))).alias("objects_moved"),
-            "still_in_group",
-        )
+    return with_objects_handed(flag_matches(report, remaining, "still_in_group"), catalog).select(
+        F.col("role_name").alias("user_name"),
+        "schema_name",
+        ((F.col("status") == DROPPED) & F.col("is_direct")).alias("grant_revoked"),
+        F.col("objects_handed").alias("objects_moved"),
+        "still_in_group",
     )
 
 
@@ -120,79 +119,135 @@ def drop_all_teams(
     output_dir: str | None = None,
     *,
     disposition: str = DROP_CASCADE,
-    new_owner: str = settings.LEAD_INSTRUCTOR,
+    new_owner: str | None = None,
     drop_from_server: bool = False,
+    ok_if_member: bool = True,
 ) -> DataFrame:
     """End of term: drop every team, by default with its objects and all that needs them.
 
-    Returns the catalog that is left.
+    Each is checked like a single drop, and if one is refused, nothing changes and ValueError says
+    why. What is left of a team that the server no longer has goes the same way as the others'
+    objects. Returns the catalog that remains.
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
-    teams = store.read("role_base").where("is_team").select("role_name")
-    choice = _choice(settings.TEAM_GROUP, disposition, new_owner, drop_from_server)
-    _drop_together(store, teams, teams.withColumns(choice))
+    teams = store.read("role_base").where("is_team")
+    drops = drops_of(teams, "team", disposition, new_owner, drop_from_server, ok_if_member)
+    facts = _with_facts(store, drops).withColumn("is_defined", F.lit(True))
+    outcomes = facts.select(*drops.columns, drop_status().alias("status"))
+    carry_out_drops(store, _all_allowed(outcomes))
+    store.commit()
     left = store.read("catalog_object")
     return left.select("object_id", "schema_name", "object_name", "kind_code", "owner_name")
 
 
+def drops_of(
+    roles: DataFrame,
+    role_kind: str,
+    disposition: str,
+    new_owner: str | None,
+    drop_from_server: bool,
+    ok_if_member: bool,
+) -> DataFrame:
+    """The same drop, with arguments as typed, for each stored ``role_name``, all at one moment."""
+    arguments = {
+        "request_id": 0,
+        # The application may not own objects, so a hand-over without a new owner is refused.
+        "requested_by": settings.ADMIN_ROLE,
+        "role_kind": role_kind,
+        "disposition": disposition,
+        "target_name": F.lit(new_owner).cast("string"),
+        "drop_from_server": drop_from_server,
+        "ok_if_member": ok_if_member,
+        "role_name": F.format_string('"%s"', "role_name"),
+    }
+    return parse_drops(roles.select(*(F.lit(v).alias(name) for name, v in arguments.items())))
+
+
+def judge_drops(store: Warehouse, drops: DataFrame) -> DataFrame:
+    """Add the ``status`` that each parsed drop would get if it were the only one."""
+    return _with_facts(store, drops).select(*drops.columns, drop_status().alias("status"))
+
+
+def carry_out_drops(store: Warehouse, outcomes: DataFrame) -> None:
+    """Stage what the successful ones of the judged drops do to roles, grants and objects."""
+    catalog, dropped = store.read("catalog_object"), outcomes.where(F.col("status") == DROPPED)
+    _unregister(store, outcomes.where(F.col("status").isin(DROPPED, UNRECORDED)), dropped)
+
+    def survivors() -> DataFrame:
+        owners = dropped.where(F.col("disposition").isin(DROP, DROP_CASCADE)).select("role_name")
+        if owners.isEmpty():
+            return catalog
+        lost = dependents(need_graph(catalog), only_matches(catalog, owners.toDF("owner_name")))
+        return catalog.join(lost, "object_id", "left_anti")
+
+    def hand_overs() -> DataFrame:
+        return materialize(final_fates(dropped.dropna(subset="new_owner")))
+
+    left, fates = run_concurrently(store.spark, (survivors, hand_overs))
+    store.replace("catalog_object", with_new_owners(left, fates, on="owner_name"))
+    gone = dropped.where("drop_from_server").selectExpr("role_name AS new_owner", "request_id")
+    stranded = lookup(left, fates.join(gone, "new_owner"), "owner_name", "inner")
+    store.append("stranded_object", stranded)
+
+
+def with_objects_handed(outcomes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``objects_handed``: how many of the role's objects each judged drop hands over."""
+    owned = catalog.groupBy(F.col("owner_name").alias("role_name")).count()
+    hands_over = (F.col("status") == DROPPED) & F.col("new_owner").isNotNull()
+    handed = or_zero(F.when(hands_over, F.col("count"))).alias("objects_handed")
+    return outcomes.join(owned, "role_name", "left").select(*outcomes.columns, handed)
+
+
 def final_fates(dropped: DataFrame) -> DataFrame:
-    """What finally becomes of the objects that each dropped role owned at the start.
+    """Where drops that hand objects over leave those that each role owned at the start.
 
-    Returns the role as ``owner_name``, the ``disposition`` that ends its chain of hand-overs, the
-    ``new_owner`` who then holds the objects, and the number of ``moves`` on the way.
+    Returns the role as ``owner_name``, the ``new_owner`` at the end of its chain of hand-overs,
+    and the number of ``moves`` on the way.
     """
     heirs = dropped.selectExpr("role_name AS new_owner", "request_id AS heir_dropped_at")
     passes_on = F.col("heir_dropped_at") > F.col("request_id")
     links = dropped.join(heirs, "new_owner", "left").select(
         F.col("role_name").alias("node"), F.when(passes_on, F.col("new_owner")).alias("next")
     )
-    last_drops = dropped.selectExpr("role_name AS last", "disposition", "new_owner")
-    moves_once_more = is_true(F.col("new_owner") != F.col("last")).cast("int")
-    return (
-        chain_ends(links)
-        .join(last_drops, "last")
-        .select(
-            F.col("node").alias("owner_name"),
-            "disposition",
-            F.coalesce("new_owner", "last").alias("new_owner"),
-            (F.col("steps") + moves_once_more).alias("moves"),
-        )
-    )
-
-
-def dispose(catalog: DataFrame, fates: DataFrame) -> DataFrame:
-    """The catalog after each (owner_name, disposition, new_owner) has been carried out."""
-    disposition = F.col("disposition")
-    cascades, restricted = disposition.eqNullSafe(DROP_CASCADE), disposition.eqNullSafe(DROP)
-    final_owner = F.coalesce("new_owner", "owner_name")
-    fated = lookup(catalog, fates, "owner_name").withColumn("owner_name", final_owner)
-    left, seen = materialize_measured(
-        fated, cascades=F.bool_or(cascades), restricted=F.bool_or(restricted)
-    )
-    if seen["cascades"]:
-        lost = dependents(need_graph(left), left.where(cascades))
-        left = left.join(lost, "object_id", "left_anti")
-    if seen["restricted"]:
-        doomed, others = left.where(restricted), left.where(~restricted)
-        left = others.unionByName(doomed.join(still_needed(doomed, needs(others)), "object_id"))
-    return left.select(*catalog.columns)
+    last_drops = dropped.selectExpr("role_name AS last", "new_owner")
+    moves = F.col("steps") + (F.col("new_owner") != F.col("last")).cast("int")
+    ends = chain_ends(links).join(last_drops, "last")
+    return ends.select(F.col("node").alias("owner_name"), "new_owner", moves.alias("moves"))
 
 
 def _judge_queue(store: Warehouse) -> DataFrame:
     """The queued drops with their status. Once one succeeds, its role is no longer known."""
-    drops, server_role = parse_drops(queue.pending(store, "drop")), store.read("server_role")
-    facts = flag_role(drops, "role_name", store.read("role_base"), "is_known")
-    facts = flag_role(facts, "role_name", server_role, "is_defined")
-    facts = flag_role(facts, "new_owner", server_role, "owner_is_defined")
-    cautious = drops.where(~F.col("ok_if_member"))
-    facts = _with_stays_in_group(facts, cautious, store.read("role_edge"))
-    alone = materialize(facts.select(*drops.columns, drop_status().alias("status")))
+    drops = parse_drops(queue.pending(store, "drop"))
+    alone = materialize(judge_drops(store, drops))
     succeeds = F.col("status").isin(DROPPED, UNRECORDED)
     ranked = with_first(alone, ["role_name"], "request_id", "gone_at", among=succeeds)
     status = F.when(F.col("request_id") > F.col("gone_at"), "not_known").otherwise(F.col("status"))
     return materialize(ranked.select(*drops.columns, status.alias("status")))
 
 
+def _all_allowed(outcomes: DataFrame) -> DataFrame:
+    is_refused = ~F.col("status").isin(DROPPED, UNRECORDED)
+    refusal = F.when(is_refused, F.concat_ws(": ", "role_name", "status"))
+    written, seen = materialize_measured(outcomes, refused=F.count(refusal), first=F.min(refusal))
+    if seen["refused"]:
+        raise ValueError(f"{seen['refused']} roles cannot be dropped, such as {seen['first']}")
+    return written
+
+
+def _with_facts(store: Warehouse, drops: DataFrame) -> DataFrame:
+    server_role = store.read("server_role")
+    facts = flag_role(drops, "role_name", store.read("role_base"), "is_known")
+    facts = flag_role(facts, "role_name", server_role, "is_defined")
+    facts = flag_role(facts, "new_owner", server_role, "owner_is_defined")
+    restricted = drops.where(F.col("disposition") == DROP).selectExpr("role_name AS owner_name")
+    needed = owners_depended_on(store.read("catalog_object"), restricted)
+    facts = flag_matches(facts, needed.toDF("role_name"), "is_needed")
+    cautious = drops.where(~F.col("ok_if_member"))
+    if cautious.isEmpty():
+        return facts.withColumn("stays_in_group", F.lit(False))
+    return _with_stays_in_group(facts, cautious, store.read("role_edge"))
+
+
 def _with_stays_in_group(drops: DataFrame, cautious: DataFrame, role_edge: DataFrame) -> DataFrame:
     """Add, for the ``cautious`` drops, whether the role is in a group without its kind's grant."""
     case = F.struct("role_name", "group_name").alias("case")
@@ -220,27 +275,3 @@ def _unregister(store: Warehouse, unregistered: DataFrame, dropped: DataFrame) -
     store.replace("role_edge", grants)
     store.replace("server_role", store.read("server_role").join(gone, "role_name", "left_anti"))
     store.replace("role_base", store.read("role_base").join(unregistered, "role_name", "left_anti"))
-
-
-def _choice(group: str, disposition: str, new_owner: str, drop_from_server: bool) -> dict:
-    """The columns of a drop that is the same for all roles of a kind, once it is found valid."""
-    hands_over = disposition in HAND_OVER
-    if disposition not in DISPOSITIONS:
-        raise ValueError(f"disposition must be one of {DISPOSITIONS}, got {disposition!r}")
-    if drop_from_server and disposition in (LEAVE, DROP):
-        raise ValueError(f"{disposition!r} can leave objects with a role that is to be removed")
-    if hands_over and new_owner in (*settings.GROUPS, settings.ADMIN_ROLE):
-        raise ValueError(f"{new_owner} cannot take over objects")
-    return {
-        "group_name": F.lit(group),
-        "disposition": F.lit(disposition),
-        "new_owner": F.lit(new_owner if hands_over else None).cast("string"),
-        "drop_from_server": F.lit(drop_from_server),
-    }
-
-
-def _drop_together(store: Warehouse, unregistered: DataFrame, dropped: DataFrame) -> None:
-    fates = dropped.selectExpr("role_name AS owner_name", "disposition", "new_owner")
-    _unregister(store, unregistered, dropped)
-    store.replace("catalog_object", dispose(store.read("catalog_object"), fates))
-    store.commit()

@@ -7,5 +7,6 @@ until the history no longer changes.
 
 A request depends only on earlier ones, so each pass gets at least one more request right for
 good, and the only history that reproduces itself is the sequential one. The number of passes is
-that of the longest chain of requests that overturn each other, not the length of the queue.
+that of the longest chain of requests that overturn each other, not the length of the queue. The
+commonest such chain, of heirs who hand over in their turn, is skipped by guessing ahead.
 """

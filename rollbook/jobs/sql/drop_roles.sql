@@ -26,6 +26,12 @@ WITH RECURSIVE typed AS (
             WHEN choice IN ('as_is', 'drop') AND drop_from_server THEN 'needs_server_role'
             WHEN new_owner IN $group_names OR new_owner = 'app_admin'
                 OR new_owner NOT IN (SELECT role_name FROM server_role) THEN 'bad_owner'
+            WHEN choice = 'drop' AND folded_role IN (
+                SELECT a.owner_name
+                FROM $object_needs JOIN catalog_object a ON a.object_id = needed
+                JOIN catalog_object b ON b.object_id = needing
+                WHERE a.owner_name <> b.owner_name
+            ) THEN 'has_dependents'
             ELSE 'dropped'
         END AS outcome
     FROM calls

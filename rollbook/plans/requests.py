@@ -184,7 +184,10 @@ def parse_drops(requests: DataFrame) -> DataFrame:
 
 
 def drop_status() -> Column:
-    """Needs ``is_known``, ``is_defined``, ``stays_in_group`` and ``owner_is_defined``."""
+    """Needs ``is_known``, ``is_defined``, ``stays_in_group`` and ``owner_is_defined``.
+
+    It also needs ``is_needed``: whether another owner's object needs one of the role's.
+    """
     disposition, new_owner = F.col("disposition"), F.col("new_owner")
     is_reserved = new_owner.isin(*settings.GROUPS, settings.ADMIN_ROLE)
     rules = {
@@ -194,6 +197,7 @@ def drop_status() -> Column:
         "bad_disposition": ~disposition.isin(*DISPOSITIONS),
         "needs_server_role": disposition.isin(LEAVE, DROP) & F.col("drop_from_server"),
         "bad_owner": new_owner.isNotNull() & (is_reserved | ~F.col("owner_is_defined")),
+        "has_dependents": (disposition == DROP) & F.col("is_needed"),
     }
     return first_match(rules, DROPPED)
 

@@ -105,24 +105,14 @@ class Server:
     def has_foreign_table(self, schema, owner):
         return bool(self.find(schema_name=schema, owner_name=owner, kind_code="f"))
 
-    def drop_owned(self, owner, cascade):
+    def left_without(self, owner):
         doomed = self.find(owner_name=owner)
         left = [row for row in self.objects if row["owner_name"] != owner]
-        while True:
-            if cascade:
-                lost = set().union(*map(provided_by, doomed))
-                moving, source, target = [r for r in left if needed_by(r) & lost], left, doomed
-            else:
-                wanted = set().union(*map(needed_by, left))
-                moving, source, target = [
-                    r for r in doomed if provided_by(r) & wanted
-                ], doomed, left
-            if not moving:
-                self.objects = left
-                return
-            ids = {row["object_id"] for row in moving}
-            source[:] = [row for row in source if row["object_id"] not in ids]
-            target.extend(moving)
+        while doomed:
+            lost = set().union(*map(provided_by, doomed))
+            doomed = [row for row in left if needed_by(row) & lost]
+            left = [row for row in left if not needed_by(row) & lost]
+        return left
 
     def do_create(self, request):
         name, kind = fold(trim(request["role_name"])), request["role_kind"]
@@ -239,7 +229,10 @@ class Server:
             for row in self.find(owner_name=name):
                 row["owner_name"] = heir
         elif choice != "as_is":
-            self.drop_owned(name, cascade=choice == "drop_c")
+            left = self.left_without(name)
+            if choice == "drop" and len(self.objects) - len(left) > len(self.find(owner_name=name)):
+                return "has_dependents"
+            self.objects = left
         del self.registry[name]
         self.direct(name).discard(group)
         if request["drop_from_server"]:
