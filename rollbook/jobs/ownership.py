@@ -29,18 +29,7 @@ def reassign_object_owner(
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
     catalog = store.read("catalog_object")
-    addresses = (
-        catalog.withColumn("signature", signature())
-        .groupBy(*OBJECT_ADDRESS)
-        .agg(
-            F.min("object_id").alias("object_id"),
-            F.min_by("owner_name", "object_id").alias("owner_name"),
-        )
-    )
-    requests = parse_object_moves(queue.pending(store, "reassign_object"))
-    facts = lookup(requests, addresses, OBJECT_ADDRESS)
-    facts = flag_role(facts, "new_owner", store.read("server_role"), "owner_is_defined")
-    outcomes = materialize(facts.withColumn("status", object_move_status()))
+    outcomes = materialize(judge_object_moves(store))
     is_moved, move = F.col("status") == "moved", F.struct("request_id", "new_owner")
 
     last_moves = outcomes.where(is_moved).groupBy("object_id").agg(F.max(move).alias("move"))
@@ -79,3 +68,20 @@ def reassign_owned_in_schema(
     store.commit()
     afterwards = store.read("catalog_object").join(moves, "object_id", "left")
     return afterwards.select("object_id", "owner_name", "request_id")
+
+
+def judge_object_moves(store: Warehouse) -> DataFrame:
+    """The queued moves of single objects with their ``status``, ``object_id`` and stored owner."""
+    addresses = (
+        store.read("catalog_object")
+        .withColumn("signature", signature())
+        .groupBy(*OBJECT_ADDRESS)
+        .agg(
+            F.min("object_id").alias("object_id"),
+            F.min_by("owner_name", "object_id").alias("owner_name"),
+        )
+    )
+    requests = parse_object_moves(queue.pending(store, "reassign_object"))
+    facts = lookup(requests, addresses, OBJECT_ADDRESS)
+    facts = flag_role(facts, "new_owner", store.read("server_role"), "owner_is_defined")
+    return facts.withColumn("status", object_move_status())

@@ -76,7 +76,20 @@ def load_roster(
     which column holds what. Of several rows for one person, the last sets the record.
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
-    roster = read_roster_files(spark, roster_dir, layout) if roster_dir else store.read("roster")
+    outcomes = judge_roster(store, roster_dir, layout)
+    is_accepted = F.col("status").isin(CREATED, UPDATED)
+    enrol(store, outcomes.where(is_accepted))
+    store.replace("rejected_roster_row", outcomes.where(~is_accepted))
+    store.commit()
+    return outcomes.select("row_id", "user_name", "full_name", "extra_info", "status")
+
+
+def judge_roster(store: Warehouse, roster_dir: str | None, layout: RosterLayout) -> DataFrame:
+    """Each row of the class lists as the registration of a student, with its ``status``."""
+    if roster_dir:
+        roster = read_roster_files(store.spark, roster_dir, layout)
+    else:
+        roster = store.read("roster")
     registrations = roster_entries(roster, layout).withColumns(
         {
             "request_id": F.col("row_id"),
@@ -86,12 +99,7 @@ def load_roster(
             "group_name": F.lit(settings.STUDENT_GROUP),
         }
     )
-    outcomes = judge_registrations(store, registrations)
-    is_accepted = F.col("status").isin(CREATED, UPDATED)
-    _enrol(store, outcomes.where(is_accepted))
-    store.replace("rejected_roster_row", outcomes.where(~is_accepted))
-    store.commit()
-    return outcomes.select("row_id", "user_name", "full_name", "extra_info", "status")
+    return judge_registrations(store, registrations)
 
 
 def edit_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,13 +135,13 @@ def _queued(store: Warehouse) -> DataFrame:
 
 def _register(store: Warehouse, outcomes: DataFrame) -> DataFrame:
     accepted = outcomes.where(F.col("status").isin(CREATED, UPDATED))
-    _enrol(store, accepted)
+    enrol(store, accepted)
     queue.record(store, outcomes)
     store.commit()
     return accepted
 
 
-def _enrol(store: Warehouse, accepted: DataFrame) -> None:
+def enrol(store: Warehouse, accepted: DataFrame) -> None:
     """Give accepted roles their record, server role, schema and group, as far as they lack them."""
     record = F.struct("full_name", "is_team", "schema_name", "extra_info")
     roles = accepted.groupBy("role_name").agg(F.max_by(record, "request_id").alias("record"))

@@ -36,7 +36,9 @@ _NAMES = ("member_name AS student_name", "granted_name AS team_name")
 def add_to_team(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add students to teams as requested. Adding someone who is a member already does no harm."""
     store = Warehouse.for_job(spark, data_dir, output_dir)
-    outcomes = materialize(_standing(store, "add_to_team").withColumn("status", joining_status()))
+    pairs = parse_grants(queue.pending(store, "add_to_team"))
+    facts = with_team_standing(pairs, store.read("role_base"), store.read("role_edge"))
+    outcomes = materialize(facts.withColumn("status", joining_status()))
     store.append("role_edge", outcomes.where(F.col("status") == "added"))
     queue.record(store, outcomes)
     store.commit()
@@ -51,17 +53,21 @@ def remove_from_team(
     A membership that is only ``inherited`` cannot be revoked, but the objects still move.
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
+    outcomes = leave_teams(store, parse_grants(queue.pending(store, "remove_from_team")))
+    queue.record(store, outcomes)
+    store.commit()
+    return outcomes.selectExpr("request_id", *_NAMES, "status", "objects_moved")
+
+
+def leave_teams(store: Warehouse, pairs: DataFrame) -> DataFrame:
+    """Stage each (request_id, member_name, granted_name); add ``status`` and ``objects_moved``."""
     catalog = store.read("catalog_object")
-    facts = _with_holding(_standing(store, "remove_from_team"))
-    facts = flag_matches(facts, blocked_holdings(catalog), "has_foreign_table")
+    facts = with_team_standing(pairs, store.read("role_base"), store.read("role_edge"))
+    facts = flag_matches(_with_holding(facts), blocked_holdings(catalog), "has_foreign_table")
     outcomes = materialize(facts.withColumn("status", leaving_status()))
     leaves = F.col("status").isin("removed", "inherited")
     _release(store, outcomes.where(leaves))
-    queue.record(store, outcomes)
-    store.commit()
-    return _with_objects_moved(outcomes, leaves, catalog).selectExpr(
-        "request_id", *_NAMES, "status", "objects_moved"
-    )
+    return _with_objects_moved(outcomes, leaves, catalog)
 
 
 def remove_all_from_team(
@@ -91,11 +97,6 @@ def remove_all_from_team(
     )
 
 
-def _standing(store: Warehouse, request_type: str) -> DataFrame:
-    pairs = parse_grants(queue.pending(store, request_type))
-    return with_team_standing(pairs, store.read("role_base"), store.read("role_edge"))
-
-
 def _students_in(requests: DataFrame, role_base: DataFrame, role_edge: DataFrame) -> DataFrame:
     """The students of each requested team, once, under the first request for it."""
     first_request = F.min("request_id").alias("request_id")

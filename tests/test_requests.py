@@ -2,10 +2,11 @@
 
 import pytest
 
-from rollbook.jobs import grants, ownership, registration, removal, teams
+from rollbook.jobs import authorization, grants, ownership, registration, removal, rollover, teams
 from rollbook.sources.roster import RosterLayout
+from rollbook.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, bag
-from tests.tables import account, read_rows, requests, stored, team, thing, user
+from tests.tables import account, add_file, read_rows, requests, stored, team, thing, user
 
 STATE = ("role_base", "server_role", "role_edge", "catalog_object")
 PEOPLE = ("ann", "bob", "cy", "tutor")
@@ -179,7 +180,6 @@ def test_a_moved_table_takes_its_children_to_its_last_owner(spark, course, outpu
     [
         ("as_is", {}),
         ("assign", dict.fromkeys([1, 2, 5, 6, 7], "tutor")),
-        ("drop", dict.fromkeys([5, 6, 7])),
         ("drop_c", dict.fromkeys([1, 2, 3, 5, 6, 7])),
     ],
 )
@@ -190,18 +190,28 @@ def test_each_disposition_of_a_dropped_role(spark, course, output, changes, disp
     assert "ann" in names(spark, output, "server_role") - names(spark, output, "role_base")
 
 
-def test_objects_share_the_fate_of_an_heir_who_is_dropped_later(spark, course, output, changes):
+def test_a_drop_without_cascade_takes_all_or_changes_nothing(spark, course, output, changes):
+    calls = [("drop", name, {"role_kind": "student", "disposition": "drop"}) for name in PEOPLE[:2]]
+    outcomes = removal.drop_roles(spark, course(*calls), output).select("role_name", "status")
+    assert_same_rows(outcomes.collect(), [("ann", "has_dependents"), ("bob", "dropped")])
+    assert changes() == ({("bob", "grp_student")}, set(), dict.fromkeys([3, 8]))
+    assert "ann" in names(spark, output, "role_base")
+
+
+def test_objects_left_with_an_heir_who_is_gone_are_listed(spark, course, output, changes):
     folder = course(
+        ("drop", "bob", {"disposition": "drop_c", "drop_from_server": True}),
         ("drop", "cy", {"target_name": "bob", "drop_from_server": True}),
-        ("drop", "bob", {"disposition": "drop_c"}),
     )
     removal.drop_roles(spark, folder, output)
-    assert changes() == ({("cy", "section")}, set(), dict.fromkeys([3, 8, 9]))
-    assert "cy" not in names(spark, output, "server_role")
+    lost = {("cy", "section"), ("bob", "grp_student")}
+    assert changes() == (lost, set(), {3: None, 8: None, 9: "bob"})
+    assert not {"bob", "cy"} & names(spark, output, "server_role")
+    assert stored(spark, output, "stranded_object") == [(9, "cy", "bob", 1)]
 
 
 def test_the_end_of_term_for_students(spark, course, output, changes):
-    removal.drop_all_students(spark, course(), output, new_owner="tutor")
+    removal.drop_all_students(spark, course(), output, new_owner=" Tutor ", disposition="XFER")
     lost = {("ann", "grp_student"), ("bob", "grp_student")}
     assert changes() == (lost, set(), dict.fromkeys([1, 2, 3, 5, 6, 7, 8, 9], "tutor"))
     assert names(spark, output, "role_base") == {"tutor", "red"}
@@ -214,16 +224,67 @@ def test_the_end_of_term_for_teams(spark, course, output, changes):
 
 
 @pytest.mark.parametrize(
-    "choice",
+    ("choice", "reason"),
     [
-        {"disposition": "keep"},
-        {"new_owner": "grp_team"},
-        {"disposition": "drop", "drop_from_server": True},
+        ({"disposition": "keep"}, "3 roles .* ann: bad_disposition"),
+        ({}, "bad_owner"),
+        ({"new_owner": "grp_team"}, "bad_owner"),
+        ({"new_owner": '"Tutor"'}, "bad_owner"),
+        ({"disposition": "drop", "drop_from_server": True}, "needs_server_role"),
+        ({"new_owner": "tutor", "ok_if_member": False}, "2 roles .* ann: still_member"),
     ],
 )
-def test_a_bad_choice_for_all_students_is_refused(spark, course, choice):
-    with pytest.raises(ValueError):
-        removal.drop_all_students(spark, course(), **choice)
+def test_a_bad_choice_for_all_students_commits_nothing(spark, course, output, choice, reason):
+    with pytest.raises(ValueError, match=reason):
+        removal.drop_all_students(spark, course(), output, **choice)
+    assert Warehouse(spark, output).version == 0
+
+
+def test_a_new_term_in_one_commit(spark, course, output, changes):
+    folder = course()
+    rows = enumerate([("Bob@x", None), ("dee@x", "Dee")])
+    add_file(folder, "roster", [{"row_id": n, "email": e, "last_name": s} for n, (e, s) in rows])
+    assert_same_rows(
+        rollover.term_rollover(spark, folder, output, new_owner=" TUTOR").collect(),
+        [
+            ("ann", "dropped", 1, 4, 2),
+            ("bob", "stayed", 0, 0, 0),
+            ("cy", "still_member", 0, 0, 0),
+            ("dee", "joined", 0, 0, 0),
+        ],
+    )
+    moved = dict.fromkeys([5, 6, 7, 8], "red") | {1: "tutor", 2: "tutor"}
+    assert changes() == ({("ann", "red"), ("ann", "grp_student")}, {("dee", "grp_student")}, moved)
+    assert names(spark, output, "role_base") == {"bob", "cy", "dee", "tutor", "red"}
+    assert stored(spark, output, "refused_leaver") == [("cy", "still_member")]
+    assert stored(spark, output, "rejected_roster_row", "status") == [("bad_full_name",)]
+    assert Warehouse(spark, output).version == 1
+
+
+def test_a_request_that_its_caller_may_not_make_is_never_carried_out(spark, warehouse, output):
+    plan = {"object_kind": "table", "schema_name": "red", "object_name": "plan"}
+    cases = [
+        ("eve", "drop", "ann", {}, "unknown_caller"),
+        ("red", "drop", "ann", {}, "cannot_login"),
+        ("bob", "drop", "ann", {}, "not_staff"),
+        ("root", "grant", "ann", {"target_name": "red"}, "allowed"),
+        ("tutor", "grant", "ann", {"target_name": "red"}, "cannot_grant"),
+        ("tutor", "drop", "bob", {}, "allowed"),
+        ("tutor", "reassign_object", None, plan, "not_owner"),
+        ("tutor", "reassign_in_schema", "RED", {"target_name": "Tutor"}, "allowed"),
+        ("tutor", "reassign_in_schema", "red", {"target_name": "ann"}, "not_owner"),
+    ]
+    folder = warehouse(
+        role_base=map(user, PEOPLE),
+        server_role=[*map(account, PEOPLE), account("root", True), ("red", *[False] * 4, -1)],
+        role_edge=[*GRANTS, ("tutor", "staff"), ("staff", "grp_instructor")],
+        catalog_object=OBJECTS,
+        admin_request=requests(*((t, r, a | {"requested_by": by}) for by, t, r, a, _ in cases)),
+    )
+    judged = sorted(authorization.authorize_admin_requests(spark, folder, output).collect())
+    assert [row.status for row in judged] == [case[-1] for case in cases]
+    assert sorted(stored(spark, output, "allowed_request", "request_id")) == [(4,), (6,), (8,)]
+    assert [row.role_name for row in removal.drop_roles(spark, output).collect()] == ["bob"]
 
 
 @pytest.mark.parametrize(
