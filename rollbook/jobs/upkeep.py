@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import union_all
+from rollbook.sources.files import list_files
 from rollbook.sources.warehouse import Warehouse
 
 # The tables to which every load adds files, and the column by which loads look their rows up.
@@ -15,6 +16,12 @@ _FILE_ORDER = {
     "rejected_connection": "session_id",
     "lost_connection": "session_id",
     "tracked_session": "session_id",
+    "activity_totals": "user_name",
+    "open_session": "user_name",
+    "session_counts": "user_name",
+    "team_history": "team_name",
+    "team_membership": "team_name",
+    "ingested_event_file": "path",
     "login_refusal": "window_date",
     "login_alert": "window_date",
     "applied_request": "request_id",
@@ -56,6 +63,24 @@ def truncate_activity(
     return let_go
 
 
+def obsolete_files(spark: SparkSession, data_dir: str, *, keep_versions: int = 10) -> DataFrame:
+    """List the files that commits wrote and that none of the latest versions reads any more.
+
+    Nothing is deleted here. The files can go unless another warehouse was started from one of the
+    older versions of this one. Those of a commit that may be under way are never listed.
+    """
+    store = Warehouse(spark, data_dir)
+    versions = range(store.version, max(store.version - max(keep_versions, 1), 0), -1)
+    in_use = {p for v in versions for paths in store.snapshot_at(v).tables.values() for p in paths}
+    used = spark.createDataFrame([(path,) for path in in_use], "used string")
+    inner = F.substr("path", F.lit(len(store.folder) + 1))
+    version = F.regexp_extract(inner, r"^/\w+/(\d+)-\p{XDigit}{32}/", 1).try_cast("bigint")
+    written = list_files(spark, [store.folder]).where(version <= store.version)
+    for path in (F.col("path"), F.regexp_replace("path", "/[^/]*$", "")):
+        written = written.join(used, path == F.col("used"), "left_anti")
+    return written
+
+
 def _row_counts(store: Warehouse, tables: Iterable[str]) -> DataFrame:
     count = F.count("*").alias("row_count")
     return union_all(*(store.read(t).agg(F.lit(t).alias("table_name"), count) for t in tables))

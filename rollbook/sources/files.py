@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -37,6 +37,12 @@ def data_files_in(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in names]
 
 
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(path, length, modified_at) of the data files at or below the paths. None is opened."""
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("path", "length", "modificationTime AS modified_at")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = locate(spark, path)

@@ -1,5 +1,7 @@
 """Continuous loading of the two activity tables, and running totals over them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,12 @@ from rollbook.plans.connections import (
     first_lines,
 )
 from rollbook.plans.firings import FIRING_COLUMNS, FIRING_KEY, first_objects, logged_firings
+from rollbook.sources.log_folder import read_log_files, stream_file_names
+from rollbook.sources.log_records import invalid_records, parse_log_records
+from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.merge import Merge
-from rollbook.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from rollbook.streaming.runner import CATCH_UP, Pace, Stream
 
 
 def stream_connection_log(
@@ -25,13 +30,16 @@ def stream_connection_log(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    log_dir: str | None = None,
     database: str = settings.DATABASE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Fill a new connection activity table from log lines as they arrive, late ones included.
 
     The earliest line of a session and type is the one kept, even if it comes last. Lines that
-    break a rule go to ``rejected_connection``.
+    break a rule go to ``rejected_connection``. The lines come from ``server_log``, or from the
+    finished CSV files that are put into ``log_dir``, each under a name of its own; invalid
+    records of these go to ``quarantined_log_record``.
     """
     store = Warehouse.for_job(spark, data_dir, output_dir, start_empty=("connection_activity",))
 
@@ -45,8 +53,18 @@ def stream_connection_log(
         rejects = Merge(store, "rejected_connection", rejected, line, "session_id")
         rejects.upsert(rejected.distinct())
 
-    lines = connection_rows(read_stream(store, "server_log", pace), database)
-    run_stream(store, "connection_log", lines, stage, pace)
+    def stage_files(batch: DataFrame) -> None:
+        records = read_log_files(spark, log_dir, [name for (name,) in batch.collect()])
+        parsed = materialize(parse_log_records(records))
+        store.append("quarantined_log_record", invalid_records(parsed))
+        stage(connection_rows(parsed.where("problem IS NULL AND log_time IS NOT NULL"), database))
+
+    if log_dir is None:
+        lines = partial(connection_rows, database=database)
+        Stream("connection_log", store, ["server_log"], lines, stage).run(data_dir, pace)
+    else:
+        names = partial(stream_file_names, spark, log_dir, pace.max_files)
+        Stream("connection_log_files", store, [], names, stage_files).run(data_dir, pace)
     return store.read("connection_activity").select(*ACTIVITY_COLUMNS)
 
 
@@ -61,7 +79,7 @@ def stream_ddl_events(
         activity = Merge(store, "ddl_activity", firings, FIRING_KEY, "session_id")
         activity.upsert(first_objects(activity.matched.unionByName(firings)))
 
-    run_stream(store, "ddl_events", read_stream(store, "ddl_trigger_event", pace), stage, pace)
+    Stream("ddl_events", store, ["ddl_trigger_event"], lambda rows: rows, stage).run(data_dir, pace)
     return store.read("ddl_activity").select(*FIRING_COLUMNS)
 
 
@@ -73,18 +91,25 @@ def stream_activity_totals(
     Spark's state store holds one row per user, and each batch upserts the users that it changed.
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
-    connections = read_stream(store, "connection_activity", pace)
-    feed = events(connections, read_stream(store, "ddl_activity", pace))
-    is_ddl = F.col("is_ddl")
-    totals = feed.groupBy("user_name").agg(
-        *event_counts(),
-        F.max(F.when(is_ddl, ddl_action("at_utc"))).alias("latest"),
-        F.max(F.when(~is_ddl, F.col("at_utc"))).alias("last_connection_at_utc"),
-    )
 
     def stage(changed: DataFrame) -> None:
-        unchanged = store.read("activity_totals").join(changed, "user_name", "left_anti")
-        store.replace("activity_totals", unchanged.unionByName(changed))
+        Merge(store, "activity_totals", changed, ["user_name"], "user_name").upsert(changed)
 
-    run_stream(store, "activity_totals", totals.select("*", "latest.*").drop("latest"), stage, pace)
+    inputs, totals = ["connection_activity", "ddl_activity"], ["activity_totals"]
+    Stream("activity_totals", store, inputs, _totals, stage, totals).run(data_dir, pace)
     return store.read("activity_totals")
+
+
+def _totals(connection_activity: DataFrame, ddl_activity: DataFrame) -> DataFrame:
+    is_ddl = F.col("is_ddl")
+    return (
+        events(connection_activity, ddl_activity)
+        .groupBy("user_name")
+        .agg(
+            *event_counts(),
+            F.max(F.when(is_ddl, ddl_action("at_utc"))).alias("latest"),
+            F.max(F.when(~is_ddl, F.col("at_utc"))).alias("last_connection_at_utc"),
+        )
+        .select("*", "latest.*")
+        .drop("latest")
+    )

@@ -3,6 +3,7 @@
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.operators.joins import within_range_of
 from rollbook.sources.scratch import materialize
@@ -10,36 +11,45 @@ from rollbook.sources.warehouse import Warehouse
 
 
 class Merge:
-    """The stored rows that a batch meets, and the means to put other rows in their place.
+    """The stored rows that share a ``key`` with a batch, and the means to replace them.
 
-    ``key`` is unique in the table. ``rises_with_time`` is a key column by which the files are
-    ordered, so that a batch of recent rows reads and rewrites only recent files.
+    ``ordered_by`` is a key column by which the rows of each file are sorted, so that a batch
+    within a narrow range of it reads little else.
     """
 
     def __init__(
-        self, store: Warehouse, table: str, batch: DataFrame, key: list[str], rises_with_time: str
+        self, store: Warehouse, table: str, batch: DataFrame, key: list[str], ordered_by: str
     ):
-        self._store, self._table, self._key, self._order = store, table, key, rises_with_time
+        self._store, self._table, self._order = store, table, ordered_by
         self._located = None
         self.matched = store.read(table)
         if store.snapshot.paths(table):
             stored = self.matched.select("*", "_metadata.file_path")
-            nearby = within_range_of(stored, batch, rises_with_time)
+            nearby = within_range_of(stored, batch, ordered_by)
             met = nearby.join(batch.select(*key).distinct(), key, "left_semi")
             self._located = materialize(met.select(*stored.columns))
             self.matched = self._located.drop("file_path")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Stage the final rows for the batch's keys. Files without a changed row are kept."""
-        store, table, key = self._store, self._table, self._key
-        changes, outdated = rows.select(*self.matched.columns), []
-        if self._located is not None:
-            changes = materialize(changes.subtract(self.matched))
-            files = self._located.join(changes, key, "left_semi").select("file_path").distinct()
-            outdated = [unquote(uri) for (uri,) in files.collect()]
+        """Stage the rows in place of all matched ones. Files that lose no row are kept."""
+        store, table, columns = self._store, self._table, self.matched.columns
+        rows = rows.select(*(F.col(name).cast(kind) for name, kind in self.matched.dtypes))
+        if self._located is None:
+            store.append(table, rows.sortWithinPartitions(self._order))
+            return
+        whole, file = F.struct(*columns).alias("row"), F.col("file_path")
+        differences = materialize(
+            self._located.select(whole, file)
+            .join(rows.select(whole, F.lit(True).alias("stays")), "row", "full")
+            .where(file.isNull() | F.col("stays").isNull())
+        )
+        fresh = differences.where(file.isNull()).select("row.*")
+        stale = differences.where(file.isNotNull())
+        outdated = [unquote(uri) for (uri,) in stale.select(file).distinct().collect()]
         if outdated:
-            unchanged = store.read_paths(table, outdated).join(changes, key, "left_anti")
-            rewritten = unchanged.unionByName(changes).orderBy(self._order, *key)
+            kept = store.read_paths(table, outdated).select(whole).join(stale, "row", "left_anti")
+            # The other columns let the sort split the many rows of a hot key.
+            rewritten = kept.select("row.*").union(fresh).orderBy(self._order, *columns)
             store.replace_files(table, outdated, rewritten)
         else:
-            store.append(table, changes.sortWithinPartitions(self._order))
+            store.append(table, fresh.sortWithinPartitions(self._order))

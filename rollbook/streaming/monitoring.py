@@ -11,7 +11,7 @@ from rollbook.plans.sessions import is_open, refused_logins, stored_sessions
 from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.merge import Merge
-from rollbook.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from rollbook.streaming.runner import CATCH_UP, Pace, Stream
 
 _SESSION = ["user_name", "session_id"]
 _SESSION_ENDS = ("connected_at_utc", "disconnected_at_utc")
@@ -34,14 +34,16 @@ def stream_open_sessions(
         earliest = (F.min(end).alias(end) for end in _SESSION_ENDS)
         known_ends = sessions.matched.unionByName(arrived)
         touched = materialize(known_ends.groupBy(*_SESSION).agg(*earliest))
-        still_open = store.read("open_session").join(touched, _SESSION, "left_anti")
+        opened = Merge(store, "open_session", touched, ["user_name"], "user_name")
+        counts = Merge(store, "session_counts", touched, ["user_name"], "user_name")
+        still_open = opened.matched.join(touched, _SESSION, "left_anti")
         now_open = still_open.unionByName(touched.where(is_open()).select(*still_open.columns))
         sessions.upsert(touched)
-        store.replace("open_session", now_open)
-        counts = _counts(store.read("session_counts"), sessions.matched, touched, now_open)
-        store.replace("session_counts", counts)
+        opened.upsert(now_open)
+        counts.upsert(_counts(counts.matched, sessions.matched, touched, now_open))
 
-    run_stream(store, "open_sessions", read_stream(store, "connection_activity", pace), stage, pace)
+    inputs, totals = ["connection_activity"], ["tracked_session", "open_session", "session_counts"]
+    Stream("open_sessions", store, inputs, lambda rows: rows, stage, totals).run(data_dir, pace)
     return store.read("session_counts")
 
 
@@ -86,14 +88,15 @@ def stream_login_alerts(
     a new one are counted afresh.
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
-    log = read_stream(store, "server_log", pace)
-    window = F.window("log_time", f"{window_minutes} minutes")
-    refusals = (
-        refused_logins(log, WRONG_PASSWORD, TOO_MANY_CONNECTIONS)
-        .dropna(subset="user_name")
-        .select(*LINE_KEY, "user_name", window["start"].alias("window_start_utc"), "sql_state_code")
-        .withColumn("window_date", F.col("window_start_utc").cast("date"))
-    )
+    start = F.window("log_time", f"{window_minutes} minutes")["start"]
+
+    def refusals(log: DataFrame) -> DataFrame:
+        return (
+            refused_logins(log, WRONG_PASSWORD, TOO_MANY_CONNECTIONS)
+            .dropna(subset="user_name")
+            .select(*LINE_KEY, "user_name", start.alias("window_start_utc"), "sql_state_code")
+            .withColumn("window_date", F.col("window_start_utc").cast("date"))
+        )
 
     def stage(batch: DataFrame) -> None:
         earlier = within_range_of(store.read("login_refusal"), batch, "window_date")
@@ -112,5 +115,5 @@ def stream_login_alerts(
         store.append("login_refusal", fresh.sortWithinPartitions("window_date"))
         Merge(store, "login_alert", fresh, _ALERT, "window_date").upsert(alerts)
 
-    run_stream(store, "login_alerts", refusals, stage, pace)
+    Stream("login_alerts", store, ["server_log"], refusals, stage).run(data_dir, pace)
     return store.read("login_alert").drop("window_date")

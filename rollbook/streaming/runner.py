@@ -1,9 +1,14 @@
 """Reading tables as streams, and committing each batch to a warehouse exactly once."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
+from os.path import commonprefix
+from time import sleep
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.sources.schemas import TABLES
 from rollbook.sources.scratch import new_folder, short_lived
@@ -14,8 +19,8 @@ from rollbook.sources.warehouse import Warehouse
 class Pace:
     """How a stream takes its input.
 
-    With an ``interval``, such as ``"5 minutes"``, it runs until it is stopped; without one it
-    ends once it has caught up. ``max_files`` bounds a batch; the other files wait for the next.
+    With an ``interval``, such as ``"5 minutes"``, it looks for more after each such pause until it
+    is stopped; without one it ends once it has caught up. ``max_files`` bounds a batch.
     """
 
     interval: str | None = None
@@ -25,38 +30,93 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(store: Warehouse, table: str, pace: Pace) -> DataFrame:
-    """The files of a source table as they arrive, read with its declared schema."""
-    reader = store.spark.readStream.schema(TABLES[table])
-    # Spark would otherwise pass over a file that is a week older than the newest it has seen.
-    reader = reader.options(maxFilesPerTrigger=pace.max_files, maxFileAge="36500d")
-    # As a pattern, the path may be a single file as well as a folder.
-    return reader.parquet(f"{store.snapshot.source_dir}/{{{table}.parquet}}")
-
+@dataclass(frozen=True)
+class Stream:
+    """A streaming job that commits to the warehouse ``store``.
 
-def run_stream(
-    store: Warehouse, name: str, stream: DataFrame, stage: Callable[[DataFrame], None], pace: Pace
-) -> None:
-    """Have ``stage`` turn each batch into changes of ``store``, and commit them.
+    ``select`` makes one stream of those of the ``inputs``, and ``stage`` turns each of its batches
+    into changes of the warehouse.
 
-    The batch number is part of the commit. If a run stops between the commit and Spark's own
-    checkpoint, the batch that Spark then repeats is recognised and left out.
+    An input consists of the files that arrive in its source folder and of those that jobs have
+    committed to it. If a job rewrites it, as a compaction does, the stream starts again from the
+    beginning, and first empties the ``totals``: the tables that would otherwise count rows twice.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    name: str
+    store: Warehouse
+    inputs: Sequence[str]
+    select: Callable[..., DataFrame]
+    stage: Callable[[DataFrame], None]
+    totals: Sequence[str] = ()
+
+    def run(self, data_dir: str, pace: Pace) -> None:
+        """Follow the inputs in the warehouse ``data_dir``."""
+        while True:
+            paths = {table: self._paths(data_dir, table) for table in self.inputs}
+            self._take_up(paths)
+            self._catch_up(self.select(*(self._read(t, paths[t], pace) for t in self.inputs)))
+            if pace.interval is None:
+                return
+            pause = F.timestamp_seconds(F.lit(0)) + F.lit(pace.interval).cast("interval")
+            sleep(self.store.spark.range(1).select(pause.cast("double")).first()[0])
+
+    def _paths(self, data_dir: str, table: str) -> list[str]:
+        """Once a job has changed the table in the stream's own warehouse, that one is followed."""
+        own = self.store.snapshot.paths(table)
+        if any(path.startswith(f"{self.store.folder}/{table}/") for path in own):
+            return own
+        return Warehouse(self.store.spark, data_dir).snapshot.paths(table)
+
+    def _take_up(self, paths: dict[str, list[str]]) -> None:
+        """Note which paths Spark is about to see, and start afresh if earlier ones are gone."""
+        store, mark = self.store, self.store.snapshot.progress.get(self.name)
+        seen = {table: [len(listed), _digest(listed)] for table, listed in paths.items()}
+        if mark and all(_digest(paths.get(t, [])[:n]) == d for t, (n, d) in mark["seen"].items()):
+            if seen != mark["seen"]:
+                store.commit(**{self.name: mark | {"seen": seen}})
+            return
+        for table in self.totals:
+            if store.snapshot.paths(table):
+                store.replace(table, store.empty(table))
+        store.commit(**{self.name: {"since": store.version + 1, "batch": -1, "seen": seen}})
+
+    def _read(self, table: str, paths: list[str], pace: Pace) -> DataFrame:
+        reader = self.store.spark.readStream.schema(TABLES[table])
+        # Spark would otherwise pass over a file that is a week older than the newest it has seen.
+        reader = reader.options(maxFilesPerTrigger=pace.max_files, maxFileAge="36500d")
+        return reader.parquet(_pattern(paths))
+
+    def _catch_up(self, rows: DataFrame) -> None:
+        since = self.store.snapshot.progress[self.name]["since"]
+        writer = rows.writeStream.outputMode("update").foreachBatch(self._commit)
+        checkpoint = f"{self.store.folder}/_streams/{self.name}-{since}"
+        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _commit(self, batch: DataFrame, batch_id: int) -> None:
+        """The batch number is part of the commit, so a batch that Spark repeats is left out."""
+        store, mark = self.store, self.store.snapshot.progress[self.name]
         with short_lived(store.spark):
             # Writing runs the batch exactly once, as a stateful one must be even when it is
             # skipped. The copy is read outside the stream's session, with adaptive execution.
             copy = new_folder(store.spark)
             batch.write.parquet(copy)
-            if batch_id > store.snapshot.progress.get(name, -1):
-                stage(store.spark.read.schema(batch.schema).parquet(copy))
-                store.commit(**{name: batch_id})
-
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    query = writer.start(checkpointLocation=f"{store.folder}/_streams/{name}")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+            if batch_id > mark["batch"]:
+                self.stage(store.spark.read.schema(batch.schema).parquet(copy))
+                store.commit(**{self.name: mark | {"batch": batch_id}})
+
+
+def _digest(paths: list[str]) -> str:
+    return sha256("\n".join(paths).encode()).hexdigest()
+
+
+def _pattern(paths: list[str]) -> str:
+    """One glob that matches exactly the given files and folders."""
+    literals = [re.sub(r"[][{}*?,\\]", r"\\\g<0>", path) for path in paths]
+    root = commonprefix(literals).rpartition("/")[0]
+    if not root or root.endswith(":/"):
+        raise ValueError("a stream needs all files of a table on one file system")
+    return f"{root}/{{{','.join(path[len(root) + 1 :] for path in literals)}}}"

@@ -8,7 +8,8 @@ from rollbook.operators.joins import union_all
 from rollbook.plans.membership import registered_students, registered_teams
 from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Warehouse
-from rollbook.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from rollbook.streaming.merge import Merge
+from rollbook.streaming.runner import CATCH_UP, Pace, Stream
 
 _ADD, _REMOVE, _REMOVE_ALL = "add_to_team", "remove_from_team", "remove_all_from_team"
 
@@ -20,7 +21,8 @@ def stream_team_membership(
 
     ``team_history`` holds the latest addition and removal of each pair, and the latest remove-all
     of each team in a row without a student. Whichever is later decides, so requests may arrive in
-    any order. Who is a student or a team is read once, when the stream starts.
+    any order. Who is a student or a team is read once, when the stream starts. A batch works
+    only on the teams that it names.
     """
     store = Warehouse.for_job(spark, data_dir, output_dir)
     role_base, role_edge = store.read("role_base"), store.read("role_edge")
@@ -28,15 +30,17 @@ def stream_team_membership(
     students = registered_students(role_base, role_edge).selectExpr("user_name AS student_name")
 
     def absorb(changes: DataFrame) -> None:
-        history = materialize(_latest(union_all(store.read("team_history"), changes)))
-        store.replace("team_history", history)
-        store.replace("team_membership", _current_members(history))
+        history = Merge(store, "team_history", changes, ["team_name"], "team_name")
+        latest = materialize(_latest(union_all(history.matched, changes)))
+        members = Merge(store, "team_membership", latest, ["team_name"], "team_name")
+        history.upsert(latest)
+        members.upsert(_current_members(latest))
 
     def stage(batch: DataFrame) -> None:
         on_teams = batch.join(teams, "team_name")
         is_for_all = F.col("request_type") == _REMOVE_ALL
         for_one = on_teams.where(~is_for_all).join(students, "student_name")
-        absorb(union_all(for_one, on_teams.where(is_for_all).drop("student_name")))
+        absorb(materialize(union_all(for_one, on_teams.where(is_for_all).drop("student_name"))))
 
     if not store.snapshot.paths("team_history"):
         grants = role_edge.selectExpr(
@@ -45,20 +49,19 @@ def stream_team_membership(
         absorb(grants.join(teams, "team_name").join(students, "student_name"))
         store.commit()
 
+    Stream("team_membership", store, ["admin_request"], _team_requests, stage).run(data_dir, pace)
+    return store.read("team_membership")
+
+
+def _team_requests(requests: DataFrame) -> DataFrame:
     request_type, request_id = F.col("request_type"), F.col("request_id")
-    requests = (
-        read_stream(store, "admin_request", pace)
-        .where(request_type.isin(_ADD, _REMOVE, _REMOVE_ALL))
-        .select(
-            request_type,
-            fold("target_name").alias("team_name"),
-            fold("role_name").alias("student_name"),
-            F.when(request_type == _ADD, request_id).alias("last_added"),
-            F.when(request_type != _ADD, request_id).alias("last_removed"),
-        )
+    return requests.where(request_type.isin(_ADD, _REMOVE, _REMOVE_ALL)).select(
+        request_type,
+        fold("target_name").alias("team_name"),
+        fold("role_name").alias("student_name"),
+        F.when(request_type == _ADD, request_id).alias("last_added"),
+        F.when(request_type != _ADD, request_id).alias("last_removed"),
     )
-    run_stream(store, "team_membership", requests, stage, pace)
-    return store.read("team_membership")
 
 
 def _latest(history: DataFrame) -> DataFrame:
