@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators.joins import within_range_of
+from rollbook.operators.joins import within_range_of, without_matches
 from rollbook.plans.firings import FIRING_COLUMNS, FIRING_KEY, logged_firings
+from rollbook.sources.files import list_files
 from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Warehouse
 
@@ -19,9 +20,17 @@ def ingest_ddl_events(
 
 
 def ingest_firings(store: Warehouse) -> None:
-    """Commit an activity row for each firing that has none yet."""
-    firings = materialize(logged_firings(store.read("ddl_trigger_event"), store.read("role_base")))
+    """Commit an activity row for each firing that has none yet.
+
+    Only the event files that are new or changed since the last run are read. A firing that they
+    repeat, however late, is looked up among the stored rows and not stored again.
+    """
+    listed = list_files(store.spark, store.snapshot.paths("ddl_trigger_event"))
+    unread = materialize(without_matches(listed, store.read("ingested_event_file")))
+    events = store.read_paths("ddl_trigger_event", [row.path for row in unread.collect()])
+    firings = materialize(logged_firings(events, store.read("role_base")))
     stored = within_range_of(store.read("ddl_activity"), firings, "session_id")
     fresh = firings.join(stored.select(*FIRING_KEY).distinct(), FIRING_KEY, "left_anti")
     store.append("ddl_activity", fresh.sortWithinPartitions("session_id"))
+    store.append("ingested_event_file", unread)
     store.commit()
