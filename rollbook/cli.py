@@ -5,9 +5,8 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import get_args
-from zoneinfo import ZoneInfo
 
-from rollbook import catalogue, settings
+from rollbook import catalogue
 from rollbook.session import get_session
 from rollbook.streaming.runner import Pace
 
@@ -52,11 +51,18 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in list(inspect.signature(function).parameters.items())[2:]:
         flag, default = f"--{name.replace('_', '-')}", parameter.default
         kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-        if name == "today":
-            default = datetime.now(ZoneInfo(settings.TIME_ZONE)).date()
+        if default is parameter.empty:
+            presence = {"required": True}
+        else:
+            presence = {"default": default, "help": "default: %(default)s"}
         if kind is bool:
-            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+            command.add_argument(flag, action=argparse.BooleanOptionalAction, **presence)
+        elif kind == tuple[str, str]:
+            command.add_argument(flag, nargs="+", type=_pair, metavar="TABLE.COLUMN", **presence)
         elif kind in _READERS:
-            command.add_argument(
-                flag, type=_READERS[kind], default=default, help="default: %(default)s"
-            )
+            command.add_argument(flag, type=_READERS[kind], **presence)
+
+
+def _pair(text: str) -> tuple[str, str]:
+    table, column = text.split(".", 1)
+    return table, column

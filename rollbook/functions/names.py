@@ -14,9 +14,12 @@ def fold(name: ColumnOrName) -> Column:
     return F.when(quoted, name.substr(F.lit(2), F.length(name) - 2)).otherwise(F.lower(name))
 
 
-def is_named(stored: ColumnOrName, typed: str | None) -> Column:
-    """Whether a stored name is the one typed; true for every row if none was typed."""
-    return F.lit(True) if typed is None else as_column(stored) == fold(F.lit(typed))
+def is_named(stored: ColumnOrName, typed: str | None, pattern: bool = False) -> Column:
+    """Whether a stored name is the one typed, or is LIKE it; true for all if none was typed."""
+    if typed is None:
+        return F.lit(True)
+    wanted = fold(F.lit(typed))
+    return F.like(stored, wanted) if pattern else as_column(stored) == wanted
 
 
 def is_blank(text: ColumnOrName) -> Column:

@@ -1,10 +1,12 @@
 """Arithmetic on timestamps without zone. No result depends on the session's time zone."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollbook import settings
 from rollbook.functions.logic import ColumnOrName, as_column
 
 EPOCH = datetime(1970, 1, 1)
@@ -13,6 +15,11 @@ SECOND = timedelta(seconds=1)
 DAY = timedelta(days=1)
 
 
+def current_day(time_zone: str = settings.TIME_ZONE) -> date:
+    """Today's date on the clocks of the zone."""
+    return datetime.now(ZoneInfo(time_zone)).date()
+
+
 def timestamp(moment: datetime | None) -> Column:
     """A UTC time as a literal. ``lit`` alone would read a naive one in the machine's zone."""
     if moment is not None and moment.tzinfo is not None:

@@ -25,7 +25,7 @@ def nightly_activity_refresh(
     *,
     log_dir: str | None = None,
     database: str = settings.DATABASE,
-    today: date = settings.TODAY,
+    today: date | None = None,
 ) -> DataFrame:
     """Import the logs, ingest the DDL events, then publish every user's totals and what is new.
 

@@ -1,7 +1,8 @@
 """Summaries and feeds of what users did, in local time.
 
-``user`` is a name as typed and is folded; None means everyone. ``caller`` is the exact name of a
-signed-in user. Neither takes wildcards, so one person's name can never match another's rows.
+``user`` is a name as typed and is folded; None means everyone. Only with ``pattern`` are ``%``
+and ``_`` in it wildcards. ``caller`` is the exact name of a signed-in user and takes none, so one
+person's name can never match another's rows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,37 +13,55 @@ from rollbook.functions.sessions import activity_label
 from rollbook.functions.times import change_time_zone
 from rollbook.plans.membership import registered_users
 from rollbook.reports.common import all_students, of_students, with_activity_totals
-from rollbook.settings import CALLER, TIME_ZONE
+from rollbook.settings import TIME_ZONE
 from rollbook.sources.warehouse import Warehouse
 
 
 def user_activity_summary(
-    spark: SparkSession, data_dir: str, *, user: str | None = None, time_zone: str = TIME_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    user: str | None = None,
+    pattern: bool = False,
+    time_zone: str = TIME_ZONE,
 ) -> DataFrame:
     """Summarise each registered user's DDL statements and connections, ordered by user."""
     store = Warehouse(spark, data_dir)
-    people = registered_users(store.read("role_base")).where(is_named("user_name", user))
+    people = registered_users(store.read("role_base")).where(is_named("user_name", user, pattern))
     return _summary(store, people, time_zone).orderBy("user_name")
 
 
 def student_activity_summary(
-    spark: SparkSession, data_dir: str, *, user: str | None = None, time_zone: str = TIME_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    user: str | None = None,
+    pattern: bool = False,
+    time_zone: str = TIME_ZONE,
 ) -> DataFrame:
     """Show instructors how much each student has done and what they did last."""
     store = Warehouse(spark, data_dir)
-    return _summary(store, all_students(store).where(is_named("user_name", user)), time_zone)
+    people = all_students(store).where(is_named("user_name", user, pattern))
+    return _summary(store, people, time_zone)
 
 
 def student_activity_summary_anon(
-    spark: SparkSession, data_dir: str, *, user: str | None = None, time_zone: str = TIME_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    user: str | None = None,
+    pattern: bool = False,
+    time_zone: str = TIME_ZONE,
 ) -> DataFrame:
     """Summarise each student without the user name, or the schema that would give it away."""
-    summary = student_activity_summary(spark, data_dir, user=user, time_zone=time_zone)
+    summary = student_activity_summary(
+        spark, data_dir, user=user, pattern=pattern, time_zone=time_zone
+    )
     return summary.withColumn("last_ddl_object", strip_schema("last_ddl_object")).drop("user_name")
 
 
 def my_activity_summary(
-    spark: SparkSession, data_dir: str, *, caller: str = CALLER, time_zone: str = TIME_ZONE
+    spark: SparkSession, data_dir: str, *, caller: str, time_zone: str = TIME_ZONE
 ) -> DataFrame:
     """Show a registered user the summary of their own activity."""
     store = Warehouse(spark, data_dir)
@@ -51,14 +70,19 @@ def my_activity_summary(
 
 
 def user_ddl_activity(
-    spark: SparkSession, data_dir: str, *, user: str | None = None, time_zone: str = TIME_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    user: str | None = None,
+    pattern: bool = False,
+    time_zone: str = TIME_ZONE,
 ) -> DataFrame:
     """List the logged DDL statements by user, newest first."""
-    return _ddl_report(Warehouse(spark, data_dir), is_named("user_name", user), time_zone)
+    return _ddl_report(Warehouse(spark, data_dir), is_named("user_name", user, pattern), time_zone)
 
 
 def my_ddl_activity(
-    spark: SparkSession, data_dir: str, *, caller: str = CALLER, time_zone: str = TIME_ZONE
+    spark: SparkSession, data_dir: str, *, caller: str, time_zone: str = TIME_ZONE
 ) -> DataFrame:
     """Show a user their own DDL statements, newest first."""
     mine = F.col("user_name") == caller
@@ -66,15 +90,20 @@ def my_ddl_activity(
 
 
 def user_connection_activity(
-    spark: SparkSession, data_dir: str, *, user: str | None = None, time_zone: str = TIME_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    user: str | None = None,
+    pattern: bool = False,
+    time_zone: str = TIME_ZONE,
 ) -> DataFrame:
     """List the logged connections and disconnections by user, newest first."""
-    rows = _connection_rows(Warehouse(spark, data_dir)).where(is_named("user_name", user))
+    rows = _connection_rows(Warehouse(spark, data_dir)).where(is_named("user_name", user, pattern))
     return _in_local_time(_newest_first(rows), time_zone)
 
 
 def my_connection_activity(
-    spark: SparkSession, data_dir: str, *, caller: str = CALLER, time_zone: str = TIME_ZONE
+    spark: SparkSession, data_dir: str, *, caller: str, time_zone: str = TIME_ZONE
 ) -> DataFrame:
     """Show a user their own connections and disconnections, newest first."""
     rows = _connection_rows(Warehouse(spark, data_dir)).where(F.col("user_name") == caller)
@@ -82,15 +111,20 @@ def my_connection_activity(
 
 
 def user_activity(
-    spark: SparkSession, data_dir: str, *, user: str | None = None, time_zone: str = TIME_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    user: str | None = None,
+    pattern: bool = False,
+    time_zone: str = TIME_ZONE,
 ) -> DataFrame:
     """Merge DDL statements, connections and disconnections into one feed, by user, newest first."""
-    rows = _feed(Warehouse(spark, data_dir)).where(is_named("user_name", user))
+    rows = _feed(Warehouse(spark, data_dir)).where(is_named("user_name", user, pattern))
     return _in_local_time(_newest_first(rows), time_zone)
 
 
 def my_activity(
-    spark: SparkSession, data_dir: str, *, caller: str = CALLER, time_zone: str = TIME_ZONE
+    spark: SparkSession, data_dir: str, *, caller: str, time_zone: str = TIME_ZONE
 ) -> DataFrame:
     """Show a user their own merged feed, newest first."""
     rows = _feed(Warehouse(spark, data_dir)).where(F.col("user_name") == caller)
@@ -98,12 +132,18 @@ def my_activity(
 
 
 def student_activity(
-    spark: SparkSession, data_dir: str, *, user: str | None = None, time_zone: str = TIME_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    user: str | None = None,
+    pattern: bool = False,
+    time_zone: str = TIME_ZONE,
+    sort: bool = False,
 ) -> DataFrame:
-    """Give instructors the merged feed of the current students."""
+    """Give instructors the merged feed of the current students; by user, newest first if sorted."""
     store = Warehouse(spark, data_dir)
-    rows = _feed(store).where(is_named("user_name", user))
-    return _in_local_time(of_students(store, rows), time_zone)
+    rows = of_students(store, _feed(store).where(is_named("user_name", user, pattern)))
+    return _in_local_time(_newest_first(rows) if sort else rows, time_zone)
 
 
 def student_activity_anon(
@@ -111,7 +151,9 @@ def student_activity_anon(
     data_dir: str,
     *,
     user: str | None = None,
+    pattern: bool = False,
     time_zone: str = TIME_ZONE,
+    sort: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Produce the students' feed without user names or schema prefixes, for sharing.
@@ -119,8 +161,10 @@ def student_activity_anon(
     ``strict`` also blanks what could still be traced to a person: session identifiers, which the
     server log ties to names, and the object of a statement on a whole schema.
     """
-    feed = student_activity(spark, data_dir, user=user, time_zone=time_zone).drop("user_name")
-    feed = feed.withColumn("ddl_object", strip_schema("ddl_object"))
+    feed = student_activity(
+        spark, data_dir, user=user, pattern=pattern, time_zone=time_zone, sort=sort
+    )
+    feed = feed.drop("user_name").withColumn("ddl_object", strip_schema("ddl_object"))
     if not strict:
         return feed
     on_schema = F.col("ddl_operation").endswith(" SCHEMA")

@@ -19,7 +19,7 @@ from rollbook.functions.objects import (
 )
 from rollbook.operators.joins import flag_matches
 from rollbook.plans.membership import registered_users
-from rollbook.reports.common import all_students, of_students
+from rollbook.reports.common import all_students, of_students, sorted_if
 from rollbook.sources.warehouse import Warehouse
 
 # What the SQL standard's list of tables calls each kind of relation.
@@ -33,11 +33,11 @@ def student_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return owned.orderBy("user_name", "schema_name", "table_name")
 
 
-def student_table_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the tables and views of each student who owns any."""
+def student_table_count(spark: SparkSession, data_dir: str, *, sort: bool = False) -> DataFrame:
+    """Count the tables and views of each student who owns any, by name if ``sort`` is set."""
     store = Warehouse(spark, data_dir)
     counts = _tables_by_owner(store).groupBy("user_name").agg(F.count("*").alias("table_count"))
-    return of_students(store, counts)
+    return sorted_if(sort, of_students(store, counts), "user_name")
 
 
 def list_tables(spark: SparkSession, data_dir: str, *, schema: str | None = None) -> DataFrame:
@@ -73,10 +73,7 @@ def describe_tables(
 
 
 def is_column_defined(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    wanted: Sequence[tuple[str, str]] = settings.ASSIGNMENT_COLUMNS,
+    spark: SparkSession, data_dir: str, *, wanted: Sequence[tuple[str, str]]
 ) -> DataFrame:
     """Check each student's schema for the (table, column) pairs that an assignment asks for."""
     store = Warehouse(spark, data_dir)

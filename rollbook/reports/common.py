@@ -1,6 +1,6 @@
 """Inputs that many reports derive from the warehouse in the same way."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from rollbook.operators.joins import lookup
 from rollbook.plans.activity import events, with_totals
@@ -18,6 +18,11 @@ def of_students(store: Warehouse, rows: DataFrame) -> DataFrame:
     return lookup(rows, all_students(store).select("user_name"), "user_name", "left_semi")
 
 
+def sorted_if(sort: bool, rows: DataFrame, *order: Column | str) -> DataFrame:
+    """The rows in the given order if that is asked for; it costs one more shuffle."""
+    return rows.orderBy(*order) if sort else rows
+
+
 def all_events(store: Warehouse) -> DataFrame:
     """Every stored connection and DDL statement."""
     return events(store.read("connection_activity"), store.read("ddl_activity"))

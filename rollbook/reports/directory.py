@@ -1,4 +1,4 @@
-"""Who is registered, in which groups and teams, and with how much activity."""
+"""Who is registered, in which groups and teams, and with how much activity. ``sort`` is by name."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,12 @@ from rollbook.plans.membership import (
     team_memberships,
     with_group_flags,
 )
-from rollbook.reports.common import with_activity_totals
+from rollbook.reports.common import sorted_if, with_activity_totals
 from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Warehouse
 
 
-def users(spark: SparkSession, data_dir: str) -> DataFrame:
+def users(spark: SparkSession, data_dir: str, *, sort: bool = False) -> DataFrame:
     """List every registered user with their groups, activity totals and latest actions."""
     store = Warehouse(spark, data_dir)
     people = registered_users(store.read("role_base"))
@@ -28,7 +28,7 @@ def users(spark: SparkSession, data_dir: str) -> DataFrame:
         "in_dbmanager AS is_dbmanager",
         "in_instructor OR in_student OR in_dbmanager AS has_group_role",
     )
-    return with_activity_totals(store, grouped)
+    return sorted_if(sort, with_activity_totals(store, grouped), "user_name")
 
 
 def students(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +46,11 @@ def dbmanagers(spark: SparkSession, data_dir: str) -> DataFrame:
     return users(spark, data_dir).where("is_dbmanager").drop("is_dbmanager", "has_group_role")
 
 
-def team_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_members(spark: SparkSession, data_dir: str, *, sort: bool = False) -> DataFrame:
     """List the users of each team, also those who are in it through other teams or roles."""
     store = Warehouse(spark, data_dir)
-    return team_memberships(store.read("role_base"), store.read("role_edge"))
+    members = team_memberships(store.read("role_base"), store.read("role_edge"))
+    return sorted_if(sort, members, "team_name", "member_name")
 
 
 def teams(spark: SparkSession, data_dir: str) -> DataFrame:

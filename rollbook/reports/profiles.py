@@ -1,6 +1,6 @@
 """Models of student behaviour, trained across the cluster with Spark ML."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -9,7 +9,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook import settings
 from rollbook.functions.logic import or_zero, translate
 from rollbook.functions.times import DAY, elapsed, timestamp
 from rollbook.plans.activity import event_counts
@@ -58,16 +57,16 @@ def predict_inactive_students(
     spark: SparkSession,
     data_dir: str,
     *,
-    cutoff_utc: datetime = settings.FORECAST_CUTOFF_UTC,
+    cutoff_utc: datetime | None = None,
     horizon_days: int = 14,
 ) -> DataFrame:
     """Give each student who has connected before the risk of not connecting in the coming days.
 
     A logistic regression learns from the same question asked at earlier cutoffs, whose answers
-    all lie before ``cutoff_utc``. ``was_inactive`` tells what then happened, as far as the data
-    goes; it has no part in ``risk``.
+    all lie before ``cutoff_utc``, by default now. ``was_inactive`` tells what then happened, as
+    far as the data goes; it has no part in ``risk``.
     """
-    store = Warehouse(spark, data_dir)
+    store, cutoff_utc = Warehouse(spark, data_dir), cutoff_utc or datetime.now(UTC)
     day = elapsed(timestamp(cutoff_utc), "at_utc", DAY).alias("day")
     end = timestamp(cutoff_utc + timedelta(days=horizon_days))
     events = all_events(store).where(F.col("at_utc") < end)

@@ -1,6 +1,6 @@
 """Connections that are or were open, for tuning limits and finding the ones to close."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from rollbook.functions.logic import first_match, is_true, or_zero
 from rollbook.functions.names import is_named
 from rollbook.functions.sessions import client_address
 from rollbook.functions.times import EPOCH, SECOND, elapsed, start_of_hour, timestamp
+from rollbook.operators.joins import only_matches
 from rollbook.operators.ordered import count_before, level_peaks
 from rollbook.plans.sessions import (
     duration_ms,
@@ -19,6 +20,7 @@ from rollbook.plans.sessions import (
     stored_sessions,
 )
 from rollbook.reports.common import of_students
+from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Warehouse
 
 
@@ -45,10 +47,11 @@ def session_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_sessions(
-    spark: SparkSession, data_dir: str, *, at_utc: datetime = settings.SESSION_SNAPSHOT_UTC
+    spark: SparkSession, data_dir: str, *, at_utc: datetime | None = None
 ) -> DataFrame:
-    """List the sessions that were open at a moment, and for how long they had been."""
-    moment, start, end = timestamp(at_utc), F.col("connected_at_utc"), F.col("disconnected_at_utc")
+    """List the sessions that were open at a moment, by default now, and since how long."""
+    moment = timestamp(at_utc or datetime.now(UTC))
+    start, end = F.col("connected_at_utc"), F.col("disconnected_at_utc")
     sessions = _stored_sessions(Warehouse(spark, data_dir))
     return sessions.where((start <= moment) & ~is_true(end <= moment)).select(
         "user_name",
@@ -108,8 +111,7 @@ def list_user_connections(
 
     ``user`` is folded; None means everyone. The process id is what is needed to close one.
     """
-    still_open = _still_open(Warehouse(spark, data_dir)).where(is_named("user_name", user))
-    return still_open.select(
+    return _still_open(Warehouse(spark, data_dir), user).select(
         "session_id",
         "user_name",
         "process_id",
@@ -175,11 +177,14 @@ def _stored_sessions(store: Warehouse) -> DataFrame:
     return stored_sessions(store.read("connection_activity"))
 
 
-def _still_open(store: Warehouse) -> DataFrame:
-    sessions = logged_sessions(store.read("server_log"))
+def _still_open(store: Warehouse, user: str | None = None) -> DataFrame:
+    log, is_wanted = store.read("server_log"), is_named("user_name", user)
+    if user is not None:
+        log = only_matches(log, materialize(log.where(is_wanted).select("session_id").distinct()))
+    sessions = logged_sessions(log)
     still_open = sessions.where(~F.col("is_closed") & F.col("opening").isNotNull())
     idle_since = F.coalesce("last_query_at_utc", "opening.log_time").alias("idle_since_utc")
-    return still_open.select("*", "opening.*", idle_since)
+    return still_open.select("*", "opening.*", idle_since).where(is_wanted)
 
 
 def _with_student_limit(store: Warehouse, rows: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Names, limits and default arguments of the installation."""
 
-from datetime import date, datetime
-
 # Every kind of role has a group; holding the group is what makes a role one of that kind.
 ROLE_KINDS = ("student", "instructor", "dbmanager", "team")
 GROUP_PREFIX = "grp_"
@@ -31,15 +29,3 @@ LOG_ZONE_OFFSETS = {"UTC": 0, "EDT": -240, "EST": -300}
 # What the entry points assume for the arguments that a caller leaves out.
 DATABASE = "main"
 TIME_ZONE = "America/New_York"
-TERM_START = date(2024, 9, 2)
-TODAY = date(2024, 11, 24)
-CALLER = "labkiosk"
-LEAD_INSTRUCTOR = "headtutor"
-SESSION_SNAPSHOT_UTC = datetime(2024, 10, 24, 19)
-FORECAST_CUTOFF_UTC = datetime(2024, 10, 21)
-ASSIGNMENT_COLUMNS = (
-    ("Parcel", "ID"),
-    ("parcel", "WEIGHT"),
-    ("courier", "label"),
-    ("depot", '"Total Due"'),
-)

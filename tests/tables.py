@@ -1,17 +1,34 @@
 """Small hand-made warehouses. All names and log lines are made up for the tests."""
 
 import os
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from rollbook import catalogue, sample_term
 from rollbook.sources.schemas import LOG_FIELDS, SOURCE_TABLES
 from rollbook.sources.warehouse import Warehouse
 
 NOON = datetime(2024, 11, 20, 12)
 
+# Every entry point, with the sample term's dates and people where it needs any.
+QUERIES = {name: getattr(sample_term, name, run) for name, run in catalogue.entry_points().items()}
+
+ARROW_TYPES = {
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array": pa.list_(pa.struct({"schema_name": pa.string(), "object_name": pa.string()})),
+}
+# The activity tables have further columns, which only loads fill.
+GIVEN_COLUMNS = {"connection_activity": 5, "ddl_activity": 5}
+
 
 def sample_dir(size):
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
@@ -23,7 +40,8 @@ def read_rows(folder, table):
 
 def add_file(folder, table, rows):
     """Add a file to a table. Rows are tuples, or dicts in which a missing column is null."""
-    schema = pq.read_schema(Path(sample_dir("sf0.001")) / f"{table}.parquet")
+    columns = re.findall(r"(\w+) (\w+)", SOURCE_TABLES[table])[: GIVEN_COLUMNS.get(table)]
+    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns])
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     location = Path(folder) / f"{table}.parquet"
     location.mkdir(parents=True, exist_ok=True)

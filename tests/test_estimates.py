@@ -7,7 +7,7 @@ from math import ceil, floor
 import numpy as np
 import pytest
 
-from rollbook import plain_sql, settings
+from rollbook import plain_sql, sample_term
 from rollbook.reports import estimates, profiles
 from tests.compare import assert_same_rows, database
 from tests.tables import NOON, log_line, read_rows, sample_dir, user
@@ -97,7 +97,7 @@ def test_usage_profiles_are_tight_and_ordered_by_activity(spark, size):
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_the_forecast_ranks_those_who_stayed_away_higher(spark, size):
     folder = sample_dir(size)
-    rows = profiles.predict_inactive_students(spark, folder).collect()
+    rows = sample_term.predict_inactive_students(spark, folder).collect()
     sql = """SELECT user_name, NOT bool_or(at_utc >= '2024-10-21' AND at_utc < '2024-11-04')
         FROM {events} WHERE NOT is_ddl AND user_name IN {students}
         GROUP BY 1 HAVING min(at_utc) < '2024-10-21'"""
@@ -114,11 +114,11 @@ def test_the_forecast_knows_nothing_after_its_cutoff(spark, sample, warehouse):
     times = {"connection_activity": "activity_at_utc", "ddl_activity": "statement_started_at_utc"}
     tables = {table: read_rows(sample, table) for table in ("role_base", "role_edge", *times)}
     for table, time in times.items():
-        tables[table] = [row for row in tables[table] if row[time] < settings.FORECAST_CUTOFF_UTC]
+        tables[table] = [row for row in tables[table] if row[time] < sample_term.MIDTERM_UTC]
     blind, sighted = (
         {
             row.user_name: row.risk
-            for row in profiles.predict_inactive_students(spark, folder).collect()
+            for row in sample_term.predict_inactive_students(spark, folder).collect()
         }
         for folder in (warehouse(**tables), sample)
     )
@@ -126,14 +126,14 @@ def test_the_forecast_knows_nothing_after_its_cutoff(spark, sample, warehouse):
 
 
 def test_models_cope_with_too_little_to_learn_from(spark, warehouse):
-    eve_of_cutoff = settings.FORECAST_CUTOFF_UTC - timedelta(microseconds=1)
+    eve_of_cutoff = sample_term.MIDTERM_UTC - timedelta(microseconds=1)
     folder = warehouse(
         role_base=map(user, "abc"),
         role_edge=[(name, "grp_student") for name in "abc"],
         connection_activity=[("a", eve_of_cutoff, "C", "a.1", None)],
     )
     assert_same_rows(
-        profiles.predict_inactive_students(spark, folder).collect(), [("a", 0.5, True)]
+        sample_term.predict_inactive_students(spark, folder).collect(), [("a", 0.5, True)]
     )
     clusters = profiles.cluster_student_activity(spark, folder).select("user_name", "cluster_id")
     assert_same_rows(clusters.collect(), [("a", 1), ("b", 0), ("c", 0)])

@@ -2,11 +2,13 @@
 
 from collections import defaultdict
 from datetime import date
+from functools import partial
 
 import pytest
 
 from rollbook import plain_sql
-from rollbook.jobs import nightly
+from rollbook.functions.times import current_day
+from rollbook.jobs import ddl_ingest, nightly
 from rollbook.jobs.catch_up import import_daily_catch_up
 from rollbook.jobs.ddl_ingest import ingest_ddl_events
 from rollbook.jobs.log_import import (
@@ -18,9 +20,11 @@ from rollbook.jobs.log_import import (
 )
 from rollbook.jobs.upgrade import upgrade_activity_tables
 from rollbook.jobs.upkeep import truncate_activity
+from rollbook.reports.logs import import_progress
+from rollbook.sample_term import LAST_DAY
 from rollbook.settings import UNKNOWN_SESSION_ID
 from tests.compare import assert_matches_sql, assert_same_rows, bag
-from tests.tables import NOON, csv_record, read_rows, stored, user
+from tests.tables import NOON, add_file, csv_record, read_rows, stored, user
 
 LOADED = ("connection_activity", "ddl_activity", "rejected_connection", "quarantined_log_record")
 
@@ -74,16 +78,44 @@ def test_a_first_import_reads_only_today_unless_given_a_start(spark, warehouse):
     folder = warehouse(
         role_base=[user("ann")], log_record=[(1, "postgresql-11.20.csv", csv_record())]
     )
-    assert import_connection_log(spark, folder).count() == 0
-    assert import_connection_log(spark, folder, start_date=date(2024, 11, 1)).count() == 1
-    assert import_summary(spark, folder, start_date=date(2024, 12, 1)).count() == 0
+    load = partial(import_connection_log, spark, folder, today=LAST_DAY)
+    assert (load().count(), load(start_date=date(2024, 11, 1)).count()) == (0, 1)
+    assert import_summary(spark, folder, today=LAST_DAY, start_date=date(2024, 12, 1)).count() == 0
+    assert import_progress(spark, folder, today=LAST_DAY).collect() == [(None, None, LAST_DAY)]
+
+
+def test_today_is_the_clocks_day_unless_given(spark, warehouse):
+    today = current_day()
+    record = (1, f"postgresql-{today:%m.%d}.csv", csv_record(log_time=f"{today} 09:00:00 EST"))
+    folder = warehouse(role_base=[user("ann")], log_record=[record])
+    assert import_connection_log(spark, folder).count() == 1
+
+
+def test_a_later_ingest_reads_only_new_files_and_stores_each_firing_once(
+    spark, warehouse, output, monkeypatch
+):
+    def firing(statement_id):
+        return statement_id, "ddl_command_end", NOON, "ann", NOON, 7, "CREATE TABLE", "ann.t"
+
+    def watch(events, role_base):
+        read.append([path.rpartition("/")[2] for path in events.inputFiles()])
+        return logged_firings(events, role_base)
+
+    read, logged_firings = [], ddl_ingest.logged_firings
+    monkeypatch.setattr(ddl_ingest, "logged_firings", watch)
+    folder = warehouse(role_base=[user("ann")], ddl_trigger_event=[firing(2)])
+    assert [row.statement_id for row in ingest_ddl_events(spark, folder, output).collect()] == [2]
+    add_file(folder, "ddl_trigger_event", map(firing, (1, 1, 2)))
+    assert [row.statement_id for row in ingest_ddl_events(spark, folder, output).collect()] == [1]
+    assert ingest_ddl_events(spark, folder, output).collect() == []
+    assert read == [["part-0.parquet"], ["part-1.parquet"], []]
 
 
 @pytest.mark.parametrize(
     "job",
     [
-        import_connection_log,
-        import_log_backfill,
+        partial(import_connection_log, today=LAST_DAY),
+        partial(import_log_backfill, today=LAST_DAY),
         append_activity,
         ingest_ddl_events,
         scan_server_log,
@@ -129,11 +161,11 @@ def test_a_stopped_night_publishes_nothing_and_resumes(spark, tangle, output, mo
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(nightly, step, stop)
-        nightly.nightly_activity_refresh(spark, tangle, output)
+        nightly.nightly_activity_refresh(spark, tangle, output, today=LAST_DAY)
     assert stored(spark, output, "import_summary") and not stored(spark, output, "nightly_totals")
-    totals = nightly.nightly_activity_refresh(spark, tangle, output)
+    totals = nightly.nightly_activity_refresh(spark, tangle, output, today=LAST_DAY)
     assert_matches_sql(totals, tangle, plain_sql.statement("nightly_activity_refresh"))
-    next_night = nightly.nightly_activity_refresh(spark, tangle, output)
+    next_night = nightly.nightly_activity_refresh(spark, tangle, output, today=LAST_DAY)
     assert next_night.where("new_ddl_count + new_connection_count > 0").count() == 0
 
 

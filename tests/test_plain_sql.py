@@ -4,12 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from rollbook import catalogue, plain_sql
+from rollbook import plain_sql
 from tests.compare import assert_matches_sql
-from tests.tables import write_tables
+from tests.tables import QUERIES, write_tables
 
-ENTRY_POINTS = catalogue.entry_points()
-STATED = [name for name in ENTRY_POINTS if name in plain_sql.names()]
+STATED = [name for name in QUERIES if name in plain_sql.names()]
 DATA = ["sample", "tangle", "empty"]
 
 
@@ -24,7 +23,7 @@ def comparisons(spark, request):
     folders = {data: request.getfixturevalue(data) for data in DATA}
 
     def compare(data, name):
-        result = ENTRY_POINTS[name](spark, folders[data])
+        result = QUERIES[name](spark, folders[data])
         assert_matches_sql(result, folders[data], plain_sql.statement(name))
 
     selected = [item for item in request.session.items if item.module is request.module]

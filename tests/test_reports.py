@@ -1,11 +1,11 @@
 """The arguments and row order of reports, and their use from SQL and the command line."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
 from rollbook import catalogue, cli, sql_api
-from rollbook.reports import access, activity, catalog, engagement, sessions
+from rollbook.reports import access, activity, catalog, directory, engagement, sessions
 from rollbook.reports.fleet import audit_versions
 from tests.compare import assert_same_rows
 from tests.tables import NOON, account, log_line, minute, thing, user, write_tables
@@ -57,6 +57,20 @@ def test_a_typed_name_is_folded_and_is_no_pattern(spark, course, report, argumen
         assert set(values(report(spark, course, **{argument: typed}), column)) == {meant}
 
 
+def test_a_name_is_a_pattern_on_request(spark, course):
+    feed = activity.student_activity(spark, course, user="STU_%", pattern=True, sort=True)
+    assert values(feed, "user_name") == ["stu_1", "stu_1", "stux1", "stux1"]
+    assert values(feed, "activity_type") == ["DDL Query", "Connection"] * 2
+
+
+@pytest.mark.parametrize(
+    "report", [directory.users, directory.team_members, catalog.student_table_count]
+)
+def test_a_report_is_sorted_on_request(spark, tangle, scattered, report):
+    names = [row[0] for row in report(spark, tangle, sort=True).collect()]
+    assert len(names) > 2 and names == sorted(names)
+
+
 def test_a_caller_sees_exactly_their_own_rows(spark, course):
     for report in (activity.my_activity, activity.my_ddl_activity, activity.my_connection_activity):
         assert set(values(report(spark, course, caller="Stu_1"), "session_id")) == {"Stu_1"}
@@ -142,9 +156,12 @@ def test_the_command_line_runs_a_report(spark, course, output, monkeypatch):
     assert values(spark.read.parquet(output), "open_seconds") == [120] * 3
 
 
-def test_the_command_line_offers_every_entry_point_and_knows_the_date():
+def test_the_command_line_offers_every_entry_point():
     parser = cli.build_parser()
+    required = {"is_column_defined": ["--wanted", "t.id"], "term_rollover": ["--new-owner", "ann"]}
     for name, function in catalogue.entry_points().items():
-        assert parser.parse_args([name, "folder"]).run is function
-    assert abs(parser.parse_args(["import_summary", "folder"]).today - date.today()).days <= 1
+        options = ["--caller", "ann"] if name.startswith("my_") else required.get(name, [])
+        assert parser.parse_args([name, "folder", *options]).run is function
     assert "nightly_activity_refresh" in parser.format_help()
+    with pytest.raises(SystemExit):
+        parser.parse_args(["my_activity", "folder"])
