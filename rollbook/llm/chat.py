@@ -128,8 +128,8 @@ def _conversations(turns: DataFrame, max_turns: int) -> DataFrame:
         numbered = count_before(rows.join(too_long, "key", "left_semi"), ["key"], "row", "place")
         cut = numbered.select("key", "row", F.floor(F.col("place") / max_turns).alias("part"))
         parted = parted.join(too_long, "key", "left_anti").unionByName(cut)
-    in_order = F.sort_array(F.collect_list("row"))["said"]
-    return parted.groupBy(F.col("key.conv_id").alias("conv_id"), "part").agg(in_order.alias("turns"))
+    in_order = F.sort_array(F.collect_list("row"))["said"].alias("turns")
+    return parted.groupBy(F.col("key.conv_id").alias("conv_id"), "part").agg(in_order)
 
 
 def _map_rows(

@@ -156,7 +156,8 @@ class _Pieces:
         for length in range(1, max(self._lengths, default=0) + 1):
             stretches = stretches[:-1] * np.uint64(_PIECE_BASE) + words.hashes[length - 1 :]
             if length in self._lengths:
-                likely = np.flatnonzero(self._sieve[(stretches >> (64 - _SIEVE_BITS)).view(np.int64)])
+                slots = (stretches >> (64 - _SIEVE_BITS)).view(np.int64)
+                likely = np.flatnonzero(self._sieve[slots])
                 for start, piece in zip(likely.tolist(), stretches[likely].tolist(), strict=True):
                     for item, offset in self._uses.get(piece, ()):
                         origins[words.owners[start], item].add(start - offset)

@@ -10,12 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.llm.text import runs_of
+from rollbook.operators.joins import may_broadcast
 from rollbook.sources.scratch import materialize_measured
 
-# The session setting for the most bytes that a table may have and still be broadcast.
-BROADCAST_BYTES_SETTING = "spark.rollbook.llm.maxBroadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 2**25
-
 
 def whole_text() -> Column:
     """The column ``text``, with null as the empty text and invalid UTF-8 as U+FFFD."""
@@ -67,9 +64,8 @@ def sized_for_join(table: DataFrame, row_bytes: Column | int) -> DataFrame:
 
     A larger one is joined by a shuffle, whose hot keys adaptive execution splits.
     """
-    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
     written, seen = materialize_measured(table, size=F.sum(F.lit(row_bytes)))
-    return F.broadcast(written) if (seen["size"] or 0) <= int(limit) else written
+    return F.broadcast(written) if may_broadcast(table.sparkSession, seen["size"]) else written
 
 
 def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:

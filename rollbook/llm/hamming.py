@@ -49,7 +49,9 @@ def spanning_links(
     )
     own = F.pmod(F.xxhash64(fingerprint), F.col("slices"))
     others = F.array_remove(F.sequence(F.lit(0), F.col("slices") - 1), own)
-    shared = F.transform(others, lambda o: F.xxhash64("bucket", F.least(own, o), F.greatest(own, o)))
+    shared = F.transform(
+        others, lambda other: F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+    )
     return (
         filed.join(sized_for_join(crowded, row_bytes=32), "bucket", "left")
         .select(F.explode(F.coalesce(shared, F.array("bucket"))).alias("cell"), "fingerprint")

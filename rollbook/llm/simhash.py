@@ -76,10 +76,10 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     keyed = docs.select(document_key().alias("document"), "text")
     printed = materialize(with_fingerprints(keyed, shingle_words).drop("text"))
     precedence = F.struct(F.col("document.doc_id").isNull().alias("lacks_id"), "document")
-    prints, seen = materialize_measured(
-        printed.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("n")),
-        count=F.count("*"),
+    distinct = printed.groupBy("fingerprint").agg(
+        F.min(precedence).alias("first"), F.count("*").alias("copies")
     )
+    prints, seen = materialize_measured(distinct, count=F.count("*"))
     links = materialize(spanning_links(prints, seen["count"], max_distance).distinct())
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     placed = prints.join(components, "fingerprint", "left").withColumn(
@@ -87,7 +87,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     )
     led = (
         with_first(materialize(placed), ["component"], "first", "leader")
-        .where((F.col("n") > 1) | (F.col("leader") != F.col("first")))
+        .where((F.col("copies") > 1) | (F.col("leader") != F.col("first")))
         .select("fingerprint", "leader")
     )
     return printed.join(sized_for_join(led, row_bytes=96), "fingerprint", "left").withColumn(
