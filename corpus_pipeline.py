@@ -50,7 +50,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: each document as often as its source's weight asks, numbered as ``copy``."""
+    """The training mix: each document as often as the weights ask, numbered as ``copy``."""
     sized = docs.select(
         "doc_id", "source", mixing.word_count().alias("size"), F.struct("*").alias("given")
     )
