@@ -34,12 +34,6 @@ def unused_name() -> str:
     return f"_{uuid4().hex}"
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a freshly read table of documents if its files are too few to occupy every core."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, "doc_id") if scan.rdd.getNumPartitions() < cores else scan
-
-
 def with_text_results(
     docs: DataFrame, compute: Callable[[list[str]], Mapping], columns: str
 ) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from rollbook.llm import chat, language, likelihood, mixing, quality, search, simhash, toxicity
 from rollbook.llm.chat_template import Tokenizer
 from rollbook.llm.decontamination import with_benchmark_matches
-from rollbook.llm.frames import spread
 from rollbook.llm.line_dedup import drop_repeated_lines
+from rollbook.sources.files import size_of
 from rollbook.sources.scratch import materialize
 
 TOXICITY_THRESHOLD = 0.7
@@ -23,12 +23,23 @@ QUALITY_THRESHOLD = 0.5
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
+_SMALL_BYTES_PER_CORE = 2**24
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A small table in too few files to occupy every core is dealt out."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_cramped = len(docs.inputFiles()) < cores and (
+        size_of(spark, f"{data_dir}/documents.parquet") < cores * _SMALL_BYTES_PER_CORE
+    )
+    return docs.repartition(cores, "doc_id") if is_cramped else docs
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` puts a document in that fold; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -36,7 +47,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the lines that it shares with nine others or more, and a digest of the rest."""
-    cleaned = drop_repeated_lines(spread(read_table(spark, data_dir, "documents")))
+    cleaned = drop_repeated_lines(read_documents(spark, data_dir))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
@@ -49,7 +60,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest language of every document, by a model that never saw a quarter of them."""
-    docs = spread(read_table(spark, data_dir, "documents")).withColumn("held_out", in_fold(2, 4))
+    docs = read_documents(spark, data_dir).withColumn("held_out", in_fold(2, 4))
     model = language.fit_languages(docs.where(~F.col("held_out")))
     return language.with_language(docs, model).selectExpr(
         "doc_id", "held_out", "nearest_language AS lang_pred", "similarity AS score", "rejected"
@@ -58,14 +69,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds benchmark items, which ones, and where."""
-    docs = spread(read_table(spark, data_dir, "documents"))
+    docs = read_documents(spark, data_dir)
     matched = with_benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
     return matched.select("doc_id", "contaminated", "matches")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document and whether to keep it, learned without any label."""
-    docs = spread(read_table(spark, data_dir, "documents"))
+    docs = read_documents(spark, data_dir)
     score = F.col("quality")
     return quality.with_quality(docs, quality.fit_quality(docs)).select(
         "doc_id", score.alias("score"), (score >= QUALITY_THRESHOLD).alias("keep"), "weak_label"
@@ -91,7 +102,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, the verdict on it, and the spans that offend."""
-    docs = spread(read_table(spark, data_dir, "documents"))
+    docs = read_documents(spark, data_dir)
     score = F.col("toxicity")
     return toxicity.with_toxicity(docs, toxicity_model(spark, data_dir)).select(
         "doc_id",
@@ -104,19 +115,19 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pseudo-likelihood and perplexity of every document under a model of all of them."""
-    docs = spread(read_table(spark, data_dir, "documents"))
+    docs = read_documents(spark, data_dir)
     return likelihood.pseudo_likelihoods(docs, likelihood.fit_masked_model(docs))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hex, and the least id among its near duplicates."""
-    groups = simhash.near_duplicate_groups(spread(read_table(spark, data_dir, "documents")))
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150 % takes of each document, if sources weigh 5, 2, 1 in turn."""
-    docs = read_table(spark, data_dir, "documents")
-    sized = materialize(spread(docs).select("doc_id", "source", mixing.word_count().alias("size")))
+    docs = read_documents(spark, data_dir)
+    sized = materialize(docs.select("doc_id", "source", mixing.word_count().alias("size")))
     mixed = mixing.mix_sources(sized, mixing.cyclic_weights(sized, SOURCE_WEIGHTS))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
