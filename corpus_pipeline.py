@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm import decontamination, line_dedup, mixing, queries, simhash, toxicity
-from rollbook.llm.frames import spread
 from rollbook.sources.scratch import materialize
 
 
@@ -70,7 +69,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result as Parquet in between."""
-    docs = spread(queries.read_table(spark, sf_dir, "documents"))
+    docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
