@@ -1,6 +1,7 @@
 """Combining tables. Joins from many rows to one have a shape that lets Spark split a hot key."""
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ BROADCAST_LIMIT_SETTING = "spark.rollbook.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 2**25
 
 _MORE_PARTITIONS_THAN_ANY = 2**24
+_MAX_RANGES = 64
 
 
 def may_broadcast(spark: SparkSession, size: int | None) -> bool:
@@ -86,12 +88,22 @@ def shared_members(pairs: DataFrame, left: DataFrame, right: DataFrame, member:
 
 
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose ``column`` lies between the least and greatest value in the batch.
+    """The stored rows whose ``column`` lies in one of a few ranges that cover the batch's values.
 
     For a column that rises with time, Parquet statistics then skip nearly all of a long history
     before it is joined to the batch. A date or a session id, which begins with its start time,
-    will do. A timestamp without zone will not: Spark uses no statistics for that type.
+    will do. A timestamp without zone will not: Spark uses no statistics for that type. Dates of
+    different months, and texts that begin differently, mostly get ranges of their own, so one late
+    row does not bring in all the time between.
     """
-    value, kind = F.col(column), batch.schema[column].dataType
-    low, high = batch.agg(F.min(value).cast("string"), F.max(value).cast("string")).first()
-    return stored.where(value.between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+    value, kind = F.col(column), batch.schema[column].dataType.simpleString()
+    period = {"string": F.substring(value, 1, 3), "date": F.trunc(value, "month")}
+    group = F.pmod(F.hash(period.get(kind, F.lit(0))), _MAX_RANGES)
+    ends = batch.dropna(subset=column).groupBy(group).agg(F.min(value), F.max(value)).collect()
+    ranges = []
+    for low, high in sorted(row[1:] for row in ends):
+        if ranges and low <= ranges[-1][1]:
+            ranges[-1][1] = max(high, ranges[-1][1])
+        else:
+            ranges.append([low, high])
+    return stored.where(reduce(or_, (value.between(*span) for span in ranges), F.lit(False)))

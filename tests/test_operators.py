@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators.claims import winning_claims
-from rollbook.operators.graph import Graph, chain_ends, connected_components
+from rollbook.operators.graph import Graph, chain_ends, chain_followers, connected_components
 from rollbook.operators.intervals import ALWAYS, FOREVER, join_at, join_next, spans_of
-from rollbook.operators.joins import lookup, within_range_of
+from rollbook.operators.joins import lookup, shared_members, within_range_of
 from rollbook.operators.ordered import level_peaks, max_before
 from tests.compare import assert_same_rows, final_plan
 
@@ -164,3 +164,25 @@ def test_within_range_of(spark):
     numbers = spark.range(200)
     assert within_range_of(numbers, numbers.where("id IN (9, 100)"), "id").count() == 92
     assert within_range_of(numbers, numbers.where("false"), "id").count() == 0
+
+
+def test_one_late_value_does_not_widen_the_range(spark):
+    ids = spark.range(0x600, 0x700).selectExpr("lower(hex(id)) || '00000.1' AS session_id")
+    batch = ids.where("left(session_id, 3) IN ('601', '6fe', '6ff')")
+    assert within_range_of(ids, batch, "session_id").count() == 3
+
+
+def test_chain_followers(spark):
+    links = spark.createDataFrame([*pairwise(range(21)), (50, 18)], "node int, next int")
+    found = chain_followers(spark.createDataFrame([[0], [50], [99]], "node int"), links)
+    expected = [(0, node) for node in range(1, 21)] + [(50, 18), (50, 19), (50, 20)]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_shared_members_are_found_from_either_side(spark):
+    sets = [(name, n) for name, count in {"few": 2, "many": 9}.items() for n in range(count)]
+    members = spark.createDataFrame([*sets, ("other", 99)], "name string, member int")
+    pairs = [("few", "many"), ("many", "few"), ("many", "other"), ("few", "absent")]
+    sides = members.toDF("a", "member"), members.toDF("b", "member")
+    found = shared_members(spark.createDataFrame(pairs, "a string, b string"), *sides, "member")
+    assert_same_rows(found.collect(), [(*pair, member) for pair in pairs[:2] for member in (0, 1)])
