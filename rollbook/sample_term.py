@@ -37,6 +37,11 @@ def import_log_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_import.import_log_backfill(spark, data_dir, start_date=FIRST_DAY, today=LAST_DAY)
 
 
+def release_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log files whose rows are safely stored on the last day."""
+    return log_import.release_log_files(spark, data_dir, today=LAST_DAY)
+
+
 def nightly_activity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's totals after the last night's loads."""
     return nightly.nightly_activity_refresh(spark, data_dir, today=LAST_DAY)

@@ -78,6 +78,7 @@ SOURCE_TABLES = {
 # Tables that jobs and streams write. They are empty until then.
 DERIVED_TABLES = {
     "quarantined_log_record": "file_name string, reason string, record_text string",
+    "held_log_file": "file_name string, reason string",
     "rejected_connection": """
         session_id string, session_line_num bigint, activity_type string, user_name string,
         activity_at_utc timestamp_ntz, application_name string, status string""",

@@ -16,6 +16,7 @@ from rollbook.jobs.log_import import (
     import_connection_log,
     import_log_backfill,
     import_summary,
+    release_log_files,
     scan_server_log,
 )
 from rollbook.jobs.upgrade import upgrade_activity_tables
@@ -84,6 +85,32 @@ def test_a_first_import_reads_only_today_unless_given_a_start(spark, warehouse):
     assert import_progress(spark, folder, today=LAST_DAY).collect() == [(None, None, LAST_DAY)]
 
 
+def test_old_files_are_released_only_once_their_rows_are_stored(spark, warehouse, output, tmp_path):
+    def line(day, session_id):
+        return csv_record(log_time=f"2024-11-{day} 06:00:00 EST", session_id=session_id)
+
+    def release():
+        rows = release_log_files(spark, folder, output, log_dir=log_dir, today=LAST_DAY).collect()
+        return [row[1:] for row in sorted(rows)]
+
+    logs = {
+        "postgresql-11.17.csv": [line(17, "a.1"), line(17, "missed")],
+        "postgresql-11.18.csv": [line(18, "b.1"), "torn"],
+        "postgresql-11.19.csv": [line(21, "ahead")],
+        "postgresql-11.20.csv": [line(20, "c.1")],
+    }
+    folder = warehouse(role_base=[user("ann")], connection_activity=[("ann", NOON, "C", "a.1", "")])
+    log_dir = write_log_folder(tmp_path / "logs", logs)
+    size = (tmp_path / "logs" / "postgresql-11.17.csv").stat().st_size
+    staying = [(action, 0, 0, 0) for action in ("held", "held", "kept")]
+    assert release() == [("released", 1, 0, size), *staying]
+    assert release() == [("released", 0, 0, size), *staying]
+    sessions = stored(spark, output, "connection_activity", "session_id")
+    assert_same_rows(sessions, [["a.1"], ["missed"]])
+    assert len(stored(spark, output, "held_log_file")) == 2
+    assert len(list((tmp_path / "logs").iterdir())) == len(logs)
+
+
 def test_today_is_the_clocks_day_unless_given(spark, warehouse):
     today = current_day()
     record = (1, f"postgresql-{today:%m.%d}.csv", csv_record(log_time=f"{today} 09:00:00 EST"))
