@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.logic import ColumnOrName, as_column
 from rollbook.operators.joins import lookup, may_broadcast, union_all
-from rollbook.sources.scratch import materialize, materialize_measured
+from rollbook.sources.scratch import Succession, materialize, materialize_measured
 
 # Steps taken between two writes when the joins need no shuffle, and lanes per shuffle partition.
 _BROADCAST_STEPS, _LANES_PER_PARTITION = 8, 8
@@ -107,11 +107,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")
     )
+    states = Succession()
     while True:
         around = edges.unionByName(
             edges.select(F.col("other").alias("node"), F.col("node").alias("other"))
         )
-        around, seen = materialize_measured(
+        around, seen = states.write(
             _with_least_neighbour(around),
             unsettled=F.count_if(
                 (F.col("least") < F.col("node")) & (F.col("least") != F.col("other"))
@@ -146,6 +147,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
         F.col("next").isNotNull().cast("long").alias("steps"),
         F.col("next").isNull().alias("arrived"),
     )
+    states = Succession()
     while True:
         onward = chains.select(
             F.col("node").alias("last"), F.struct("last", "steps", "arrived").alias("onward")
@@ -156,7 +158,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
             (F.col("steps") + F.col("onward.steps")).alias("steps"),
             "onward.arrived",
         )
-        chains, seen = materialize_measured(jumped, under_way=F.count_if(~F.col("arrived")))
+        chains, seen = states.write(jumped, under_way=F.count_if(~F.col("arrived")))
         if not seen["under_way"]:
             return chains.drop("arrived")
 

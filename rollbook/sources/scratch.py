@@ -43,17 +43,45 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+class Succession:
+    """Writes the states of an iteration, and frees each as soon as the next one is written."""
+
+    def __init__(self):
+        self._latest = None
+
+    def write(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """``materialize_measured``, after which the previous state must no longer be read."""
+        previous, self._latest = self._latest, new_folder(rows.sparkSession)
+        with _within(self._latest):
+            written = materialize_measured(rows, **aggregates)
+        if previous:
+            _free(rows.sparkSession, previous)
+        return written
+
+
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[None]:
     """Free what the block writes to scratch space when it ends, as an endless stream must."""
     folder = new_folder(spark)
+    try:
+        with _within(folder):
+            yield
+    finally:
+        _free(spark, folder)
+
+
+@contextmanager
+def _within(folder: str) -> Iterator[None]:
     token = _scope.set(folder)
     try:
         yield
     finally:
         _scope.reset(token)
-        file_system, location = files.locate(spark, folder)
-        file_system.delete(location, True)
+
+
+def _free(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = files.locate(spark, own_folder)
+    file_system.delete(location, True)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -6,7 +6,7 @@ from json import dumps, loads
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -118,12 +118,14 @@ class Warehouse:
         def write(table: str) -> tuple[str, list[str]]:
             rows, kept = changes[table]
             folder = f"{self.folder}/{table}/{version:08d}-{uuid4().hex}"
-            rows.write.parquet(folder)
-            return table, [*kept, folder]
+            written = Observation()
+            rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
+            # A run that finds nothing new must not lengthen the table's list of paths.
+            return table, [*kept, folder] if written.get["rows"] else kept
 
-        written = dict(run_concurrently(self.spark, (partial(write, table) for table in changes)))
+        changed = dict(run_concurrently(self.spark, (partial(write, table) for table in changes)))
         before = self.snapshot
-        after = Snapshot(before.source_dir, before.tables | written, before.progress | progress)
+        after = Snapshot(before.source_dir, before.tables | changed, before.progress | progress)
         files.publish_text(self.spark, self._commit_file(version), dumps(asdict(after), indent=1))
         self.version, self.snapshot = version, after
 

@@ -84,7 +84,7 @@ class Stream:
         reader = self.store.spark.readStream.schema(TABLES[table])
         # Spark would otherwise pass over a file that is a week older than the newest it has seen.
         reader = reader.options(maxFilesPerTrigger=pace.max_files, maxFileAge="36500d")
-        return reader.parquet(_pattern(paths))
+        return reader.parquet(_pattern(paths or [f"{self.store.folder}/{table}/none"]))
 
     def _catch_up(self, rows: DataFrame) -> None:
         since = self.store.snapshot.progress[self.name]["since"]

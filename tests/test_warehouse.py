@@ -28,6 +28,22 @@ def test_a_job_leaves_its_input_alone_and_its_output_is_a_whole_warehouse(spark,
     assert stored(spark, output, "role_base") == [user("ann")]
 
 
+def test_appending_no_rows_adds_no_path(spark, warehouse, output):
+    store = Warehouse.for_job(spark, warehouse(role_edge=[("ann", "red")]), output)
+    before = store.snapshot.paths("role_edge")
+    store.append("role_edge", store.read("role_edge").where("member_name = 'bob'"))
+    store.commit()
+    assert store.snapshot.paths("role_edge") == before
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    states = scratch.Succession()
+    first, _ = states.write(spark.range(3).coalesce(1), count=F.count("*"))
+    (path,) = first.inputFiles()
+    second, seen = states.write(first.where("id > 0"), count=F.count("*"))
+    assert not files.exists(spark, path) and second.count() == seen["count"] == 2
+
+
 def test_a_commit_that_fails_changes_no_table(spark, warehouse):
     folder = warehouse(role_base=[user("ann")], role_edge=[("ann", "red")])
     store = Warehouse(spark, folder)
