@@ -71,7 +71,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds benchmark items, which ones, and where."""
     docs = read_documents(spark, data_dir)
     matched = with_benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
-    return matched.select("doc_id", "contaminated", "matches")
+    return matched.select("doc_id", "contaminated", F.size("matches").alias("n_matches"), "matches")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
