@@ -55,8 +55,8 @@ def pack_conversations(
 
     A tree of over ``max_tokens`` goes on in further sequences, which repeat the turns they need.
     Nothing is truncated: a single conversation may exceed ``max_tokens``, and one of over
-    ``max_turns`` rows becomes several, numbered by ``part``. Large trees and long conversations
-    are spread over tasks by range.
+    ``max_turns`` rows becomes several, numbered by ``part``, which is null for a whole one. Large
+    trees and long conversations are spread over tasks by range.
 
     A null role or text is empty. Rows are ordered by turn, null last, then by role and text, and
     a repeated row is one more turn. Rows without an id form one conversation. Other columns are
@@ -97,20 +97,25 @@ def conversation_digests(decoded: DataFrame) -> DataFrame:
     """Sum up what ``read_back`` found for each conversation, to compare it with the source.
 
     ``turns_sha256`` digests the role and the text of each turn, each followed by a line feed, and
-    ``loss_sha256`` the text under the loss mask. Lengths count code points. The parts of a long
-    conversation stream through the digests one at a time.
+    ``loss_sha256`` the text under the loss mask. Lengths count code points. Only the parts of
+    long conversations are shuffled, to stream through the digests one at a time.
     """
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    parts = decoded.select(
-        "conv_id",
-        "part",
-        "loss_text",
-        F.array_join(lines, "").alias("transcript"),
-        F.size("turns").alias("n_turns"),
-        F.length("formatted").alias("formatted_chars"),
+    transcript, is_whole = F.array_join(lines, ""), F.col("part").isNull()
+    digested = materialize(
+        decoded.select(
+            "conv_id",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(transcript, 256).alias("turns_sha256"),
+            F.length("loss_text").cast("long").alias("loss_chars"),
+            F.sha2("loss_text", 256).alias("loss_sha256"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
+            "part",
+            F.when(~is_whole, F.array(transcript, "loss_text")).alias("texts"),
+        )
     )
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return _map_rows(in_order, _digest, _DIGESTS)
+    parts = digested.where(~is_whole).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return digested.where(is_whole).drop("part", "texts").union(_map_rows(parts, _digest, _DIGESTS))
 
 
 def _conversations(turns: DataFrame, max_turns: int) -> DataFrame:
@@ -123,7 +128,7 @@ def _conversations(turns: DataFrame, max_turns: int) -> DataFrame:
     )
     too_long = rows.groupBy("key").count().where(F.col("count") > max_turns)
     too_long = sized_for_join(too_long, row_bytes=64)
-    parted = rows.withColumn("part", F.lit(0).cast("long"))
+    parted = rows.withColumn("part", F.lit(None).cast("long"))
     if not too_long.isEmpty():
         numbered = count_before(rows.join(too_long, "key", "left_semi"), ["key"], "row", "place")
         cut = numbered.select("key", "row", F.floor(F.col("place") / max_turns).alias("part"))
@@ -175,7 +180,7 @@ class _Tree:
         same = [a == b for a, b in zip(turns, self._last_turns, strict=False)]
         return [*same, False].index(False)
 
-    def add(self, conv_id: int, part: int, turns: list[tuple[str, str]], fresh: list) -> None:
+    def add(self, conv_id: int, part: int | None, turns: list, fresh: list) -> None:
         """Add a conversation, given the encoded form of its turns after the shared ones."""
         self._last_turns, self._trail = turns, self._trail[: len(turns) - len(fresh)]
         for tokens, mask in fresh:
@@ -238,12 +243,10 @@ def _unpack(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for conv_id, parts in groupby(_rows(batches), itemgetter("conv_id")):
-        turns, loss = sha256(), sha256()
-        row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+        digests = {"turns_sha256": sha256(), "loss_sha256": sha256()}
+        sums = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
         for part in parts:
-            turns.update(part["transcript"].encode())
-            loss.update(part["loss_text"].encode())
-            row["n_turns"] += part["n_turns"]
-            row["loss_chars"] += len(part["loss_text"])
-            row["formatted_chars"] += part["formatted_chars"]
-        yield row | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+            for digest, text in zip(digests.values(), part["texts"], strict=True):
+                digest.update(text.encode())
+            sums = {name: total + part[name] for name, total in sums.items()}
+        yield {"conv_id": conv_id, **sums, **{n: d.hexdigest() for n, d in digests.items()}}
