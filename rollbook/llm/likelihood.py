@@ -24,9 +24,9 @@ _UNSEEN_COUNT = 0.5
 _ENDING_LENGTH, _ENDING_BITS = 3, 16
 # Weights and logarithms are added up as integers of this unit, whose sum has no rounding order.
 _UNIT = 2.0**-20
-# The eighths of the corpus that each round of training reads. After the short first round all
+# The eighths of the corpus that each phase of training reads. After the short first phase all
 # tasks start from the same features, without which their weights would not average well.
-_ROUNDS = ((0, 0), (1, 7))
+_PHASES = ((0, 0), (1, 7))
 
 
 @dataclass
@@ -69,7 +69,7 @@ def fit_masked_model(
     """Count every word of every ``text``, and train the network on all of them ``epochs`` times.
 
     Each task trains a copy of the network on its documents, and Spark averages the copies after
-    every round (McDonald et al., 2010). There are ``16 ** token_digits`` tokens. The counts of the
+    every phase (McDonald et al., 2010). There are ``16 ** token_digits`` tokens. The counts of the
     ``listed_words`` commonest words go to the tasks and the rest stay a table; as long as these
     are no fewer than the tokens, this changes no score. Without words all tokens are alike.
     """
@@ -78,7 +78,7 @@ def fit_masked_model(
     word_counts = materialize(counted.groupBy("key").agg(F.sum("count").alias("count")))
     vocabulary = _vocabulary(word_counts, BRANCHES**token_digits, listed_words)
     weights = WindowNetwork(vocabulary.token_counts).weights
-    for first, last in _ROUNDS * epochs:
+    for first, last in _PHASES * epochs:
         share = texts.where(F.pmod(F.xxhash64("text"), 8).between(first, last))
         train = partial(_train, vocabulary=vocabulary, weights=weights)
         moved = F.sum(F.col("change").cast("decimal(18,0)") * F.col("words")) / F.sum("words")
@@ -170,14 +170,23 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _vocabulary(word_counts: DataFrame, size: int, listed_words: int) -> Vocabulary:
-    commonest = word_counts.orderBy(F.desc("count"), "key").limit(listed_words).toArrow()
-    ending = F.pmod("key", size // 4).alias("key")
-    by_ending = word_counts.groupBy(ending).agg(F.sum("count").alias("count")).toArrow()
+    ending, magnitude = F.pmod("key", size // 4), F.length(F.bin("count")) - 1
+    census = (
+        word_counts.groupBy(ending.alias("key"), magnitude.alias("magnitude"))
+        .agg(F.sum("count").alias("count"), F.count("*").alias("words"))
+        .toArrow()
+    )
+    # Words too rare to be listed are filtered out first, or the top-k merge would see them all.
+    reaching = np.cumsum(np.bincount(census["magnitude"], census["words"])[::-1])
+    least = 2 ** max(int((reaching >= listed_words).sum()) - 1, 0)
+    ranked = word_counts.where(F.col("count") >= least).orderBy(F.desc("count"), "key")
+    commonest = ranked.limit(listed_words).toArrow()
     # The list ends with a word that never occurs, so that it is never empty.
     keys = np.append(commonest["key"].to_numpy(), np.iinfo(np.int64).max)
     counts = np.append(commonest["count"].to_numpy(), 0).astype(np.float64)
     tokens, token_counts = _shared_tokens(keys, size), np.full(size, _UNSEEN_COUNT)
-    token_counts[_shared_tokens(by_ending["key"].to_numpy(), size)] += by_ending["count"].to_numpy()
+    shared = _shared_tokens(census["key"].to_numpy(), size)
+    token_counts += np.bincount(shared, census["count"], size)
     own = np.arange(min(len(commonest), size - size // 4))
     np.subtract.at(token_counts, tokens[own], counts[own])
     tokens[own], token_counts[own] = own, counts[own]
