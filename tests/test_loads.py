@@ -42,7 +42,7 @@ def test_a_folder_of_daily_files_imports_like_the_shipped_records(spark, sample,
     for row in sorted(read_rows(sample, "log_record"), key=lambda row: row["record_id"]):
         by_file[row["file_name"]].append(row["record_text"])
     log_dir = write_log_folder(tmp_path / "server logs", by_file)
-    table = import_connection_log(spark, sample, log_dir=log_dir)
+    table = import_connection_log(spark, sample, log_dir=log_dir, today=LAST_DAY)
     assert_matches_sql(table, sample, plain_sql.statement("import_connection_log"))
 
 
