@@ -1,8 +1,8 @@
 """Operators that prepare text corpora for training language models.
 
 Each operator takes DataFrames and returns one; ``rollbook.llm.queries`` applies them to a folder
-of tables. Columns that an operator does not read pass through it untouched, except that a column
-named like one of its results is replaced by that result.
+of tables. Where an operator adds columns to its input, all others pass through untouched, except
+that a column named like one of its results is replaced by that result.
 """
 
 import sys
