@@ -1,12 +1,11 @@
 """Every query that plain SQL can state returns the same columns, types and rows as that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from rollbook import plain_sql
 from tests.compare import assert_matches_sql
 from tests.tables import QUERIES, write_tables
+from tests.together import started_together
 
 STATED = [name for name in QUERIES if name in plain_sql.names()]
 DATA = ["sample", "tangle", "empty"]
@@ -19,17 +18,13 @@ def empty(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
-    """Runs the selected cases a few at a time, since one small query leaves most cores idle."""
     folders = {data: request.getfixturevalue(data) for data in DATA}
 
     def compare(data, name):
         result = QUERIES[name](spark, folders[data])
         assert_matches_sql(result, folders[data], plain_sql.statement(name))
 
-    selected = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from started_together(request, compare)
 
 
 @pytest.mark.parametrize("name", STATED)
