@@ -11,7 +11,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The first segment of a shard is scored in full to get a threshold; later ones are ever larger.
@@ -39,28 +39,32 @@ def top_k(
     k: int = 10,
     skip_own_id: bool = True,
     shard_postings: int = 2**21,
+    block_queries: int = 2**16,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Candidates are dealt by hash into shards of about ``shard_postings`` weights, which bounds a
-    task's memory and spreads copies of one vector evenly. Each task indexes its shard and streams
-    the queries past it; the shards' best are then merged.
+    Candidates are dealt by hash into shards of about ``shard_postings`` weights, which spreads
+    copies of one vector evenly, and queries into blocks of about ``block_queries``. Each task
+    indexes one shard and streams one block past it, so neither its memory nor the work lost with
+    it grows with the tables. The shards' best are then merged.
 
     Ties go to the smaller ``vec_id``. Vectors that share no term, empty ones included, score 0 and
     still compete. Rows with a null id, terms or weights take no part. A repeated candidate is
     listed as often as it occurs, while a repeated query asks once. Without queries or candidates
     the result is empty. Other columns are ignored. Scores that could pass 2 ** 62 are an error.
     """
-    queries, candidates = _vectors(queries).distinct(), _vectors(candidates)
+    queries, candidates = _vectors(queries), _vectors(candidates)
     postings = candidates.agg(F.sum(F.size("terms") + 1)).first()[0] or 1
     cores = candidates.sparkSession.sparkContext.defaultParallelism
     shards = max(ceil(postings / shard_postings), min(cores, ceil(postings / _MIN_SHARD_POSTINGS)))
-    dealt = candidates.withColumns({"shard": F.pmod("row_hash", shards), "asks": F.lit(False)})
-    sent = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    blocks = ceil(queries.count() / block_queries) or 1
+    indexed = candidates.select("*", F.lit(False).alias("asks"), _one_of(shards).alias("shard"))
+    asking = queries.distinct().select("*", F.lit(True).alias("asks"), _all(shards).alias("shard"))
     best_first = Window.partitionBy("query_id", "row_hash").orderBy(F.desc("score"), "vec_id")
     return (
-        dealt.unionByName(sent.withColumn("asks", F.lit(True)))
-        .repartitionById(shards, F.col("shard").cast("int"))
+        indexed.withColumn("block", _all(blocks))
+        .unionByName(asking.withColumn("block", _one_of(blocks)))
+        .repartitionById(shards * blocks, F.col("shard") * blocks + F.col("block"))
         .sortWithinPartitions("asks", "vec_id")
         .mapInArrow(
             partial(_search_shard, k=k, skip_own_id=skip_own_id),
@@ -78,6 +82,14 @@ def _vectors(rows: DataFrame) -> DataFrame:
     return typed.dropna().withColumn("row_hash", F.xxhash64(*types))
 
 
+def _one_of(parts: int) -> Column:
+    return F.pmod("row_hash", parts).cast("int")
+
+
+def _all(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+
 class Segment:
     """The posting lists of some candidates, with the least and greatest weight of each list."""
 
@@ -131,7 +143,7 @@ class Segment:
 def _search_shard(
     batches: Iterator[pa.RecordBatch], k: int, skip_own_id: bool
 ) -> Iterator[pa.RecordBatch]:
-    """The batches hold one shard's candidates by rising id, followed by all queries."""
+    """The batches hold one shard's candidates by rising id, followed by one block of queries."""
     candidates, segments = [], None
     for batch in batches:
         queries = batch.filter(batch["asks"])

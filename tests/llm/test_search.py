@@ -49,6 +49,16 @@ def test_pruning_loses_nothing(spark, as_if_large, terms, held, least, most, sha
     assert_same_rows(found.collect(), brute_force(queries, vectors, 7))
 
 
+@pytest.mark.parametrize("block_queries", [1, 4])
+def test_every_block_of_queries_meets_every_shard_once(spark, block_queries):
+    rng = random.Random(block_queries)
+    vectors = [(key, {term: rng.randint(-9, 9) for term in range(4)}) for key in range(120)]
+    queries = vectors[:10]
+    sizes = {"shard_postings": 200, "block_queries": block_queries}
+    found = top_k(frame(spark, queries), frame(spark, vectors), 5, **sizes)
+    assert_same_rows(found.collect(), brute_force(queries, vectors, 5))
+
+
 def test_odd_rows(spark):
     unusable = [None, [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(0, [1.0, -0.0001]), *[(1, [0.5, 1.0])] * 2, (2, []), (3, [-1.0]), (None, [9.0, 9.0])]
