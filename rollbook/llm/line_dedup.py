@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.bloom import suspected_repeats
 from rollbook.llm.frames import attach, document_key, sized_for_join, unused_name, with_text_results
-from rollbook.sources.scratch import materialize_measured
+from rollbook.sources.scratch import materialize, materialize_measured
 
 _DIGEST_BYTES = 32
 
@@ -35,7 +35,7 @@ def drop_repeated_lines(
     if min_documents < 2:
         raise ValueError("a line repeats only if it is in at least two documents")
     lines, seen = materialize_measured(_keyed_lines(docs, min_key_length), count=F.count("*"))
-    suspects = suspected_repeats(lines, "key", seen["count"])
+    suspects = materialize(suspected_repeats(lines, "key", seen["count"]))
     repeated = (
         suspects.groupBy("key")
         .agg(F.count("*").alias("documents"), F.min("document").alias("first"))
