@@ -41,15 +41,22 @@ def with_text_results(
 
     Only the text goes to Python, and nothing is shuffled.
     """
+    return with_run_results(docs, whole_text(), compute, columns)
+
+
+def with_run_results(
+    rows: DataFrame, values: Column, compute: Callable[[list], Mapping], columns: str
+) -> DataFrame:
+    """``with_text_results`` for any column of strings or bytes."""
     schema, result = arrow_schema(columns), unused_name()
 
     @F.arrow_udf(StructType.fromDDL(columns))
-    def text_results(texts: pa.Array) -> pa.Array:
-        parts = [pa.RecordBatch.from_pydict(compute(run), schema) for run in runs_of(texts)]
+    def run_results(batch: pa.Array) -> pa.Array:
+        parts = [pa.RecordBatch.from_pydict(compute(run), schema) for run in runs_of(batch)]
         return pa.concat_batches(parts).to_struct_array()
 
     # Spark pushes no filter through a generator, so filtering on a result never computes it twice.
-    computed = docs.select("*", F.explode(F.array(text_results(whole_text()))).alias(result))
+    computed = rows.select("*", F.explode(F.array(run_results(values))).alias(result))
     return computed.drop(*schema.names).select("*", f"{result}.*").drop(result)
 
 

@@ -3,11 +3,14 @@
 A window network predicts every word from the words on both sides of it. Each common word is a
 token of its own. All other words share tokens by their endings, and get their part of the token's
 probability by their exact count in the corpus, so the vocabulary has no limit.
+
+Texts are turned into tokens once and written. Training and scoring read only that small table.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.logic import or_zero
-from rollbook.llm.frames import document_key, sized_for_join, whole_text, with_text_results
+from rollbook.llm.frames import (
+    document_key,
+    sized_for_join,
+    whole_text,
+    with_run_results,
+    with_text_results,
+)
 from rollbook.llm.text import Texts, Words, runs_of
 from rollbook.llm.window_network import BRANCHES, RADIUS, WindowNetwork
 from rollbook.sources.scratch import materialize
 
+_ENCODED = "n_words long, tokens binary, log_shares double, rare_words array<long>"
 _UNSEEN_COUNT = 0.5
 _ENDING_LENGTH, _ENDING_BITS = 3, 16
 # Weights and logarithms are added up as integers of this unit, whose sum has no rounding order.
@@ -41,46 +51,55 @@ class Vocabulary:
     counts: np.ndarray
     token_counts: np.ndarray
 
-    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The padded tokens, each word's place among them, and its count if it is listed, or 0."""
-        keys, padding = _keys(words), len(self.token_counts)
+    def encode(self, texts: list[str]) -> dict[str, list | np.ndarray | pa.Array]:
+        """Each text's packed ``tokens``, and the summed logs of its words' shares of their tokens.
+
+        Words beyond the listed ones count as unseen here, and are named in ``rare_words``.
+        """
+        words, size = Words(Texts(texts)), len(self.token_counts)
+        keys = _keys(words)
         order = np.argsort(keys)
         at = np.empty_like(order)
         at[order] = self.keys[:-1].searchsorted(keys[order])
-        is_listed = self.keys[at] == keys
-        places = np.arange(len(keys)) + RADIUS * (words.owners + 1)
-        tokens = np.full(len(keys) + RADIUS * (words.texts.count + 1), padding)
-        tokens[places] = np.where(is_listed, self.tokens[at], _shared_tokens(keys, padding))
-        return tokens, places, self.counts[at] * is_listed
+        tokens, counts = self.tokens.take(at), self.counts.take(at)
+        rare = np.flatnonzero(self.keys.take(at) != keys)
+        tokens[rare], counts[rare] = _shared_tokens(keys[rare], size), _UNSEEN_COUNT
+        packed = tokens.astype(np.min_scalar_type(size))
+        return {
+            "n_words": words.counts,
+            "tokens": [packed[start:end].tobytes() for start, end in pairwise(words.bounds)],
+            "log_shares": words.sum_of(np.log(counts / self.token_counts.take(tokens))),
+            "rare_words": pa.ListArray.from_arrays(rare.searchsorted(words.bounds), keys[rare]),
+        }
 
 
 @dataclass
 class MaskedModel:
-    """The network's ``weights``, its vocabulary, and the table of the counts of all words."""
+    """The network's ``weights``, its vocabulary, all words' counts, and the encoded ``corpus``."""
 
     weights: np.ndarray
     vocabulary: Vocabulary
     word_counts: DataFrame
+    corpus: DataFrame
 
 
 def fit_masked_model(
     docs: DataFrame, epochs: int = 1, token_digits: int = 3, listed_words: int = 2**18
 ) -> MaskedModel:
-    """Count every word of every ``text``, and train the network on all of them ``epochs`` times.
+    """Count all words of the documents (``doc_id``, ``text``), and train on them ``epochs`` times.
 
     Each task trains a copy of the network on its documents, and Spark averages the copies after
     every phase (McDonald et al., 2010). There are ``16 ** token_digits`` tokens. The counts of the
     ``listed_words`` commonest words go to the tasks and the rest stay a table; as long as these
     are no fewer than the tokens, this changes no score. Without words all tokens are alike.
     """
-    texts = docs.select(whole_text())
-    counted = texts.mapInArrow(_count_words, "key long, count long")
+    counted = docs.select(whole_text()).mapInArrow(_count_words, "key long, count long")
     word_counts = materialize(counted.groupBy("key").agg(F.sum("count").alias("count")))
     vocabulary = _vocabulary(word_counts, BRANCHES**token_digits, listed_words)
-    weights = WindowNetwork(vocabulary.token_counts).weights
+    corpus, weights = _encoded(docs, vocabulary), WindowNetwork(vocabulary.token_counts).weights
     for first, last in _PHASES * epochs:
-        share = texts.where(F.pmod(F.xxhash64("text"), 8).between(first, last))
-        train = partial(_train, vocabulary=vocabulary, weights=weights)
+        share = corpus.where(F.pmod("document.text_hash", 8).between(first, last)).select("tokens")
+        train = partial(_train, token_counts=vocabulary.token_counts, weights=weights)
         moved = F.sum(F.col("change").cast("decimal(18,0)") * F.col("words")) / F.sum("words")
         means = (
             share.mapInArrow(train, "place long, change long, words long")
@@ -89,7 +108,7 @@ def fit_masked_model(
             .toArrow()
         )
         weights[means["place"].to_numpy()] += _UNIT * means["change"].to_numpy()
-    return MaskedModel(weights, vocabulary, word_counts)
+    return MaskedModel(weights, vocabulary, word_counts, corpus)
 
 
 def pseudo_likelihoods(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -102,24 +121,34 @@ def pseudo_likelihoods(docs: DataFrame, model: MaskedModel) -> DataFrame:
     A null or wordless text has 0 words, log-likelihood 0 and a null perplexity. Ids may be null;
     repeated rows come back repeated. Other columns are ignored, and no rows give no rows.
     """
-    scored = materialize(
-        with_text_results(
-            docs.select(document_key().alias("document"), "text"),
-            _Scorer(model.vocabulary, model.weights),
-            "n_words long, log_likelihood double, rare_words array<long>",
-        ).drop("text")
+    return _scores(_encoded(docs, model.vocabulary), model)
+
+
+def corpus_likelihoods(model: MaskedModel) -> DataFrame:
+    """``pseudo_likelihoods`` of the model's own documents, without reading their texts again."""
+    return _scores(model.corpus, model)
+
+
+def _encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    keyed = docs.select(document_key().alias("document"), "text")
+    return materialize(with_text_results(keyed, vocabulary.encode, _ENCODED).drop("text"))
+
+
+def _scores(encoded: DataFrame, model: MaskedModel) -> DataFrame:
+    score = partial(_score, network=WindowNetwork(model.vocabulary.token_counts, model.weights))
+    scored = with_run_results(encoded, F.col("tokens"), score, "log_tokens double").selectExpr(
+        "document", "n_words", "log_tokens + log_shares AS log_likelihood"
     )
-    # The tasks took every rare word for unseen. Those that were seen gain by their count.
+    # Encoding took every rare word for unseen. Those that were seen gain by their count.
     gain = F.round(F.log(F.col("count") / _UNSEEN_COUNT) / _UNIT).cast("long").alias("gain")
     gains = (
-        scored.select("document", F.explode("rare_words").alias("key"))
+        encoded.select("document", F.explode("rare_words").alias("key"))
         .join(sized_for_join(model.word_counts.select("key", gain), row_bytes=64), "key")
         .drop("key")
     )
     gained = _UNIT * or_zero(F.sum("gain")) / F.count("n_words")
     return (
-        scored.drop("rare_words")
-        .unionByName(gains, allowMissingColumns=True)
+        scored.unionByName(gains, allowMissingColumns=True)
         .groupBy("document")
         .agg(
             F.count("n_words").alias("rows"),
@@ -132,25 +161,16 @@ def pseudo_likelihoods(docs: DataFrame, model: MaskedModel) -> DataFrame:
     )
 
 
-class _Scorer:
-    """Scores texts as if no word beyond the listed ones had been seen, and names those words."""
+def _score(packed: list[bytes], network: WindowNetwork) -> dict[str, np.ndarray]:
+    tokens = _unpacked(packed, network.padding)
+    gaps = np.flatnonzero(tokens == network.padding)[::RADIUS]
+    return {"log_tokens": np.add.reduceat(network.log_probabilities(tokens), gaps, dtype=float)}
 
-    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray):
-        self._vocabulary = vocabulary
-        self._network = WindowNetwork(vocabulary.token_counts, weights)
 
-    def __call__(self, texts: list[str]) -> dict[str, np.ndarray | pa.Array]:
-        words = Words(Texts(texts))
-        tokens, places, counts = self._vocabulary.encode(words)
-        shares = counts.clip(min=_UNSEEN_COUNT) / self._vocabulary.token_counts[tokens[places]]
-        by_word = self._network.log_probabilities(tokens)[places] + np.log(shares)
-        rare = np.flatnonzero(counts == 0)
-        rare_words = pa.ListArray.from_arrays(rare.searchsorted(words.bounds), _keys(words)[rare])
-        return {
-            "n_words": words.counts,
-            "log_likelihood": words.sum_of(by_word),
-            "rare_words": rare_words,
-        }
+def _unpacked(packed: list[bytes], padding: int) -> np.ndarray:
+    """The tokens of several texts, each after a gap that no window sees across."""
+    gap = np.full(RADIUS, padding, np.min_scalar_type(padding))
+    return np.frombuffer(gap.tobytes().join([b"", *packed]), gap.dtype)
 
 
 def _keys(words: Words) -> np.ndarray:
@@ -195,15 +215,15 @@ def _vocabulary(word_counts: DataFrame, size: int, listed_words: int) -> Vocabul
 
 
 def _train(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, weights: np.ndarray
+    batches: Iterator[pa.RecordBatch], token_counts: np.ndarray, weights: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """How training on the batches changes each weight, and on how many words that rests."""
-    network, seen = WindowNetwork(vocabulary.token_counts, weights), 0
+    network, seen = WindowNetwork(token_counts, weights), 0
     for batch in batches:
-        for run in runs_of(batch["text"]):
-            tokens, places, _ = vocabulary.encode(Words(Texts(run)))
+        for run in runs_of(batch["tokens"]):
+            tokens = _unpacked(run, network.padding)
             network.learn(tokens)
-            seen += len(places)
+            seen += len(tokens) - RADIUS * len(run)
     if seen:
         change = np.rint((network.weights - weights) / _UNIT).astype(np.int64)
         columns = [np.arange(len(change)), change, np.full(len(change), seen)]

@@ -115,8 +115,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pseudo-likelihood and perplexity of every document under a model of all of them."""
-    docs = read_documents(spark, data_dir)
-    return likelihood.pseudo_likelihoods(docs, likelihood.fit_masked_model(docs))
+    model = likelihood.fit_masked_model(read_documents(spark, data_dir))
+    return likelihood.corpus_likelihoods(model)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """A small neural network that predicts a masked token from the tokens on both sides of it."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from rollbook.llm.descent import Adam
@@ -9,7 +11,8 @@ BRANCHES = 16
 
 _CONTEXT = [offset for offset in range(2 * RADIUS + 1) if offset != RADIUS]
 _EMBEDDING, _HIDDEN = 16, 32
-_BLOCK = 2048
+# A block is one step of descent. It is multiplied in tiles that BLAS need not copy first.
+_BLOCK, _TILE = 2048, 128
 _DENSE_RATE, _EMBEDDING_RATE = 0.005, 0.2
 
 
@@ -23,11 +26,11 @@ class WindowNetwork:
     """
 
     def __init__(self, counts: np.ndarray, weights: np.ndarray | None = None):
-        self._padding = len(counts)
+        self.padding = len(counts)
         self._digits, self._priors = _digit_priors(counts)
-        outputs = len(self._priors)
-        shapes = [(self._padding + 1, _EMBEDDING), (_HIDDEN, len(_CONTEXT) * _EMBEDDING)]
-        shapes += [(_HIDDEN, 1), (outputs, _HIDDEN)]
+        outputs = self._priors.shape[1]
+        shapes = [(self.padding + 1, _EMBEDDING), (_HIDDEN, len(_CONTEXT) * _EMBEDDING)]
+        shapes += [(1, _HIDDEN), (outputs, _HIDDEN)]
         ends = np.cumsum([rows * columns for rows, columns in shapes])
         if weights is None:
             weights = np.random.default_rng(0).normal(0, 0.2, ends[-1])
@@ -35,65 +38,78 @@ class WindowNetwork:
         self.weights = weights.astype(np.float32)
         layers = map(np.reshape, np.split(self.weights, ends[:-1]), shapes)
         self._embeddings, self._to_hidden, self._bias, self._to_digits = layers
+        self._cells = np.arange(ends[0]).reshape(self._embeddings.shape)
         self._descent = Adam(self.weights[ends[0] :], _DENSE_RATE)
 
     def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
         """The log-probability of each token given its neighbours; 0 for padding."""
-        found = np.zeros(len(tokens), np.float32)
-        for start in range(0, len(tokens) - 2 * RADIUS, _BLOCK):
-            *_, odds, actual = self._forward(tokens[start : start + _BLOCK + 2 * RADIUS])
-            by_digit = np.log(odds.take(actual) / odds.sum(axis=1))
-            found[start + RADIUS :][: odds.shape[-1]] = by_digit.sum(axis=0)
-        return found * (tokens != self._padding)
+        found = [np.zeros(0, np.float32)]
+        for block in self._blocks(tokens):
+            *_, odds, actual = self._forward(block)
+            by_digit = np.log(odds.take(actual) / _row_sums(odds))
+            found.append(_row_sums(by_digit.reshape(-1, self._digits.shape[1])))
+        return np.concatenate(found)[: len(tokens)] * (tokens != self.padding)
 
     def learn(self, tokens: np.ndarray) -> None:
         """Take one step of gradient descent for each block of the tokens."""
-        for start in range(0, len(tokens) - 2 * RADIUS, _BLOCK):
-            self._step(tokens[start : start + _BLOCK + 2 * RADIUS])
+        for block in self._blocks(tokens):
+            self._step(block)
+
+    def _blocks(self, tokens: np.ndarray) -> Iterator[np.ndarray]:
+        """The tokens to predict, a block at a time with its context, padded to whole tiles."""
+        margins = RADIUS, RADIUS + -len(tokens) % _TILE
+        padded = np.pad(tokens.astype(np.intp), margins, constant_values=self.padding)
+        for start in range(0, len(tokens), _BLOCK):
+            yield padded[start : start + _BLOCK + 2 * RADIUS]
 
     def _forward(self, block: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Inputs, hidden values, odds by (digit, value, token), and the actual values' places."""
-        masked = block[RADIUS:-RADIUS]
-        count = len(masked)
-        neighbours = np.column_stack([block[offset : offset + count] for offset in _CONTEXT])
-        inputs = self._embeddings.take(neighbours, axis=0).reshape(count, -1)
-        hidden = self._to_hidden @ inputs.T
+        """Tiles of inputs and hidden values, odds per token and digit, and the actual places."""
+        masked = block[RADIUS:-RADIUS].reshape(-1, _TILE)
+        neighbours = np.column_stack([block[offset:][: masked.size] for offset in _CONTEXT])
+        inputs = self._embeddings.take(neighbours, axis=0).reshape(*masked.shape, -1)
+        hidden = inputs @ self._to_hidden.T.copy()
         hidden += self._bias
         hidden.clip(0, np.inf, out=hidden)
-        odds = self._to_digits @ hidden
+        odds = hidden @ self._to_digits.T.copy()
         np.exp(odds.clip(-20, 20, out=odds), out=odds)
-        odds *= self._priors.take(masked, axis=1, mode="clip")
-        actual = self._digits.take(masked, axis=1, mode="clip") * count + np.arange(count)
-        return inputs, hidden, odds.reshape(-1, BRANCHES, count), actual
+        odds *= self._priors.take(masked, axis=0, mode="clip")
+        digits = self._digits.take(masked, axis=0, mode="clip")
+        actual = np.arange(0, odds.size, BRANCHES) + digits.ravel()
+        return inputs, hidden, odds.reshape(-1, BRANCHES), actual
 
     def _step(self, block: np.ndarray) -> None:
         inputs, hidden, errors, actual = self._forward(block)
-        is_token = (block[RADIUS:-RADIUS] != self._padding).astype(np.float32)
-        errors *= is_token / errors.sum(axis=1, keepdims=True)
+        masked = block[RADIUS:-RADIUS]
+        is_token = (masked != self.padding).astype(np.float32).repeat(self._digits.shape[1])
+        errors *= (is_token / _row_sums(errors))[:, None]
         errors.ravel()[actual] -= is_token
-        errors = errors.reshape(-1, len(inputs))
-        by_hidden = self._to_digits.T @ errors
+        errors = errors.reshape(len(hidden), _TILE, -1)
+        by_hidden = errors @ self._to_digits
         by_hidden *= hidden > 0
         by_place = np.zeros((len(block), _EMBEDDING), np.float32)
         for offset, layer in zip(_CONTEXT, np.hsplit(self._to_hidden, len(_CONTEXT)), strict=True):
-            by_place[offset : offset + len(inputs)] += by_hidden.T @ layer
+            by_place[offset:][: len(masked)] += (by_hidden @ layer).reshape(len(masked), -1)
         # A token that fills much of the block would otherwise take a huge step.
         by_place *= (-_EMBEDDING_RATE / np.sqrt(np.bincount(block)[block], dtype="f"))[:, None]
-        cells = block[:, None] * _EMBEDDING + np.arange(_EMBEDDING)
-        np.add.at(self.weights, cells.ravel(), by_place.ravel())
-        by_layer = by_hidden @ inputs, by_hidden.sum(axis=1), errors @ hidden.T
-        self._descent.step(np.concatenate(by_layer, axis=None))
+        np.add.at(self.weights, self._cells.take(block, axis=0).ravel(), by_place.ravel())
+        by_layer = by_hidden.mT @ inputs, _row_sums(by_hidden.mT), errors.mT @ hidden
+        self._descent.step(np.concatenate([tiles.sum(axis=0) for tiles in by_layer], axis=None))
+
+
+def _row_sums(rows: np.ndarray) -> np.ndarray:
+    """Sums along the last axis. On short rows a product is many times faster than ``sum``."""
+    return rows @ np.ones(rows.shape[-1], rows.dtype)
 
 
 def _digit_priors(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per token, the output row of each of its digits, and every row's share by the counts.
+    """A row per token of its digits, and one of the share that the counts give to every output.
 
-    A row stands for one value of one digit; its share is taken given the token's lower digits.
+    An output stands for one value of one digit; its share is taken given the token's lower digits.
     """
     tokens, digits, priors, nodes = np.arange(len(counts)), [], [], 1
     while nodes < len(counts):
         below = counts.reshape(-1, BRANCHES, nodes).sum(axis=0)
-        digits.append(len(digits) * BRANCHES + tokens // nodes % BRANCHES)
-        priors.append((below / below.sum(axis=0))[:, tokens % nodes])
+        digits.append(tokens // nodes % BRANCHES)
+        priors.append((below / below.sum(axis=0)).T[tokens % nodes])
         nodes *= BRANCHES
-    return np.stack(digits), np.ascontiguousarray(np.vstack(priors), np.float32)
+    return np.column_stack(digits), np.ascontiguousarray(np.hstack(priors), np.float32)

@@ -7,7 +7,7 @@ from math import exp, log
 import numpy as np
 import pytest
 
-from rollbook.llm.likelihood import fit_masked_model, pseudo_likelihoods
+from rollbook.llm.likelihood import corpus_likelihoods, fit_masked_model, pseudo_likelihoods
 from rollbook.llm.queries import document_likelihoods, read_table
 from rollbook.llm.window_network import RADIUS, WindowNetwork
 from tests.compare import assert_same_rows
@@ -28,6 +28,17 @@ def test_the_network_gives_a_distribution_that_ignores_the_masked_token():
     assert sum(chances) == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("length", [0, 1, 127, 128, 129, 2048, 2049])
+def test_a_token_scores_by_its_window_alone_wherever_a_block_ends(length):
+    rng, counts = np.random.default_rng(2), np.arange(1.0, 257)
+    network = WindowNetwork(counts, rng.normal(0, 0.3, len(WindowNetwork(counts).weights)))
+    tokens = rng.integers(0, 257, length)
+    padded = np.pad(tokens, RADIUS, constant_values=network.padding)
+    windows = (padded[place : place + 2 * RADIUS + 1] for place in range(length))
+    expected = [network.log_probabilities(window)[RADIUS] for window in windows]
+    assert network.log_probabilities(tokens).tolist() == pytest.approx(expected, abs=1e-4)
+
+
 @pytest.mark.parametrize("side", [-1, 1])
 def test_the_network_learns_from_either_side(side):
     rng, network = np.random.default_rng(1), WindowNetwork(np.ones(256))
@@ -90,6 +101,12 @@ def test_odd_rows(spark):
     assert [row[2] for row in rows if row.doc_id == -5] == pytest.approx([alone[2]] * 2)
 
 
+def test_the_models_own_corpus_scores_as_its_texts_do(spark):
+    docs = odd_documents(spark, "tokens", "document")
+    model = fit_masked_model(docs, token_digits=2, listed_words=256)
+    assert_same_rows(corpus_likelihoods(model).collect(), pseudo_likelihoods(docs, model).collect())
+
+
 def test_no_documents(spark):
     model = fit_masked_model(documents(spark, []))
     assert pseudo_likelihoods(documents(spark, []), model).collect() == []
