@@ -1,10 +1,11 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +14,8 @@ from rollbook.llm.text import runs_of
 from rollbook.operators.joins import may_broadcast
 from rollbook.sources.scratch import materialize_measured
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text() -> Column:
     """The column ``text``, with null as the empty text and invalid UTF-8 as U+FFFD."""
@@ -60,6 +63,22 @@ def with_run_results(
     return computed.drop(*schema.names).select("*", f"{result}.*").drop(result)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, batch_bytes: int = 2**21) -> Iterator[None]:
+    """Within the block, send rows to Python in small batches, unless the session sets their size.
+
+    Buffers this small are reused, while each large batch takes fresh memory from the system.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(BATCH_BYTES_SETTING, batch_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 def sized_for_join(table: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Write a table, and mark it for broadcast only if its measured size is within the limit.
 

@@ -10,7 +10,7 @@ Texts are turned into tokens once and written. Training and scoring read only th
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from rollbook.functions.logic import or_zero
 from rollbook.llm.frames import (
     document_key,
     sized_for_join,
+    small_batches,
     whole_text,
     with_run_results,
     with_text_results,
@@ -31,6 +32,7 @@ from rollbook.sources.scratch import materialize
 
 _ENCODED = "n_words long, tokens binary, log_shares double, rare_words array<long>"
 _UNSEEN_COUNT = 0.5
+_RUNS_PER_COUNT = 256
 _ENDING_LENGTH, _ENDING_BITS = 3, 16
 # Weights and logarithms are added up as integers of this unit, whose sum has no rounding order.
 _UNIT = 2.0**-20
@@ -94,7 +96,8 @@ def fit_masked_model(
     are no fewer than the tokens, this changes no score. Without words all tokens are alike.
     """
     counted = docs.select(whole_text()).mapInArrow(_count_words, "key long, count long")
-    word_counts = materialize(counted.groupBy("key").agg(F.sum("count").alias("count")))
+    with small_batches(docs.sparkSession):
+        word_counts = materialize(counted.groupBy("key").agg(F.sum("count").alias("count")))
     vocabulary = _vocabulary(word_counts, BRANCHES**token_digits, listed_words)
     corpus, weights = _encoded(docs, vocabulary), WindowNetwork(vocabulary.token_counts).weights
     for first, last in _PHASES * epochs:
@@ -131,7 +134,8 @@ def corpus_likelihoods(model: MaskedModel) -> DataFrame:
 
 def _encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     keyed = docs.select(document_key().alias("document"), "text")
-    return materialize(with_text_results(keyed, vocabulary.encode, _ENCODED).drop("text"))
+    with small_batches(docs.sparkSession):
+        return materialize(with_text_results(keyed, vocabulary.encode, _ENCODED).drop("text"))
 
 
 def _scores(encoded: DataFrame, model: MaskedModel) -> DataFrame:
@@ -184,9 +188,9 @@ def _shared_tokens(keys: np.ndarray, size: int) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = pa.chunked_array([_keys(Words(Texts(run))) for run in runs_of(batch["text"])])
-        yield pa.record_batch(keys.value_counts().flatten(), ["key", "count"])
+    keys = (_keys(Words(Texts(run))) for batch in batches for run in runs_of(batch["text"]))
+    while some := list(islice(keys, _RUNS_PER_COUNT)):
+        yield pa.record_batch(pa.chunked_array(some).value_counts().flatten(), ["key", "count"])
 
 
 def _vocabulary(word_counts: DataFrame, size: int, listed_words: int) -> Vocabulary:

@@ -5,7 +5,13 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.llm.frames import bounded_sample, sized_for_join, with_text_results
+from rollbook.llm.frames import (
+    BATCH_BYTES_SETTING,
+    bounded_sample,
+    sized_for_join,
+    small_batches,
+    with_text_results,
+)
 from rollbook.llm.text import Texts, Words, runs_of
 from tests.compare import final_plan
 from tests.llm.corpus import documents
@@ -50,6 +56,21 @@ def test_a_filter_on_a_result_does_not_compute_it_again(spark):
     assert long_ones.collect() == [(1, "bcd", 3)]
 
 
+def test_small_batches_last_for_their_block_and_yield_to_the_session(spark, with_settings):
+    texts = spark.range(0, 100, 1, 1).selectExpr("repeat('x', 1000) AS text")
+
+    def batch_count():
+        return texts.mapInArrow(lambda some: (b.slice(0, 1) for b in some), "text string").count()
+
+    with small_batches(spark, batch_bytes=10_000):
+        assert batch_count() >= 9
+    assert batch_count() == 1
+    with_settings({BATCH_BYTES_SETTING: "1000000"})
+    with small_batches(spark, batch_bytes=10_000):
+        assert batch_count() == 1
+    assert spark.conf.get(BATCH_BYTES_SETTING) == "1000000"
+
+
 def test_a_table_is_broadcast_only_if_it_is_measured_to_be_small(spark, with_settings):
     with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     for row_bytes, is_broadcast in ((8, True), (2**25, False)):
