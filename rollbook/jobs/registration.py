@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook import settings
 from rollbook.functions.logic import first_match, last_given, or_zero
+from rollbook.operators.joins import shuffled
 from rollbook.plans.enrolment import judge_registrations, new_schemas, with_accounts
 from rollbook.plans.membership import group_members
 from rollbook.plans.requests import CREATED, UPDATED, edit_status, parse_edits, parse_registrations
@@ -45,7 +46,7 @@ def register_roles(
     outcomes = judge_registrations(store, _queued(store), ok_if_role_exists, ok_if_schema_exists)
     accepted = _register(store, outcomes)
     is_new = F.bool_or(F.col("status") == CREATED).alias("is_new")
-    changed = accepted.groupBy("role_name").agg(is_new)
+    changed = shuffled(accepted.groupBy("role_name").agg(is_new))
     outcome = first_match({CREATED: F.col("is_new"), UPDATED: ~F.col("is_new")}, "kept")
     registry = store.read("role_base")
     return registry.join(changed, "role_name", "left").withColumn("outcome", outcome).drop("is_new")
@@ -145,7 +146,7 @@ def enrol(store: Warehouse, accepted: DataFrame) -> None:
     """Give accepted roles their record, server role, schema and group, as far as they lack them."""
     record = F.struct("full_name", "is_team", "schema_name", "extra_info")
     roles = accepted.groupBy("role_name").agg(F.max_by(record, "request_id").alias("record"))
-    untouched = store.read("role_base").join(roles, "role_name", "left_anti")
+    untouched = store.read("role_base").join(shuffled(roles), "role_name", "left_anti")
     store.replace("role_base", untouched.unionByName(roles.select("role_name", "record.*")))
     store.replace("server_role", with_accounts(store.read("server_role"), accepted))
     store.append("catalog_object", new_schemas(accepted.where("makes_schema")))

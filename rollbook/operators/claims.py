@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import with_first
+from rollbook.operators.joins import shuffled, with_first
 from rollbook.sources.scratch import materialize_measured
 
 
@@ -22,7 +22,7 @@ def winning_claims(claims: DataFrame, resources: list[str], order: str) -> DataF
         ranked = claims.withColumn("wins", F.lit(True))
         for resource in resources:
             ranked = (
-                with_first(ranked, [resource], order, "first_in_line")
+                with_first(shuffled(ranked), [resource], order, "first_in_line")
                 .withColumn("wins", F.col("wins") & (F.col(order) == F.col("first_in_line")))
                 .drop("first_in_line")
             )
@@ -32,4 +32,4 @@ def winning_claims(claims: DataFrame, resources: list[str], order: str) -> DataF
             return reduce(DataFrame.unionByName, winners)
         claims = ranked.where(~F.col("wins")).select(*columns)
         for resource in resources:
-            claims = claims.join(winners[-1].select(resource), resource, "left_anti")
+            claims = claims.join(shuffled(winners[-1].select(resource)), resource, "left_anti")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import settings
-from rollbook.operators.joins import flag_listed, with_first
+from rollbook.operators.joins import flag_listed, shuffled, with_first
 from rollbook.plans.membership import registered_teams, roles_held, users_holding
 
 GRANT = ["member_name", "granted_name"]
@@ -12,7 +12,7 @@ GRANT = ["member_name", "granted_name"]
 
 def flag_role(rows: DataFrame, name: str, roles: DataFrame, flag: str) -> DataFrame:
     """Add whether the column ``name`` holds a ``role_name`` of the registry or server given."""
-    return flag_listed(rows, roles.select(F.col("role_name").alias(name)), flag)
+    return flag_listed(rows, shuffled(roles.select(F.col("role_name").alias(name))), flag)
 
 
 def with_membership(pairs: DataFrame, held: DataFrame) -> DataFrame:
