@@ -151,5 +151,5 @@ def enrol(store: Warehouse, accepted: DataFrame) -> None:
     store.replace("server_role", with_accounts(store.read("server_role"), accepted))
     store.append("catalog_object", new_schemas(accepted.where("makes_schema")))
     wanted = accepted.selectExpr("role_name AS member_name", "group_name AS granted_name")
-    held = group_members(store.read("role_edge"))
+    held = shuffled(group_members(store.read("role_edge")))
     store.append("role_edge", wanted.distinct().join(held, wanted.columns, "left_anti"))

@@ -56,3 +56,7 @@ def test_a_search_in_a_large_graph_broadcasts_only_small_frontiers(
 
 def test_registering_roles_broadcasts_no_table(assert_no_broadcast):
     assert_no_broadcast("register_roles")
+
+
+def test_granting_groups_broadcasts_no_table(assert_no_broadcast):
+    assert_no_broadcast("register_group_members")
