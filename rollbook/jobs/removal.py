@@ -8,7 +8,7 @@ from rollbook.functions.logic import or_zero
 from rollbook.functions.names import is_group_name
 from rollbook.functions.objects import DROP, DROP_CASCADE
 from rollbook.operators.graph import chain_ends
-from rollbook.operators.joins import flag_matches, lookup, only_matches, with_first
+from rollbook.operators.joins import flag_matches, lookup, only_matches, shuffled, with_first
 from rollbook.plans.dependencies import dependents, need_graph, owners_depended_on
 from rollbook.plans.membership import grants_upward, group_members, registered_students
 from rollbook.plans.ownership import with_new_owners
@@ -184,10 +184,10 @@ def carry_out_drops(store: Warehouse, outcomes: DataFrame) -> None:
         return materialize(final_fates(dropped.dropna(subset="new_owner")))
 
     left, fates = run_concurrently(store.spark, (survivors, hand_overs))
-    store.replace("catalog_object", with_new_owners(left, fates, on="owner_name"))
+    store.replace("catalog_object", with_new_owners(left, shuffled(fates), on="owner_name"))
     gone = dropped.where("drop_from_server").selectExpr("role_name AS new_owner", "request_id")
-    stranded = lookup(left, fates.join(gone, "new_owner"), "owner_name", "inner")
-    store.append("stranded_object", stranded)
+    heirless = fates.join(shuffled(gone), "new_owner")
+    store.append("stranded_object", lookup(left, shuffled(heirless), "owner_name", "inner"))
 
 
 def with_objects_handed(outcomes: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -195,7 +195,7 @@ def with_objects_handed(outcomes: DataFrame, catalog: DataFrame) -> DataFrame:
     owned = catalog.groupBy(F.col("owner_name").alias("role_name")).count()
     hands_over = (F.col("status") == DROPPED) & F.col("new_owner").isNotNull()
     handed = or_zero(F.when(hands_over, F.col("count"))).alias("objects_handed")
-    return outcomes.join(owned, "role_name", "left").select(*outcomes.columns, handed)
+    return outcomes.join(shuffled(owned), "role_name", "left").select(*outcomes.columns, handed)
 
 
 def final_fates(dropped: DataFrame) -> DataFrame:
@@ -206,12 +206,12 @@ def final_fates(dropped: DataFrame) -> DataFrame:
     """
     heirs = dropped.selectExpr("role_name AS new_owner", "request_id AS heir_dropped_at")
     passes_on = F.col("heir_dropped_at") > F.col("request_id")
-    links = dropped.join(heirs, "new_owner", "left").select(
+    links = dropped.join(shuffled(heirs), "new_owner", "left").select(
         F.col("role_name").alias("node"), F.when(passes_on, F.col("new_owner")).alias("next")
     )
     last_drops = dropped.selectExpr("role_name AS last", "new_owner")
     moves = F.col("steps") + (F.col("new_owner") != F.col("last")).cast("int")
-    ends = chain_ends(links).join(last_drops, "last")
+    ends = chain_ends(links).join(shuffled(last_drops), "last")
     return ends.select(F.col("node").alias("owner_name"), "new_owner", moves.alias("moves"))
 
 
@@ -240,7 +240,7 @@ def _with_facts(store: Warehouse, drops: DataFrame) -> DataFrame:
     facts = flag_role(facts, "role_name", server_role, "is_defined")
     facts = flag_role(facts, "new_owner", server_role, "owner_is_defined")
     restricted = drops.where(F.col("disposition") == DROP).selectExpr("role_name AS owner_name")
-    needed = owners_depended_on(store.read("catalog_object"), restricted)
+    needed = owners_depended_on(shuffled(store.read("catalog_object")), restricted)
     facts = flag_matches(facts, needed.toDF("role_name"), "is_needed")
     cautious = drops.where(~F.col("ok_if_member"))
     if cautious.isEmpty():
@@ -254,7 +254,7 @@ def _with_stays_in_group(drops: DataFrame, cautious: DataFrame, role_edge: DataF
     starts = (
         cautious.select(case, F.col("role_name").alias("member_name"))
         .distinct()
-        .join(role_edge, "member_name")
+        .join(shuffled(role_edge), "member_name")
         .where(~F.col("granted_name").eqNullSafe(F.col("case.group_name")))
         .selectExpr("case", "granted_name AS node")
     )
@@ -262,7 +262,7 @@ def _with_stays_in_group(drops: DataFrame, cautious: DataFrame, role_edge: DataF
     is_another = F.col("node") != F.col("case.role_name")
     held = grants_upward(role_edge).reachable(starts, only_if=is_another)
     staying = held.where(is_group_name("node")).select("case")
-    return flag_matches(drops.select("*", case), staying, "stays_in_group")
+    return flag_matches(drops.select("*", case), shuffled(staying), "stays_in_group")
 
 
 def _unregister(store: Warehouse, unregistered: DataFrame, dropped: DataFrame) -> None:
@@ -271,7 +271,7 @@ def _unregister(store: Warehouse, unregistered: DataFrame, dropped: DataFrame) -
     own_groups = dropped.selectExpr("role_name AS member_name", "group_name AS granted_name")
     grants = store.read("role_edge")
     for revoked in (own_groups, gone.toDF("member_name"), gone.toDF("granted_name")):
-        grants = grants.join(revoked, revoked.columns, "left_anti")
+        grants = grants.join(shuffled(revoked), revoked.columns, "left_anti")
     store.replace("role_edge", grants)
-    store.replace("server_role", store.read("server_role").join(gone, "role_name", "left_anti"))
-    store.replace("role_base", store.read("role_base").join(unregistered, "role_name", "left_anti"))
+    for table, removed in {"server_role": gone, "role_base": unregistered}.items():
+        store.replace(table, store.read(table).join(shuffled(removed), "role_name", "left_anti"))

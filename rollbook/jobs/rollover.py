@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.jobs.registration import enrol, judge_roster
 from rollbook.jobs.removal import carry_out_drops, drops_of, judge_drops, with_objects_handed
 from rollbook.jobs.teams import leave_teams
-from rollbook.operators.joins import flag_matches, only_matches
+from rollbook.operators.joins import flag_matches, only_matches, shuffled
 from rollbook.plans.membership import registered_students
 from rollbook.plans.requests import CREATED, DROPPED, UNRECORDED, UPDATED
 from rollbook.plans.standing import GRANT, team_schemas
@@ -61,14 +61,15 @@ def term_rollover(
 def _students(store: Warehouse, listed: DataFrame) -> DataFrame:
     students = registered_students(store.read("role_base"), store.read("role_edge"))
     names = students.selectExpr("user_name AS role_name", "lower(user_name) AS user_name")
-    flagged = flag_matches(names, listed.select("user_name"), "is_listed")
+    flagged = flag_matches(names, shuffled(listed.select("user_name")), "is_listed")
     return materialize(flagged.drop("user_name"))
 
 
 def _direct_teams(store: Warehouse, leavers: DataFrame) -> DataFrame:
     """The leavers' grants of teams as requests to leave, in an arbitrary but fixed order."""
-    grants = only_matches(store.read("role_edge"), leavers.toDF("member_name"))
-    of_teams = only_matches(grants, team_schemas(store.read("role_base")).select("granted_name"))
+    grants = only_matches(store.read("role_edge"), shuffled(leavers.toDF("member_name")))
+    teams = team_schemas(store.read("role_base")).select("granted_name")
+    of_teams = only_matches(grants, shuffled(teams))
     return of_teams.distinct().withColumn("request_id", F.xxhash64(*GRANT))
 
 
@@ -83,8 +84,8 @@ def _report(
     outcome = F.coalesce("status", F.when(F.col("is_listed"), "stayed").otherwise("joined"))
     return (
         students.join(accepted.select("role_name").distinct(), "role_name", "full")
-        .join(drops, "role_name", "left")
-        .join(teams_left, "role_name", "left")
+        .join(shuffled(drops), "role_name", "left")
+        .join(shuffled(teams_left), "role_name", "left")
         .select(
             F.col("role_name").alias("user_name"),
             outcome.alias("outcome"),

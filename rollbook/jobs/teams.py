@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook import settings
 from rollbook.functions.logic import or_zero
-from rollbook.operators.joins import flag_matches, lookup, only_matches, without_matches
+from rollbook.operators.joins import flag_matches, lookup, only_matches, shuffled, without_matches
 from rollbook.plans.membership import team_and_group_members
 from rollbook.plans.ownership import (
     HOLDING,
@@ -63,7 +63,8 @@ def leave_teams(store: Warehouse, pairs: DataFrame) -> DataFrame:
     """Stage each (request_id, member_name, granted_name); add ``status`` and ``objects_moved``."""
     catalog = store.read("catalog_object")
     facts = with_team_standing(pairs, store.read("role_base"), store.read("role_edge"))
-    facts = flag_matches(_with_holding(facts), blocked_holdings(catalog), "has_foreign_table")
+    blocked = shuffled(blocked_holdings(catalog))
+    facts = flag_matches(_with_holding(facts), blocked, "has_foreign_table")
     outcomes = materialize(facts.withColumn("status", leaving_status()))
     leaves = F.col("status").isin("removed", "inherited")
     _release(store, outcomes.where(leaves))
@@ -116,7 +117,8 @@ def _release(store: Warehouse, leavers: DataFrame) -> None:
     catalog = store.read("catalog_object")
     moves = holding_moves(catalog, leavers.withColumn("new_owner", F.col("granted_name")))
     store.replace("catalog_object", with_new_owners(catalog, moves))
-    store.replace("role_edge", without_matches(store.read("role_edge"), leavers.select(*GRANT)))
+    revoked = shuffled(leavers.select(*GRANT))
+    store.replace("role_edge", without_matches(store.read("role_edge"), revoked))
 
 
 def _with_objects_moved(members: DataFrame, leaves: Column, catalog: DataFrame) -> DataFrame:

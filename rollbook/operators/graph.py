@@ -174,7 +174,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
         onward = chains.select(
             F.col("node").alias("last"), F.struct("last", "steps", "arrived").alias("onward")
         )
-        jumped = lookup(chains, onward, "last").select(
+        jumped = lookup(chains, shuffled(onward), "last").select(
             "node",
             "onward.last",
             (F.col("steps") + F.col("onward.steps")).alias("steps"),

@@ -16,7 +16,7 @@ from rollbook.functions.objects import (
     SCHEMA,
     is_kind,
 )
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, shuffled
 
 HOLDING = ["schema_name", "owner_name"]
 
@@ -45,7 +45,7 @@ def holding_sizes(catalog: DataFrame, holdings: DataFrame) -> DataFrame:
     alike = _bundles_by_object(catalog).groupBy("bundles").agg(F.count("*").alias("objects"))
     claimed = _bundles_of(catalog, holdings.select(*HOLDING).distinct())
     return (
-        claimed.join(alike.withColumn("bundle", F.explode("bundles")), "bundle")
+        claimed.join(shuffled(alike.withColumn("bundle", F.explode("bundles"))), "bundle")
         .select(*HOLDING, "bundles", "objects")
         .distinct()
         .groupBy(*HOLDING)
@@ -63,7 +63,7 @@ def holding_moves(catalog: DataFrame, transfers: DataFrame) -> DataFrame:
     by_holding = offers.groupBy(*HOLDING).agg(first)
     by_bundle = _bundles_of(catalog, by_holding).groupBy("bundle").agg(first)
     members = _bundles_by_object(catalog).select("object_id", F.explode("bundles").alias("bundle"))
-    taken = lookup(members, by_bundle, "bundle", "inner")
+    taken = lookup(members, shuffled(by_bundle), "bundle", "inner")
     return taken.groupBy("object_id").agg(first).select("object_id", "transfer.*")
 
 
@@ -83,13 +83,13 @@ def bundle() -> Column:
 
 def _bundles_of(catalog: DataFrame, holdings: DataFrame) -> DataFrame:
     owned = catalog.select(*HOLDING, bundle().alias("bundle")).where(F.col("bundle").isNotNull())
-    return lookup(owned.distinct(), holdings, HOLDING, "inner")
+    return lookup(owned.distinct(), shuffled(holdings), HOLDING, "inner")
 
 
 def _bundles_by_object(catalog: DataFrame) -> DataFrame:
     own = catalog.select("object_id", bundle().alias("bundle")).where(F.col("bundle").isNotNull())
     parents = own.withColumnRenamed("object_id", "parent_id")
-    inherited = catalog.join(parents, "parent_id").select("object_id", "bundle")
+    inherited = catalog.join(shuffled(parents), "parent_id").select("object_id", "bundle")
     # An object has at most two bundles: its own and its parent's.
     bundles = F.array_distinct(F.array(F.min("bundle"), F.max("bundle")))
     return own.unionByName(inherited).groupBy("object_id").agg(bundles.alias("bundles"))

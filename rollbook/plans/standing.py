@@ -20,8 +20,8 @@ def with_membership(pairs: DataFrame, held: DataFrame) -> DataFrame:
 
     A request is a repeat if an earlier one names the same pair.
     """
-    ranked = with_first(pairs, GRANT, "request_id", "first_id")
-    return ranked.join(held, GRANT, "left").select(
+    ranked = with_first(shuffled(pairs), GRANT, "request_id", "first_id")
+    return ranked.join(shuffled(held), GRANT, "left").select(
         *pairs.columns,
         F.col("depth").isNotNull().alias("is_member"),
         F.col("depth").eqNullSafe(1).alias("is_direct"),
@@ -44,5 +44,6 @@ def student_members(role_base: DataFrame, held: DataFrame) -> DataFrame:
 def with_team_standing(pairs: DataFrame, role_base: DataFrame, role_edge: DataFrame) -> DataFrame:
     """``with_membership``, plus ``is_student`` and ``team_schema``, which is null for no team."""
     held = roles_held(role_edge, pairs.select("member_name"))
-    placed = with_membership(pairs, held).join(team_schemas(role_base), "granted_name", "left")
-    return flag_listed(placed, student_members(role_base, held), "is_student")
+    teams, students = team_schemas(role_base), student_members(role_base, held)
+    placed = with_membership(pairs, held).join(shuffled(teams), "granted_name", "left")
+    return flag_listed(placed, shuffled(students), "is_student")

@@ -60,3 +60,7 @@ def test_registering_roles_broadcasts_no_table(assert_no_broadcast):
 
 def test_granting_groups_broadcasts_no_table(assert_no_broadcast):
     assert_no_broadcast("register_group_members")
+
+
+def test_the_change_of_term_broadcasts_no_table(assert_no_broadcast):
+    assert_no_broadcast("term_rollover")
