@@ -7,7 +7,7 @@ on owners, superusers, functions and types, and, if wanted, those granted by han
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.logic import first_match
@@ -66,11 +66,19 @@ class Privileges:
         """Each of the distinct users or owners in the one given column, with every ``role``."""
         return roles_in_effect(self._store, self._held, names)
 
-    def by_role_pair(self) -> DataFrame:
-        """``on_objects`` with each ``schema_role`` that lets one in, and superusers' rights."""
-        entered = lookup(self.on_objects, self._entrants, "schema_name", "inner")
+    def by_role_pair(
+        self, rights: DataFrame | None = None, only_if: Column | None = None
+    ) -> DataFrame:
+        """Rights on objects with each ``schema_role`` that lets one in, and superusers' rights.
+
+        ``rights`` are rows of ``on_objects``, by default all. They are paired with schema roles
+        ``only_if`` that holds for them; superusers get every right of an owner in any case.
+        """
+        rights = self.on_objects if rights is None else rights
+        paired = rights if only_if is None else rights.where(only_if)
+        entered = lookup(paired, self._entrants, "schema_name", "inner")
         unchecked = {name: F.lit(SUPERUSERS) for name in ROLE_PAIR}
-        owned = self.on_objects.where(F.col("object_role") == F.col("owner_name"))
+        owned = rights.where(F.col("object_role") == F.col("owner_name"))
         return entered.unionByName(owned.withColumns(unchecked))
 
     def _schema_rights(self) -> DataFrame:

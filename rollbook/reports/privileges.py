@@ -1,9 +1,9 @@
 """What users can really do with each object, and who can read what should be private."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.logic import or_zero
+from rollbook.functions.logic import is_true, or_zero
 from rollbook.functions.names import is_named
 from rollbook.functions.objects import MATERIALIZED_VIEW, VIEW, is_kind, kind_name
 from rollbook.operators.graph import Graph
@@ -93,14 +93,14 @@ def exposed_private_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = Warehouse(spark, data_dir)
     privileges, role_base = Privileges(store, hand_grants=True), store.read("role_base")
-    reads = is_kind(*QUERYABLE) & F.col("privilege").isin(SELECT, ALL)
     relations = store.read("catalog_object").where(is_kind(*QUERYABLE))
     schemas = role_base.select("schema_name").where(F.col("schema_name") != PUBLIC_SCHEMA)
-    private = only_matches(relations, schemas).select("object_id", "schema_name")
+    supervised = privileges.supervised.select("schema_name")
+    schemas = flag_matches(schemas.distinct(), supervised, "is_supervised")
+    private = lookup(relations.select("object_id", "schema_name"), schemas, "schema_name", "inner")
     views = Graph(_views_showing(relations, privileges))
     shown = views.reachable(private.withColumn("node", F.col("object_id")))
-    readers = privileges.by_role_pair().where(reads).selectExpr("object_id AS node", *ROLE_PAIR)
-    ways = materialize(shown.join(readers, "node"))
+    ways = materialize(_ways_in(shown, role_base, privileges))
     exposed = _outsider_counts(ways, role_base, privileges).where(F.col("outsider_count") > 0)
     return lookup(ways, exposed, _CASE, "inner").selectExpr(
         "object_id", "node AS via_id", *ROLE_PAIR, "depth", "outsider_count"
@@ -122,6 +122,47 @@ def _views_showing(relations: DataFrame, privileges: Privileges) -> DataFrame:
     return materialize(allowed.select("source", "target").distinct())
 
 
+def _ways_in(shown: DataFrame, role_base: DataFrame, privileges: Privileges) -> DataFrame:
+    """Each shown relation with the pairs of roles by which an outsider might read its ``node``.
+
+    Most rights belong to roles that only insiders hold. They are left out before they are
+    multiplied by the roles that may enter the schema.
+    """
+    roles = materialize(_held_roles(role_base, privileges))
+    reads = is_kind(*QUERYABLE) & F.col("privilege").isin(SELECT, ALL)
+    readers = privileges.on_objects.where(reads).selectExpr(
+        "object_id AS node", "schema_name", "owner_name", "object_role"
+    )
+    rights = (
+        lookup(readers, roles.withColumnRenamed("role", "object_role"), "object_role")
+        .join(shown.withColumnRenamed("schema_name", "private_schema"), "node")
+        .withColumn("is_open", _may_admit_outsiders("object_role"))
+        .where("is_open OR object_role = owner_name")
+        .drop("is_held", "home")
+    )
+    pairs = privileges.by_role_pair(materialize(rights), only_if=F.col("is_open"))
+    return (
+        lookup(pairs, roles.withColumnRenamed("role", "schema_role"), "schema_role", "inner")
+        .where(_may_admit_outsiders("schema_role"))
+        .selectExpr("object_id", "private_schema AS schema_name", "node", "depth", *ROLE_PAIR)
+    )
+
+
+def _held_roles(role_base: DataFrame, privileges: Privileges) -> DataFrame:
+    """Each ``role`` that some user holds, with a ``home`` if all who do are insiders there."""
+    holders = privileges.holders.groupBy("role")
+    held = holders.agg(F.bool_and(F.col("role") == F.col("user_name")).alias("is_personal"))
+    home = F.min(F.when(F.col("is_team") | F.col("is_personal"), F.col("schema_name")))
+    registered = held.join(role_base.withColumnRenamed("role_name", "role"), "role", "left")
+    return registered.groupBy("role").agg(home.alias("home"), F.lit(True).alias("is_held"))
+
+
+def _may_admit_outsiders(role: str) -> Column:
+    """After a join to ``_held_roles``: false if no outsider of ``private_schema`` has the role."""
+    supervises = (F.col(role) == INSTRUCTOR_GROUP) & F.col("is_supervised")
+    return is_true("is_held") & ~is_true(F.col("home") == F.col("private_schema")) & ~supervises
+
+
 def _outsider_counts(ways: DataFrame, role_base: DataFrame, privileges: Privileges) -> DataFrame:
     """Outsiders may be nearly everyone, so they are counted as all holders less the insiders."""
     instructors = privileges.holders.where(F.col("role") == INSTRUCTOR_GROUP).select("user_name")

@@ -3,6 +3,7 @@
 import pytest
 
 from rollbook.plans.privileges import EVERYONE, SUPERUSERS
+from rollbook.reports import privileges as report
 from rollbook.reports.privileges import (
     effective_object_privileges,
     exposed_private_tables,
@@ -133,3 +134,32 @@ def test_a_table_is_exposed_by_grants_with_its_schema_or_by_views(spark, warehou
         exposed_private_tables(spark, folder).where("via_id <> 1").collect(),
         [(1, 3, "public", "public", 2, 2), (2, 3, "public", "public", 1, 2)],
     )
+
+
+def test_outsiders_are_not_counted_for_roles_of_insiders(spark, warehouse, monkeypatch):
+    names = ("ann", "bob", "cy", "tutor")
+    folder = warehouse(
+        role_base=[*map(user, names), team("red")],
+        role_edge=[
+            ("ann", "grp_student"),
+            ("ann", "red"),
+            ("cy", "bob"),
+            ("tutor", "grp_instructor"),
+        ],
+        catalog_object=[
+            *(thing(-n, name, name, "n", name) for n, name in enumerate([*names, "red"])),
+            thing(1, "ann", "own", "r", "ann"),
+            thing(2, "red", "shared", "r", "ann"),
+            thing(3, "bob", "lent", "r", "bob"),
+        ],
+        object_grant=[(1, "bob", "SELECT"), (3, "nobody", "SELECT")],
+    )
+    counted, count = [], report._outsider_counts
+
+    def recording(ways, *others):
+        counted.extend(ways.select("object_id", "object_role", "schema_role").collect())
+        return count(ways, *others)
+
+    monkeypatch.setattr(report, "_outsider_counts", recording)
+    assert_same_rows(exposed_private_tables(spark, folder).collect(), [(3, 3, "bob", "bob", 0, 1)])
+    assert_same_rows(counted, [(3, "bob", "bob")])
