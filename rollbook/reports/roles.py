@@ -13,7 +13,7 @@ from rollbook.functions.names import (
     is_named,
     is_too_long,
 )
-from rollbook.operators.joins import flag_listed, flag_matches, lookup
+from rollbook.operators.joins import flag_listed, flag_matches, lookup, shuffled
 from rollbook.plans.membership import group_members, roles_held, with_group_flags
 from rollbook.plans.ownership import schema_is_taken, schema_owners
 from rollbook.plans.requests import parse_grants, team_rules
@@ -38,7 +38,8 @@ def role_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_names(typed: DataFrame, role_base: DataFrame, role_edge: DataFrame) -> DataFrame:
     """For one column of typed names: the folded name, what kind of role it is, and its schema."""
     names = typed.toDF("typed_name").withColumn("role_name", fold("typed_name"))
-    described = with_group_flags(names.join(role_base, "role_name", "left"), role_edge, "role_name")
+    recorded = names.join(shuffled(role_base), "role_name", "left")
+    described = with_group_flags(recorded, role_edge, "role_name")
     is_user = is_true(~F.col("is_team"))
     in_groups = (F.col(f"in_{kind}") for kind in settings.ROLE_KINDS)
     return described.select(

@@ -64,3 +64,7 @@ def test_granting_groups_broadcasts_no_table(assert_no_broadcast):
 
 def test_the_change_of_term_broadcasts_no_table(assert_no_broadcast):
     assert_no_broadcast("term_rollover")
+
+
+def test_looking_up_names_broadcasts_no_table(assert_no_broadcast):
+    assert_no_broadcast("role_lookup")
