@@ -111,8 +111,8 @@ def registry_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = Warehouse(spark, data_dir)
     grouped = group_members(store.read("role_edge")).selectExpr("member_name AS role_name")
-    roles = flag_matches(_all_roles(store), grouped, "in_group")
-    roles = lookup(roles, schema_owners(store.read("catalog_object")), "schema_name")
+    roles = flag_matches(_all_roles(store), shuffled(grouped), "in_group")
+    roles = lookup(roles, shuffled(schema_owners(store.read("catalog_object"))), "schema_name")
     is_known, in_group, can_login = F.col("is_known"), F.col("in_group"), F.col("can_login")
     findings = {
         "cannot_login": ~F.col("is_team") & ~can_login,

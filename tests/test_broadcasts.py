@@ -68,3 +68,7 @@ def test_the_change_of_term_broadcasts_no_table(assert_no_broadcast):
 
 def test_looking_up_names_broadcasts_no_table(assert_no_broadcast):
     assert_no_broadcast("role_lookup")
+
+
+def test_finding_drift_broadcasts_no_table(assert_no_broadcast):
+    assert_no_broadcast("registry_drift")
