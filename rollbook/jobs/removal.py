@@ -100,11 +100,12 @@ def drop_all_students(
     carry_out_drops(store, outcomes)
     store.commit()
 
-    direct = role_edge.where(F.col("granted_name") == settings.STUDENT_GROUP)
-    report = students.join(outcomes, "role_name")
+    direct = shuffled(role_edge.where(F.col("granted_name") == settings.STUDENT_GROUP))
+    report = students.join(shuffled(outcomes), "role_name")
     report = flag_matches(report, direct.selectExpr("member_name AS role_name"), "is_direct")
     remaining = group_members(store.read("role_edge")).selectExpr("member_name AS role_name")
-    return with_objects_handed(flag_matches(report, remaining, "still_in_group"), catalog).select(
+    report = flag_matches(report, shuffled(remaining), "still_in_group")
+    return with_objects_handed(report, catalog).select(
         F.col("role_name").alias("user_name"),
         "schema_name",
         ((F.col("status") == DROPPED) & F.col("is_direct")).alias("grant_revoked"),

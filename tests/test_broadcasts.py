@@ -72,3 +72,7 @@ def test_looking_up_names_broadcasts_no_table(assert_no_broadcast):
 
 def test_finding_drift_broadcasts_no_table(assert_no_broadcast):
     assert_no_broadcast("registry_drift")
+
+
+def test_dropping_all_students_broadcasts_no_table(assert_no_broadcast):
+    assert_no_broadcast("drop_all_students")
