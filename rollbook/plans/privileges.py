@@ -6,8 +6,9 @@ on owners, superusers, functions and types, and, if wanted, those granted by han
 """
 
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.logic import first_match
@@ -22,7 +23,7 @@ from rollbook.functions.objects import (
     VIEW,
     is_kind,
 )
-from rollbook.operators.joins import lookup, only_matches, shared_members
+from rollbook.operators.joins import lookup, only_matches, shared_members, union_all
 from rollbook.plans.membership import registered_teams, registered_users, roles_held, users_holding
 from rollbook.plans.ownership import HOLDING
 from rollbook.settings import INSTRUCTOR_GROUP, PUBLIC_SCHEMA, STUDENT_GROUP
@@ -84,42 +85,55 @@ class Privileges:
     def _schema_rights(self) -> DataFrame:
         schemas = self._store.read("catalog_object").where(is_kind(SCHEMA))
         to_enter = self._grants.where(F.col("privilege").isin("USAGE", ALL))
+        admitted = F.explode(F.array_compact(F.array("owner_name", "grantee_name")))
+        granted = schemas.join(to_enter, "object_id", "left")
         entrants = [
-            schemas.selectExpr("schema_name", "owner_name AS schema_role"),
-            schemas.join(to_enter, "object_id").select("schema_name", "grantee_name"),
+            granted.select("schema_name", admitted.alias("schema_role")),
             self.supervised.select("schema_name", F.lit(INSTRUCTOR_GROUP)),
             self._store.spark.range(1).select(F.lit(PUBLIC_SCHEMA), F.lit(EVERYONE)),
         ]
         return reduce(DataFrame.union, entrants).distinct()
 
     def _object_rights(self) -> DataFrame:
-        role_base, catalog = self._store.read("role_base"), self._store.read("catalog_object")
+        catalog = self._store.read("catalog_object")
         objects = catalog.where(is_kind(*QUERYABLE, SEQUENCE, FUNCTION, TYPE))
-        tables = objects.where(is_kind(*QUERYABLE))
-        members = self._held.selectExpr("member_name AS owner_name", "granted_name AS team_name")
-        team_work = objects.join(members.join(registered_teams(role_base), "team_name"), HOLDING)
-        instructors = users_holding(role_base, self._held, INSTRUCTOR_GROUP)
-        course_tables = tables.where(F.col("schema_name") == PUBLIC_SCHEMA).join(
-            instructors.selectExpr("user_name AS owner_name"), "owner_name"
-        )
         use = first_match({SELECT: is_kind(*QUERYABLE), "EXECUTE": is_kind(FUNCTION)}, "USAGE")
+        # One pass over the objects applies all rules. A rule that does not apply names no role.
         rules = [
-            (objects, "owner_name", F.lit(ALL)),
-            (team_work, "team_name", F.lit(ALL)),
-            (team_work, F.lit(INSTRUCTOR_GROUP), use),
-            (tables.join(self.supervised, HOLDING), F.lit(INSTRUCTOR_GROUP), use),
-            (course_tables, F.lit(EVERYONE), use),
-            (objects.where(is_kind(FUNCTION, TYPE)), F.lit(EVERYONE), use),
-            (objects.join(self._grants, "object_id"), "grantee_name", "privilege"),
+            (F.col("owner_name"), F.lit(ALL)),
+            (F.col("team_name"), F.lit(ALL)),
+            (F.when(F.col("team_name").isNotNull(), INSTRUCTOR_GROUP), use),
+            (F.when(is_kind(*QUERYABLE), F.col("table_reader")), use),
+            (F.when(is_kind(FUNCTION, TYPE), EVERYONE), use),
         ]
-        rights = reduce(DataFrame.union, (rows.select(*_OBJECT, *right) for rows, *right in rules))
-        named = F.collect_set("privilege")
-        privileges = F.when(F.array_contains(named, ALL), F.lit([ALL])).otherwise(named)
-        return (
-            rights.toDF(*_OBJECT, "object_role", "privilege")
-            .groupBy(*_OBJECT, "object_role")
-            .agg(F.explode(privileges).alias("privilege"))
+        right = F.stack(F.lit(len(rules)), *chain(*rules)).alias("object_role", "privilege")
+        by_rule = objects.join(self._shared_holdings(), HOLDING, "left").select(*_OBJECT, right)
+        grants = self._grants.select("object_id", "grantee_name", "privilege").distinct()
+        by_hand = objects.join(grants, "object_id").select(*_OBJECT, "grantee_name", "privilege")
+        return _without_implied(by_rule.union(by_hand).dropna(subset=["object_role", "privilege"]))
+
+    def _shared_holdings(self) -> DataFrame:
+        """Each holding with every ``team_name`` that shares it and every ``table_reader``."""
+        role_base = self._store.read("role_base")
+        members = self._held.selectExpr("member_name AS owner_name", "granted_name AS team_name")
+        course_work = users_holding(role_base, self._held, INSTRUCTOR_GROUP).select(
+            F.lit(PUBLIC_SCHEMA).alias("schema_name"), F.col("user_name").alias("owner_name")
         )
+        return union_all(
+            members.join(registered_teams(role_base), "team_name").select(*HOLDING, "team_name"),
+            self.supervised.withColumn("table_reader", F.lit(INSTRUCTOR_GROUP)),
+            course_work.withColumn("table_reader", F.lit(EVERYONE)),
+        )
+
+
+def _without_implied(rights: DataFrame) -> DataFrame:
+    """Each of a role's privileges on an object once, and only ALL if that is among them."""
+    all_first = F.col("privilege") != ALL, "privilege"
+    of_role = Window.partitionBy(*_OBJECT, "object_role").orderBy(*all_first)
+    has_all = F.first("privilege").over(of_role) == ALL
+    kept_place = F.when(has_all, 1).otherwise(F.rank().over(of_role))
+    marked = rights.withColumn("is_kept", F.row_number().over(of_role) == kept_place)
+    return marked.where("is_kept").drop("is_kept")
 
 
 def roles_in_effect(store: Warehouse, held: DataFrame, names: DataFrame) -> DataFrame:

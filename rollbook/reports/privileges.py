@@ -7,7 +7,7 @@ from rollbook.functions.logic import is_true, or_zero
 from rollbook.functions.names import is_named
 from rollbook.functions.objects import MATERIALIZED_VIEW, VIEW, is_kind, kind_name
 from rollbook.operators.graph import Graph
-from rollbook.operators.joins import flag_matches, lookup, only_matches, shared_members
+from rollbook.operators.joins import flag_matches, lookup, only_matches, shared_members, union_all
 from rollbook.plans.membership import registered_users, roles_held
 from rollbook.plans.privileges import (
     ALL,
@@ -26,6 +26,7 @@ from rollbook.sources.scratch import materialize, materialize_all
 from rollbook.sources.warehouse import Warehouse
 
 _CASE = ["schema_name", *ROLE_PAIR]
+_EDGE = ["source", "target"]
 
 
 def effective_object_privileges(
@@ -108,18 +109,26 @@ def exposed_private_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _views_showing(relations: DataFrame, privileges: Privileges) -> DataFrame:
-    """Edges from each relation to the views that name it and whose owners may read it."""
+    """Edges from each relation to the views that name it and whose owners may read it.
+
+    Owners may read what is theirs, so roles are compared only for views on others' relations.
+    """
     views, name = relations.where(is_kind(VIEW, MATERIALIZED_VIEW)), ["schema_name", "object_name"]
     named = views.select(F.col("object_id").alias("target"), "owner_name", F.inline("depends_on"))
-    uses, owner_roles = materialize_all(
-        named.join(relations.selectExpr("object_id AS source", *name), name).drop(*name),
-        privileges.roles_of(views.select("owner_name").distinct()),
-    )
+    sources = relations.selectExpr("object_id AS source", "owner_name AS source_owner", *name)
+    is_own = is_true(F.col("owner_name") == F.col("source_owner")).alias("is_own")
+    uses = materialize(named.join(sources, name).select(*_EDGE, "owner_name", is_own))
+    # The joins drop nulls anyway; doing so here lets their branches share one scan.
+    foreign = uses.where("NOT is_own AND source IS NOT NULL AND owner_name IS NOT NULL")
+    used = foreign.select("source").distinct()
     readable = privileges.on_objects.where(F.col("privilege").isin(SELECT, ALL))
-    readers = readable.selectExpr("object_id AS source", "object_role AS role")
-    readers = readers.union(relations.select("object_id", F.lit(SUPERUSERS)))
-    allowed = shared_members(uses, readers, owner_roles, "role")
-    return materialize(allowed.select("source", "target").distinct())
+    readers = only_matches(readable.selectExpr("object_id AS source", "object_role AS role"), used)
+    readers, owner_roles = materialize_all(
+        readers.union(used.withColumn("role", F.lit(SUPERUSERS))),
+        privileges.roles_of(foreign.select("owner_name").distinct()),
+    )
+    allowed = shared_members(foreign, readers, owner_roles, "role")
+    return materialize(union_all(uses.where("is_own"), allowed).select(*_EDGE).distinct())
 
 
 def _ways_in(shown: DataFrame, role_base: DataFrame, privileges: Privileges) -> DataFrame:
@@ -144,7 +153,8 @@ def _ways_in(shown: DataFrame, role_base: DataFrame, privileges: Privileges) ->
     return (
         lookup(pairs, roles.withColumnRenamed("role", "schema_role"), "schema_role", "inner")
         .where(_may_admit_outsiders("schema_role"))
-        .selectExpr("object_id", "private_schema AS schema_name", "node", "depth", *ROLE_PAIR)
+        .withColumn("schema_name", F.col("private_schema"))
+        .select("object_id", "node", "depth", *_CASE, "is_supervised")
     )
 
 
@@ -166,23 +176,22 @@ def _may_admit_outsiders(role: str) -> Column:
 def _outsider_counts(ways: DataFrame, role_base: DataFrame, privileges: Privileges) -> DataFrame:
     """Outsiders may be nearly everyone, so they are counted as all holders less the insiders."""
     instructors = privileges.holders.where(F.col("role") == INSTRUCTOR_GROUP).select("user_name")
-
-    def counted(members: DataFrame, name: str) -> DataFrame:
-        counts = F.struct(F.count("*").alias("users"), F.count_if("teaches").alias("instructors"))
-        flagged = flag_matches(members, instructors, "teaches")
-        return flagged.groupBy(*members.drop("user_name").columns).agg(counts.alias(name))
-
-    entitled, cases, insiders = materialize_all(
-        audiences(ways, privileges.holders),
-        ways.select(*_CASE).distinct(),
-        _insiders(role_base, privileges),
+    # Instructors are counted apart from other users, and only where they do not supervise.
+    teaches = F.when(F.col("is_supervised"), F.lit([False])).otherwise(F.lit([False, True]))
+    cases = ways.select(*_CASE, "is_supervised").distinct()
+    cases, insiders = materialize_all(
+        cases.select(*_CASE, F.explode(teaches).alias("teaches")), _insiders(role_base, privileges)
+    )
+    entitled = audiences(cases, privileges.holders)
+    entitled = materialize(flag_matches(entitled, instructors, "teaches"))
+    audience = [*ROLE_PAIR, "teaches"]
+    sizes = entitled.groupBy(*audience).agg(F.count("*").alias("holders"))
+    counts = union_all(
+        lookup(cases, sizes, audience, "inner"),
+        shared_members(cases, entitled, insiders, "user_name").withColumn("inside", F.lit(1)),
     )
-    inside = counted(shared_members(cases, entitled, insiders, "user_name"), "inside")
-    sized = lookup(lookup(cases, counted(entitled, "any"), ROLE_PAIR, "inner"), inside, _CASE)
-    sized = flag_matches(sized, privileges.supervised.select("schema_name"), "is_supervised")
-    users, teaching = (F.col("any")[n] - or_zero(f"inside.{n}") for n in ("users", "instructors"))
-    outsiders = users - or_zero(F.when(F.col("is_supervised"), teaching))
-    return sized.select(*_CASE, outsiders.alias("outsider_count"))
+    outsiders = F.sum("holders") - or_zero(F.sum("inside"))
+    return counts.groupBy(*_CASE).agg(outsiders.alias("outsider_count"))
 
 
 def _insiders(role_base: DataFrame, privileges: Privileges) -> DataFrame:

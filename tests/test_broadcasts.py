@@ -1,7 +1,6 @@
 """Tables that grow with the warehouse must not be broadcast, however well they compress."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from rollbook import plain_sql
 from rollbook.operators.joins import BROADCAST_LIMIT_SETTING
@@ -10,18 +9,6 @@ from tests.compare import assert_matches_sql, final_plan
 from tests.tables import QUERIES, account, requests, team, thing, user
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, *arguments, **options):
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans
-
-
 @pytest.fixture
 def assert_no_broadcast(spark, warehouse, with_settings, written_plans):
     """Runs a query on tables whose files look small to Spark, but whose rows count as many."""

@@ -12,7 +12,7 @@ from rollbook.reports.privileges import (
 from rollbook.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.sequential import Server
-from tests.tables import add_file, requests, sample_dir, team, thing, user
+from tests.tables import account, add_file, requests, sample_dir, team, thing, user
 
 STRENGTH = {"SELECT": 1, "USAGE": 1, "EXECUTE": 1, "ALL": 2, "OWNER": 3}
 LEAST_RIGHT = {**dict.fromkeys("rvmf", "SELECT"), "S": "USAGE", "c": "USAGE", "p": "EXECUTE"}
@@ -163,3 +163,76 @@ def test_outsiders_are_not_counted_for_roles_of_insiders(spark, warehouse, monke
     monkeypatch.setattr(report, "_outsider_counts", recording)
     assert_same_rows(exposed_private_tables(spark, folder).collect(), [(3, 3, "bob", "bob", 0, 1)])
     assert_same_rows(counted, [(3, "bob", "bob")])
+
+
+def test_the_catalog_is_not_read_again_for_each_rule(spark, tangle, with_settings, written_plans):
+    with_settings({"spark.sql.maxMetadataStringLength": "2000"})
+    exposed_private_tables(spark, tangle)
+    scans = [plan.count("catalog_object.parquet") for plan in written_plans]
+    assert max(scans) == 2
+    assert sum(scans) <= 9
+
+
+def test_nulls_and_repeated_rows_expose_nothing_by_themselves(spark, warehouse):
+    marks = thing(1, "ann", "marks", "r", "ann")
+    folder = warehouse(
+        role_base=map(user, ["ann", "ann", "bob", "root", "tutor"]),
+        server_role=[account("root", superuser=True), account("bob", superuser=None)],
+        role_edge=[("ann", "grp_student"), ("tutor", "grp_instructor"), ("bob", None)] * 2,
+        catalog_object=[
+            thing(-1, "ann", "ann", "n", None),
+            thing(-2, "bob", "bob", "n", "bob"),
+            marks,
+            marks,
+            thing(2, "bob", "unowned", "r", None),
+            thing(3, "public", "blind", "v", None, needs=[("bob", "unowned")]),
+            thing(4, "public", "all", "v", "root", needs=[("bob", "unowned"), (None, "marks")]),
+            thing(5, None, "nowhere", "r", "ann"),
+            thing(None, "ann", "unnumbered", "r", "ann"),
+        ],
+        object_grant=[
+            *[(1, "PUBLIC", "SELECT"), (-1, "PUBLIC", "USAGE")] * 2,
+            *[(2, None, "SELECT"), (2, "ann", None), (-2, None, "USAGE"), (-2, "ann", "USAGE")],
+            *[(3, "PUBLIC", "SELECT"), (4, "PUBLIC", "SELECT"), (None, "PUBLIC", "ALL")],
+        ],
+    )
+    # The instructor is an outsider of bob's schema, but not of the student's.
+    assert_same_rows(
+        exposed_private_tables(spark, folder).collect(),
+        [
+            (1, 1, EVERYONE, EVERYONE, 0, 2),
+            (1, 1, SUPERUSERS, SUPERUSERS, 0, 1),
+            (2, 4, SUPERUSERS, SUPERUSERS, 1, 1),
+            (2, 4, "root", EVERYONE, 1, 1),
+            (2, 4, EVERYONE, EVERYONE, 1, 3),
+        ],
+    )
+
+
+def test_objects_under_one_id_share_their_readers(spark, warehouse):
+    folder = warehouse(
+        role_base=map(user, ["ann", "bob"]),
+        catalog_object=[
+            thing(1, "ann", "marks", "r", "ann"),
+            thing(1, "public", "namesake", "r", "bob"),
+            thing(2, "public", "top", "v", "bob", needs=[("ann", "marks")]),
+        ],
+    )
+    assert_same_rows(
+        exposed_private_tables(spark, folder).collect(),
+        [(1, 1, "bob", EVERYONE, 0, 1), (1, 2, "bob", EVERYONE, 1, 1)],
+    )
+
+
+def test_a_privilege_is_listed_once_and_not_beside_all(spark, warehouse):
+    given = [("ann", "SELECT"), ("bob", "SELECT"), ("bob", "ADD"), ("cy", "ADD"), ("cy", "ALL")]
+    folder = warehouse(
+        role_base=map(user, ["ann", "bob", "cy"]),
+        catalog_object=[thing(1, "public", "marks", "r", "ann")] * 2,
+        object_grant=[(1, *grant, by) for grant in [*given, ("bob", None)] for by in ("ann", "cy")],
+    )
+    rights = effective_object_privileges(spark, folder, hand_grants=True)
+    assert_same_rows(
+        rights.select("object_role", "privilege").collect(),
+        [("ann", "ALL"), ("bob", "ADD"), ("bob", "SELECT"), ("cy", "ALL")],
+    )
