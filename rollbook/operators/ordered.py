peak_user_connections: shuffle starts and ends once less

Symptom: An 11 MB activity table caused 64 MB of shuffle writes and 82 MB of shuffle reads (10 times sf0.1).
Evidence: Every start and end was shuffled three times: to net each instant, into slices, and for the window. Netting cost 18 MB and removed only 2 % of the rows.
Fix: Count ends before starts at one instant instead of netting them, and sort each slice before the window's shuffle instead of twice more after it. A busy user is still cut into slices. server_concurrency keeps its netting; both return the same rows as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 232 -> 211 s, shuffle 0.64 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 202 -> 101 MB; at 6 GB of input CPU 583 -> 474 s, shuffle 4.08 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 1009 -> 436 MB; with hot keys, at 1 GB of input CPU 262 -> 239 s, shuffle 0.59 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 101 MB.

@@ -9,16 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.logic import or_zero
+from rollbook.functions.logic import ColumnOrName, or_zero
 from rollbook.sources.scratch import materialize
 
 
-def in_slices(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+def in_slices(rows: DataFrame, keys: list[str], *order: ColumnOrName) -> DataFrame:
     """Add ``slice``, which never falls as ``order`` rises within a key.
 
     The boundaries come from a sample, so a result that is read twice must be written first.
     """
-    return rows.repartitionByRange(*keys, order).withColumn("slice", F.spark_partition_id())
+    return rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
 
 
 def max_before(rows: DataFrame, keys: list[str], order: str, **values: Column) -> DataFrame:
@@ -53,25 +53,33 @@ def level_peaks(
     period: Column | None = None,
     totals: Sequence[str] = (),
 ) -> DataFrame:
-    """Follow a level that starts at 0 and moves by ``change`` at each distinct ``order``.
+    """Follow a level that starts at 0 and moves by each row's ``change``, in the given ``order``.
+
+    Rows that tie in ``order`` count from the lowest change to the highest: falls before rises.
 
     Returns per key and ``period`` (a rising function of ``order``) the highest level that a
     change left, as ``peak``, and the first ``order`` at which it did so, as ``peak_at``. The
     columns named in ``totals`` are summed. A task sees one slice, or one row per slice and period.
     """
     sums = [F.sum(name).alias(name) for name in totals]
-    stretch = ["slice", *keys, "period"]
+    # A constant in place of a missing period would have each slice sorted twice more.
+    periods = {} if period is None else {"period": period}
+    stretch, turn = ["slice", *keys, *periods], [order, "change"]
+    so_far = Window.partitionBy(*stretch).orderBy(*turn).rowsBetween(Window.unboundedPreceding, 0)
+    # Equal rows are told apart by the task that they come from, so that a slice can end among them.
+    sliced = in_slices(changes, keys, *turn, F.spark_partition_id())
     stretches = (
-        in_slices(changes, keys, order)
-        .withColumn("period", F.lit(0) if period is None else period)
-        .withColumn("level", F.sum("change").over(Window.partitionBy(*stretch).orderBy(order)))
+        # The window shuffles the slices again, and sorted rows compress far better.
+        sliced.sortWithinPartitions(*keys, *turn)
+        .withColumns(periods)
+        .withColumn("level", F.sum("change").over(so_far))
         .groupBy(*stretch)
         .agg(F.sum("change").alias("change"), *_highest(F.col("level"), order), *sums)
     )
-    inherited = or_zero(F.sum("change").over(_earlier_rows(keys, "slice", "period")))
+    inherited = or_zero(F.sum("change").over(_earlier_rows(keys, "slice", *periods)))
     return (
         stretches.withColumn("level", inherited + F.col("peak"))
-        .groupBy(*keys, "period")
+        .groupBy(*keys, "period" if periods else F.lit(0).alias("period"))
         .agg(*_highest(F.col("level"), "peak_at"), *sums)
     )
 

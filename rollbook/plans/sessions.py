@@ -49,9 +49,8 @@ def duration_ms() -> Column:
 
 
 def open_count_changes(sessions: DataFrame, *keys: str, also_at: Column | None = None) -> DataFrame:
-    """Per key and instant ``at_utc``: the sessions ``started`` and the net ``change``.
+    """One row for each start and end: the keys, ``at_utc``, ``change`` and ``started`` (1 or 0).
 
-    Netting the instant means that a session which ends as another starts does not overlap it.
     ``also_at`` gives each session one more instant to list, even if nothing changes then.
     """
     moves = {1: F.col("connected_at_utc"), -1: F.col("disconnected_at_utc"), 0: also_at}
@@ -63,8 +62,7 @@ def open_count_changes(sessions: DataFrame, *keys: str, also_at: Column | None =
     return (
         sessions.select(*keys, F.inline(F.array(*instants)))
         .where(F.col("at_utc").isNotNull())
-        .groupBy(*keys, "at_utc")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started"))
+        .withColumn("started", (F.col("change") > 0).cast("int"))
     )
 
 

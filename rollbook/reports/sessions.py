@@ -98,7 +98,9 @@ def server_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = _stored_sessions(Warehouse(spark, data_dir)).where(end > start)
     # The level that an hour inherits can be its peak, so it is read at the hour's first instant.
     changes = open_count_changes(sessions, also_at=start_of_hour(start))
-    peaks = level_peaks(changes, [], "at_utc", start_of_hour("at_utc"), totals=["started"])
+    # Netted, the sessions that end at that very instant are all gone before the level is read.
+    netted = changes.groupBy("at_utc").agg(*(F.sum(n).alias(n) for n in ("change", "started")))
+    peaks = level_peaks(netted, [], "at_utc", start_of_hour("at_utc"), totals=["started"])
     return peaks.where(F.col("started") > 0).selectExpr(
         "period AS hour_utc", "started AS sessions_started", "peak AS peak_open"
     )

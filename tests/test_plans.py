@@ -54,3 +54,8 @@ def test_a_scan_leaves_out_the_columns_that_are_not_needed(spark, tangle, name,
 def test_a_users_sessions_are_cut_to_the_top_ranks_before_the_shuffle(spark, tangle):
     plan = final_plan(ENTRY_POINTS["oldest_open_sessions"](spark, tangle))
     assert "row_number(), 3, Partial" in plan
+
+
+def test_starts_and_ends_go_straight_from_their_sessions_into_slices(spark, tangle):
+    plan = final_plan(ENTRY_POINTS["peak_user_connections"](spark, tangle))
+    assert re.findall(r"Arguments: (\w+)partitioning", plan) == ["hash", "range", "hash", "hash"]
