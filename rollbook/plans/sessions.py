log_volume_projection: keep a session's lines together

Symptom: A 43 MB server log caused 59 MB of shuffle writes and as many reads (10 times sf0.1).
Evidence: Dropping copies dealt the lines out by line number. Scattered like that they compressed badly (43 MB) and could hardly be summed before the two shuffles that counted each user's days (16 MB).
Fix: Deal the lines by session, user and day, in runs of 1,024 line numbers so that a long session still spreads, and count a user's days in the same pass as the totals. The rows returned are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 221 -> 259 s, shuffle 0.71 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 657 -> 608 s, shuffle 4.68 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 206 -> 262 s, shuffle 0.67 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -1,5 +1,7 @@
 """Sessions, pieced together from stored activity or from the lines of the server log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from rollbook.functions.sessions import (
 )
 from rollbook.functions.times import MILLISECOND, elapsed
 
+# A session is cut into runs of so many line numbers, so that an endless one spreads over tasks.
+_LINES_PER_RUN = 1024
+
 
 def stored_sessions(connection_activity: DataFrame) -> DataFrame:
     """One row per (user_name, session_id), leaving out rows whose session was never recorded.
@@ -109,6 +114,21 @@ def refused_logins(server_log: DataFrame, *sql_states: str) -> DataFrame:
     return server_log.where(is_fatal & F.col("sql_state_code").isin(*sql_states))
 
 
-def distinct_lines(server_log: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each log line once, narrowed to its key and ``columns`` before the shuffle."""
-    return server_log.select("session_id", "session_line_num", *columns).distinct()
+def distinct_lines(
+    server_log: DataFrame, *columns: Column | str, summed_by: Sequence[str] = ()
+) -> DataFrame:
+    """Each log line once, narrowed to its key and ``columns`` before the shuffle.
+
+    ``summed_by`` names the columns that the lines will be grouped by. The lines of a session that
+    agree in them then stay together: they compress well in this shuffle, and are summed up before
+    the next. That pays if most sessions have several lines.
+    """
+    lines = server_log.select("session_id", "session_line_num", *columns)
+    if not summed_by:
+        return lines.distinct()
+    shared = ["session_id", *summed_by]
+    run = F.call_function("div", "session_line_num", F.lit(_LINES_PER_RUN))
+    runs = lines.select(*shared, run.alias("run"), *lines.drop(*shared).columns)
+    # Both halves of ``distinct`` run after this shuffle, so a task is given half as many lines.
+    partitions = 2 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return runs.repartition(partitions, *shared, "run").distinct().select(*lines.columns)

@@ -59,3 +59,10 @@ def test_a_users_sessions_are_cut_to_the_top_ranks_before_the_shuffle(spark, tan
 def test_starts_and_ends_go_straight_from_their_sessions_into_slices(spark, tangle):
     plan = final_plan(ENTRY_POINTS["peak_user_connections"](spark, tangle))
     assert re.findall(r"Arguments: (\w+)partitioning", plan) == ["hash", "range", "hash", "hash"]
+
+
+def test_measuring_the_log_does_not_scatter_the_lines_of_a_session(spark, tangle):
+    plan = final_plan(ENTRY_POINTS["log_volume_projection"](spark, tangle))
+    shuffles = re.findall(r"Arguments: hashpartitioning(.*)", plan)
+    assert len(shuffles) == 2 and "session_id" in shuffles[0]
+    assert not any("session_line_num" in keys for keys in shuffles)

@@ -1,11 +1,15 @@
 """Reports on sessions, given ties, nulls and repeats. All rows are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from rollbook.plans.sessions import distinct_lines
+from rollbook.reports.logs import log_volume_projection
 from rollbook.reports.sessions import peak_user_connections, server_concurrency
 from rollbook.settings import UNKNOWN_SESSION_ID
+from rollbook.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
-from tests.tables import minute
+from tests.tables import NOON, log_line, minute
 
 pytestmark = pytest.mark.usefixtures("scattered")
 
@@ -45,3 +49,32 @@ def test_peaks_count_repeated_rows_once_and_broken_sessions_never(spark, warehou
         peak_user_connections(spark, warehouse(connection_activity=rows)).collect(),
         [("ann", 3, 2, minute(5)), (None, 1, 1, minute(3))],
     )
+
+
+def test_a_short_session_stays_in_one_task_and_a_long_one_is_spread(spark, warehouse):
+    lengths = {"short": 50, "long": 20_000}
+    lines = [log_line(name, n, NOON, "x") for name in lengths for n in range(lengths[name])]
+    log = Warehouse(spark, warehouse(server_log=lines * 2)).read("server_log")
+    placed = distinct_lines(log, "user_name", summed_by=["user_name"])
+    tasks = placed.withColumn("task", F.spark_partition_id()).groupBy("session_id", "task").count()
+    shares = dict(tasks.groupBy("session_id").agg(F.collect_list("count")).collect())
+    assert shares["short"] == [50]
+    assert sum(shares["long"]) == 20_000 > 2 * max(shares["long"])
+
+
+def test_log_volume_takes_lines_for_copies_only_if_all_that_it_measures_is_equal(spark, warehouse):
+    lines = [
+        log_line("a.1", 1, NOON, "é", detail="abc"),
+        log_line("a.1", 1, NOON, "x"),
+        log_line("a.1", 1, minute(24 * 60), "x"),
+        log_line("a.1", 2, NOON, "x"),
+        log_line("a.1", -(2**63), NOON, None),
+        log_line("a.1", None, NOON, "x"),
+        log_line(None, None, NOON, "x", file_date=None),
+        log_line("a.1", 1, NOON, "xy", None),
+        log_line("a.1", 1, NOON, "xy", ""),
+    ]
+    assert_same_rows(
+        log_volume_projection(spark, warehouse(server_log=lines * 3)).collect(),
+        [("ann", 7, 10, 2, 5.0, 5.0 * 366), ("", 1, 2, 1, 2.0, 2.0 * 366)],
+    )
